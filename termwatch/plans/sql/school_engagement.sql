@@ -1,0 +1,15 @@
+-- Each quotient is scaled before it is divided, so that an exact half is one in binary too.
+SELECT
+    school_id,
+    school_name,
+    region,
+    school_type,
+    count(*) AS students,
+    round(1000 * sum(active_days) / (90 * count(*))) / 1000 AS active_day_rate,
+    round(1000 * count(*) FILTER (last_active_date >= DATE '2025-10-16') / count(*)) / 1000 AS recent_active_rate,
+    round(10 * sum(total_sessions) / count(*)) / 10 AS sessions_per_student,
+    round(sum(round(total_minutes * 1e6)) / (1e5 * count(*))) / 10 AS minutes_per_student,
+    round(10 * sum(content_completed) / count(*)) / 10 AS completions_per_student,
+    round(favg(avg_accuracy)::DECIMAL(38, 13), 3)::DOUBLE AS avg_accuracy
+FROM student_activity_rollup JOIN clean_schools USING (school_id)
+GROUP BY ALL
