@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from termwatch import labels
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import any_null, named, one_row_each
 from termwatch.functions.days import week_start
-from termwatch.operators.joins import lookup
+from termwatch.operators.joins import salted_lookup
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that many learners, and with an error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -56,12 +58,16 @@ def feature_quantiles(features: DataFrame) -> DataFrame:
     )
 
 
-def session_minutes(students: DataFrame, events: DataFrame) -> DataFrame:
-    """The median and 90th percentile of clean session lengths, by grade and kind of activity."""
+def session_minutes(students: DataFrame, events: DataFrame, busy_learners: Iterable[str] = ()) -> DataFrame:
+    """The median and 90th percentile of clean session lengths, by grade and kind of activity.
+
+    Every session has to meet its learner's grade, so those of `busy_learners` are spread over many tasks.
+    """
+    grades = students.select("student_id", "grade")
     timed = events.where(F.col("minutes_spent").isNotNull() & F.col("activity_type").isin(*labels.ACTIVITY_TYPES))
     quantiles = F.percentile_approx("minutes_spent", [0.5, 0.9], MINUTES_ACCURACY)
     return (
-        lookup(timed, students.select("student_id", "grade"), "student_id", "inner")
+        salted_lookup(timed, grades, "student_id", busy_learners, spread_by="event_id", how="inner")
         .groupBy("grade", "activity_type")
         .agg(*named(sessions=row_count(), median_minutes=quantiles[0], p90_minutes=quantiles[1]))
     )

@@ -18,7 +18,7 @@ from termwatch.functions.columns import first_match, holds, named
 from termwatch.functions.numeric import number
 from termwatch.jobs.loads import load_uploads
 from termwatch.operators.dedupe import first_per_key
-from termwatch.operators.joins import lookup, stack
+from termwatch.operators.joins import hot_keys, salted_lookup, stack
 from termwatch.plans.program import Program
 from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
@@ -104,8 +104,7 @@ def _start_events_and_load(
 
 def _insert_new_events(events: VersionedTable, uploaded: DataFrame) -> DataFrame:
     """Insert the sessions whose id isn't stored under any date. They have no place in the export's numbering."""
-    new = uploaded.join(events.read(matching=uploaded), "event_id", "left_anti")
-    return events.insert(new.withColumn("record_no", F.lit(None).cast("long")), events.version + 1)
+    return events.insert_new(uploaded.withColumn("record_no", F.lit(None).cast("long")), events.version + 1)
 
 
 def late_event_merge(
@@ -181,9 +180,11 @@ def _catch_up(table: VersionedTable, events: VersionedTable, settings: Settings)
 
     Those learners are recomputed from all of their sessions rather than added to, so nothing can count twice.
     """
-    before = table.read()
+    before, sessions = table.read(), events.read()
     touched = events.inserted_after(table.version).groupBy("student_id").agg(row_count().alias("new_sessions"))
-    activity = features.event_features(lookup(events.read(), touched, "student_id", "left_semi"), settings)
+    busy_learners = hot_keys(sessions, "student_id")
+    history = salted_lookup(sessions, touched, "student_id", busy_learners, spread_by="event_id", how="left_semi")
+    activity = features.event_features(history, settings)
     stale = before.join(touched, "student_id").withColumnRenamed("risk_score", "risk_score_before")
     renewed = features.with_activity_and_risk(stale.drop(*activity.columns[1:]), activity, settings)
     renewed = materialize(

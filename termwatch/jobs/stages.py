@@ -107,7 +107,7 @@ def publish_charts(run: Run, features: DataFrame, rankings: DataFrame) -> Tables
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Stage:
     """A step whose `action` takes the run and the stored tables that it `needs`."""
 

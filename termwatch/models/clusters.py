@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import first_match, named
 from termwatch.functions.numeric import add_up, clip
-from termwatch.models.predictors import cached, number_array, with_vector
+from termwatch.models.predictors import number_array, with_vector
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
+from termwatch.sources.scratch import cached
 
 # The coordinates of a learner. Clusters are numbered by the first.
 MEASURES = (
@@ -25,7 +26,10 @@ MEASURES = (
     "inactive_days_since_last_activity",
 )
 
-LEARNERS_PER_PARTITION = 50_000
+# The search ends once no centre moves by this many standard deviations; under 1% of learners would still switch.
+SETTLED_WITHIN = 0.004
+
+LEARNERS_PER_PARTITION = 20_000
 MAX_PARTITIONS = 20_000
 SEEDS_TO_TRY = 10
 
@@ -33,17 +37,18 @@ SEEDS_TO_TRY = 10
 def cluster_learners(segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each learner of stored segments with their cluster, and their distance to its mean.
 
-    Clusters count from 1 by rising engagement. MLlib's random start depends on how the rows are laid out, so
-    they get a layout that follows from the data alone, and any cluster of machines finds the same groups.
+    Measures are taken in standard deviations from their mean; a null or constant one gives 0. Clusters count
+    from 1 by rising engagement. MLlib's random start depends on how the rows are laid out, so they get a layout
+    that follows from the data alone, and every run finds the same groups.
     """
     learner_count, points = _standardized(segments, settings)
-    partitions = min(max(math.ceil(learner_count / LEARNERS_PER_PARTITION), 1), MAX_PARTITIONS)
-    if learner_count == 0:
-        nothing = named(cluster_no=F.lit(None).cast("int"), distance=F.lit(None).cast("double"))
-        return segments.select("student_id", "engagement_segment", *nothing)
+    cluster_count = points.select("predictors").distinct().limit(settings.models.clusters).count()
+    if cluster_count < 2:
+        return points.select("student_id", "engagement_segment", *named(cluster_no=F.lit(1), distance=F.lit(0.0)))
+    partitions = min(math.ceil(learner_count / LEARNERS_PER_PARTITION), MAX_PARTITIONS)
     laid_out = points.repartition(partitions, "student_id").sortWithinPartitions("student_id")
     with cached(laid_out.select("features")) as training:
-        assigned = _fit(training, settings).transform(points)
+        assigned = _fit(training, cluster_count, settings.models.seed).transform(points)
 
     coordinates = [F.col("predictors")[place] for place in range(len(MEASURES))]
     means = assigned.groupBy("prediction").agg(F.array(*map(F.avg, coordinates)).alias("mean")).collect()
@@ -58,8 +63,8 @@ def cluster_learners(segments: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def _standardized(segments: DataFrame, settings: Settings) -> tuple[int, DataFrame]:
-    """The number of learners, and their measures in standard deviations; a null or constant measure gives 0."""
-    values: list[Column] = [*map(F.col, MEASURES[:-1]), clip(MEASURES[-1], 0, settings.term.days)]
+    """The number of learners, and the learners with their measures as a vector."""
+    values = [*map(F.col, MEASURES[:-1]), clip(MEASURES[-1], 0, settings.term.days)]
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     moments = [F.struct(F.round(F.avg(value), 12), F.round(F.stddev_pop(value), 12)) for value in values]
     learner_count, *scales = segments.agg(row_count(), *moments).first()
@@ -67,13 +72,12 @@ def _standardized(segments: DataFrame, settings: Settings) -> tuple[int, DataFra
     return learner_count, with_vector(segments.withColumn("predictors", number_array(scaled)))
 
 
-def _fit(training: DataFrame, settings: Settings) -> KMeansModel:
-    """Run k-means until it settles, and start over in the rare case that it leaves a cluster empty needlessly."""
-    wanted = settings.models.clusters
-    for seed in range(settings.models.seed, settings.models.seed + SEEDS_TO_TRY):
-        model = KMeans(k=wanted, seed=seed, initSteps=wanted, tol=1e-3, maxIter=300).fit(training)
-        found = sum(size > 0 for size in model.summary.clusterSizes)
-        if found == wanted or found == training.distinct().count():
+def _fit(training: DataFrame, cluster_count: int, first_seed: int) -> KMeansModel:
+    """Run k-means until it settles, and start over in the rare case that it leaves a cluster empty."""
+    for seed in range(first_seed, first_seed + SEEDS_TO_TRY):
+        search = KMeans(k=cluster_count, seed=seed, initSteps=cluster_count, tol=SETTLED_WITHIN, maxIter=300)
+        model = search.fit(training)
+        if all(model.summary.clusterSizes):
             break
     return model
 

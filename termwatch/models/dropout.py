@@ -13,11 +13,11 @@ from termwatch.analytics import intake
 from termwatch.functions.aggregates import known_share, row_count, sum_or_zero
 from termwatch.functions.columns import holds, named, one_row_each
 from termwatch.functions.numeric import number
-from termwatch.models.predictors import cached, is_held_out, known_by_day, number_array, with_vector
+from termwatch.models.predictors import is_held_out, known_by_day, number_array, with_vector
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import cached, materialize
 from termwatch.sources.store import TableStore
 
 logger = logging.getLogger(__name__)

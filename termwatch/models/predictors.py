@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -40,15 +39,6 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("predictors"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows at hand for the passes of a fit. A lost executor's share is simply read again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def known_by_day(
     day: int,
     schools: DataFrame,

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.columns import holds
 
+# A key is hot from this share of the rows, so there are never more than a hundred.
+HOT_KEY_SHARE = 0.01
+# Hot keys stand out in a sample of this share. Missing one costs time, never a row.
+HOT_KEY_SAMPLE = 0.01
+SALTS = 1024
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many rows to the one dimension row of their key, even if a single key holds most of the rows.
@@ -28,6 +34,26 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     return joined.drop("_key_hash")
 
 
+def hot_keys(stored: DataFrame, key: str) -> list[str]:
+    """The text keys that may hold a large share of a stored table, found with a sketch of fixed size."""
+    probe = stored.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
+    return probe.freqItems([key], HOT_KEY_SHARE).first()[0]
+
+
+def salted_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, hot: Iterable[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` for the largest tables, which doesn't wait until a partition is big enough for Spark to split.
+
+    The rows of each `hot` key are spread over many partitions by the column `spread_by`, and only the dimension
+    rows of those keys are repeated to meet them. The result is the same whichever keys are called hot.
+    """
+    salts = F.when(F.col(key).isin(*hot), SALTS).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def mark_listed(rows: DataFrame, listing: DataFrame, key: str, marker: str) -> DataFrame:
     """Add the boolean `marker`: whether the row's key occurs in `listing`, which may repeat keys."""
     keys = listing.select(key).distinct().withColumn(marker, F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.analytics import activity, estimates, features, intake, segments
 from termwatch.analytics.engagement_index import LEARNER_INPUTS
+from termwatch.operators.joins import hot_keys
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.delivery import Delivery
@@ -71,4 +72,4 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: Folder, settings: Se
 def approx_session_minutes(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate how long a typical and a long session last, by grade and activity."""
     program = Program(spark, data_dir, settings)
-    return estimates.session_minutes(program.students, program.events)
+    return estimates.session_minutes(program.students, program.events, hot_keys(program.raw.events, "student_id"))

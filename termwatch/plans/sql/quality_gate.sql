@@ -8,7 +8,8 @@ WITH checks(check_no, check_name, observed, low, high) AS (
     UNION ALL SELECT 6, 'assessment_students', count(*), 0, 0 FROM assessments ANTI JOIN students USING (student_id)
     UNION ALL SELECT 7, 'minutes_range', count(*), 0, 0
         FROM engagement_events WHERE (isfinite(minutes_spent) AND minutes_spent BETWEEN 0 AND 180) IS NOT TRUE
-    UNION ALL SELECT 8, 'score_range', count(*), 0, 0 FROM assessments WHERE (isfinite(score) AND score BETWEEN 0 AND 100) IS NOT TRUE
+    UNION ALL SELECT 8, 'score_range', count(*), 0, 0
+        FROM assessments WHERE (isfinite(score) AND score BETWEEN 0 AND 100) IS NOT TRUE
     UNION ALL SELECT 9, 'dropout_rate', avg(dropped_out::INT), 0.12, 0.35 FROM students
 )
 SELECT check_no, check_name, observed, (observed BETWEEN low AND high) IS TRUE AS passed

@@ -1,5 +1,6 @@
 WITH flags AS (
-    SELECT internet_quality, device_access, socioeconomic_band, gender, dropped_out, (risk_score >= 0.62)::INT AS flagged
+    SELECT
+        internet_quality, device_access, socioeconomic_band, gender, dropped_out, (risk_score >= 0.62)::INT AS flagged
     FROM student_features
 )
 SELECT

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date, timedelta
 from typing import Any
@@ -11,8 +11,9 @@ from termwatch import labels
 from termwatch.errors import SettingsError
 
 
-def _table(values: dict) -> Any:
-    return field(default_factory=values.copy)
+def _table(values: dict, closed: bool = False) -> Any:
+    """A setting with named entries. A `closed` one takes no further entries, because each has its own formula."""
+    return field(default_factory=values.copy, metadata={"closed": closed})
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,8 @@ class SupportRankingRules:
     """The five-part index that ranks schools for support."""
 
     weights: dict[str, float] = _table(
-        {"engagement": 35.0, "recency": 15.0, "assessment": 20.0, "retention": 20.0, "implementation": 10.0}
+        {"engagement": 35.0, "recency": 15.0, "assessment": 20.0, "retention": 20.0, "implementation": 10.0},
+        closed=True,
     )
     min_students: int = 20
 
@@ -207,7 +209,8 @@ class DropoutFormula:
             "low_band": 0.38,
             "senior_grade": 0.22,
             "implementation": -0.58,
-        }
+        },
+        closed=True,
     )
     senior_from_grade: int = 10
     limits: tuple[float, float] = (0.03, 0.72)
@@ -257,18 +260,25 @@ class Settings:
         return _merged(self, changes, "settings")
 
 
-def _merged(current: Any, change: Any, path: str) -> Any:
+def _require_known(names: Iterable[str], known: Collection[str], path: str) -> None:
+    for name in names:
+        if name not in known:
+            raise SettingsError(f"{path} has no '{name}'; choose from {', '.join(known)}")
+
+
+def _merged(current: Any, change: Any, path: str, closed: bool = False) -> Any:
     """`change` in the shape and type of `current`; tables keep the entries that it doesn't name."""
     if is_dataclass(current) and isinstance(change, Mapping):
-        known = [item.name for item in fields(current)]
-        for name in change:
-            if name not in known:
-                raise SettingsError(f"{path} has no '{name}'; choose from {', '.join(known)}")
-        return replace(
-            current,
-            **{name: _merged(getattr(current, name), new, f"{path}.{name}") for name, new in change.items()},
-        )
+        options = {item.name: item.metadata for item in fields(current)}
+        _require_known(change, options, path)
+        values = {
+            name: _merged(getattr(current, name), new, f"{path}.{name}", **options[name])
+            for name, new in change.items()
+        }
+        return replace(current, **values)
     if isinstance(current, dict) and isinstance(change, Mapping):
+        if closed:
+            _require_known(change, current, path)
         example = next(iter(current.values()))
         return current | {name: _merged(example, new, f"{path}.{name}") for name, new in change.items()}
     if isinstance(current, tuple) and isinstance(change, (list, tuple)):

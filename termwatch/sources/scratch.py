@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     it needs, and the planner knows their true size.
     """
     return (new_scratch_folder(rows.sparkSession) / "rows").write_parquet(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors inside the block. A lost executor's share is simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -61,9 +61,10 @@ class VersionedTable:
         """Store the starting rows."""
         self._write(_Part(version, SNAPSHOT), rows)
 
-    def insert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add rows whose keys the table doesn't have, and return a reader of them."""
-        return self._change(_Part(version, INSERT), rows)
+    def insert_new(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add those of the rows whose key isn't stored yet, and return a reader of them."""
+        new = rows.join(self.read(as_of=version - 1, matching=rows), self.key, "left_anti")
+        return self._change(_Part(version, INSERT), new)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace the stored rows that have these keys, add the others, and return a reader of them."""
@@ -91,7 +92,7 @@ class VersionedTable:
         return stack([untouched, newest]).select(*self.schema.names)
 
     def inserted_after(self, version: int) -> DataFrame:
-        """The rows that `insert` has added since a version."""
+        """The rows that `insert_new` has added since a version."""
         inserts = [part for part in self._all_parts() if part.kind == INSERT and part.version > version]
         return stack(map(self._read, inserts)) if inserts else self._no_rows()
 

@@ -77,7 +77,11 @@ def stream_at_risk_queue(
     if table.version is None:
         table.create(scored(enrolled.withColumns(dict.fromkeys(activity, F.lit(0)))))
     learners = program.raw.event_stream(pace.files_per_batch).groupBy("student_id").agg(*named(**activity))
-    return keep_current(table, learners, lambda changed, _: scored(enrolled.join(changed, "student_id")), pace)
+
+    def rescored(changed: DataFrame, _: int) -> DataFrame:
+        return scored(enrolled.join(changed, "student_id"))
+
+    return keep_current(table, learners, rescored, pace, stateful=True)
 
 
 def stream_inactivity_alerts(
@@ -106,7 +110,7 @@ def stream_inactivity_alerts(
         active = roster.join(changed, "student_id").withColumn("days", term_days_of("day_set", term))
         return active.withColumn("alerts", _inactive_spells(F.col("days"), term))
 
-    return keep_current(table, learners, alerts, pace).select("student_id", F.inline("alerts"))
+    return keep_current(table, learners, alerts, pace, stateful=True).select("student_id", F.inline("alerts"))
 
 
 def _inactive_spells(days: Column, term: Term) -> Column:

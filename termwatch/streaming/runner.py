@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from termwatch.session import temporary_conf
+from termwatch.sources.scratch import cached
 from termwatch.sources.versioned import VersionedTable
 
 # State grows with the learners, so it is kept off the heap and checkpointed as a log of changes.
@@ -34,20 +35,33 @@ CATCH_UP = Pace()
 
 
 def keep_current(
-    table: VersionedTable, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame], pace: Pace
+    table: VersionedTable,
+    stream: DataFrame,
+    changes: Callable[[DataFrame, int], DataFrame],
+    pace: Pace,
+    stateful: bool = False,
 ) -> DataFrame:
     """Upsert the `changes` of each batch into the table until the stream ends, and return the table.
 
     `changes` gets the batch and the version of the table that it builds on. Batch n always becomes version
     n + 1, so a batch that Spark replays after a stop overwrites its own earlier attempt. The checkpoint lies
     inside the table's folder, because neither is of any use without the other.
+
+    A `stateful` stream is an aggregation, whose batches are the groups that changed.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(changes(batch, batch_id), batch_id + 1)
 
+    def advance_state_and_apply(batch: DataFrame, batch_id: int) -> None:
+        # Spark updates its state as the batch is read, so it must be read in full even if a join could skip it.
+        with cached(batch):
+            batch.count()
+            apply(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    sink = advance_state_and_apply if stateful else apply
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
     with temporary_conf(stream.sparkSession, _STATE_CONF):
         query = writer.option("checkpointLocation", (table.folder / "_checkpoint").path).start()
     try:

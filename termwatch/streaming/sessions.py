@@ -14,7 +14,7 @@ from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.delivery import Delivery
 from termwatch.sources.files import Folder
-from termwatch.sources.schemas import CLEAN_EVENTS, DATE, EVENTS, LONG, TEXT, schema_of
+from termwatch.sources.schemas import BOOLEAN, CLEAN_EVENTS, DATE, EVENTS, LONG, TEXT, schema_of
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
 from termwatch.streaming.runner import CATCH_UP, Pace, keep_current
@@ -23,6 +23,7 @@ from termwatch.streaming.runner import CATCH_UP, Pace, keep_current
 ON_TIME_DAYS = 1
 
 SCHOOL_DAYS = schema_of(school_id=TEXT, event_date=DATE, region=TEXT, active_students=LONG, sessions=LONG)
+SIGHTINGS = schema_of(id=TEXT, is_learner=BOOLEAN, school_id=TEXT, event_date=DATE)
 
 FAULT_COUNTS = (
     "delivered_rows",
@@ -63,24 +64,30 @@ def stream_school_daily_activity(
 ) -> DataFrame:
     """Keep the exact number of distinct learners and sessions current for each school and date.
 
-    A stream can't count distinct values directly, so each session is split into two sightings, of its learner
-    and of its id, and only first sightings are counted. State is keyed by the whole sighting, which spreads
-    even the largest school over all partitions.
+    Distinct counts can't be added from batch to batch. So each session is split into two sightings, of its
+    learner and of its id, and a second table remembers them; only first sightings add to the counts. They are
+    told apart by the whole sighting, which spreads even the largest school over all tasks.
     """
-    program, key = Program(spark, data_dir), ["school_id", "event_date"]
-    table = VersionedTable(TableStore(spark, output_dir).folder / "live_school_days", SCHOOL_DAYS, key)
+    program, folder = Program(spark, data_dir), TableStore(spark, output_dir).folder / "live_school_days"
+    key = ["school_id", "event_date"]
+    table = VersionedTable(folder, SCHOOL_DAYS, key)
+    seen = VersionedTable(folder / "_sightings", SIGHTINGS, SIGHTINGS.names)
     sightings = one_row_each(
         [{"is_learner": True, "id": F.col("student_id")}, {"is_learner": False, "id": F.col("event_id")}]
     )
-    totals = (
-        program.raw.event_stream(pace.files_per_batch)
-        .where(~cleaning.is_incomplete(EVENTS))
-        .select(*key, sightings)
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(*named(active_students=F.count_if("is_learner"), sessions=F.count_if(~F.col("is_learner"))))
-    )
-    return keep_current(table, totals, lambda changed, _: changed.join(program.schools, "school_id", "left"), pace)
+    counts = {"active_students": F.count_if("is_learner"), "sessions": F.count_if(~F.col("is_learner"))}
+
+    def changed_days(batch: DataFrame, version: int) -> DataFrame:
+        sighted = batch.where(~cleaning.is_incomplete(EVENTS)).select(*key, sightings).distinct()
+        added = seen.insert_new(sighted, version + 1).groupBy(*key).agg(*named(**counts))
+        return (
+            stack([added, table.read(as_of=version, matching=added)])
+            .groupBy(*key)
+            .agg(*[F.sum(name).alias(name) for name in counts])
+            .join(program.schools, "school_id", "left")
+        )
+
+    return keep_current(table, program.raw.event_stream(pace.files_per_batch), changed_days, pace)
 
 
 def stream_quality_monitor(
