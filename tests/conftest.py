@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from termwatch.session import local_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_delivery
+from tests.support import write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     conf = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        # Plans are inspected as text, so they must not be abridged.
+        "spark.sql.maxMetadataStringLength": "10000",
+        "spark.sql.debug.maxToStringFields": "1000",
     }
     session = local_session(8, conf=conf)
     session.sparkContext.setLogLevel("OFF")
@@ -39,3 +42,15 @@ def small(data_root) -> Path:
 def medium(data_root) -> Path:
     """A delivery of 2,000 learners."""
     return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """A made-up delivery full of nulls, repeats, odd text and hot keys."""
+    return write_awkward_delivery(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    """A delivery whose tables have no rows."""
+    return write_delivery(tmp_path_factory.mktemp("empty"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -16,9 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from termwatch.plain_sql import sql_for
 from termwatch.sources import schemas
+from termwatch.sources.files import SUCCESS_MARKER, Location
 
 SCHEMAS = {dataset.name: dataset.schema for dataset in schemas.DATASETS} | {"upload_lines": schemas.UPLOAD_LINES}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_STDOUT = Lock()
 
 
 def day(number: int) -> date:
@@ -162,3 +166,34 @@ def spark_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, it is the one that adaptive execution settled on."""
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_while_writing(monkeypatch, folder_ending: str) -> None:
+    """Make the next write to such a folder end as a killed job leaves it: with data files, but unfinished."""
+    write_parquet = Location.write_parquet
+
+    def interrupted(location: Location, rows: DataFrame) -> DataFrame:
+        written = write_parquet(location, rows)
+        if location.path.endswith(folder_ending):
+            monkeypatch.setattr(Location, "write_parquet", write_parquet)
+            Path(location.path, SUCCESS_MARKER).unlink()
+            raise Stopped(location.path)
+        return written
+
+    monkeypatch.setattr(Location, "write_parquet", interrupted)
+
+
+def data_files(folder: Path) -> set[str]:
+    """The names of a table's files, which are new with every write."""
+    return {file.name for file in folder.glob("part-*")}
