@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions.columns import any_null
+from termwatch.functions.aggregates import row_count
+from termwatch.functions.columns import any_null, named
 from termwatch.functions.numeric import clip, nan_to_null
 from termwatch.operators.dedupe import first_per_key
 from termwatch.settings import DEFAULTS, Settings
@@ -24,6 +25,12 @@ def is_incomplete(dataset: Dataset) -> Column:
     )
 
 
+def delivered_row_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row: `rows_read`, and the `rows_incomplete` that cleaning drops. It drops none from a dimension."""
+    dropped = is_incomplete(dataset) if dataset in (EVENTS, ASSESSMENTS) else F.lit(False)
+    return raw.agg(*named(rows_read=row_count(), rows_incomplete=F.count_if(dropped)))
+
+
 def repair_measurements(rows: DataFrame, dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn NaN into null in all of the dataset's numbers, and clip those that have a valid range."""
     ranges = {

@@ -12,6 +12,7 @@ from termwatch.functions.days import term_day
 from termwatch.functions.numeric import comparable, nan_to_null, outside, round_half_up
 from termwatch.operators.joins import lookup, mark_listed, side_by_side, stack
 from termwatch.settings import DEFAULTS, Settings
+from termwatch.sources.schemas import ASSESSMENTS, EVENTS
 
 EVENT_STUDENT, EVENT_SCHOOL, ASSESSMENT_STUDENT = "event_student", "event_school", "assessment_student"
 
@@ -145,21 +146,21 @@ def require_no_orphans(orphans: DataFrame) -> None:
         raise OrphanKeyError(f"Facts use keys that no dimension row has: {'; '.join(details)}")
 
 
-def orphan_row_counts(events: DataFrame, orphans: DataFrame) -> DataFrame:
-    """One row: `orphan_events` and `orphan_assessments`. A session with two orphan keys counts once."""
+def orphan_row_counts(events: DataFrame, orphans: DataFrame) -> dict[str, DataFrame]:
+    """For each fact table, one row with its number of `orphan_rows`. A session with two orphan keys counts once."""
 
     def missing(relation: str, column: str) -> DataFrame:
         listed = orphans.where(F.col("relation") == relation)
         return listed.select(F.col("missing_key").alias(column), F.lit(True).alias(relation))
 
-    pairs = events.groupBy("student_id", "school_id").agg(row_count().alias("rows"))
+    pairs = events.groupBy("student_id", "school_id").agg(row_count().alias("orphan_rows"))
     pairs = lookup(pairs, missing(EVENT_STUDENT, "student_id"), "student_id")
     pairs = lookup(pairs, missing(EVENT_SCHOOL, "school_id"), "school_id")
-    of_assessments = orphans.where(F.col("relation") == ASSESSMENT_STUDENT)
-    return side_by_side(
-        pairs.where(F.col(EVENT_STUDENT) | F.col(EVENT_SCHOOL)).agg(sum_or_zero("rows").alias("orphan_events")),
-        of_assessments.agg(sum_or_zero("orphan_rows").alias("orphan_assessments")),
-    )
+    affected = {
+        EVENTS.name: pairs.where(F.col(EVENT_STUDENT) | F.col(EVENT_SCHOOL)),
+        ASSESSMENTS.name: orphans.where(F.col("relation") == ASSESSMENT_STUDENT),
+    }
+    return {name: rows.agg(sum_or_zero("orphan_rows").alias("orphan_rows")) for name, rows in affected.items()}
 
 
 def derive_event_fields(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

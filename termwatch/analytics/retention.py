@@ -11,7 +11,7 @@ from termwatch.functions.columns import named
 from termwatch.functions.days import block_days_between, calendar_bit, in_term, week_start
 from termwatch.functions.numeric import round_half_up
 from termwatch.operators import rollup
-from termwatch.operators.joins import enrich, stack
+from termwatch.operators.joins import stack
 from termwatch.settings import DEFAULTS, Settings
 
 COHORT_KEY = ("enrollment_week", "grade", "socioeconomic_band")
@@ -54,14 +54,8 @@ def retention_cohorts(students: DataFrame, events: DataFrame, settings: Settings
     )
 
 
-def with_active_days(students: DataFrame, events: DataFrame) -> DataFrame:
-    """The roster with each learner's number of active dates."""
-    activity = rollup.per_learner(events, active_days=rollup.distinct_days())
-    return enrich(students, activity).fillna(0, ["active_days"])
-
-
 def outcomes_by_grade(learners: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Dropout and engagement per grade, from learners `with_active_days`."""
+    """Dropout and engagement per grade, from learners with `active_days`."""
     return learners.groupBy("grade").agg(
         *named(
             students=row_count(),
@@ -72,7 +66,7 @@ def outcomes_by_grade(learners: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def outcomes_by_school_type(learners: DataFrame, schools: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Dropout and engagement per type of school, from learners `with_active_days`, who all weigh the same."""
+    """Dropout and engagement per type of school, from learners with `active_days`, who all weigh the same."""
     by_school = learners.groupBy("school_id").agg(
         *named(
             size=row_count(),

@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 
 from termwatch.catalog import Query, all_queries, queries_by_topic
 from termwatch.errors import SettingsError, TermwatchError
+from termwatch.jobs import refresh
 from termwatch.jobs.stages import STAGES
+from termwatch.plans.program import Refreshed
 from termwatch.session import cluster_session, local_session
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.store import TableStore
@@ -43,6 +45,8 @@ def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     else:
         command.add_argument("--output", metavar="DIR", help="write the result into this folder")
         command.add_argument("--csv", action="store_true", help="write it as CSV instead of Parquet")
+    if inspect.getmodule(query) is not refresh and needs_input:
+        command.add_argument("--reuse", metavar="DIR", help="start from the tables that term_refresh wrote here")
     for name, option in _OPTIONS.items():
         if name in parameters:
             command.add_argument(f"--{name.replace('_', '-')}", **option)
@@ -97,7 +101,8 @@ def _run(args: argparse.Namespace) -> None:
         options["pace"] = Pace(args.files_per_batch, args.every)
 
     spark = SparkSession.getActiveSession() or (local_session(args.local) if args.local else cluster_session())
-    result = query(spark, args.input, **options)
+    reuse = getattr(args, "reuse", None)
+    result = query(spark, Refreshed(args.input, reuse) if reuse else args.input, **options)
     if args.output and "output_dir" not in parameters:
         store = TableStore(spark, args.output)
         (store.write_csv if args.csv else store.write)(args.command, result)

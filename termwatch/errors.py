@@ -25,5 +25,9 @@ class RelationshipError(TermwatchError):
     """The dashboard's tables don't form a valid star schema."""
 
 
+class OutputError(TermwatchError, FileExistsError):
+    """A table's place or name is taken by something that a job has no business replacing."""
+
+
 class MissingStageError(TermwatchError, FileNotFoundError):
     """A stage needs a table that an earlier stage hasn't written yet."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.analytics import engagement_index, features, quality, segments
-from termwatch.errors import RelationshipError
+from termwatch.errors import OutputError, RelationshipError
 from termwatch.functions.columns import named
 from termwatch.operators.joins import stack
 from termwatch.plans.program import Program
@@ -99,6 +99,6 @@ def _register(spark: SparkSession, database: str, name: str, store: TableStore)
     if spark.catalog.tableExists(table):
         # Dropping an external table only forgets its name. Any other table would lose its data.
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise RelationshipError(f"{table} exists and isn't an external table, so it won't be replaced")
+            raise OutputError(f"{table} exists and isn't an external table, so it won't be replaced")
         spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
     spark.catalog.createTable(table, (store.folder / name).uri(), "parquet")

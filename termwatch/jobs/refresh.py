@@ -17,10 +17,10 @@ from termwatch.analytics.engagement_index import LEARNER_INPUTS
 from termwatch.analytics.segments import SEGMENT_INPUTS
 from termwatch.errors import SettingsError
 from termwatch.functions.aggregates import row_count, sum_or_zero
-from termwatch.functions.columns import named, one_row_each
+from termwatch.functions.columns import named
 from termwatch.jobs import stages
 from termwatch.jobs.stages import Run, Stage, Tables
-from termwatch.operators.joins import side_by_side, stack
+from termwatch.operators.joins import stack
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas, tables
 from termwatch.sources.files import Folder
@@ -127,25 +127,24 @@ def clean_and_publish(
     """
     run = Run(spark, data_dir, output_dir, settings, strict)
     written = stages.CLEAN.execute(run)
-    counts = [quality.orphan_row_counts(written[tables.EVENTS_CLEAN], written[tables.ORPHAN_KEYS])]
-    orphans = {tables.EVENTS_CLEAN: F.col("orphan_events"), tables.ASSESSMENTS_CLEAN: F.col("orphan_assessments")}
-    accounts = []
+    orphans = quality.orphan_row_counts(written[tables.EVENTS_CLEAN], written[tables.ORPHAN_KEYS])
+    counts = []
     for dataset, name in zip(schemas.DATASETS, tables.CLEAN_TABLES):
-        read, incomplete, kept = (f"{name}_{count}" for count in ("read", "incomplete", "written"))
-        raw = run.program.raw.read(dataset)
-        counts.append(raw.agg(row_count().alias(read), F.count_if(cleaning.is_incomplete(dataset)).alias(incomplete)))
-        counts.append(written[name].agg(row_count().alias(kept)))
-        accounts.append(
-            {
-                "table_name": name,
-                "rows_read": F.col(read),
-                "rows_incomplete": F.col(incomplete),
-                "rows_repeated": F.col(read) - F.col(incomplete) - F.col(kept),
-                "rows_written": F.col(kept),
-                "orphan_rows": orphans.get(name, 0),
-            }
-        )
-    return side_by_side(*counts).select(one_row_each(accounts))
+        parts = [
+            cleaning.delivered_row_counts(run.program.raw.read(dataset), dataset),
+            written[name].agg(row_count().alias("rows_written")),
+        ]
+        if dataset.name in orphans:
+            parts.append(orphans[dataset.name])
+        counts.append(stack(parts).withColumn("table_name", F.lit(name)))
+    account = named(
+        rows_read=F.sum("rows_read"),
+        rows_incomplete=F.sum("rows_incomplete"),
+        rows_repeated=F.sum("rows_read") - F.sum("rows_incomplete") - F.sum("rows_written"),
+        rows_written=F.sum("rows_written"),
+        orphan_rows=sum_or_zero("orphan_rows"),
+    )
+    return stack(counts).groupBy("table_name").agg(*account)
 
 
 def student_features(

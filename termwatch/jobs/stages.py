@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.analytics import dashboard, engagement_index, findings, funnel, quality, segments, trends
+from termwatch.analytics.features import student_features
 from termwatch.errors import MissingStageError, SettingsError
-from termwatch.plans.program import Program
+from termwatch.jobs.findings_page import findings_page
+from termwatch.plans.program import Program, Refreshed
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas, tables
 from termwatch.sources.files import Folder
@@ -41,9 +44,10 @@ class Run:
 
     @cached_property
     def program(self) -> Program:
+        """The delivery alone. A stage must not start from the tables that it is about to replace."""
         if self.data_dir is None:
             raise SettingsError("This stage reads the delivery, so it needs an input folder")
-        return Program(self.spark, self.data_dir, self.settings)
+        return Program(self.spark, fspath(self.data_dir), self.settings)
 
 
 def check_quality(run: Run) -> Tables:
@@ -70,7 +74,8 @@ def publish_clean_tables(run: Run) -> Tables:
 
 def publish_features(run: Run) -> Tables:
     """Write the feature table, from each clean table that is written and from the delivery otherwise."""
-    return run.store.write_all({tables.FEATURES: run.program.preferring(run.store).full_features()})
+    so_far = Program(run.spark, Refreshed(run.program.raw.folder.path, run.store.folder.path), run.settings)
+    return run.store.write_all({tables.FEATURES: student_features(*so_far.clean_tables, run.settings)})
 
 
 def publish_segments(run: Run, features: DataFrame) -> Tables:
@@ -89,8 +94,10 @@ def publish_rankings(run: Run, learners: DataFrame, schools: DataFrame | None =
 
 
 def publish_findings(run: Run, learners: DataFrame, rankings: DataFrame) -> Tables:
-    """Write the figures of the findings."""
-    return run.store.write_all({tables.FINDINGS: findings.key_findings(learners, rankings, run.settings)})
+    """Write the figures of the findings, as a table and as a page to read."""
+    figures = run.store.write(tables.FINDINGS, findings.key_findings(learners, rankings, run.settings))
+    (run.store.folder / f"{tables.FINDINGS}.md").write_note(findings_page(figures.first().asDict()))
+    return {tables.FINDINGS: figures}
 
 
 def publish_charts(run: Run, features: DataFrame, rankings: DataFrame) -> Tables:

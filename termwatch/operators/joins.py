@@ -35,9 +35,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
 
 
 def hot_keys(stored: DataFrame, key: str) -> list[str]:
-    """The text keys that may hold a large share of a stored table, found with a sketch of fixed size."""
+    """The keys that hold a large share of a stored table."""
     probe = stored.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    return probe.freqItems([key], HOT_KEY_SHARE).first()[0]
+    # The rollup adds the total under the null key, which sorts first.
+    leaders = probe.rollup(key).count().orderBy(F.desc("count"), key).take(round(1 / HOT_KEY_SHARE) + 1)
+    return [value for value, count in leaders[1:] if count >= HOT_KEY_SHARE * leaders[0]["count"]]
 
 
 def salted_lookup(

@@ -62,15 +62,13 @@ def activity_before_dropout(spark: SparkSession, data_dir: Folder, settings: Set
 
 def outcomes_by_grade(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give dropout and engagement for each grade."""
-    program = Program(spark, data_dir, settings)
-    return retention.outcomes_by_grade(retention.with_active_days(program.students, program.events), settings)
+    return retention.outcomes_by_grade(Program(spark, data_dir, settings).attendance, settings)
 
 
 def outcomes_by_school_type(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give dropout and engagement for the learners of each type of school."""
     program = Program(spark, data_dir, settings)
-    learners = retention.with_active_days(program.students, program.events)
-    return retention.outcomes_by_school_type(learners, program.schools, settings)
+    return retention.outcomes_by_school_type(program.attendance, program.schools, settings)
 
 
 def connectivity_gap_by_grade(spark: SparkSession, data_dir: Folder) -> DataFrame:

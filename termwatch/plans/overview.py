@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.analytics import dashboard, estimates, features, findings, retention, trends
+from termwatch.analytics import dashboard, estimates, features, findings, trends
 from termwatch.analytics.engagement_index import LEARNER_INPUTS
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
@@ -15,8 +15,7 @@ from termwatch.sources.scratch import materialize
 
 def overview_kpis(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the headline cards for learners, engagement and retention, ready to display."""
-    program = Program(spark, data_dir, settings)
-    return dashboard.overview_kpis(retention.with_active_days(program.students, program.events), settings)
+    return dashboard.overview_kpis(Program(spark, data_dir, settings).attendance, settings)
 
 
 def program_summary(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from copy import copy
+from dataclasses import dataclass
+from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,22 +16,35 @@ from termwatch.sources.files import Folder
 from termwatch.sources.store import TableStore
 
 
+@dataclass(frozen=True)
+class Refreshed:
+    """A delivery together with the output folder of its term refresh, for use in place of a `data_dir`.
+
+    A query then starts from the clean tables, features, segments and rankings that are written there, and computes
+    only what is missing. Most reports never touch a session that way. The written tables are taken as they are,
+    with the settings that they were made with.
+    """
+
+    data_dir: Folder
+    output_dir: Folder
+
+    def __fspath__(self) -> str:
+        return fspath(self.data_dir)
+
+
 class Program:
-    """A delivery as `raw`, its four clean tables, and what is derived from them."""
+    """A delivery as `raw`, its four clean tables, and what is derived from them.
+
+    Properties are lazy plans. Methods run Spark jobs, because they need cohort medians or quantiles.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> None:
         self.raw = Delivery(spark, data_dir)
         self.settings = settings
-        self._store: TableStore | None = None
+        self._store = TableStore(spark, data_dir.output_dir) if isinstance(data_dir, Refreshed) else None
 
-    def preferring(self, store: TableStore) -> Program:
-        """The same program, except that a clean table which is written in `store` is read from there."""
-        program = copy(self)
-        program._store = store
-        return program
-
-    def _written_or(self, name: str, clean: Callable[[], DataFrame]) -> DataFrame:
-        return self._store.read(name) if self._store and self._store.has(name) else clean()
+    def _written_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return self._store.read(name) if self._store and self._store.has(name) else compute()
 
     @property
     def schools(self) -> DataFrame:
@@ -63,8 +77,16 @@ class Program:
 
     @property
     def measures(self) -> DataFrame:
-        """The learner features before imputation. Lazy, and enough for anything about risk."""
-        return features.learner_measures(self.students, self.events, self.assessments, self.settings)
+        """The learner features that need no imputation, which is enough for anything about activity or risk."""
+        return self._written_or(
+            tables.FEATURES,
+            lambda: features.learner_measures(self.students, self.events, self.assessments, self.settings),
+        )
+
+    @property
+    def attendance(self) -> DataFrame:
+        """The roster with each learner's `active_days`."""
+        return self._written_or(tables.FEATURES, lambda: features.with_active_days(self.students, self.events))
 
     @property
     def queue(self) -> DataFrame:
@@ -75,19 +97,28 @@ class Program:
         return funnel.funnel_flags(self.students, self.raw.events, self.settings)
 
     def full_features(self) -> DataFrame:
-        """Compute the whole feature table."""
-        return features.student_features(*self.clean_tables, self.settings)
+        """The whole feature table."""
+        return self._written_or(tables.FEATURES, lambda: features.student_features(*self.clean_tables, self.settings))
 
     def features(self, *columns: str) -> DataFrame:
-        """Compute just these imputed features, so that no other session columns are read or shuffled."""
-        return features.impute_medians(self.measures.select(*dict.fromkeys(columns)), self.settings)
+        """Just these imputed features, so that no other session columns are read or shuffled."""
+        wanted = list(dict.fromkeys(columns))
+        return self._written_or(
+            tables.FEATURES, lambda: features.impute_medians(self.measures.select(wanted), self.settings)
+        ).select(wanted)
 
     def segments(self, *columns: str) -> DataFrame:
-        """Compute each learner's segment, along with these features."""
-        return segments.assign_segments(self.features(*columns, *segments.SEGMENT_INPUTS), self.settings)
+        """Each learner's segment, along with at least these features."""
+        return self._written_or(
+            tables.SEGMENTS,
+            lambda: segments.assign_segments(self.features(*columns, *segments.SEGMENT_INPUTS), self.settings),
+        )
 
     def rankings(self, learners: DataFrame | None = None) -> DataFrame:
-        """The schools' three-part index, from learners' features that are already at hand or else computed."""
-        if learners is None:
-            learners = self.features(*engagement_index.LEARNER_INPUTS)
-        return engagement_index.school_rankings(learners, self.schools, self.settings)
+        """The schools' three-part index. Pass `learners` if their features are already at hand."""
+
+        def compute() -> DataFrame:
+            inputs = self.features(*engagement_index.LEARNER_INPUTS) if learners is None else learners
+            return engagement_index.school_rankings(inputs, self.schools, self.settings)
+
+        return self._written_or(tables.RANKINGS, compute)

@@ -10,7 +10,7 @@ from termwatch.errors import InvalidDateError
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.cells import is_invalid_date, parse_cell
 from termwatch.functions.columns import named
-from termwatch.sources.files import MARK_SUCCESS
+from termwatch.sources.files import Location
 from termwatch.sources.schemas import TEXT, Dataset, schema_of
 from termwatch.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Make `path` a folder of CSV files with just these rows. Null and empty text are both an empty cell."""
-    rows.write.mode("overwrite").options(**_DIALECT, **MARK_SUCCESS, emptyValue="").csv(path)
+    Location(rows.sparkSession, path).table_writer(rows).options(**_DIALECT, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:

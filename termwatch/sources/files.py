@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from os import PathLike, fspath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from termwatch.errors import OutputError
 
 Folder = str | PathLike
 
 # Spark writes this file last, so a folder without it is unfinished.
 SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# Any name that starts with neither '_', '.' nor 'part-'.
+_NOT_WRITTEN_BY_SPARK = "{[^_.p],p[^a],pa[^r],par[^t],part[^-]}*"
 
 
 class Location:
@@ -24,7 +28,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -80,9 +84,16 @@ class Location:
         finally:
             stream.close()
 
+    def table_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that replaces an earlier table here. It is refused if anything else would be lost."""
+        file_system, foreign = (self / _NOT_WRITTEN_BY_SPARK)._hadoop()
+        if self.exists() and (self.is_file() or file_system.globStatus(foreign)):
+            raise OutputError(f"{self.path} holds something other than a Spark table, so it won't be replaced")
+        return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
     def write_parquet(self, rows: DataFrame) -> DataFrame:
         """Make this folder a table of just these rows, and return a reader of what was written."""
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self.path)
+        self.table_writer(rows).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def create_temporary(self) -> None:

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from termwatch import DEFAULTS
+from termwatch.catalog import all_queries
 from termwatch.errors import MissingStageError, OrphanKeyError, QualityError, RelationshipError, SettingsError
 from termwatch.jobs import dashboard_model, exports, refresh, stages
+from termwatch.plans.program import Refreshed
 from termwatch.sources import schemas, tables
 from termwatch.sources.store import TableStore
 from tests.support import Stopped, assert_matches_sql, data_files, stop_while_writing, write_delivery
@@ -34,11 +36,37 @@ def test_a_stopped_refresh_resumes_and_ends_like_an_unbroken_one(spark, small, t
     assert_matches_sql(store.read(tables.QUALITY_REPORT), "quality_gate", small)
     assert_matches_sql(store.read(tables.ORPHAN_KEYS), "referential_integrity", small)
     assert store.read(tables.SEGMENTS).columns[:-2] == schemas.STUDENT_FEATURES.names
+    assert "The program has 200 learners" in (tmp_path / "key_findings.md").read_text(encoding="utf-8")
 
     assert_matches_sql(refresh.term_refresh(spark, small, tmp_path), "term_refresh", small)
     assert files_by_stage(tmp_path) == resumed
 
 
+@pytest.fixture(scope="module")
+def refreshed(spark, awkward, tmp_path_factory):
+    """The output of a refresh, with a delivery folder that has nothing to fall back on."""
+    output = tmp_path_factory.mktemp("refreshed")
+    refresh.term_refresh(spark, awkward, output)
+    return Refreshed(output / "no delivery", output)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bottom_quartile_schools",
+        "dashboard_measures",
+        "feature_csv_export",
+        "outcomes_by_school_type",
+        "risk_equity_review",
+        "segment_summary",
+        "sliced_measures",
+        "weekly_leadership_review",
+    ],
+)
+def test_reports_can_start_from_the_tables_of_a_refresh(spark, awkward, refreshed, name):
+    assert_matches_sql(all_queries()[name](spark, refreshed), name, awkward)
+
+
 def test_a_stage_runs_again_when_its_settings_or_its_input_change(spark, tmp_path):
     delivery, report = write_delivery(tmp_path / "in"), tmp_path / "out" / tables.QUALITY_REPORT
     seen = []

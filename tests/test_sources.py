@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from termwatch.errors import InvalidDateError, SettingsError
+from termwatch.errors import InvalidDateError, OutputError, SettingsError
 from termwatch.jobs import loads
 from termwatch.plans.program import Program
 from termwatch.sources import schemas, scratch, uploads
@@ -132,6 +132,15 @@ def test_a_strict_load_stops_at_an_invalid_date(spark, faulty_roster, tmp_path):
     assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["students_quarantine"]
 
 
+@pytest.mark.parametrize("precious", ["table", "table/notes.txt", "table/parts list", "table/photos/one.jpg"])
+def test_a_table_never_replaces_files_that_spark_did_not_write(spark, tmp_path, precious):
+    (tmp_path / precious).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / precious).write_text("kept")
+    with pytest.raises(OutputError):
+        TableStore(spark, tmp_path).write("table", spark.range(1))
+    assert (tmp_path / precious).read_text() == "kept"
+
+
 def test_replacing_partitions_keeps_the_others_and_empties_a_stale_one(spark, tmp_path):
     store, rows = TableStore(spark, tmp_path), "SELECT * FROM VALUES {} AS rows(name, part)"
     store.replace_partitions("parts", spark.sql(rows.format("('a', 1), ('b', 2), ('c', 3)")), "part", [1, 2, 3])
