@@ -6,6 +6,7 @@ learners than an earlier one, and a conversion rate can exceed 1.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,17 +85,17 @@ def funnel_flags(students: DataFrame, events: DataFrame, settings: Settings = DE
     )
 
 
-def dropoff_funnel(flags: DataFrame) -> DataFrame:
-    """Learners per stage and conversion per step, by school and grade, with the weakest last step first."""
+def dropoff_funnel(flags: DataFrame, by: Sequence[str] = ("school_id", "grade")) -> DataFrame:
+    """Learners per stage and conversion per step for each group, with the weakest last step first."""
     rates = {
         rate: round_half_up(F.try_divide(stage, before), 3)
         for rate, (before, stage) in zip(STEP_RATES, pairwise(STAGES))
     }
     return (
-        flags.groupBy("school_id", "grade")
+        flags.groupBy(*by)
         .agg(*[F.sum(stage).alias(stage) for stage in STAGES])
         .withColumns(rates)
-        .orderBy(F.asc_nulls_last(STEP_RATES[-1]), F.desc("enrolled"), "school_id", "grade")
+        .orderBy(F.asc_nulls_last(STEP_RATES[-1]), F.desc("enrolled"), *by)
     )
 
 

@@ -151,6 +151,12 @@ def queue_history(
     )
 
 
+def band_transitions(history: DataFrame) -> DataFrame:
+    """For each review of a `queue_history`, how many of each band's learners came from which band."""
+    moves = history.groupBy("review_day", "risk_band", "previous_band").agg(row_count().alias("students"))
+    return moves.withColumn("band_size", F.sum("students").over(Window.partitionBy("review_day", "risk_band")))
+
+
 def urgent_learners(queue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids of the learners in the queue's urgent bands."""
     return queue.where(F.col("risk_band").isin(*settings.queue.urgent_bands)).select("student_id")

@@ -6,6 +6,7 @@ Every change is one atomic version of a `VersionedTable`, so a job can be stoppe
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +25,22 @@ from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas
 from termwatch.sources.files import Folder
-from termwatch.sources.schemas import EVENTS, STUDENTS
+from termwatch.sources.schemas import EVENTS, SCHOOLS, STUDENTS, Dataset
 from termwatch.sources.scratch import materialize
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
 
-# The upload that a roster row came from; both are null for a row of the delivery.
+# The upload that a school or roster row came from; both are null for a row of the delivery.
 _ORIGIN = {"uploaded_at": schemas.TIMESTAMP, "line_id": schemas.LONG}
 
 # Marks learners whose accuracy is the cohort's median, and so moves when other learners' accuracy does.
 _IMPUTED = "accuracy_imputed"
 
 
-def stored_roster(store: TableStore) -> VersionedTable:
-    schema = schemas.schema_of(**STUDENTS.columns, **_ORIGIN)
-    return VersionedTable(store.folder / "stored_roster", schema, ["student_id"])
+def stored_dimension(store: TableStore, dataset: Dataset) -> VersionedTable:
+    """The stored schools or the stored roster."""
+    schema = schemas.schema_of(**dataset.columns, **_ORIGIN)
+    return VersionedTable(store.folder / f"stored_{dataset.name}", schema, dataset.required)
 
 
 def stored_events(store: TableStore) -> VersionedTable:
@@ -51,6 +53,35 @@ def stored_features(store: TableStore) -> VersionedTable:
     return VersionedTable(store.folder / "stored_features", schema, ["student_id"])
 
 
+def _start_and_load(
+    table: VersionedTable, starting_rows: Callable[[], DataFrame], load: Callable[[], DataFrame]
+) -> DataFrame:
+    """Store the starting rows unless the table exists, and meanwhile load and return the uploaded ones."""
+
+    def start() -> None:
+        if table.version is None:
+            table.create(starting_rows())
+
+    return run_together(table.folder.spark, [start, load])[1]
+
+
+def _apply_corrections(table: VersionedTable, uploaded: DataFrame) -> DataFrame:
+    """Replace each key's row, whole, with its latest uploaded record, and return the table with a `change_type`.
+
+    Rows remember their upload, so an old file that is applied again can't undo a newer one.
+    """
+    origin = F.struct(*_ORIGIN)
+    latest = first_per_key(uploaded, table.key, *map(F.desc, _ORIGIN))
+    applied = table.read().where(F.col("line_id").isNotNull()).select(*table.key, origin.alias("applied"))
+    table.upsert(latest.join(applied, table.key, "left").where(~holds(origin < F.col("applied"))), table.version + 1)
+
+    columns = [name for name in table.schema.names if name not in _ORIGIN]
+    record, starting = F.struct(*columns), F.col("starting")
+    change_type = first_match([(starting.isNull(), "inserted"), (record != starting, "updated")], default="unchanged")
+    compared = table.read().join(table.read(as_of=0).select(*table.key, record.alias("starting")), table.key, "left")
+    return compared.select(*columns, change_type.alias("change_type"))
+
+
 def roster_upsert(
     spark: SparkSession,
     data_dir: Folder,
@@ -60,51 +91,23 @@ def roster_upsert(
 ) -> DataFrame:
     """Apply uploaded corrections and new learners to the stored roster.
 
-    A learner's latest uploaded record replaces their row whole. Rows remember their upload, so an old file that
-    is applied again can't undo a newer one. Returns the roster, with each learner's `change_type` against the
-    starting roster.
+    A learner's latest uploaded record replaces their row, nulls included, and nobody is removed. Returns the
+    roster, with each learner marked as inserted, updated or unchanged against the starting roster.
     """
-    store = TableStore(spark, output_dir)
-    roster = stored_roster(store)
-
-    def start() -> None:
-        if roster.version is None:
-            no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN.items()}
-            roster.create(Program(spark, data_dir, settings).students.withColumns(no_origin))
-
-    _, uploaded = run_together(spark, [start, partial(load_uploads, store, STUDENTS, data_dir, csv_dir, settings)])
-    latest = first_per_key(uploaded, ["student_id"], *map(F.desc, _ORIGIN))
-    origin = F.struct(*_ORIGIN)
-    applied = roster.read().where(F.col("line_id").isNotNull()).select("student_id", origin.alias("applied"))
-    newer = latest.join(applied, "student_id", "left").where(~holds(origin < F.col("applied")))
-    roster.upsert(newer, roster.version + 1)
-
-    record = F.struct(*STUDENTS.columns)
-    starting = roster.read(as_of=0).select("student_id", record.alias("starting"))
-    change_type = first_match(
-        [(F.col("starting").isNull(), "inserted"), (record != F.col("starting"), "updated")], default="unchanged"
-    )
-    compared = roster.read().join(starting, "student_id", "left")
-    return compared.select(*STUDENTS.columns, change_type.alias("change_type"))
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
+    roster = stored_dimension(store, STUDENTS)
+    load = partial(load_uploads, store, STUDENTS, data_dir, csv_dir, settings)
+    return _apply_corrections(roster, _start_and_load(roster, lambda: program.students, load))
 
 
-def _start_events_and_load(
-    store: TableStore, program: Program, data_dir: Folder, csv_dir: Folder | None
+def school_upsert(
+    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, csv_dir: Folder | None = None
 ) -> DataFrame:
-    """Store the delivery's clean sessions unless that is done, and return the uploaded ones."""
-    events = stored_events(store)
-
-    def start() -> None:
-        if events.version is None:
-            events.create(program.events)
-
-    load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, program.settings)
-    return run_together(store.spark, [start, load])[1]
-
-
-def _insert_new_events(events: VersionedTable, uploaded: DataFrame) -> DataFrame:
-    """Insert the sessions whose id isn't stored under any date. They have no place in the export's numbering."""
-    return events.insert_new(uploaded.withColumn("record_no", F.lit(None).cast("long")), events.version + 1)
+    """Apply uploaded corrections and new schools to the stored schools, by the rules of `roster_upsert`."""
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir)
+    schools = stored_dimension(store, SCHOOLS)
+    load = partial(load_uploads, store, SCHOOLS, data_dir, csv_dir)
+    return _apply_corrections(schools, _start_and_load(schools, lambda: program.schools, load))
 
 
 def late_event_merge(
@@ -114,15 +117,16 @@ def late_event_merge(
     settings: Settings = DEFAULTS,
     csv_dir: Folder | None = None,
 ) -> DataFrame:
-    """Add uploaded sessions to the stored ones; a session that is already stored stays as it is.
+    """Add uploaded sessions to the stored ones; one whose id is stored, under any date, is ignored.
 
     Returns, per date, the sessions stored before, inserted and ignored, and the table's totals afterwards.
     """
-    store = TableStore(spark, output_dir)
-    uploaded = _start_events_and_load(store, Program(spark, data_dir, settings), data_dir, csv_dir)
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
     events = stored_events(store)
+    load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, settings)
+    uploaded = _start_and_load(events, lambda: program.events, load)
     before = events.read()
-    inserted = _insert_new_events(events, uploaded)
+    inserted = events.insert_new(uploaded, events.version + 1)
     sources = {"before": before, "uploaded": uploaded, "inserted": inserted}
     tagged = [rows.select("event_date", F.lit(True).alias(name)) for name, rows in sources.items()]
     after = events.read().select("event_date", "minutes_spent", F.lit(True).alias("after"))
@@ -154,13 +158,14 @@ def incremental_feature_refresh(
     Returns those learners, with their risk score before and after.
     """
     store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
-    uploaded = _start_events_and_load(store, program, data_dir, csv_dir)
     events, table = stored_events(store), stored_features(store)
+    load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, settings)
+    uploaded = _start_and_load(events, lambda: program.events, load)
     if table.version is None:
         measures = features.learner_measures(program.students, events.read(), program.assessments, settings)
         imputed = features.impute_medians(measures.withColumn(_IMPUTED, F.isnull("avg_accuracy")), settings)
         table.create(features.feature_table(imputed, program.schools, settings, keep=[_IMPUTED]), events.version)
-    _insert_new_events(events, uploaded)
+    events.insert_new(uploaded, events.version + 1)
     return _catch_up(table, events, settings).select(
         "student_id",
         "new_sessions",

@@ -16,8 +16,9 @@ from termwatch.analytics import cleaning, quality
 from termwatch.analytics.engagement_index import LEARNER_INPUTS
 from termwatch.analytics.segments import SEGMENT_INPUTS
 from termwatch.errors import SettingsError
-from termwatch.functions.aggregates import row_count, sum_or_zero
+from termwatch.functions.aggregates import exact_sum, row_count, sum_or_zero
 from termwatch.functions.columns import named
+from termwatch.functions.numeric import number
 from termwatch.jobs import stages
 from termwatch.jobs.stages import Run, Stage, Tables
 from termwatch.operators.joins import stack
@@ -107,8 +108,8 @@ def _control_totals(written: Tables) -> DataFrame:
     columns = CONTROL_COLUMNS | CHART_CONTROL_COLUMNS
 
     def totals(name: str, rows: DataFrame) -> DataFrame:
-        total = sum_or_zero(columns[name]) if name in columns else F.lit(None)
-        return rows.agg(*named(table_name=F.lit(name), row_count=row_count(), control_total=total.cast("double")))
+        total = F.coalesce(exact_sum(columns[name]), number(0)) if name in columns else number(None)
+        return rows.agg(*named(table_name=F.lit(name), row_count=row_count(), control_total=total))
 
     return stack(totals(name, rows) for name, rows in written.items())
 

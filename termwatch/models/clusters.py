@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,6 @@ from termwatch.models.predictors import number_array, with_vector
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
-from termwatch.sources.scratch import cached
 
 # The coordinates of a learner. Clusters are numbered by the first.
 MEASURES = (
@@ -46,12 +45,16 @@ def cluster_learners(segments: DataFrame, settings: Settings = DEFAULTS) -> Data
     if cluster_count < 2:
         return points.select("student_id", "engagement_segment", *named(cluster_no=F.lit(1), distance=F.lit(0.0)))
     partitions = min(math.ceil(learner_count / LEARNERS_PER_PARTITION), MAX_PARTITIONS)
-    laid_out = points.repartition(partitions, "student_id").sortWithinPartitions("student_id")
-    with cached(laid_out.select("features")) as training:
-        assigned = _fit(training, cluster_count, settings.models.seed).transform(points)
-
+    training = points.repartition(partitions, "student_id").sortWithinPartitions("student_id").select("features")
     coordinates = [F.col("predictors")[place] for place in range(len(MEASURES))]
-    means = assigned.groupBy("prediction").agg(F.array(*map(F.avg, coordinates)).alias("mean")).collect()
+    # A second start is needed only in the rare case that k-means leaves a cluster empty.
+    for seed in range(settings.models.seed, settings.models.seed + SEEDS_TO_TRY):
+        search = KMeans(k=cluster_count, seed=seed, initSteps=cluster_count, tol=SETTLED_WITHIN, maxIter=300)
+        assigned = search.fit(training).transform(points)
+        means = assigned.groupBy("prediction").agg(F.array(*map(F.avg, coordinates)).alias("mean")).collect()
+        if len(means) == cluster_count:
+            break
+
     cluster = first_match(
         (F.col("prediction") == row.prediction, F.struct(*named(no=F.lit(no), mean=F.lit(row.mean))))
         for no, row in enumerate(sorted(means, key=lambda row: row.mean), start=1)
@@ -72,16 +75,6 @@ def _standardized(segments: DataFrame, settings: Settings) -> tuple[int, DataFra
     return learner_count, with_vector(segments.withColumn("predictors", number_array(scaled)))
 
 
-def _fit(training: DataFrame, cluster_count: int, first_seed: int) -> KMeansModel:
-    """Run k-means until it settles, and start over in the rare case that it leaves a cluster empty."""
-    for seed in range(first_seed, first_seed + SEEDS_TO_TRY):
-        search = KMeans(k=cluster_count, seed=seed, initSteps=cluster_count, tol=SETTLED_WITHIN, maxIter=300)
-        model = search.fit(training)
-        if all(model.summary.clusterSizes):
-            break
-    return model
-
-
 def learner_clusters(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Group learners by how they behave, and show each one's group next to their rule-based segment."""
     return cluster_learners(Program(spark, data_dir, settings).segments("student_id", *MEASURES), settings)

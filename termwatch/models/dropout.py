@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -30,7 +31,7 @@ def fit_coefficients(schools: DataFrame, students: DataFrame, settings: Settings
     """The terms of the dropout formula, with their hand-set and their maximum-likelihood coefficients.
 
     Learners who agree in every term and in outcome are fitted as one weighted row. `fitted` is null if the
-    learners don't include both outcomes.
+    learners don't include both outcomes, or if a school's score is too large to compute with.
     """
     terms = intake.dropout_terms(settings)
     slopes = [name for name in terms if name != "intercept"]
@@ -41,7 +42,8 @@ def fit_coefficients(schools: DataFrame, students: DataFrame, settings: Settings
         .agg(row_count().alias("learners"))
     )
     fitted = dict.fromkeys(terms)
-    if patterns.select("label").distinct().count() == 2:
+    outcomes, magnitude = patterns.agg(F.count_distinct("label"), F.sum(F.col("implementation") ** 2)).first()
+    if outcomes == 2 and math.isfinite(magnitude):
         estimator = GeneralizedLinearRegression(family="binomial", weightCol="learners", tol=1e-8, maxIter=50)
         with cached(with_vector(patterns.withColumn("predictors", number_array(map(F.col, slopes))))) as training:
             model = estimator.fit(training)

@@ -20,6 +20,11 @@ def dropoff_funnel(spark: SparkSession, data_dir: Folder, settings: Settings = D
     return funnel.dropoff_funnel(Program(spark, data_dir, settings).funnel)
 
 
+def funnel_by_grade(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each grade's funnel over all schools, to find weak spots in the content rather than in a school."""
+    return funnel.dropoff_funnel(Program(spark, data_dir, settings).funnel, by=["grade"])
+
+
 def overall_funnel(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the whole program's funnel, as counts and as shares of those enrolled."""
     return funnel.overall_funnel(Program(spark, data_dir, settings).funnel, settings)

@@ -26,6 +26,13 @@ def risk_band_by_grade(spark: SparkSession, data_dir: Folder, settings: Settings
     return queue.risk_band_by_grade(Program(spark, data_dir, settings).queue)
 
 
+def queue_band_transitions(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how large each band of the queue was week by week, and from which bands its learners came."""
+    program, days = Program(spark, data_dir, settings), settings.term.review_days
+    history = queue.queue_history(program.students, program.raw.events, program.raw.assessments, days, settings)
+    return queue.band_transitions(history)
+
+
 def learner_activity_history(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the active days of everyone in the queue's urgent bands (`queue.urgent_bands`)."""
     program = Program(spark, data_dir, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -48,10 +49,10 @@ class Location:
         """Whether Spark has written this folder to the end."""
         return (self / SUCCESS_MARKER).exists()
 
-    def finished_subfolders(self) -> list[str]:
-        """The names of the folders inside this one that Spark has written to the end."""
-        file_system, markers = (self / "*" / SUCCESS_MARKER)._hadoop()
-        return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names inside this folder that match a glob pattern, from last to first."""
+        file_system, paths = (self / pattern)._hadoop()
+        return (match.getPath().getName() for match in reversed(file_system.globStatus(paths) or ()))
 
     def signature(self) -> str:
         """A short text that changes when the file or folder is rewritten or added to."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termwatch.session import run_together
 from termwatch.sources import csv_files
 from termwatch.sources.files import Folder, Location
-from termwatch.sources.scratch import materialize, new_scratch_folder
+from termwatch.sources.scratch import new_scratch_folder
 
 
 class TableStore:
@@ -49,10 +49,13 @@ class TableStore:
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[int]) -> DataFrame:
         """Replace the listed partitions of a table, keep its others, and return a reader of the whole table.
 
-        Unlike with Spark's dynamic overwrite, a listed partition that has no rows any more is emptied.
+        Spark's dynamic overwrite passes over a partition that has no rows any more, so such a one is emptied here.
         """
-        rows = materialize(rows) if len(values) > 1 else rows
-        self.write_all(
-            {f"{name}/{column}={value}": rows.where(F.col(column) == value).drop(column) for value in values}
-        )
+        partitions = [self.folder / name / f"{column}={value}" for value in values]
+        before = [partition.signature() for partition in partitions]
+        writer = rows.where(F.col(column).isin(*values)).write.partitionBy(column)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((self.folder / name).path)
+        for partition, signature in zip(partitions, before):
+            if partition.signature() == signature:
+                partition.write_parquet(rows.drop(column).limit(0))
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).path).select(*rows.columns)

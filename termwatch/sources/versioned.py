@@ -7,7 +7,8 @@ writing the same version again is harmless.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,7 @@ class _Part(NamedTuple):
 class VersionedTable:
     """A table with one row per non-null `key`, for one writer at a time.
 
+    Rows are written in the table's `schema`: other columns are dropped, and missing ones are null.
     Old versions stay readable. Folders older than the newest snapshot can be expired by a retention rule.
     """
 
@@ -54,8 +56,7 @@ class VersionedTable:
     @property
     def version(self) -> int | None:
         """The newest finished version, or None if nothing is stored yet."""
-        parts = self._parts()
-        return parts[-1].version if parts else None
+        return next((part.version for part in self._newest_first()), None)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the starting rows."""
@@ -93,30 +94,35 @@ class VersionedTable:
 
     def inserted_after(self, version: int) -> DataFrame:
         """The rows that `insert_new` has added since a version."""
-        inserts = [part for part in self._all_parts() if part.kind == INSERT and part.version > version]
-        return stack(map(self._read, inserts)) if inserts else self._no_rows()
+        later = takewhile(lambda part: part.version > version, self._newest_first())
+        inserts = [self._read(part) for part in later if part.kind == INSERT]
+        return stack(inserts) if inserts else self._no_rows()
 
-    def _all_parts(self) -> list[_Part]:
-        names = (name.split("-") for name in self.folder.finished_subfolders())
-        return sorted(_Part(int(version), kind) for version, kind in names)
+    def _newest_first(self) -> Iterator[_Part]:
+        for name in self.folder.names_descending("[0-9]*-*"):
+            if (self.folder / name).is_finished():
+                version, kind = name.split("-")
+                yield _Part(int(version), kind)
 
     def _parts(self, as_of: int | None = None) -> list[_Part]:
-        """What makes up a version: the newest snapshot up to it, and the changes since."""
-        parts = [part for part in self._all_parts() if as_of is None or part.version <= as_of]
-        snapshots = [part for part in parts if part.kind == SNAPSHOT]
-        if not snapshots:
-            return parts
-        return [snapshots[-1], *(part for part in parts if part.version > snapshots[-1].version)]
+        """What makes up a version, oldest first: the newest snapshot up to it, and the changes since."""
+        changes: list[_Part] = []
+        for part in self._newest_first():
+            if as_of is not None and part.version > as_of:
+                continue
+            if part.kind == SNAPSHOT:
+                return [part, *(change for change in changes if change.version > part.version)]
+            changes.insert(0, part)
+        return changes
 
     def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.folder.spark.range(0).select(*columns).limit(0)
+        return self.folder.spark.range(0).select().limit(0).to(self.schema)
 
     def _read(self, part: _Part) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet((self.folder / part.name).path)
 
     def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
-        return (self.folder / part.name).write_parquet(rows.select(*self.schema.names))
+        return (self.folder / part.name).write_parquet(rows.to(self.schema))
 
     def _change(self, part: _Part, rows: DataFrame) -> DataFrame:
         # Only earlier versions go into a snapshot, because this one may yet be written again.

@@ -12,10 +12,8 @@ from tests.support import write_delivery
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     conf = {
-        "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Plans are inspected as text, so they must not be abridged.
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.debug.maxToStringFields": "1000",

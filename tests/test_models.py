@@ -42,7 +42,7 @@ def rewrite(delivery, name, change):
     pq.write_table(arrow_table(name, filter(None, map(change, rows))), delivery / f"{name}.parquet")
 
 
-@pytest.mark.parametrize("name", ["medium", "awkward"])
+@pytest.mark.parametrize("name", ["small", "medium", "awkward"])
 def test_fitted_coefficients_are_the_likelihood_optimum(spark, request, name):
     delivery = request.getfixturevalue(name)
     design = f"""

@@ -178,13 +178,15 @@ def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, tmp_
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert files and all(Path(scratch.shared_folder(spark)).name in file for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_on_a_cluster_the_shared_folder_must_come_from_the_session():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"
 
 
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
