@@ -84,11 +84,7 @@ def term_days_between(day_set: ColumnOrName, first: int, last: int) -> Column:
     return add_up(counts)
 
 
-def term_days_of(day_set: ColumnOrName, term: Term) -> Column:
-    """The days of a `term_day_set` as an ascending array of term days."""
-
-    def is_set(day: Column) -> Column:
-        word = as_column(day_set)[F.shiftright(day - 1, _WORD_SHIFT)]
-        return word.bitwiseAND(_shifted(1, day - 1)) != 0
-
-    return F.filter(F.sequence(F.lit(1), F.lit(term.days)), is_set)
+def attendance_text(day_set: ColumnOrName, term: Term) -> Column:
+    """A `term_day_set` as one character per day: '1101' means active on days 1, 2 and 4."""
+    words = F.transform(day_set, lambda word: F.reverse(F.lpad(F.bin(word), WORD_BITS, "0")))
+    return F.substring(F.array_join(words, ""), 1, term.days)

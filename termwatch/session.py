@@ -22,10 +22,15 @@ COMMON_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# One machine runs many short tasks, which favours small memory pages and a throughput collector.
+# One machine runs many short tasks for one user. That favours small memory pages, a throughput collector and
+# little bookkeeping per query.
 SINGLE_MACHINE_CONF = {
     "spark.buffer.pageSize": "4m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -45,6 +50,10 @@ def local_session(cores: int, memory: str = "8g", conf: Mapping[str, str] | None
     return cluster_session({**SINGLE_MACHINE_CONF, **sizing, **(conf or {})})
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def temporary_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block, except those that the session has chosen itself."""

@@ -42,7 +42,9 @@ class Delivery:
                 line_breaks = self.spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false"
                 self._tables[dataset.name] = read_dataset_csv(self.spark, path, dataset, line_breaks)
             else:
-                self._tables[dataset.name] = self.spark.read.schema(dataset.schema).parquet(path)
+                # In a partitioned folder, Spark would move the partition columns to the end.
+                schema = dataset.schema
+                self._tables[dataset.name] = self.spark.read.schema(schema).parquet(path).select(schema.names)
         return self._tables[dataset.name]
 
     @property

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.errors import SettingsError
+from termwatch.session import is_single_machine
 from termwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if is_single_machine(spark):
         return tempfile.gettempdir()
     raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

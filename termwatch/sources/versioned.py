@@ -38,7 +38,7 @@ class VersionedTable:
     """A table with one row per non-null `key`, for one writer at a time.
 
     Rows are written in the table's `schema`: other columns are dropped, and missing ones are null.
-    Old versions stay readable. Folders older than the newest snapshot can be expired by a retention rule.
+    Old versions are never deleted, and stay readable.
     """
 
     def __init__(

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from termwatch.analytics import queue
 from termwatch.analytics.reviews import Review
 from termwatch.functions.columns import named
-from termwatch.functions.days import in_term, term_day_set, term_days_of
+from termwatch.functions.days import attendance_text, in_term, term_day_set
 from termwatch.operators.joins import enrich
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings, Term
@@ -107,23 +107,26 @@ def stream_inactivity_alerts(
     )
 
     def alerts(changed: DataFrame, _: int) -> DataFrame:
-        active = roster.join(changed, "student_id").withColumn("days", term_days_of("day_set", term))
-        return active.withColumn("alerts", _inactive_spells(F.col("days"), term))
+        spells = _inactive_spells(attendance_text("day_set", term), term)
+        return roster.join(changed, "student_id").withColumn("alerts", spells)
 
     return keep_current(table, learners, alerts, pace, stateful=True).select("student_id", F.inline("alerts"))
 
 
-def _inactive_spells(days: Column, term: Term) -> Column:
-    """The long gaps after the active term days in an ascending array."""
+def _inactive_spells(attendance: Column, term: Term) -> Column:
+    """The spells in an `attendance_text`: each is an active day followed by enough inactive ones."""
 
-    def spell(day: Column, place: Column) -> Column:
-        next_day = F.get(days, place + 1)
+    def spell(rest_of_term: Column) -> Column:
+        days_left = F.length(rest_of_term)
+        last_active_date = F.date_sub(F.lit(term.end), days_left)
+        days_to_return = F.nullifzero(F.instr(rest_of_term, "1"))
         return F.struct(
             *named(
-                last_active_date=F.date_add(F.lit(term.start), day - 1),
-                returned_on=F.date_add(F.lit(term.start), next_day - 1),
-                inactive_days=F.coalesce(next_day - 1, F.lit(term.days)) - day,
+                last_active_date=last_active_date,
+                returned_on=F.date_add(last_active_date, days_to_return),
+                inactive_days=F.coalesce(days_to_return - 1, days_left),
             )
         )
 
-    return F.filter(F.transform(days, spell), lambda gap: gap.inactive_days >= term.lapse_days)
+    # The lookahead captures the rest of the term without using it up, so that later spells are found too.
+    return F.transform(F.regexp_extract_all(attendance, F.lit(f"1(?=(0{{{term.lapse_days}}}.*))"), 1), spell)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.session import temporary_conf
+from termwatch.errors import OutputError
+from termwatch.session import is_single_machine, temporary_conf
 from termwatch.sources.scratch import cached
 from termwatch.sources.versioned import VersionedTable
 
@@ -34,6 +35,13 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _state_conf(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition gets a state store, and Spark's default of 200 is far too many for one machine."""
+    if is_single_machine(spark):
+        return _STATE_CONF | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_CONF
+
+
 def keep_current(
     table: VersionedTable,
     stream: DataFrame,
@@ -51,6 +59,8 @@ def keep_current(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if (table.version or 0) not in (batch_id, batch_id + 1):
+            raise OutputError(f"{table.folder.path} doesn't match its checkpoint; start in a new output folder")
         table.upsert(changes(batch, batch_id), batch_id + 1)
 
     def advance_state_and_apply(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +72,7 @@ def keep_current(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     sink = advance_state_and_apply if stateful else apply
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    with temporary_conf(stream.sparkSession, _STATE_CONF):
+    with temporary_conf(stream.sparkSession, _state_conf(stream.sparkSession) if stateful else {}):
         query = writer.option("checkpointLocation", (table.folder / "_checkpoint").path).start()
     try:
         query.awaitTermination()

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from termwatch.analytics.cleaning import clean_events
 from termwatch.errors import InvalidDateError, OutputError, SettingsError
 from termwatch.jobs import loads
 from termwatch.plans.program import Program
@@ -20,6 +21,7 @@ from termwatch.sources.delivery import CSV_LINE_BREAKS_SETTING, Delivery
 from termwatch.sources.files import SUCCESS_MARKER, Location
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
+from termwatch.streaming.sessions import stream_clean_events
 from tests.support import assert_same_rows, by, data_files, spark_conf, upload, write_delivery
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "0"}
@@ -64,6 +66,14 @@ def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
         Delivery(spark, tmp_path).read(schemas.SCHOOLS)
 
 
+def test_sessions_may_be_partitioned_by_date(spark, small, tmp_path):
+    events = Delivery(spark, small).events.where(F.col("day_number") <= 5)
+    events.write.partitionBy("event_date").parquet(str(tmp_path / "engagement_events.parquet"))
+    assert Delivery(spark, tmp_path).events.dtypes == events.dtypes
+    assert_same_rows(Program(spark, tmp_path).events, clean_events(events))
+    assert_same_rows(stream_clean_events(spark, tmp_path), clean_events(events))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="students.parquet"):
         Delivery(spark, tmp_path).read(schemas.STUDENTS)
@@ -95,7 +105,8 @@ def test_a_folder_of_uploads_loads_like_the_same_lines_in_a_table(spark, small,
     with spark_conf(spark, TINY_SPLITS):
         from_folder = loads.load_event_files(spark, None, tmp_path / "other", csv_dir=tmp_path / "csv")
     assert_same_rows(from_folder, from_table)
-    assert_same_rows(*(TableStore(spark, tmp_path / out).read("engagement_events_quarantine") for out in ("one", "other")))
+    stores = TableStore(spark, tmp_path / "one"), TableStore(spark, tmp_path / "other")
+    assert_same_rows(*(store.read("engagement_events_quarantine") for store in stores))
 
 
 @pytest.fixture

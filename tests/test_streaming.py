@@ -58,6 +58,16 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward, t
     assert_matches_sql(job(spark, delivery, output), job.__name__, awkward)
 
 
+def test_a_table_that_lost_a_batch_is_not_carried_on(spark, empty, tmp_path):
+    delivery, inbox = without_sessions(empty, tmp_path / "in")
+    pq.write_table(arrow_table("engagement_events", [event("A", 1)]), inbox / "first.parquet")
+    sessions.stream_clean_events(spark, delivery, tmp_path / "out")
+    (tmp_path / "out" / "live_events" / "00000001-upsert" / "_SUCCESS").unlink()
+    pq.write_table(arrow_table("engagement_events", [event("A", 2)]), inbox / "second.parquet")
+    with pytest.raises(StreamingQueryException, match="doesn't match its checkpoint"):
+        sessions.stream_clean_events(spark, delivery, tmp_path / "out")
+
+
 def test_late_sessions_split_shorten_and_withdraw_alerts(spark, tmp_path):
     delivery, inbox = without_sessions(write_delivery(tmp_path / "roster", students=[student("A")]), tmp_path / "in")
 
