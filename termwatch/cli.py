@@ -10,15 +10,17 @@ import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.catalog import Query, all_queries, queries_by_topic
+from termwatch.catalog import Query, queries_by_topic
 from termwatch.errors import SettingsError, TermwatchError
 from termwatch.jobs import refresh
 from termwatch.jobs.stages import STAGES
 from termwatch.plans.program import Refreshed
 from termwatch.session import cluster_session, local_session
 from termwatch.settings import DEFAULTS, Settings
+from termwatch.sources.delivery import Delivery
+from termwatch.sources.files import Folder
 from termwatch.sources.store import TableStore
 from termwatch.streaming.runner import Pace
 
@@ -29,23 +31,31 @@ _OPTIONS = {
     "csv_dir": {"metavar": "DIR", "help": "read uploads from this folder of CSV files"},
     "database": {"help": "also register the tables in this database of the catalog"},
     "review_days": {"metavar": "DAY", "type": int, "nargs": "+", "help": "replace only these days' snapshots"},
+    "statement": {"metavar": "SQL", "required": True, "help": "the query, in Spark SQL"},
 }
 
 
-def _summary(query: Query) -> str:
-    return inspect.getdoc(query).splitlines()[0]
+def sql(spark: SparkSession, data_dir: Folder, statement: str) -> DataFrame:
+    """Run your own SQL over the four delivered tables, under their names."""
+    Delivery(spark, data_dir).register_views()
+    return spark.sql(statement)
+
+
+def _commands_by_topic() -> dict[str, dict[str, Query]]:
+    return queries_by_topic() | {"Anything else": {"sql": sql}}
 
 
 def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
-    parameters = inspect.signature(query).parameters
-    needs_input = "None" not in parameters["data_dir"].annotation
+    parameters = inspect.signature(query, eval_str=True).parameters
+    needs_input = not isinstance(None, parameters["data_dir"].annotation)
+    command.set_defaults(query=query, reuse=None)
     command.add_argument("--input", metavar="DIR", required=needs_input, help="folder of the delivery")
     if "output_dir" in parameters:
         command.add_argument("--output", metavar="DIR", required=True, help="folder for the job's tables")
     else:
         command.add_argument("--output", metavar="DIR", help="write the result into this folder")
         command.add_argument("--csv", action="store_true", help="write it as CSV instead of Parquet")
-    if inspect.getmodule(query) is not refresh and needs_input:
+    if needs_input and inspect.getmodule(query) is not refresh and query is not sql:
         command.add_argument("--reuse", metavar="DIR", help="start from the tables that term_refresh wrote here")
     for name, option in _OPTIONS.items():
         if name in parameters:
@@ -66,8 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termwatch", description="Engagement analytics for one term.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="list all other commands; each has its own --help")
-    for name, query in all_queries().items():
-        _add_arguments(commands.add_parser(name, description=inspect.getdoc(query)), query)
+    for queries in _commands_by_topic().values():
+        for name, query in queries.items():
+            _add_arguments(commands.add_parser(name, description=inspect.getdoc(query)), query)
     return parser
 
 
@@ -83,15 +94,14 @@ def read_settings(file: Path | None, assignments: Sequence[str]) -> Settings:
 
 
 def _print_commands() -> None:
-    for topic, queries in queries_by_topic().items():
+    for topic, queries in _commands_by_topic().items():
         print(topic)
         for name, query in queries.items():
-            print(f"  {name:<30} {_summary(query)}")
+            print(f"  {name:<30} {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
-    query = all_queries()[args.command]
-    parameters = inspect.signature(query).parameters
+    parameters = inspect.signature(args.query).parameters
     options = {name: getattr(args, name) for name in _OPTIONS if name in parameters}
     if "output_dir" in parameters:
         options["output_dir"] = args.output
@@ -101,8 +111,7 @@ def _run(args: argparse.Namespace) -> None:
         options["pace"] = Pace(args.files_per_batch, args.every)
 
     spark = SparkSession.getActiveSession() or (local_session(args.local) if args.local else cluster_session())
-    reuse = getattr(args, "reuse", None)
-    result = query(spark, Refreshed(args.input, reuse) if reuse else args.input, **options)
+    result = args.query(spark, Refreshed(args.input, args.reuse) if args.reuse else args.input, **options)
     if args.output and "output_dir" not in parameters:
         store = TableStore(spark, args.output)
         (store.write_csv if args.csv else store.write)(args.command, result)

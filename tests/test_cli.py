@@ -63,6 +63,12 @@ def test_a_report_is_printed_or_written(spark, small, tmp_path, capsys):
     assert spark.read.csv(str(tmp_path / "accuracy_vs_attempts.csv"), header=True).count() == 7
 
 
+def test_own_sql_sees_the_delivered_tables(spark, small, capsys):
+    statement = "SELECT count(DISTINCT student_id) || ' learners' AS size FROM students"
+    assert cli.main(["sql", "--input", str(small), "--statement", statement]) == 0
+    assert "200 learners" in capsys.readouterr().out
+
+
 def test_deliberate_failures_end_with_a_message_and_a_status(spark, small, tmp_path, capsys):
     assert cli.main(["quality_gate", "--input", str(small), "--strict"]) == 1
     assert "student_count" in capsys.readouterr().err

@@ -79,12 +79,6 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Delivery(spark, tmp_path).read(schemas.STUDENTS)
 
 
-def test_a_delivery_can_be_queried_with_sql(spark, small):
-    session = spark.newSession()
-    Delivery(session, small).register_views()
-    assert session.sql("SELECT count(DISTINCT student_id) FROM students").first()[0] == 200
-
-
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     rng = random.Random(2)
     pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "学", "😀", "null", " ", "a"]
