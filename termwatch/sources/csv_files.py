@@ -39,14 +39,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bo
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_dataset_csv(spark: SparkSession, path: str, dataset: Dataset, line_breaks: bool = True) -> DataFrame:
+def has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
+    """Whether some record runs over several lines, which leaves a line with an odd number of quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def read_dataset_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A table of a delivery from CSV, in the schema that it has as Parquet.
 
     `record_no` follows file order, and `received_at` is the time of the file. An unreadable cell becomes
     null, except in the dataset's main date, where it raises `InvalidDateError`.
     """
     as_text = schema_of(**dict.fromkeys(dataset.columns, TEXT))
-    records = in_file_order(read_csv(spark, path, as_text, line_breaks))
+    records = in_file_order(read_csv(spark, path, as_text, has_line_breaks_in_cells(spark, path)))
     if dataset.main_date:
         bad = records.where(is_invalid_date(F.col(dataset.main_date))).orderBy("record_no").first()
         if bad:

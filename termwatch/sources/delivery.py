@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.sources import schemas
@@ -11,9 +9,6 @@ from termwatch.sources.csv_files import read_dataset_csv
 from termwatch.sources.files import Folder, Location
 from termwatch.sources.schemas import Dataset
 
-# Set this to false for CSV deliveries whose cells hold no line breaks, so that large files can be split.
-CSV_LINE_BREAKS_SETTING = "spark.termwatch.csv.lineBreaks"
-
 
 class Delivery:
     """A folder with `schools`, `students`, `engagement_events` and `assessments`.
@@ -39,8 +34,7 @@ class Delivery:
         if dataset.name not in self._tables:
             path = self.location(dataset).path
             if path.endswith(".csv"):
-                line_breaks = self.spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false"
-                self._tables[dataset.name] = read_dataset_csv(self.spark, path, dataset, line_breaks)
+                self._tables[dataset.name] = read_dataset_csv(self.spark, path, dataset)
             else:
                 # In a partitioned folder, Spark would move the partition columns to the end.
                 schema = dataset.schema
@@ -63,7 +57,7 @@ class Delivery:
     def assessments(self) -> DataFrame:
         return self.read(schemas.ASSESSMENTS)
 
-    @cached_property
+    @property
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Schools, students, events and assessments, in the order that the analyses take them."""
         return self.schools, self.students, self.events, self.assessments

@@ -17,7 +17,7 @@ from termwatch.errors import InvalidDateError, OutputError, SettingsError
 from termwatch.jobs import loads
 from termwatch.plans.program import Program
 from termwatch.sources import schemas, scratch, uploads
-from termwatch.sources.delivery import CSV_LINE_BREAKS_SETTING, Delivery
+from termwatch.sources.delivery import Delivery
 from termwatch.sources.files import SUCCESS_MARKER, Location
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
@@ -49,9 +49,10 @@ def test_a_csv_delivery_gives_the_same_clean_tables_as_parquet(spark, small, tmp
 def test_csv_records_are_numbered_in_file_order_across_splits_and_files(spark, tmp_path):
     for part, numbers in enumerate([range(1, 701), range(701, 1001)]):
         write_lines(tmp_path / "schools.csv" / f"{part}.csv", schemas.SCHOOLS, [f"{no},,,,,,," for no in numbers])
-    with spark_conf(spark, TINY_SPLITS | {CSV_LINE_BREAKS_SETTING: "false"}):
+    with spark_conf(spark, TINY_SPLITS):
         numbered = Delivery(spark, tmp_path).schools.select("school_id", "record_no")
         assert_same_rows(numbered, [(str(no), no) for no in range(1, 1001)])
+    assert len(numbered.inputFiles()) > 2, "each split should have been read by a task of its own"
 
 
 def test_a_csv_delivery_may_lack_a_main_date_but_not_garble_it(spark, tmp_path):
