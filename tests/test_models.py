@@ -121,6 +121,25 @@ def test_predictions_ignore_later_rows_undated_rows_and_outcome_fields(spark, aw
     assert {row.student_id: row[-1] for row in job(spark, blind).collect()} == approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("job", [dropout_early_warning, final_score_forecast])
+def test_held_out_outcomes_play_no_part_in_training(spark, awkward, tmp_path, job):
+    before = by("student_id", job(spark, awkward))
+    held_out = {learner for learner, row in before.items() if row.held_out}
+
+    def with_other_status(row):
+        changes = {"dropped_out": not row["dropped_out"], "dropout_date": None}
+        return row | changes if row["student_id"] in held_out else row
+
+    def with_other_final(row):
+        return row | {"score": 1.0} if row["student_id"] in held_out and row["assessment_name"] == "Final" else row
+
+    changed = shutil.copytree(awkward, tmp_path / "changed")
+    rewrite(changed, "students", with_other_status)
+    rewrite(changed, "assessments", with_other_final)
+    predictions = {row.student_id: row[-1] for row in job(spark, changed).collect()}
+    assert predictions == approx({learner: row[-1] for learner, row in before.items()}, abs=1e-6)
+
+
 @pytest.mark.parametrize("name", ["medium", "awkward"])
 def test_clusters_are_a_settled_partition_and_the_same_on_a_rerun(spark, request, name):
     delivery = request.getfixturevalue(name)
