@@ -17,6 +17,8 @@ from termwatch.operators.joins import stack
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.scratch import materialize
 
+REENGAGEMENT_LIST, ACADEMIC_LIST = "re_engagement", "academic_support"
+
 # The learner attributes over which the high-risk flag is examined for fairness.
 EQUITY_ATTRIBUTES = ("internet_quality", "device_access", "socioeconomic_band", "gender")
 
@@ -62,8 +64,8 @@ def outreach_lists(features: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     inactive_days = F.col("inactive_days_since_last_activity")
     lapsed = inactive_days >= settings.term.lapse_days
     lists = {
-        "re_engagement": (F.col("engagement_momentum") < 0) | lapsed | is_high_risk(settings),
-        "academic_support": ~lapsed & (F.col("pass_rate") < settings.queue.low_pass_rate_below),
+        REENGAGEMENT_LIST: (F.col("engagement_momentum") < 0) | lapsed | is_high_risk(settings),
+        ACADEMIC_LIST: ~lapsed & (F.col("pass_rate") < settings.queue.low_pass_rate_below),
     }
     list_name = F.explode(F.array(*[F.when(belongs, name) for name, belongs in lists.items()]))
     entries = features.where(~F.col("dropped_out")).select(

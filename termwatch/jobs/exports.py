@@ -74,9 +74,10 @@ def clean_csv_export(
 def outreach_lists(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write this week's re-engagement list and academic-support list, as one table with a `list_name`."""
+    """Write this week's re-engagement list and academic-support list, each in a folder of its own."""
     entries = risk.outreach_lists(Program(spark, data_dir, settings).measures, settings)
-    return TableStore(spark, output_dir).write("outreach_lists", entries)
+    lists = [risk.REENGAGEMENT_LIST, risk.ACADEMIC_LIST]
+    return TableStore(spark, output_dir).replace_partitions("outreach_lists", entries, "list_name", lists)
 
 
 def weekly_queue_backfill(

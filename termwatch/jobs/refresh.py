@@ -82,8 +82,8 @@ def _resume(stage: Stage, run: Run) -> Tables:
     """
     receipt = run.store.folder / "_receipts" / f"{stage.name}.json"
     inputs = {
-        "settings": repr(run.settings),
-        "strict": run.strict,
+        "settings": {topic: repr(getattr(run.settings, topic)) for topic in stage.topics},
+        "strict": run.strict and stage.is_gate,
         **{name: (run.store.folder / name).signature() for name in stage.needs + stage.prefers},
     }
     for dataset in stage.delivered:

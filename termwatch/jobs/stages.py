@@ -121,10 +121,14 @@ class Stage:
     name: str
     action: Callable[..., Tables]
     writes: tuple[str, ...]
+    # The topics of the settings that shape its result. Changing any other doesn't make it run again.
+    topics: tuple[str, ...]
     needs: tuple[str, ...] = ()
     # Stored tables that the stage reads if they are there.
     prefers: tuple[str, ...] = ()
     delivered: tuple[Dataset, ...] = ()
+    # Whether a strict run can stop here.
+    is_gate: bool = False
 
     def execute(self, run: Run) -> Tables:
         """Run the stage on the stored tables, or raise `MissingStageError` naming the stages to run first."""
@@ -143,18 +147,58 @@ class Stage:
         return set(writers).union(*(stage._waiting_for(store) for stage in writers))
 
 
-QUALITY = Stage("quality", check_quality, (tables.QUALITY_REPORT,), delivered=schemas.DATASETS)
+QUALITY = Stage(
+    name="quality",
+    action=check_quality,
+    writes=(tables.QUALITY_REPORT,),
+    topics=("quality", "ranges"),
+    delivered=schemas.DATASETS,
+    is_gate=True,
+)
 CLEAN = Stage(
-    "clean", publish_clean_tables, (*tables.CLEAN_TABLES, tables.ORPHAN_KEYS), delivered=schemas.DATASETS
+    name="clean",
+    action=publish_clean_tables,
+    writes=(*tables.CLEAN_TABLES, tables.ORPHAN_KEYS),
+    topics=("ranges",),
+    delivered=schemas.DATASETS,
+    is_gate=True,
 )
 FEATURES = Stage(
-    "features", publish_features, (tables.FEATURES,), prefers=tables.CLEAN_TABLES, delivered=schemas.DATASETS
+    name="features",
+    action=publish_features,
+    writes=(tables.FEATURES,),
+    topics=("term", "ranges", "risk"),
+    prefers=tables.CLEAN_TABLES,
+    delivered=schemas.DATASETS,
+)
+SEGMENTS = Stage(
+    name="segments",
+    action=publish_segments,
+    writes=(tables.SEGMENTS, tables.SEGMENT_SUMMARY),
+    topics=("segments", "risk"),
+    needs=(tables.FEATURES,),
+)
+RANKINGS = Stage(
+    name="rankings",
+    action=publish_rankings,
+    writes=(tables.RANKINGS,),
+    topics=("index", "risk"),
+    needs=(tables.SEGMENTS,),
+)
+FINDINGS = Stage(
+    name="findings",
+    action=publish_findings,
+    writes=(tables.FINDINGS,),
+    topics=("risk",),
+    needs=(tables.SEGMENTS, tables.RANKINGS),
 )
-SEGMENTS = Stage("segments", publish_segments, (tables.SEGMENTS, tables.SEGMENT_SUMMARY), (tables.FEATURES,))
-RANKINGS = Stage("rankings", publish_rankings, (tables.RANKINGS,), (tables.SEGMENTS,))
-FINDINGS = Stage("findings", publish_findings, (tables.FINDINGS,), (tables.SEGMENTS, tables.RANKINGS))
 CHARTS = Stage(
-    "charts", publish_charts, tables.CHART_TABLES, (tables.FEATURES, tables.RANKINGS), delivered=(schemas.EVENTS,)
+    name="charts",
+    action=publish_charts,
+    writes=tables.CHART_TABLES,
+    topics=("term", "index", "funnel", "sample"),
+    needs=(tables.FEATURES, tables.RANKINGS),
+    delivered=(schemas.EVENTS,),
 )
 
 STAGES = (QUALITY, CLEAN, FEATURES, SEGMENTS, RANKINGS, FINDINGS, CHARTS)

@@ -85,11 +85,15 @@ class Location:
         finally:
             stream.close()
 
-    def table_writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces an earlier table here. It is refused if anything else would be lost."""
+    def require_replaceable(self) -> None:
+        """Raise `OutputError` if writing a table here would destroy anything but an earlier table."""
         file_system, foreign = (self / _NOT_WRITTEN_BY_SPARK)._hadoop()
         if self.exists() and (self.is_file() or file_system.globStatus(foreign)):
             raise OutputError(f"{self.path} holds something other than a Spark table, so it won't be replaced")
+
+    def table_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that replaces an earlier table here, and marks the new one when it is finished."""
+        self.require_replaceable()
         return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def write_parquet(self, rows: DataFrame) -> DataFrame:

@@ -46,16 +46,18 @@ class TableStore:
         csv_files.write_csv(rows, path)
         return csv_files.read_csv(self.spark, path, rows.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[int]) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[int | str]) -> DataFrame:
         """Replace the listed partitions of a table, keep its others, and return a reader of the whole table.
 
         Spark's dynamic overwrite passes over a partition that has no rows any more, so such a one is emptied here.
         """
-        partitions = [self.folder / name / f"{column}={value}" for value in values]
-        before = [partition.signature() for partition in partitions]
+        table, signatures = self.folder / name, {}
+        for partition in (table / f"{column}={value}" for value in values):
+            partition.require_replaceable()
+            signatures[partition] = partition.signature()
         writer = rows.where(F.col(column).isin(*values)).write.partitionBy(column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((self.folder / name).path)
-        for partition, signature in zip(partitions, before):
-            if partition.signature() == signature:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
+        for partition, before in signatures.items():
+            if partition.signature() == before:
                 partition.write_parquet(rows.drop(column).limit(0))
-        return self.spark.read.schema(rows.schema).parquet((self.folder / name).path).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,12 +42,21 @@ def test_a_stopped_refresh_resumes_and_ends_like_an_unbroken_one(spark, small, t
     assert_matches_sql(refresh.term_refresh(spark, small, tmp_path), "term_refresh", small)
     assert files_by_stage(tmp_path) == resumed
 
+    refresh.term_refresh(spark, small, tmp_path, DEFAULTS.updated({"sample": {"size": 9}}))
+    assert [name for name, files in files_by_stage(tmp_path).items() if files != resumed[name]] == ["charts"]
+    assert store.read(tables.SCATTER_CHART).count() == 9
+
 
 @pytest.fixture(scope="module")
 def refreshed(spark, awkward, tmp_path_factory):
-    """The output of a refresh, with a delivery folder that has nothing to fall back on."""
+    """The output of a refresh, with a delivery folder that has nothing to fall back on.
+
+    Each stage gets only the topics of the settings that it declares, so using any other fails here.
+    """
     output = tmp_path_factory.mktemp("refreshed")
-    refresh.term_refresh(spark, awkward, output)
+    for stage in stages.STAGES:
+        declared = SimpleNamespace(**{topic: getattr(DEFAULTS, topic) for topic in stage.topics})
+        stage.execute(stages.Run(spark, awkward, output, declared))
     return Refreshed(output / "no delivery", output)
 
 
@@ -142,6 +152,13 @@ def test_a_second_export_replaces_the_first_and_spares_other_files(spark, small,
         assert file.read_text(encoding="utf-8").splitlines()[0] == ",".join(schemas.STUDENT_FEATURES.names)
 
 
+def test_outreach_lists_are_replaced_even_by_empty_ones(spark, small, empty, tmp_path):
+    assert not exports.outreach_lists(spark, small, tmp_path).isEmpty()
+    assert exports.outreach_lists(spark, empty, tmp_path).isEmpty()
+    lists = {folder.name for folder in (tmp_path / "outreach_lists").glob("list_name=*")}
+    assert lists == {"list_name=re_engagement", "list_name=academic_support"}
+
+
 def test_rerunning_a_review_day_replaces_only_its_snapshot(spark, small, tmp_path):
     def snapshots():
         return {folder.name: data_files(folder) for folder in (tmp_path / "queue_snapshots").iterdir()}
