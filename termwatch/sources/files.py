@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -28,8 +27,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -49,10 +51,21 @@ class Location:
         """Whether Spark has written this folder to the end."""
         return (self / SUCCESS_MARKER).exists()
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names inside this folder that match a glob pattern, from last to first."""
+    def names_matching(self, pattern: str) -> list[str]:
+        """The names inside this folder that match a glob pattern."""
         file_system, paths = (self / pattern)._hadoop()
-        return (match.getPath().getName() for match in reversed(file_system.globStatus(paths) or ()))
+        matches = file_system.globStatus(paths)
+        if not matches:
+            return []
+        # Fetched as the one text "{path,path}", because thousands of names one by one would take seconds.
+        found = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(found)
+        return f",{listing[1:-1]}".split(f",{found[0].getParent().toString()}/")[1:]
+
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
 
     def signature(self) -> str:
         """A short text that changes when the file or folder is rewritten or added to."""
@@ -72,7 +85,7 @@ class Location:
             return None
         stream = file_system.open(path)
         try:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

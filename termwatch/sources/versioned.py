@@ -7,8 +7,7 @@ writing the same version again is harmless.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,19 +18,27 @@ from termwatch.operators.dedupe import first_per_key
 from termwatch.operators.joins import stack
 from termwatch.sources.files import Location
 
-# After this many changes, the whole table is written out again so that reading it stays cheap.
-CHANGES_PER_SNAPSHOT = 16
+# Once a version is spread over more folders than this, the newer ones are combined so that reading stays cheap.
+MAX_PARTS = 16
 
-SNAPSHOT, INSERT, UPSERT = "snapshot", "insert", "upsert"
+INSERT, UPSERT = "insert", "upsert"
 
 
 class _Part(NamedTuple):
+    """A folder with the changes of the versions `since..version`."""
+
     version: int
     kind: str
+    since: int
+
+    @classmethod
+    def from_name(cls, name: str) -> _Part:
+        version, kind, *combined = name.split("-")
+        return cls(int(version), kind, int(combined[-1] if combined else version))
 
     @property
     def name(self) -> str:
-        return f"{self.version:08d}-{self.kind}"
+        return f"{self.version:08d}-{self.kind}" + (f"-since-{self.since:08d}" if self.since < self.version else "")
 
 
 class VersionedTable:
@@ -41,47 +48,47 @@ class VersionedTable:
     Old versions are never deleted, and stay readable.
     """
 
-    def __init__(
-        self,
-        folder: Location,
-        schema: StructType,
-        key: Sequence[str],
-        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
-    ) -> None:
+    def __init__(self, folder: Location, schema: StructType, key: Sequence[str], max_parts: int = MAX_PARTS) -> None:
         self.folder = folder
         self.schema = schema
         self.key = list(key)
-        self.changes_per_snapshot = changes_per_snapshot
+        self.max_parts = max_parts
 
     @property
     def version(self) -> int | None:
         """The newest finished version, or None if nothing is stored yet."""
-        return next((part.version for part in self._newest_first()), None)
+        return next((part.version for part in self._newest_first() if self._is_finished(part)), None)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the starting rows."""
-        self._write(_Part(version, SNAPSHOT), rows)
+        self._write(_Part(version, INSERT, version), rows)
 
     def insert_new(self, rows: DataFrame, version: int) -> DataFrame:
         """Add those of the rows whose key isn't stored yet, and return a reader of them."""
         new = rows.join(self.read(as_of=version - 1, matching=rows), self.key, "left_anti")
-        return self._change(_Part(version, INSERT), new)
+        return self._change(version, INSERT, new)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace the stored rows that have these keys, add the others, and return a reader of them."""
-        return self._change(_Part(version, UPSERT), rows)
+        return self._change(version, UPSERT, rows)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table at a version, by default the newest; optionally just the keys that occur in `matching`.
+        """The table at a version, by default the newest; optionally just the keys that occur in `matching`."""
+        return self._resolve(self._parts(as_of), matching)
 
-        Only the changes are sorted by key. The bulk of the table is merely checked against their keys.
-        """
-        parts = self._parts(as_of)
+    def inserted_after(self, version: int) -> DataFrame:
+        """The rows that `insert_new` has added since a version."""
+        later = (part for part in self._newest_first() if part.kind == INSERT and part.since == part.version > version)
+        return self._resolve(list(filter(self._is_finished, later)))
+
+    def _resolve(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key. The oldest part, usually the bulk, is only checked against the others' keys."""
+        spark = self.folder.spark
         if not parts:
-            return self._no_rows()
+            return spark.range(0).select().limit(0).to(self.schema)
 
         def rows_of(part: _Part) -> DataFrame:
-            rows = self._read(part)
+            rows = spark.read.schema(self.schema).parquet((self.folder / part.name).path)
             return rows if matching is None else rows.join(matching.select(*self.key), self.key, "left_semi")
 
         bulk, *changes = parts
@@ -92,42 +99,39 @@ class VersionedTable:
         untouched = rows_of(bulk).join(changed.select(*self.key), self.key, "left_anti")
         return stack([untouched, newest]).select(*self.schema.names)
 
-    def inserted_after(self, version: int) -> DataFrame:
-        """The rows that `insert_new` has added since a version."""
-        later = takewhile(lambda part: part.version > version, self._newest_first())
-        inserts = [self._read(part) for part in later if part.kind == INSERT]
-        return stack(inserts) if inserts else self._no_rows()
-
-    def _newest_first(self) -> Iterator[_Part]:
-        for name in self.folder.names_descending("[0-9]*-*"):
-            if (self.folder / name).is_finished():
-                version, kind = name.split("-")
-                yield _Part(int(version), kind)
-
-    def _parts(self, as_of: int | None = None) -> list[_Part]:
-        """What makes up a version, oldest first: the newest snapshot up to it, and the changes since."""
-        changes: list[_Part] = []
-        for part in self._newest_first():
-            if as_of is not None and part.version > as_of:
-                continue
-            if part.kind == SNAPSHOT:
-                return [part, *(change for change in changes if change.version > part.version)]
-            changes.insert(0, part)
-        return changes
+    def _newest_first(self) -> list[_Part]:
+        parts = map(_Part.from_name, self.folder.names_matching("[0-9]*-*"))
+        return sorted(parts, key=lambda part: (-part.version, part.since))
 
-    def _no_rows(self) -> DataFrame:
-        return self.folder.spark.range(0).select().limit(0).to(self.schema)
+    def _is_finished(self, part: _Part) -> bool:
+        return (self.folder / part.name).is_finished()
 
-    def _read(self, part: _Part) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet((self.folder / part.name).path)
+    def _parts(self, as_of: int | None) -> list[_Part]:
+        """The fewest finished folders that make up a version, oldest first."""
+        parts: list[_Part] = []
+        for part in self._newest_first():
+            if (as_of is None or part.version <= as_of) and self._is_finished(part):
+                parts.insert(0, part)
+                as_of = part.since - 1
+        return parts
 
     def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
         return (self.folder / part.name).write_parquet(rows.to(self.schema))
 
-    def _change(self, part: _Part, rows: DataFrame) -> DataFrame:
-        # Only earlier versions go into a snapshot, because this one may yet be written again.
-        earlier = self._parts(as_of=part.version - 1)
-        if len(earlier) > self.changes_per_snapshot:
-            settled = earlier[-1].version
-            self._write(_Part(settled, SNAPSHOT), self.read(settled))
-        return self._write(part, rows)
+    def _change(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
+        # Only earlier versions are combined, because this one may yet be written again.
+        earlier = self._parts(as_of=version - 1)
+        if len(earlier) > self.max_parts:
+            self._combine(earlier)
+        return self._write(_Part(version, kind, version), rows)
+
+    def _combine(self, parts: list[_Part]) -> None:
+        """Write the newer parts as one. A part joins in only once as much has come after it as it holds itself.
+
+        Small changes therefore never cause a large table to be copied.
+        """
+        sizes = [(self.folder / part.name).size() for part in parts]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts) - 2)
+        chosen = parts[first:]
+        kind = INSERT if all(part.kind == INSERT for part in chosen) else UPSERT
+        self._write(_Part(chosen[-1].version, kind, chosen[0].since), self._resolve(chosen))

@@ -44,7 +44,7 @@ def test_the_roster_ends_the_same_file_by_file_and_when_an_old_file_is_replayed(
     ("job", "stopped_at"),
     [
         (merges.roster_upsert, "00000001-upsert"),
-        (merges.late_event_merge, "00000000-snapshot"),
+        (merges.late_event_merge, "00000000-insert"),
         (merges.late_event_merge, "00000001-insert"),
     ],
 )

@@ -156,22 +156,35 @@ def test_replacing_partitions_keeps_the_others_and_empties_a_stale_one(spark, tm
     assert data_files(tmp_path / "parts" / "part=1") == untouched
 
 
-def test_a_versioned_table_behaves_like_a_dictionary_through_snapshots(spark, tmp_path):
+def test_a_versioned_table_behaves_like_a_dictionary_while_parts_are_combined(spark, tmp_path):
     schema = schemas.schema_of(key=schemas.LONG, value=schemas.LONG)
-    table = VersionedTable(Location(spark, tmp_path / "table"), schema, ["key"], changes_per_snapshot=2)
+    table = VersionedTable(Location(spark, tmp_path / "table"), schema, ["key"], max_parts=2)
     assert table.version is None and table.read().isEmpty()
     rng, history = random.Random(4), [{}]
     for version, change in enumerate([table.upsert, table.insert_new, table.upsert] * 2, start=1):
         given = dict.fromkeys(rng.sample(range(20), 6), version)
         change(spark.createDataFrame(pa.table({"key": list(given), "value": list(given.values())})), version)
         history.append(history[-1] | given if change == table.upsert else given | history[-1])
-    assert table.version == 6 and list((tmp_path / "table").glob("*-snapshot"))
+    assert table.version == 6 and list((tmp_path / "table").glob("*-since-*"))
     for version, expected in enumerate(history):
         assert_same_rows(table.read(as_of=version), expected.items())
     few = spark.range(5).toDF("key")
     assert_same_rows(table.read(matching=few), [item for item in history[-1].items() if item[0] < 5])
 
 
+def test_small_changes_are_combined_without_copying_a_large_table(spark, tmp_path):
+    table = VersionedTable(Location(spark, tmp_path), schemas.schema_of(id=schemas.LONG), ["id"], max_parts=2)
+    table.create(spark.range(100_000))
+    for version in range(1, 6):
+        table.insert_new(spark.range(-version, 1, numPartitions=1), version)
+    combined = sorted(folder.name for folder in tmp_path.glob("*-since-*"))
+    assert combined == [f"0000000{version}-insert-since-00000001" for version in (2, 3, 4)]
+    assert_same_rows(table.inserted_after(2), [(-3,), (-4,), (-5,)])
+    # A combination that was cut short is passed over in favour of its sources.
+    (tmp_path / combined[-1] / SUCCESS_MARKER).unlink()
+    assert tuple(table.read().agg(F.count("id"), F.count_distinct("id")).first()) == (100_005, 100_005)
+
+
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = VersionedTable(Location(spark, tmp_path), schemas.schema_of(id=schemas.LONG), ["id"])
     table.create(spark.range(2))
