@@ -37,8 +37,9 @@ _OPTIONS = {
 
 def sql(spark: SparkSession, data_dir: Folder, statement: str) -> DataFrame:
     """Run your own SQL over the four delivered tables, under their names."""
-    Delivery(spark, data_dir).register_views()
-    return spark.sql(statement)
+    session = spark.newSession()
+    Delivery(session, data_dir).register_views()
+    return session.sql(statement)
 
 
 def _commands_by_topic() -> dict[str, dict[str, Query]]:

@@ -98,7 +98,7 @@ def stream_inactivity_alerts(
     """
     delivery, term = Delivery(spark, data_dir), settings.term
     table = VersionedTable(TableStore(spark, output_dir).folder / "live_alerts", LEARNER_ALERTS, ["student_id"])
-    roster = delivery.students.select("student_id").distinct()
+    roster = materialize(delivery.students.select("student_id").distinct())
     learners = (
         delivery.event_stream(pace.files_per_batch)
         .where(in_term("event_date", term))
