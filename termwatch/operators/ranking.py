@@ -33,7 +33,7 @@ def rank_descending(
     order = F.coalesce(0.0 - comparable(score), F.lit(float("inf")))
     scored = materialize(rows.withColumn("_order", order))
     tallies = scored.groupBy(*within, "_order").agg(row_count().alias("_copies"))
-    counted = _count_rows_ahead(tallies, within, value_bin("_order", -high, -low, SCORE_RANGES), "_order")
+    counted = total_ahead(tallies, "_copies", within, value_bin("_order", -high, -low, SCORE_RANGES), "_order")
     tie = F.struct(*within, "_order").alias("_tie")
     ranks = counted.select(tie, (F.col("_ahead") + 1).cast("int").alias(name))
     return lookup(scored.select(*rows.columns, tie), ranks, "_tie").drop("_tie")
@@ -57,7 +57,7 @@ def number_rows(
     tallies = rows.groupBy(*rows.columns).agg(row_count().alias("_copies"))
     if groups is not None:
         tallies = lookup(tallies, groups, within, "left_semi")
-    counted = _count_rows_ahead(materialize(tallies), [within], coarse_order, order)
+    counted = total_ahead(materialize(tallies), "_copies", [within], coarse_order, order)
     last = F.col("_ahead") + F.col("_copies")
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.col("_ahead") + 1, last, F.lit(chunk))))
     numbers = F.sequence(F.col("_first"), F.least(F.col("_first") + (chunk - 1), last)).cast("array<int>")
@@ -70,18 +70,21 @@ def nulls_last(*columns: ColumnOrName) -> Column:
     return F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])
 
 
-def _count_rows_ahead(
-    tallies: DataFrame, within: Sequence[str], coarse_order: Column, order: ColumnOrName
+def total_ahead(
+    rows: DataFrame, amount: str, within: Sequence[str], coarse_order: Column, order: ColumnOrName
 ) -> DataFrame:
-    """Add `_ahead` to tallies of `_copies` rows each: how many rows of the group come before them."""
+    """Add `_ahead`: the sum of `amount` over the rows that come earlier by `order` in the same `within` group.
 
-    def earlier(copies: str, group: Sequence[str], by: ColumnOrName) -> Column:
+    `coarse_order` cuts a group into a bounded number of ranges, and must never fall as `order` rises.
+    """
+
+    def earlier(summed: str, group: Sequence[str], by: ColumnOrName) -> Column:
         frame = Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(copies).over(frame) - F.col(copies)
+        return F.sum(summed).over(frame) - F.col(summed)
 
     range_key = [*within, "_range"]
-    ranged = tallies.withColumn("_range", coarse_order)
-    sizes = ranged.groupBy(*range_key).agg(F.sum("_copies").alias("_size"))
+    ranged = rows.withColumn("_range", coarse_order)
+    sizes = ranged.groupBy(*range_key).agg(F.sum(amount).alias("_size"))
     offsets = sizes.select(*range_key, earlier("_size", within, "_range").alias("_offset"))
-    placed = ranged.withColumn("_ahead", earlier("_copies", range_key, order)).join(offsets, range_key)
-    return placed.select(*tallies.columns, (F.col("_offset") + F.col("_ahead")).alias("_ahead"))
+    placed = ranged.withColumn("_ahead", earlier(amount, range_key, order)).join(offsets, range_key)
+    return placed.select(*rows.columns, (F.col("_offset") + F.col("_ahead")).alias("_ahead"))

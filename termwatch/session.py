@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from termwatch.errors import SettingsError
+
 T = TypeVar("T")
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # Adaptive execution sizes shuffles, broadcasts what it has measured to be small and splits hot join keys.
 COMMON_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,6 +61,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for intermediate data. Only a session on one machine may name none."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_single_machine(spark):
+        raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return folder or tempfile.gettempdir()
+
+
 @contextmanager
 def temporary_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block, except those that the session has chosen itself."""
@@ -71,5 +85,5 @@ def temporary_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[Non
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill the slots a large one leaves."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

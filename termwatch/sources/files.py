@@ -23,6 +23,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: Folder) -> None:
         self.spark = spark
         self.path = fspath(path)
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -109,9 +110,9 @@ class Location:
         self.require_replaceable()
         return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
-    def write_parquet(self, rows: DataFrame) -> DataFrame:
+    def write_parquet(self, rows: DataFrame, **options: object) -> DataFrame:
         """Make this folder a table of just these rows, and return a reader of what was written."""
-        self.table_writer(rows).parquet(self.path)
+        self.table_writer(rows).options(**options).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def create_temporary(self) -> None:
@@ -121,3 +122,13 @@ class Location:
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder that `create_temporary` made, ahead of time. Any other folder is refused."""
+        if not self._is_temporary:
+            raise OutputError(f"{self.path} wasn't created as a temporary folder, so it won't be removed")
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+        self._is_temporary = False

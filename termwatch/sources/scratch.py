@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.errors import SettingsError
-from termwatch.session import is_single_machine
+from termwatch.session import shared_folder
 from termwatch.sources.files import Location
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only on a single machine may it name none."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if is_single_machine(spark):
-        return tempfile.gettempdir()
-    raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch folders of the innermost scope", default=None)
 
 
 def new_scratch_folder(spark: SparkSession) -> Location:
@@ -33,13 +22,29 @@ def new_scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for plans that read them several times.
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute the rows once, for plans that read them several times. They last as long as the enclosing scope.
 
     They are written as Parquet rather than cached or checkpointed, so that each reader scans only the columns
-    it needs, and the planner knows their true size.
+    it needs, and the planner knows their true size. `options` are passed to the writer.
     """
-    return (new_scratch_folder(rows.sparkSession) / "rows").write_parquet(rows)
+    return _write(rows, _scope.get(), **options)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    The block is given a function that materializes a result so that it outlasts the block.
+    """
+    outer, made = _scope.get(), []
+    token = _scope.set(made)
+    try:
+        yield lambda rows: _write(rows, outer)
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove_temporary()
 
 
 @contextmanager
@@ -49,3 +54,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _write(rows: DataFrame, scope: list[Location] | None, **options: object) -> DataFrame:
+    folder = new_scratch_folder(rows.sparkSession)
+    if scope is not None:
+        scope.append(folder)
+    return (folder / "rows").write_parquet(rows, **options)

@@ -14,6 +14,7 @@ from tests.support import write_delivery
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Plans are inspected as text, so they must not be abridged.
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.debug.maxToStringFields": "1000",
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample deliveries sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

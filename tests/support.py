@@ -183,8 +183,8 @@ def stop_while_writing(monkeypatch, folder_ending: str) -> None:
     """Make the next write to such a folder end as a killed job leaves it: with data files, but unfinished."""
     write_parquet = Location.write_parquet
 
-    def interrupted(location: Location, rows: DataFrame) -> DataFrame:
-        written = write_parquet(location, rows)
+    def interrupted(location: Location, rows: DataFrame, **options: object) -> DataFrame:
+        written = write_parquet(location, rows, **options)
         if location.path.endswith(folder_ending):
             monkeypatch.setattr(Location, "write_parquet", write_parquet)
             Path(location.path, SUCCESS_MARKER).unlink()

@@ -211,3 +211,16 @@ def test_on_a_cluster_the_shared_folder_must_come_from_the_session():
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Location(spark, tmp_path).create_temporary()
+    with pytest.raises(OutputError):
+        Location(spark, tmp_path).remove_temporary()
+
+
+def test_a_scope_removes_its_intermediate_tables_but_not_its_result(spark):
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as keep:
+            result = keep(scratch.materialize(spark.range(3)).where("id > 0"))
+        assert len(set(shared.iterdir()) - before) == 1
+        assert result.count() == 2
+    assert set(shared.iterdir()) == before
