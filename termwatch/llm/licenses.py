@@ -25,6 +25,7 @@ MAX_BROADCAST_DIGESTS = 200_000
 EQUIVALENT_SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
+    "agpl": "affero gpl",
     "analyse": "analyze",
     "authoris": "authoriz",
     "behaviour": "behavior",
