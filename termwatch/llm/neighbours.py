@@ -90,18 +90,20 @@ class MultiIndex:
         home, words = code + self._table_starts, _packed(code[None]).T
         seen = np.zeros(self._rows, bool)
         rows, distances = np.empty(0, np.intp), np.empty(0, np.uint16)
-        for radius, flips in enumerate(self._shells):
-            known = seen.copy()
-            for slot in home if len(flips) > self._tables else [home[:, None]]:
-                slots = (slot ^ flips).ravel()
-                seen[self._postings.take(expand_ranges(self._firsts.take(slots), self._sizes.take(slots)))] = True
+        radius = self._tables * len(self._shells)
+        for flipped, flips in enumerate(self._shells):
+            # Each table that is probed one bit further makes the search complete for one more bit of radius.
+            tables = radius + 1 - self._tables * flipped
+            if tables <= 0 or len(rows) == self._rows:
+                break
+            slots, known = (home[:tables, None] ^ flips).ravel(), seen.copy()
+            seen[self._postings.take(expand_ranges(self._firsts.take(slots), self._sizes.take(slots)))] = True
             new = np.flatnonzero(seen & ~known)
             measured = np.bitwise_count(self._words.take(new, axis=1) ^ words).sum(axis=0, dtype=np.uint16)
             rows, distances = np.append(rows, new), np.append(distances, measured)
-            complete_within = self._tables * (radius + 1) - 1
-            if len(rows) == self._rows or np.count_nonzero(distances <= complete_within) >= wanted:
-                break
-        return rows[distances <= np.partition(distances, wanted - 1)[wanted - 1]]
+            if len(rows) >= wanted:
+                radius = int(np.searchsorted(np.cumsum(np.bincount(distances)), wanted))
+        return rows[distances <= radius]
 
 
 def nearest_neighbours(
