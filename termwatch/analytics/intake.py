@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from termwatch.functions.numeric import add_up, clip, round_half_up, sigmoid
 from termwatch.operators.joins import lookup
 from termwatch.settings import DEFAULTS, Settings
 
+# School scores enter the propensity as decimals of this type; a score that is larger still counts as its limit.
+_SCORE_TYPE, _SCORE_LIMIT = "decimal(26, 18)", 1e7
+
 
 def with_school_scores(students: DataFrame, schools: DataFrame) -> DataFrame:
     """The roster with each school's readiness and implementation quality, null for unknown schools."""
@@ -19,19 +24,34 @@ def with_school_scores(students: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def baseline_propensity(schools: DataFrame, students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The engagement to expect of each learner, or null if an input is missing or has an unknown label."""
+    """The engagement to expect of each learner, or null if an input is missing or has an unknown label.
+
+    The terms partly cancel, so they are added as decimals and rounded once.
+    """
     formula = settings.propensity
-    mean_grade = students.agg(F.avg("grade")).scalar()
+
+    def exact(setting: float) -> Decimal:
+        return Decimal(repr(setting))
+
+    def of_school(score: str, weight: float) -> Column:
+        return clip(score, -_SCORE_LIMIT, _SCORE_LIMIT).cast(_SCORE_TYPE) * (exact(weight) / 100)
+
+    def of_label(label: str, terms: dict[str, float]) -> Column:
+        return translate(label, {known: exact(term) for known, term in terms.items()})
+
+    grade_terms = F.sum("grade").cast("decimal(15, 0)") * exact(formula.per_grade)
+    mean_grade_term = students.agg(F.try_divide(grade_terms, F.count("grade")).cast("decimal(32, 22)")).scalar()
     expected = (
-        formula.intercept
-        + formula.digital_readiness * F.col("digital_readiness_score") / 100
-        + formula.implementation * F.col("implementation_quality") / 100
-        + translate("device_access", formula.device)
-        + translate("internet_quality", formula.internet)
-        + translate("socioeconomic_band", formula.band)
-        + formula.per_grade * (F.col("grade") - mean_grade)
+        of_label("device_access", formula.device)
+        + of_label("internet_quality", formula.internet)
+        + of_label("socioeconomic_band", formula.band)
+        + exact(formula.intercept)
+        + F.col("grade") * exact(formula.per_grade)
+        - mean_grade_term
+        + of_school("digital_readiness_score", formula.digital_readiness)
+        + of_school("implementation_quality", formula.implementation)
     )
-    propensity = round_half_up(clip("expected", *formula.limits), 3)
+    propensity = F.round(clip("expected", *map(exact, formula.limits)), 3).cast("double")
     return (
         with_school_scores(students, schools)
         .withColumn("expected", expected)

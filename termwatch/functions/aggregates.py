@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.columns import ColumnOrName, as_column
 
-_MILLIONTHS = 1e6
+_MILLION = 10**6
+# What a value has beyond six decimal places is counted in steps of one over this.
+_FINEST = 1e18
+_LARGEST_EXACT_WHOLE = float(2**53)
 
 
 def row_count() -> Column:
@@ -21,19 +24,27 @@ def sum_or_zero(value: ColumnOrName) -> Column:
 def exact_sum(value: ColumnOrName) -> Column:
     """The sum of measurements such as 12.3 or 0.875, the same in whichever order the rows are added.
 
-    Values of up to six decimal places are added as whole millionths, which doubles hold without loss up to
-    a total of nine billion. That gives the result of a decimal sum at the speed of a double one. Longer
-    values and larger totals fall back to ordinary double precision instead of being cut or overflowing.
+    It is the double nearest to the decimal sum, for as long as a double can hold that sum's whole part.
     """
-    value = as_column(value)
-    scaled = value * _MILLIONTHS
-    whole = F.rint(scaled)
-    return F.sum(F.when(whole / _MILLIONTHS == value, whole).otherwise(scaled)) / _MILLIONTHS
+    return _exact_quotient(as_column(value), F.lit(1.0))
 
 
 def exact_mean(value: ColumnOrName) -> Column:
-    """The mean of the non-null measurements, from their `exact_sum`."""
-    return F.try_divide(exact_sum(value), F.count(value))
+    """The mean of the non-null measurements: their exact sum, divided before it is rounded to a double."""
+    return _exact_quotient(as_column(value), F.greatest(F.count(value), F.lit(1.0)))
+
+
+def _exact_quotient(value: Column, divisor: Column) -> Column:
+    """Fixed-point addition at the speed of doubles: units, millionths and the rest are each added as whole numbers."""
+    units, millionths = F.rint(value), F.rint(value * _MILLION)
+    has_fraction = F.abs(value) < _LARGEST_EXACT_WHOLE
+    whole = F.sum(units)
+    parts = F.sum(F.when(has_fraction, millionths - units * _MILLION).otherwise(0).cast("long"))
+    rest = F.sum(F.when(has_fraction, F.rint((value - millionths / _MILLION) * _FINEST)).otherwise(0))
+    total, odd_parts = whole * _MILLION + parts, parts % _MILLION
+    large = (whole + (parts - odd_parts) / _MILLION + odd_parts / _MILLION) / divisor
+    small = F.when(F.abs(whole) < _LARGEST_EXACT_WHOLE / _MILLION / 2, total / (divisor * _MILLION))
+    return small.otherwise(large) + rest / (divisor * _FINEST)
 
 
 def share(condition: ColumnOrName) -> Column:

@@ -14,8 +14,8 @@ from termwatch.functions.columns import ColumnOrName, as_column
 # Scores are compared with thresholds and with each other at this many decimal places.
 COMPARED_PLACES = 9
 
-# A few hundred units in the last place: more than a short calculation loses, less than any real difference.
-_HALF_TOLERANCE = 1e-13
+# A few units in the last place: what a handful of operations on exact sums can lose.
+_HALF_TOLERANCE = 1e-15
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -38,7 +38,7 @@ def round_half_up(value: ColumnOrName, places: int) -> Column:
 
     A result that is a half in decimal, such as 201/400, may be computed a hair below it in binary.
     Stretching the value by a tiny factor puts it on the side where it belongs. Adding zero drops the sign
-    of a negative zero.
+    of a negative zero. A single `exact_mean` needs no stretching, and is rounded with Spark's `round`.
     """
     scale = 10.0**places
     return F.rint(as_column(value) * (scale * (1 + _HALF_TOLERANCE))) / scale + 0.0

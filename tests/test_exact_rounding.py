@@ -113,3 +113,24 @@ def test_propensity(spark, delivery, tables):
         return min(exact(0.74) + of_school / 10_000 - exact(0.015) * above_mean_grade, exact(0.98))
 
     assert_rounded([row.propensity for row in report], list(map(expected, report)), 3)
+
+
+@pytest.mark.parametrize(("score", "rounded"), [(59.949999999999, 59.9), (59.95, 60.0)])
+def test_a_hair_below_a_half_rounds_down(spark, tmp_path, score, rounded):
+    sessions = [event("A", 1, minutes_spent=score, accuracy_rate=float(exact(score) / 100))]
+    delivery = write_delivery(tmp_path, [school("S1")], [student("A")], sessions, [sitting("A", score)])
+    assert outreach.at_risk_queue(spark, delivery).first().avg_score == rounded
+    report = schools.school_engagement(spark, delivery).first()
+    assert (report.minutes_per_student, report.avg_accuracy) == (rounded, float(exact(rounded) / 100))
+    ranking = schools.school_ranking(spark, delivery, DEFAULTS.updated({"ranking": {"min_students": 1}}))
+    assert ranking.first().avg_assessment_score == rounded
+
+
+def test_the_last_digit_of_a_double_decides_scores_and_propensities(spark, tmp_path):
+    # 0.74 + 0.18 * 2.5 / 100 + 0.22 * 50 / 100 is 0.8545.
+    described = [school("S1", digital_readiness_score=2.5), school("S2", digital_readiness_score=2.4999999999999996)]
+    roster, results = [student("A", "S1"), student("B", "S2")], [sitting("B", 59.949999999999996)]
+    delivery = write_delivery(tmp_path, described, roster, assessments=results)
+    propensities = by("student_id", learners.baseline_propensity(spark, delivery))
+    assert (propensities["A"].propensity, propensities["B"].propensity) == (0.855, 0.854)
+    assert by("student_id", outreach.at_risk_queue(spark, delivery))["B"].avg_score == 59.9
