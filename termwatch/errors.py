@@ -21,6 +21,18 @@ class InvalidDateError(TermwatchError):
     """A CSV record has text that is no date in a column that may not be guessed."""
 
 
+class HeaderError(TermwatchError):
+    """A delivered CSV table doesn't name all of its columns."""
+
+
+class ConvergenceError(TermwatchError):
+    """A search didn't settle, so its result would break what the job promises."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit used all its iterations, so its coefficients may be short of the best ones."""
+
+
 class RelationshipError(TermwatchError):
     """The dashboard's tables don't form a valid star schema."""
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.functions.aggregates import row_count
-from termwatch.functions.columns import first_match, named
+from termwatch.errors import ConvergenceError
+from termwatch.functions.aggregates import exact_mean, row_count, share
+from termwatch.functions.columns import named
 from termwatch.functions.numeric import add_up, clip
-from termwatch.models.predictors import number_array, with_vector
+from termwatch.models.predictors import number_array
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
+from termwatch.sources.scratch import materialize
 
 # The coordinates of a learner. Clusters are numbered by the first.
 MEASURES = (
@@ -25,54 +25,85 @@ MEASURES = (
     "inactive_days_since_last_activity",
 )
 
-# The search ends once no centre moves by this many standard deviations; under 1% of learners would still switch.
-SETTLED_WITHIN = 0.004
-
-LEARNERS_PER_PARTITION = 20_000
-MAX_PARTITIONS = 20_000
-SEEDS_TO_TRY = 10
+# A partition is settled once no more than this share of the learners is nearer to another cluster's mean.
+SETTLED_SHARE = 0.005
+MAX_PASSES = 300
+# The search starts from the best of a few partitions of about this many distinct points. It then covers all learners.
+STARTING_POINTS, STARTS, STARTING_PASSES = 10_000, 4, 50
 
 
 def cluster_learners(segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each learner of stored segments with their cluster, and their distance to its mean.
 
     Measures are taken in standard deviations from their mean; a null or constant one gives 0. Clusters count
-    from 1 by rising engagement. MLlib's random start depends on how the rows are laid out, so they get a layout
-    that follows from the data alone, and every run finds the same groups.
+    from 1 by rising engagement. The start follows from hashed ids and the means are exact, so neither the layout
+    nor the order of the rows matters. Raises `ConvergenceError` rather than return an unsettled partition.
     """
-    learner_count, points = _standardized(segments, settings)
-    cluster_count = points.select("predictors").distinct().limit(settings.models.clusters).count()
+    points = _standardized(segments, settings)
+    centres = _starting_centres(points, settings)
+    cluster_count = len(centres)
     if cluster_count < 2:
         return points.select("student_id", "engagement_segment", *named(cluster_no=F.lit(1), distance=F.lit(0.0)))
-    partitions = min(math.ceil(learner_count / LEARNERS_PER_PARTITION), MAX_PARTITIONS)
-    training = points.repartition(partitions, "student_id").sortWithinPartitions("student_id").select("features")
-    coordinates = [F.col("predictors")[place] for place in range(len(MEASURES))]
-    # A second start is needed only in the rare case that k-means leaves a cluster empty.
-    for seed in range(settings.models.seed, settings.models.seed + SEEDS_TO_TRY):
-        search = KMeans(k=cluster_count, seed=seed, initSteps=cluster_count, tol=SETTLED_WITHIN, maxIter=300)
-        assigned = search.fit(training).transform(points)
-        means = assigned.groupBy("prediction").agg(F.array(*map(F.avg, coordinates)).alias("mean")).collect()
-        if len(means) == cluster_count:
-            break
-
-    cluster = first_match(
-        (F.col("prediction") == row.prediction, F.struct(*named(no=F.lit(no), mean=F.lit(row.mean))))
-        for no, row in enumerate(sorted(means, key=lambda row: row.mean), start=1)
-    )
-    squares = [(value - F.col("cluster.mean")[place]) ** 2 for place, value in enumerate(coordinates)]
-    return assigned.withColumn("cluster", cluster).select(
-        "student_id", "engagement_segment", *named(cluster_no="cluster.no", distance=F.sqrt(add_up(squares)))
-    )
-
-
-def _standardized(segments: DataFrame, settings: Settings) -> tuple[int, DataFrame]:
-    """The number of learners, and the learners with their measures as a vector."""
+    mean = F.array(*[exact_mean(F.col("point")[place]) for place in range(len(MEASURES))])
+    for _ in range(MAX_PASSES):
+        assigned = points.withColumn("squares", _squares(centres))
+        assigned = assigned.withColumn("cluster", F.array_position("squares", F.array_min("squares")).cast("int") - 1)
+        centres = [centre for _, centre in sorted(assigned.groupBy("cluster").agg(mean).collect())]
+        if len(centres) < cluster_count:
+            # A cluster that ran empty starts again at the learner who is farthest from any centre.
+            centres.append(assigned.orderBy(F.array_min("squares").desc(), "student_id").first().point)
+            continue
+        compared = assigned.withColumn("squares", _squares(centres))
+        own_square = F.col("squares")[F.col("cluster")]
+        if compared.agg(share(own_square > F.array_min("squares"))).first()[0] <= SETTLED_SHARE:
+            numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
+            found = named(cluster_no=numbers[F.col("cluster")], distance=F.sqrt(own_square))
+            return compared.select("student_id", "engagement_segment", *found)
+    raise ConvergenceError(f"The learner clusters hadn't settled after {MAX_PASSES} passes")
+
+
+def _squares(centres: list[list[float]]) -> Column:
+    """The squared distances from a `point` to each of the centres."""
+    offsets = [[F.col("point")[place] - value for place, value in enumerate(centre)] for centre in centres]
+    return F.array(*[add_up(offset * offset for offset in own) for own in offsets])
+
+
+def _starting_centres(points: DataFrame, settings: Settings) -> list[list[float]]:
+    """Run k-means++ on the distinct points whose learners have the lowest hashes, each weighing as its learners do."""
+    draw = F.min(F.xxhash64(F.lit(settings.models.seed), "student_id")) / 2.0**64 + 0.5
+    distinct = points.groupBy("point").agg(*named(learners=row_count(), draw=draw))
+    likely = distinct.where(F.col("draw") <= STARTING_POINTS / max(1, distinct.count()))
+    rows = likely.orderBy("draw").take(STARTING_POINTS)
+    if len(rows) <= settings.models.clusters:
+        return [row.point for row in rows]
+    sample, weights = np.array([row.point for row in rows]), np.array([row.learners for row in rows])
+    random = np.random.default_rng(settings.models.seed)
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+
+    def search() -> np.ndarray:
+        centres, odds = sample[:0], weights
+        while len(centres) < settings.models.clusters:
+            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
+            odds = weights * squares(centres).min(axis=1)
+        for _ in range(STARTING_PASSES):
+            members = (squares(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
+            sizes = members.sum(axis=1, keepdims=True)
+            centres = np.divide(members @ sample, sizes, out=centres, where=sizes > 0)
+        return centres
+
+    return min((search() for _ in range(STARTS)), key=lambda centres: weights @ squares(centres).min(axis=1)).tolist()
+
+
+def _standardized(segments: DataFrame, settings: Settings) -> DataFrame:
+    """The learners with their measures as a `point`."""
     values = [*map(F.col, MEASURES[:-1]), clip(MEASURES[-1], 0, settings.term.days)]
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     moments = [F.struct(F.round(F.avg(value), 12), F.round(F.stddev_pop(value), 12)) for value in values]
-    learner_count, *scales = segments.agg(row_count(), *moments).first()
+    scales = segments.agg(*moments).first()
     scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(values, scales)]
-    return learner_count, with_vector(segments.withColumn("predictors", number_array(scaled)))
+    return materialize(segments.select("student_id", "engagement_segment", number_array(scaled).alias("point")))
 
 
 def learner_clusters(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:

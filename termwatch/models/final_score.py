@@ -18,7 +18,7 @@ from termwatch.operators.joins import enrich
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -72,6 +72,7 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     return held_out.agg(*named(held_out_learners=row_count(), **errors))
 
 
+@scratch_scope()
 def final_score_forecast(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

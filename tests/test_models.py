@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from termwatch.models.clusters import learner_clusters
+from termwatch.errors import ConvergenceError, ConvergenceWarning
+from termwatch.models.clusters import MEASURES, cluster_learners, learner_clusters
 from termwatch.models.dropout import dropout_coefficients_fit, dropout_early_warning
 from termwatch.models.final_score import final_score_forecast
 from termwatch.plain_sql import sql_for
+from termwatch.plans.program import Program
 from termwatch.sources.store import TableStore
 from tests.support import (
     arrow_table,
@@ -179,3 +181,20 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, job, size):
     rows = job(spark, write_delivery(tmp_path, [school("S1")], roster, assessments=finals)).collect()
     assert len(rows) == (7 if job is dropout_coefficients_fit else size)
     assert all(0 <= row[-1] <= 100 for row in rows)
+
+
+def test_a_poor_start_is_improved_until_it_settles_or_else_refused(spark, medium, monkeypatch):
+    segments = Program(spark, medium).segments("student_id", *MEASURES)
+    monkeypatch.setattr("termwatch.models.clusters.STARTING_POINTS", 40)
+    monkeypatch.setattr("termwatch.models.clusters.SETTLED_SHARE", 0.03)
+    assert cluster_learners(segments).select("cluster_no").distinct().count() == 4
+    monkeypatch.setattr("termwatch.models.clusters.MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        cluster_learners(segments)
+
+
+@pytest.mark.parametrize("job", [dropout_coefficients_fit, dropout_early_warning])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small, monkeypatch, job):
+    monkeypatch.setattr("termwatch.models.dropout.MAX_ITERATIONS", 1)
+    with pytest.warns(ConvergenceWarning, match="used all 1 iterations"):
+        job(spark, small)
