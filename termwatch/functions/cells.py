@@ -16,6 +16,13 @@ _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _PLAIN_RECORD = r'\A[^"\r\n]*+\z'
 _NUMBER = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?: 00:00:00)?\z"
+_INT_DIGITS = 10
+
+
+def split_file(content: Column) -> Column:
+    """The records of a CSV file whose quoted cells may hold line breaks. A line that starts no record stands alone."""
+    end = r"(?:\r\n?|\n|\z)"
+    return F.regexp_extract_all(content, F.lit(rf"\G(?!\z)({_CELL}(?:,{_CELL})*+(?={end})|[^\r\n]*+){end}"), 1)
 
 
 def split_record(line: Column) -> Column:
@@ -44,7 +51,10 @@ def parse_number(cell: Column) -> Column:
 def parse_int(cell: Column) -> Column:
     """A number that is whole and fits 32 bits, however it is written: '48.0' and '4.8e1' are 48."""
     value = cell.try_cast("double")
-    return F.when((value == F.rint(value)) & cell.rlike(_NUMBER), value.try_cast("int"))
+    # A double can look whole because it lost digits. It hasn't, if the text has no more than an int can.
+    digits = F.length(F.btrim(F.regexp_replace(cell, r"[eE].*|\D", ""), F.lit("0")))
+    whole = (value == F.rint(value)) & (digits <= F.when(value == 0, 0).otherwise(_INT_DIGITS))
+    return F.when(whole & cell.rlike(_NUMBER), value.try_cast("int"))
 
 
 def parse_boolean(cell: Column) -> Column:

@@ -1,25 +1,31 @@
 """Loading the CSV files that schools upload.
 
-Each job reads the delivery's `upload_lines` table or, with `csv_dir`, a folder of that dataset's CSV files. It
-writes the usable records to `<dataset>_uploaded` and sets the other lines aside in `<dataset>_quarantine`, with
-file name, line number and reason. If `strict`, text that is no date in the dataset's main date column raises
-`InvalidDateError` after the quarantine is written, and nothing is loaded.
+Each job reads the delivery's `upload_lines` table or, with `csv_dir`, a folder of that dataset's CSV files, whose
+columns are found by their headers. It writes the usable records to `<dataset>_uploaded` and sets the other lines
+aside in `<dataset>_quarantine`, with file name, line number and reason. If `strict`, text that is no date in the
+dataset's main date column raises `InvalidDateError` after the quarantine is written, and nothing is loaded.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termwatch.analytics.cleaning import clean_uploaded
 from termwatch.errors import SettingsError
 from termwatch.operators.joins import stack
+from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas, uploads
-from termwatch.sources.files import Folder
+from termwatch.sources.files import Folder, Location
 from termwatch.sources.schemas import Dataset
+from termwatch.sources.scratch import scratch_scope
 from termwatch.sources.store import TableStore
 
 
+@scratch_scope()
 def load_uploads(
     store: TableStore,
     dataset: Dataset,
@@ -35,9 +41,14 @@ def load_uploads(
         lines = uploads.read_upload_table(store.spark, data_dir)
     else:
         raise SettingsError("Uploads are read from an input folder or a CSV folder, and neither is given")
+    parsed = uploads.parse_lines(lines, dataset, by_header=csv_dir is not None)
+    return _publish(store, dataset, parsed, settings, strict)
+
+
+def _publish(store: TableStore, dataset: Dataset, parsed: DataFrame, settings: Settings, strict: bool) -> DataFrame:
     quarantine, loaded = f"{dataset.name}_quarantine", f"{dataset.name}_uploaded"
-    rejected = uploads.rejected_lines(lines, dataset)
-    records = clean_uploaded(uploads.accepted_lines(lines, dataset), dataset, settings)
+    rejected = uploads.rejected_lines(parsed)
+    records = clean_uploaded(uploads.accepted_lines(parsed, dataset), dataset, settings)
     if strict:
         uploads.require_valid_dates(store.write(quarantine, rejected), dataset)
         return store.write(loaded, records)
@@ -90,8 +101,39 @@ def load_assessment_files(
     return loaded.drop("file_name", "uploaded_at")
 
 
+def load_files_by_header(
+    spark: SparkSession,
+    data_dir: Folder | None,
+    output_dir: Folder | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+    csv_dir: Folder | None = None,
+) -> DataFrame:
+    """Load hand-edited files of all four kinds by their header names, whatever their column order and extra columns.
+
+    Reads the delivery's `edited_lines` or, with `csv_dir`, the folders in it that are named after a dataset. Returns
+    the records of all datasets, each with nulls in the columns that it doesn't have.
+    """
+    store = TableStore(spark, output_dir)
+
+    def load(dataset: Dataset) -> DataFrame:
+        if csv_dir is None:
+            lines = uploads.read_upload_table(spark, data_dir, "edited_lines")
+        elif (folder := Location(spark, csv_dir) / dataset.name).exists():
+            lines = uploads.read_upload_folder(spark, folder.path, dataset)
+        else:
+            lines = schemas.no_rows(spark, schemas.UPLOAD_LINES)
+        loaded = _publish(store, dataset, uploads.parse_lines(lines, dataset, by_header=True), settings, strict)
+        return loaded.select("line_id", F.lit(dataset.name).alias("dataset"), "file_name", *dataset.columns)
+
+    if not (csv_dir or data_dir) or not Location(spark, csv_dir or data_dir).exists():
+        raise SettingsError("Uploads are read from an input folder or a CSV folder, and neither is there")
+    with scratch_scope():
+        return stack(run_together(spark, [partial(load, dataset) for dataset in schemas.DATASETS]))
+
+
 def upload_quarantine(spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None) -> DataFrame:
     """Write the rejected lines of all uploads to one table, to send back to schools, without loading anything."""
     lines = uploads.read_upload_table(spark, data_dir)
-    rejected = stack(uploads.rejected_lines(lines, dataset) for dataset in schemas.DATASETS)
+    rejected = stack(uploads.rejected_lines(uploads.parse_lines(lines, dataset)) for dataset in schemas.DATASETS)
     return TableStore(spark, output_dir).write("upload_quarantine", rejected)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwatch.errors import InvalidDateError
+from termwatch.errors import HeaderError, InvalidDateError
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.cells import is_invalid_date, parse_cell
 from termwatch.functions.columns import named
@@ -31,38 +31,45 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
-    """Read CSV files whose header must match the schema. A malformed record fails the read.
+    """Read CSV files whose headers must match the schema in the columns used. A malformed record fails the read.
 
     If cells may hold `line_breaks`, each file is read by one task. Otherwise large files are split.
     """
-    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False, "columnPruning": True, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
-    """Whether some record runs over several lines, which leaves a line with an odd number of quotes."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 def read_dataset_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A table of a delivery from CSV, in the schema that it has as Parquet.
 
-    `record_no` follows file order, and `received_at` is the time of the file. An unreadable cell becomes
-    null, except in the dataset's main date, where it raises `InvalidDateError`.
+    Columns are found by name, in any order and among any others, but alike in all files of the table. `record_no`
+    follows file order, and `received_at` is the time of the file. An unreadable cell becomes null, except in the
+    dataset's main date, where it raises `InvalidDateError`.
     """
-    as_text = schema_of(**dict.fromkeys(dataset.columns, TEXT))
-    records = in_file_order(read_csv(spark, path, as_text, has_line_breaks_in_cells(spark, path)))
-    if dataset.main_date:
-        bad = records.where(is_invalid_date(F.col(dataset.main_date))).orderBy("record_no").first()
-        if bad:
-            raise InvalidDateError(
-                f"{bad.file_name}, record {bad.no_in_file}: "
-                f"{dataset.main_date} {bad[dataset.main_date]!r} is not a date"
-            )
+    scan = read_csv(spark, path, _header_schema(spark, path, dataset), dataset.multi_line).select(*dataset.columns)
+    garbled = is_invalid_date(F.col(dataset.main_date)) if dataset.main_date else F.lit(False)
+    dates = Observation()
+    records = in_file_order(scan.observe(dates, F.count_if(garbled).alias("garbled")))
+    if dates.get["garbled"]:
+        bad = records.where(garbled).orderBy("record_no").first()
+        raise InvalidDateError(
+            f"{bad.file_name}, record {bad.no_in_file}: {dataset.main_date} {bad[dataset.main_date]!r} is not a date"
+        )
     cells = {name: parse_cell(F.col(name), data_type) for name, data_type in dataset.columns.items()}
     return records.select(*named(**cells), *dataset.bookkeeping)
 
 
+def _header_schema(spark: SparkSession, path: str, dataset: Dataset) -> StructType:
+    """Text columns as the table's first line has them. If a name repeats, its leftmost column counts."""
+    first_line = spark.read.options(**_DIALECT | {"header": False, "multiLine": dataset.multi_line}).csv(path).first()
+    header = list(first_line or dataset.columns)
+    missing = [name for name in dataset.columns if name not in header]
+    if missing:
+        raise HeaderError(f"The header of {path} lacks {', '.join(missing)}")
+    names = {header.index(name): name for name in dataset.columns}
+    return schema_of(**{names.get(place, f"_other_{place}"): TEXT for place in range(len(header))})
+
+
 def in_file_order(scan: DataFrame) -> DataFrame:
     """Add `file_name`, `received_at`, `no_in_file` and `record_no` to rows that come straight from a file scan.
 
@@ -92,7 +99,8 @@ def in_file_order(scan: DataFrame) -> DataFrame:
         ),
     )
     place = F.col("_place")
-    return placed.join(offsets, ["_file", "_split"]).select(
+    # As an outer join on unique keys, this drops out of any plan that doesn't use the numbers.
+    return placed.join(offsets, ["_file", "_split"], "left").select(
         *scan.columns,
         "file_name",
         "received_at",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -25,6 +26,10 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select().limit(0).to(schema)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """One of the four tables of a delivery."""
@@ -38,6 +43,8 @@ class Dataset:
     required: tuple[str, ...]
     # The date that places a record in the term. Unreadable text here is an error, not a missing value.
     main_date: str | None = None
+    # Whether a quoted CSV cell may hold a line break. Such a file can't be split, so it is read by a single task.
+    multi_line: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -58,6 +65,7 @@ SCHOOLS = Dataset(
     },
     bookkeeping={"record_no": LONG},
     required=("school_id",),
+    multi_line=True,
 )
 
 STUDENTS = Dataset(

@@ -1,6 +1,7 @@
 """CSV files that schools upload after the fact, with one record on each line.
 
 Lines are judged one by one, so that a stray quote or a cut-off line costs that line and nothing around it.
+Cells are taken in the dataset's own order or, `by_header`, from under their names in each file's first line.
 """
 
 from __future__ import annotations
@@ -9,26 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.errors import InvalidDateError
-from termwatch.functions.cells import is_invalid_date, parse_cell, split_record
-from termwatch.functions.columns import first_match, named
+from termwatch.functions.cells import is_invalid_date, parse_cell, split_file, split_record
+from termwatch.functions.columns import first_match, holds, named
+from termwatch.operators.joins import lookup
 from termwatch.sources.csv_files import in_file_order
 from termwatch.sources.files import Folder, Location
 from termwatch.sources.schemas import UPLOAD_LINES, Dataset
 
+BAD_HEADER = "bad_header"
 BLANK_LINE = "blank_line"
 BROKEN_QUOTING = "broken_quoting"
 WRONG_CELL_COUNT = "wrong_cell_count"
 INVALID_DATE = "invalid_date"
 
 
-def read_upload_table(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """The lines of all uploads, from the delivery's `upload_lines` table."""
-    return spark.read.schema(UPLOAD_LINES).parquet((Location(spark, data_dir) / "upload_lines.parquet").path)
+def read_upload_table(spark: SparkSession, data_dir: Folder, name: str = "upload_lines") -> DataFrame:
+    """The lines of uploads, from one of the delivery's tables."""
+    return spark.read.schema(UPLOAD_LINES).parquet((Location(spark, data_dir) / f"{name}.parquet").path)
 
 
 def read_upload_folder(spark: SparkSession, folder: Folder, dataset: Dataset) -> DataFrame:
-    """The lines of a folder of one dataset's CSV files, in the schema of the `upload_lines` table."""
-    return in_file_order(spark.read.text(Location(spark, folder).path)).select(
+    """The lines of a folder of one dataset's CSV files, in the schema of the `upload_lines` table.
+
+    Where the dataset allows line breaks in cells, a record with such breaks counts as one line.
+    """
+    scan = spark.read.text(Location(spark, folder).path, wholetext=dataset.multi_line)
+    if dataset.multi_line:
+        scan = scan.select(F.explode(split_file(F.col("value"))).alias("value"))
+    return in_file_order(scan).select(
         *named(
             line_id="record_no",
             dataset=F.lit(dataset.name),
@@ -40,19 +49,28 @@ def read_upload_folder(spark: SparkSession, folder: Folder, dataset: Dataset) ->
     )
 
 
-def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The dataset's lines below the headers, with typed columns and the `reason` to reject them, if any."""
-    line, cells = F.col("line_text"), F.col("cells")
+def parse_lines(lines: DataFrame, dataset: Dataset, by_header: bool = False) -> DataFrame:
+    """The dataset's lines below the headers, with typed columns and the `reason` to reject them, if any.
+
+    `by_header`, a file whose first line doesn't name all columns is rejected whole, that line included.
+    """
+    line, cells, places = F.col("line_text"), F.col("cells"), F.col("places")
+    own = lines.where(F.col("dataset") == dataset.name)
+    if by_header:
+        own = lookup(own, _layouts(own, dataset), "file_name")
+    else:
+        width = len(dataset.columns)
+        own = own.withColumns({"places": F.lit(list(range(width))), "width": F.lit(width)})
+    bad_header = ~holds(F.array_min(places) >= 0)
     # Splitting in a generator keeps the optimizer from repeating it in every filter on a cell.
-    records = lines.where((F.col("dataset") == dataset.name) & (F.col("line_no") > 1)).select(
-        "*", F.explode(F.array(split_record(line))).alias("cells")
-    )
-    text = {name: F.get(cells, place) for place, name in enumerate(dataset.columns)}
+    records = own.where((F.col("line_no") > 1) | bad_header).withColumn("cells", F.explode(F.array(split_record(line))))
+    text = {name: F.get(cells, places[number]) for number, name in enumerate(dataset.columns)}
     values = {name: parse_cell(text[name], data_type) for name, data_type in dataset.columns.items()}
     faults = [
+        (bad_header, BAD_HEADER),
         (line == "", BLANK_LINE),
         (cells.isNull(), BROKEN_QUOTING),
-        (F.size(cells) != len(dataset.columns), WRONG_CELL_COUNT),
+        (F.size(cells) != F.col("width"), WRONG_CELL_COUNT),
     ]
     if dataset.main_date:
         faults.append((is_invalid_date(text[dataset.main_date]), INVALID_DATE))
@@ -60,15 +78,22 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return records.select(*lines.columns, *named(**values, reason=first_match(faults)))
 
 
-def accepted_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The usable records of a dataset, with the file and the line that each came from."""
-    usable = parse_lines(lines, dataset).where(F.col("reason").isNull())
-    return usable.select("file_name", "line_id", "uploaded_at", *dataset.columns)
+def _layouts(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each file's `width` in cells, and the leftmost `places` of the dataset's columns, with -1 for a missing one."""
+    header = F.regexp_replace(F.min_by("line_text", "line_id"), r"\A\uFEFF", "")
+    names = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(split_record(header).alias("names"))
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in dataset.columns])
+    return names.select("file_name", *named(places=places, width=F.size("names")))
+
+
+def accepted_lines(parsed: DataFrame, dataset: Dataset) -> DataFrame:
+    """The usable records among parsed lines, with the file and the line that each came from."""
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_id", "uploaded_at", *dataset.columns)
 
 
-def rejected_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The lines that can't be used, whole, with what a school needs in order to correct them."""
-    unusable = parse_lines(lines, dataset).where(F.col("reason").isNotNull())
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that can't be used, whole, with what a school needs in order to correct them."""
+    unusable = parsed.where(F.col("reason").isNotNull())
     return unusable.select("dataset", "file_name", "line_no", "line_id", "reason", "line_text")
 
 

@@ -20,7 +20,9 @@ from termwatch.plain_sql import sql_for
 from termwatch.sources import schemas
 from termwatch.sources.files import SUCCESS_MARKER, Location
 
-SCHEMAS = {dataset.name: dataset.schema for dataset in schemas.DATASETS} | {"upload_lines": schemas.UPLOAD_LINES}
+SCHEMAS = {dataset.name: dataset.schema for dataset in schemas.DATASETS}
+SCHEMAS |= dict.fromkeys(["upload_lines", "edited_lines"], schemas.UPLOAD_LINES)
+HEADERS = {dataset.name: ",".join(dataset.columns) for dataset in schemas.DATASETS}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 _STDOUT = Lock()
 
@@ -92,7 +94,7 @@ def upload(dataset: str, file_name: str, lines: Sequence[str], on_day: int = 95)
     uploaded_at = datetime.combine(day(on_day), datetime.min.time())
     return [
         {"dataset": dataset, "file_name": file_name, "line_no": no, "uploaded_at": uploaded_at, "line_text": text}
-        for no, text in enumerate(["header", *lines], start=1)
+        for no, text in enumerate([HEADERS[dataset], *lines], start=1)
     ]
 
 
@@ -104,7 +106,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 def write_delivery(folder: Path, schools=(), students=(), events=(), assessments=(), uploads=()) -> Path:
     folder.mkdir(parents=True, exist_ok=True)
-    for name, rows in zip(SCHEMAS, (schools, students, events, assessments, uploads)):
+    for name, rows in zip(SCHEMAS, (schools, students, events, assessments, uploads, uploads)):
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return folder
 
