@@ -2,7 +2,8 @@
 
 Each change is one more folder, such as `00000007-upsert`, that holds only the changed rows. It counts from
 the moment Spark marks it as finished, so a job that is stopped halfway leaves the table as it was, and
-writing the same version again is harmless.
+writing the same version again is harmless. Every file is sorted by key, so a filter on the leading key column skips
+nearly all of its pages.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwatch.operators.dedupe import first_per_key
 from termwatch.operators.joins import stack
 from termwatch.sources.files import Location
+from termwatch.sources.schemas import no_rows
+from termwatch.sources.scratch import materialize, scratch_scope
 
 # Once a version is spread over more folders than this, the newer ones are combined so that reading stays cheap.
 MAX_PARTS = 16
@@ -63,41 +66,66 @@ class VersionedTable:
         """Store the starting rows."""
         self._write(_Part(version, INSERT, version), rows)
 
-    def insert_new(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add those of the rows whose key isn't stored yet, and return a reader of them."""
-        new = rows.join(self.read(as_of=version - 1, matching=rows), self.key, "left_anti")
-        return self._change(version, INSERT, new)
+    def insert_new(self, rows: DataFrame, version: int | None = None, within: Column | None = None) -> DataFrame:
+        """Add those of the rows whose key isn't stored yet, and return a reader of them.
 
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        Without a `version`, they become the next one, and no version is written if there are none. For `within`,
+        see `read`; it must hold for all of the rows.
+        """
+        stored = self._rows(self._parts(as_of=None if version is None else version - 1), within)
+        # Narrowing the stored keys first lets Spark broadcast a small batch, instead of shuffling them all.
+        known = stored.join(rows.select(*self.key), self.key, "left_semi")
+        return self._change(version, INSERT, rows.join(known, self.key, "left_anti"))
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the stored rows that have these keys, add the others, and return a reader of them."""
         return self._change(version, UPSERT, rows)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table at a version, by default the newest; optionally just the keys that occur in `matching`."""
-        return self._resolve(self._parts(as_of), matching)
+    def read(
+        self, as_of: int | None = None, matching: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The table at a version, by default the newest; optionally just the keys that occur in `matching`.
+
+        `within` is a condition on the key that is pushed into the scans, so that a lookup needn't read the history.
+        """
+        return self._resolve(self._parts(as_of), matching, within)
+
+    def key_range(self, rows: DataFrame) -> Column:
+        """The condition that the leading key column lies between its lowest and its highest value in the rows."""
+        return F.col(self.key[0]).between(*rows.agg(F.min(self.key[0]), F.max(self.key[0])).first())
 
     def inserted_after(self, version: int) -> DataFrame:
         """The rows that `insert_new` has added since a version."""
         later = (part for part in self._newest_first() if part.kind == INSERT and part.since == part.version > version)
         return self._resolve(list(filter(self._is_finished, later)))
 
-    def _resolve(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key. The oldest part, usually the bulk, is only checked against the others' keys."""
-        spark = self.folder.spark
-        if not parts:
-            return spark.range(0).select().limit(0).to(self.schema)
-
-        def rows_of(part: _Part) -> DataFrame:
-            rows = spark.read.schema(self.schema).parquet((self.folder / part.name).path)
-            return rows if matching is None else rows.join(matching.select(*self.key), self.key, "left_semi")
-
-        bulk, *changes = parts
-        if all(change.kind == INSERT for change in changes):
-            return stack(map(rows_of, parts)).select(*self.schema.names)
-        changed = stack(rows_of(change).withColumn("_version", F.lit(change.version)) for change in changes)
-        newest = changed if len(changes) == 1 else first_per_key(changed, self.key, F.desc("_version"))
-        untouched = rows_of(bulk).join(changed.select(*self.key), self.key, "left_anti")
-        return stack([untouched, newest]).select(*self.schema.names)
+    def _rows(self, parts: Sequence[_Part], within: Column | None = None) -> DataFrame:
+        """The rows of all parts in a single scan, superseded or not, with the `_version` that their folder names."""
+        paths = [(self.folder / part.name).path for part in parts]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        version = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), r"\d+", 0).cast("int")
+        rows = self.folder.spark.read.schema(self.schema).parquet(*paths).withColumn("_version", version)
+        return rows if within is None else rows.where(within)
+
+    def _resolve(
+        self, parts: Sequence[_Part], matching: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The newest row of each key, with at most one join however many parts there are."""
+        has_updates = any(part.kind == UPSERT for part in parts[1:])
+        if matching is None and has_updates:
+            # The oldest part, usually the bulk, is only checked against the keys of the others.
+            changed = self._rows(parts[1:], within)
+            untouched = self._rows(parts[:1], within).join(changed.select(*self.key), self.key, "left_anti")
+            rows = stack([untouched, changed if len(parts) == 2 else self._newest(changed)])
+        else:
+            rows = self._rows(parts, within)
+            rows = rows if matching is None else rows.join(matching.select(*self.key), self.key, "left_semi")
+            rows = self._newest(rows) if has_updates else rows
+        return rows.select(*self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, F.desc("_version"))
 
     def _newest_first(self) -> list[_Part]:
         parts = map(_Part.from_name, self.folder.names_matching("[0-9]*-*"))
@@ -116,9 +144,15 @@ class VersionedTable:
         return parts
 
     def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
-        return (self.folder / part.name).write_parquet(rows.to(self.schema))
-
-    def _change(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
+        return (self.folder / part.name).write_parquet(rows.to(self.schema).sortWithinPartitions(*self.key))
+
+    def _change(self, version: int | None, kind: str, rows: DataFrame) -> DataFrame:
+        if version is None:
+            with scratch_scope():
+                rows = materialize(rows.to(self.schema))
+                if rows.isEmpty():
+                    return no_rows(self.folder.spark, self.schema)
+                return self._change((self.version or 0) + 1, kind, rows)
         # Only earlier versions are combined, because this one may yet be written again.
         earlier = self._parts(as_of=version - 1)
         if len(earlier) > self.max_parts:

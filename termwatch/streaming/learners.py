@@ -20,7 +20,7 @@ from termwatch.settings import DEFAULTS, Settings, Term
 from termwatch.sources.delivery import Delivery
 from termwatch.sources.files import Folder
 from termwatch.sources.schemas import DATE, INT, LONG, TEXT, schema_of
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
 from termwatch.streaming.runner import CATCH_UP, Pace, keep_current
@@ -42,6 +42,7 @@ LEARNER_ALERTS = schema_of(
 )
 
 
+@scratch_scope()
 def stream_at_risk_queue(
     spark: SparkSession,
     data_dir: Folder,
@@ -84,6 +85,7 @@ def stream_at_risk_queue(
     return keep_current(table, learners, rescored, pace, stateful=True)
 
 
+@scratch_scope()
 def stream_inactivity_alerts(
     spark: SparkSession,
     data_dir: Folder,

@@ -9,12 +9,13 @@ from termwatch.analytics import cleaning
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import named, one_row_each
 from termwatch.functions.numeric import outside
-from termwatch.operators.joins import mark_listed, stack
+from termwatch.operators.joins import lookup, stack
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.delivery import Delivery
 from termwatch.sources.files import Folder
 from termwatch.sources.schemas import BOOLEAN, CLEAN_EVENTS, DATE, EVENTS, LONG, TEXT, schema_of
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
 from termwatch.streaming.runner import CATCH_UP, Pace, keep_current
@@ -23,7 +24,7 @@ from termwatch.streaming.runner import CATCH_UP, Pace, keep_current
 ON_TIME_DAYS = 1
 
 SCHOOL_DAYS = schema_of(school_id=TEXT, event_date=DATE, region=TEXT, active_students=LONG, sessions=LONG)
-SIGHTINGS = schema_of(id=TEXT, is_learner=BOOLEAN, school_id=TEXT, event_date=DATE)
+SIGHTINGS = schema_of(event_date=DATE, school_id=TEXT, is_learner=BOOLEAN, id=TEXT)
 
 FAULT_COUNTS = (
     "delivered_rows",
@@ -46,12 +47,13 @@ def stream_clean_events(
     """Keep the clean sessions current, with the same result as cleaning them all at once.
 
     The record that comes first in the export may arrive last, so dropping later arrivals wouldn't do. A batch's
-    record is stored if its session is new or if it precedes the stored one. The table is the only state.
+    record is stored if its session is new or if it precedes the stored one. The table is the only state, and
+    a batch reads just the range of ids that it spans.
     """
     table = VersionedTable(TableStore(spark, output_dir).folder / "live_events", CLEAN_EVENTS, ["event_id"])
 
     def earliest_records(batch: DataFrame, version: int) -> DataFrame:
-        stored = table.read(as_of=version, matching=batch.select("event_id").distinct())
+        stored = table.read(as_of=version, matching=batch.select("event_id").distinct(), within=table.key_range(batch))
         rivals = stored.select("event_id", F.col("record_no").alias("stored_no"))
         candidates = cleaning.clean_events(batch, settings).join(rivals, "event_id", "left")
         return candidates.where(F.col("stored_no").isNull() | (F.col("record_no") < F.col("stored_no")))
@@ -59,6 +61,7 @@ def stream_clean_events(
     return keep_current(table, Delivery(spark, data_dir).event_stream(pace.files_per_batch), earliest_records, pace)
 
 
+@scratch_scope()
 def stream_school_daily_activity(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -66,30 +69,35 @@ def stream_school_daily_activity(
 
     Distinct counts can't be added from batch to batch. So each session is split into two sightings, of its
     learner and of its id, and a second table remembers them; only first sightings add to the counts. They are
-    told apart by the whole sighting, which spreads even the largest school over all tasks.
+    told apart by the whole sighting, which spreads even the largest school over all tasks. Both tables are
+    stored in date order, and a batch reads only its own dates.
     """
     program, folder = Program(spark, data_dir), TableStore(spark, output_dir).folder / "live_school_days"
-    key = ["school_id", "event_date"]
+    key = ["event_date", "school_id"]
     table = VersionedTable(folder, SCHOOL_DAYS, key)
     seen = VersionedTable(folder / "_sightings", SIGHTINGS, SIGHTINGS.names)
     sightings = one_row_each(
         [{"is_learner": True, "id": F.col("student_id")}, {"is_learner": False, "id": F.col("event_id")}]
     )
     counts = {"active_students": F.count_if("is_learner"), "sessions": F.count_if(~F.col("is_learner"))}
+    regions = materialize(program.schools.select("school_id", "region"))
 
     def changed_days(batch: DataFrame, version: int) -> DataFrame:
-        sighted = batch.where(~cleaning.is_incomplete(EVENTS)).select(*key, sightings).distinct()
-        added = seen.insert_new(sighted, version + 1).groupBy(*key).agg(*named(**counts))
+        complete = batch.where(~cleaning.is_incomplete(EVENTS))
+        own_dates = F.col("event_date").isin([day for (day,) in complete.select("event_date").distinct().collect()])
+        sighted = complete.select(*key, sightings).distinct()
+        added = seen.insert_new(sighted, version + 1, own_dates).groupBy(*key).agg(*named(**counts))
         return (
-            stack([added, table.read(as_of=version, matching=added)])
+            stack([added, table.read(as_of=version, matching=added, within=own_dates)])
             .groupBy(*key)
             .agg(*[F.sum(name).alias(name) for name in counts])
-            .join(program.schools, "school_id", "left")
+            .join(regions, "school_id", "left")
         )
 
     return keep_current(table, program.raw.event_stream(pace.files_per_batch), changed_days, pace)
 
 
+@scratch_scope()
 def stream_quality_monitor(
     spark: SparkSession,
     data_dir: Folder,
@@ -100,20 +108,24 @@ def stream_quality_monitor(
     """Keep count of incomplete, unknown, implausible and late session records for each day of arrival."""
     delivery = Delivery(spark, data_dir)
     table = VersionedTable(TableStore(spark, output_dir).folder / "live_faults", DAILY_FAULTS, ["received_date"])
+    learners = materialize(delivery.students.select("student_id", F.lit(True).alias("known")).distinct())
+    schools = materialize(delivery.schools.select("school_id", F.lit(True).alias("known")).distinct())
 
     def running_totals(batch: DataFrame, version: int) -> DataFrame:
-        counts = stack([table.read(as_of=version), _fault_counts(batch, delivery, settings)])
+        counts = stack([table.read(as_of=version), _fault_counts(batch, learners, schools, settings)])
         return counts.groupBy("received_date").agg(*[F.sum(name).alias(name) for name in FAULT_COUNTS])
 
     return keep_current(table, delivery.event_stream(pace.files_per_batch), running_totals, pace)
 
 
-def _fault_counts(events: DataFrame, delivery: Delivery, settings: Settings) -> DataFrame:
-    """Partial counts of faults by day of arrival. Rows are added up before each look at a dimension."""
+def _fault_counts(events: DataFrame, learners: DataFrame, schools: DataFrame, settings: Settings) -> DataFrame:
+    """Partial counts of faults by day of arrival. Rows are added up before each look at the `known` ids."""
 
     def count_unknown(counts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-        unknown = F.when(F.col(key).isNotNull() & ~F.col("known"), F.col("delivered_rows")).otherwise(0)
-        return mark_listed(counts, dimension, key, "known").withColumn(name, unknown).drop(key, "known")
+        # Only the batch's own ids are taken from the dimension, so a small batch never shuffles it.
+        needed = dimension.join(events.select(key).distinct(), key, "left_semi")
+        unknown = F.when(F.col(key).isNotNull() & F.isnull("known"), F.col("delivered_rows")).otherwise(0)
+        return lookup(counts, needed, key).withColumn(name, unknown).drop(key, "known")
 
     received_date = F.col("received_at").cast("date")
     by_learner = events.groupBy(received_date.alias("received_date"), "school_id", "student_id").agg(
@@ -124,8 +136,8 @@ def _fault_counts(events: DataFrame, delivery: Delivery, settings: Settings) ->
             late_rows=F.count_if(F.datediff(received_date, "event_date") > ON_TIME_DAYS),
         )
     )
-    checked = count_unknown(by_learner, delivery.students, "student_id", "unknown_student_rows")
+    checked = count_unknown(by_learner, learners, "student_id", "unknown_student_rows")
     by_school = checked.groupBy("received_date", "school_id").agg(
         *[F.sum(name).alias(name) for name in FAULT_COUNTS if name in checked.columns]
     )
-    return count_unknown(by_school, delivery.schools, "school_id", "unknown_school_rows")
+    return count_unknown(by_school, schools, "school_id", "unknown_school_rows")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwatch.analytics.cleaning import clean_events
-from termwatch.errors import InvalidDateError, OutputError, SettingsError
+from termwatch.errors import HeaderError, InvalidDateError, OutputError, SettingsError
 from termwatch.jobs import loads
 from termwatch.plans.program import Program
 from termwatch.sources import schemas, scratch, uploads
@@ -22,7 +23,7 @@ from termwatch.sources.files import SUCCESS_MARKER, Location
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
 from termwatch.streaming.sessions import stream_clean_events
-from tests.support import assert_same_rows, by, data_files, spark_conf, upload, write_delivery
+from tests.support import assert_same_rows, by, data_files, physical_plan, spark_conf, upload, write_delivery
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "0"}
 
@@ -48,9 +49,9 @@ def test_a_csv_delivery_gives_the_same_clean_tables_as_parquet(spark, small, tmp
 
 def test_csv_records_are_numbered_in_file_order_across_splits_and_files(spark, tmp_path):
     for part, numbers in enumerate([range(1, 701), range(701, 1001)]):
-        write_lines(tmp_path / "schools.csv" / f"{part}.csv", schemas.SCHOOLS, [f"{no},,,,,,," for no in numbers])
+        write_lines(tmp_path / "students.csv" / f"{part}.csv", schemas.STUDENTS, [str(no) + "," * 12 for no in numbers])
     with spark_conf(spark, TINY_SPLITS):
-        numbered = Delivery(spark, tmp_path).schools.select("school_id", "record_no")
+        numbered = Delivery(spark, tmp_path).students.select("student_id", "record_no")
         assert_same_rows(numbered, [(str(no), no) for no in range(1, 1001)])
     assert len(numbered.inputFiles()) > 2, "each split should have been read by a task of its own"
 
@@ -61,12 +62,37 @@ def test_a_csv_delivery_may_lack_a_main_date_but_not_garble_it(spark, tmp_path):
         Delivery(spark, tmp_path).read(schemas.ASSESSMENTS)
 
 
-def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
-    (tmp_path / "schools.csv").write_text(",".join(reversed(schemas.SCHOOLS.columns)) + "\n1,2,3,4,5,6,7,8\n")
+@pytest.mark.parametrize("dataset", [schemas.SCHOOLS, schemas.ASSESSMENTS], ids=lambda dataset: dataset.name)
+def test_delivered_csv_columns_are_found_by_name(spark, tmp_path, dataset):
+    header = ["", *reversed(dataset.columns), "remark", "school_id"]
+    cells = ["0", *("S7" if name == "school_id" else "" for name in reversed(dataset.columns)), "fine", "S8"]
+    (tmp_path / f"{dataset.name}.csv").write_text(f"{','.join(header)}\n{','.join(cells)}\n")
+    [row] = Delivery(spark, tmp_path).read(dataset).select(*dataset.columns).collect()
+    assert row.asDict() == dict.fromkeys(dataset.columns) | {"school_id": "S7"}
+
+
+def test_a_delivery_that_lacks_a_column_or_changes_its_layout_is_refused(spark, tmp_path):
+    (tmp_path / "students.csv").write_text("student_id,grade\nA,9\n")
+    with pytest.raises(HeaderError, match="lacks school_id, gender"):
+        Delivery(spark, tmp_path).read(schemas.STUDENTS)
+    write_lines(tmp_path / "schools.csv" / "1.csv", schemas.SCHOOLS, ["1,2,3,4,5,6,7,8"])
+    backwards = ",".join(reversed(schemas.SCHOOLS.columns))
+    (tmp_path / "schools.csv" / "2.csv").write_text(f"{backwards}\n1,2,3,4,5,6,7,8\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         Delivery(spark, tmp_path).read(schemas.SCHOOLS)
 
 
+def test_a_session_file_with_a_stray_quote_is_still_split_and_loses_no_row(spark, tmp_path):
+    lines = [f"E{no},A,S1,2025-08-01,1,lesson_view,5,1,1,1,1" for no in range(500)]
+    lines[7] = lines[7].replace("lesson_view", 'the 5" lesson')
+    write_lines(tmp_path / "engagement_events.csv", schemas.EVENTS, lines)
+    with spark_conf(spark, TINY_SPLITS):
+        events = Delivery(spark, tmp_path).events
+    assert len(events.inputFiles()) > 2
+    assert_same_rows(events.groupBy("activity_type").count(), [("lesson_view", 499), ('the 5" lesson', 1)])
+    assert "Join" not in physical_plan(events.drop("record_no"))
+
+
 def test_sessions_may_be_partitioned_by_date(spark, small, tmp_path):
     events = Delivery(spark, small).events.where(F.col("day_number") <= 5)
     events.write.partitionBy("event_date").parquet(str(tmp_path / "engagement_events.parquet"))
@@ -88,20 +114,91 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert_same_rows(TableStore(spark, tmp_path).write_csv("texts", rows), rows)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_folder_of_uploads_loads_like_the_same_lines_in_a_table(spark, small, tmp_path, line_end):
-    lines = uploads.read_upload_table(spark, small).where(F.col("dataset") == schemas.EVENTS.name)
+@pytest.mark.parametrize(
+    ("load", "dataset", "line_end"),
+    [
+        (loads.load_school_files, schemas.SCHOOLS, "\r\n"),
+        (loads.load_student_files, schemas.STUDENTS, "\n"),
+        (loads.load_event_files, schemas.EVENTS, "\n"),
+        (loads.load_event_files, schemas.EVENTS, "\r\n"),
+        (loads.load_assessment_files, schemas.ASSESSMENTS, "\n"),
+    ],
+)
+def test_a_folder_of_uploads_loads_like_the_same_lines_in_a_table(spark, small, tmp_path, load, dataset, line_end):
+    lines = uploads.read_upload_table(spark, small).where(F.col("dataset") == dataset.name)
     texts = [row.line_text for row in lines.where("line_no > 1").orderBy("line_id").collect()]
     files = {"a+b é.csv": [*texts[:100], "", 'broken,"quote'], "c.csv": texts[50:]}
     for name, content in files.items():
-        write_lines(tmp_path / "csv" / name, schemas.EVENTS, content, line_end)
-    rows = [row for name, content in files.items() for row in upload(schemas.EVENTS.name, name, content)]
-    from_table = loads.load_event_files(spark, write_delivery(tmp_path / "table", uploads=rows), tmp_path / "one")
+        write_lines(tmp_path / "csv" / name, dataset, content, line_end)
+    rows = [row for name, content in files.items() for row in upload(dataset.name, name, content)]
+    from_table = load(spark, write_delivery(tmp_path / "table", uploads=rows), tmp_path / "one")
     with spark_conf(spark, TINY_SPLITS):
-        from_folder = loads.load_event_files(spark, None, tmp_path / "other", csv_dir=tmp_path / "csv")
+        from_folder = load(spark, None, tmp_path / "other", csv_dir=tmp_path / "csv")
+    assert not from_folder.isEmpty()
     assert_same_rows(from_folder, from_table)
     stores = TableStore(spark, tmp_path / "one"), TableStore(spark, tmp_path / "other")
-    assert_same_rows(*(store.read("engagement_events_quarantine") for store in stores))
+    assert_same_rows(*(store.read(f"{dataset.name}_quarantine") for store in stores))
+
+
+def test_uploaded_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Deliberately rearranged and damaged files, made up for the test.
+    others = ",".join(list(schemas.SCHOOLS.columns)[3:])
+    files = {
+        "a.csv": f'\ufeff"region",,school_name,school_id,{others},region\nNorth,0,"Two\nLines",S1,,,,,7,South\nx,"y\n',
+        "b.csv": "S2,Headless,North,,,,,\nS3,Headless,North,,,,,\n",
+        "c.csv": f"school_id,school_name,Region,{others}\nS4,Misspelt,North,,,,,\n",
+        "d.csv": f"school_id,school_name,region,{others}\nS5,Short\nS1,Again,East,,,,,9\nS1,Twice,East,,,,,9\n",
+    }
+    (tmp_path / "csv" / "schools").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "csv" / "schools" / name).write_text(content, encoding="utf-8")
+    loaded = loads.load_files_by_header(spark, None, tmp_path / "out", csv_dir=tmp_path / "csv")
+    assert_same_rows(
+        loaded.select("file_name", "school_id", "school_name", "region", "implementation_quality", "student_id"),
+        [("a.csv", "S1", "Two\nLines", "North", 7.0, None), ("d.csv", "S1", "Again", "East", 9.0, None)],
+    )
+    rejected = TableStore(spark, tmp_path / "out").read("schools_quarantine").select("file_name", "line_no", "reason")
+    headless = [(name, line_no, "bad_header") for name in ("b.csv", "c.csv") for line_no in (1, 2)]
+    assert_same_rows(rejected, [("a.csv", 3, "broken_quoting"), *headless, ("d.csv", 2, "wrong_cell_count")])
+
+
+def test_edited_files_load_like_their_cells_put_back_in_the_usual_order(spark, small, tmp_path):
+    cell = r'(?:"(?:[^"]|"")*"|[^",]*)'
+    columns, headers, restored = {dataset.name: dataset.columns for dataset in schemas.DATASETS}, {}, []
+    for line in pq.read_table(small / "edited_lines.parquet").sort_by("line_id").to_pylist():
+        text = line["line_text"].removeprefix("\ufeff")
+        cells = re.findall(f"({cell}),", f"{text},") if re.fullmatch(f"{cell}(?:,{cell})*", text) else []
+        header = headers.setdefault((line["dataset"], line["file_name"]), [name.strip('"') for name in cells])
+        wanted = columns[line["dataset"]]
+        if set(wanted) <= set(header) and len(cells) == len(header):
+            restored.append(line | {"line_text": ",".join(cells[header.index(name)] for name in wanted)})
+    usual, loaded = write_delivery(tmp_path, uploads=restored), loads.load_files_by_header(spark, small)
+    for dataset in schemas.DATASETS:
+        expected = loads.load_uploads(TableStore(spark), dataset, usual).drop("uploaded_at")
+        assert not expected.isEmpty()
+        assert_same_rows(loaded.where(F.col("dataset") == dataset.name).select(expected.columns), expected)
+
+
+def test_a_count_that_only_looks_whole_as_a_double_is_null(spark, tmp_path):
+    line = "E1,A,S1,2025-08-01,48.0000000000000001,quiz,5,1e-400,4800000000000.000e-11,-0.0e5,1"
+    delivery = write_delivery(tmp_path, uploads=upload("engagement_events", "late.csv", [line]))
+    row = loads.load_event_files(spark, delivery).first()
+    counts = (row.day_number, row.content_items_completed, row.correct_answers, row.attempted_questions)
+    assert counts == (None, None, 48, 0)
+
+
+@pytest.mark.parametrize(
+    ("load", "dataset", "line"),
+    [
+        (loads.load_event_files, schemas.EVENTS, "E1,A,S1,14/09/2025,,,,,,,"),
+        (loads.load_assessment_files, schemas.ASSESSMENTS, "A,S1,Final,2025-09-31,70,,"),
+    ],
+)
+def test_strict_loads_of_facts_stop_at_an_invalid_date(spark, tmp_path, load, dataset, line):
+    delivery = write_delivery(tmp_path / "in", uploads=upload(dataset.name, "late.csv", [line]))
+    with pytest.raises(InvalidDateError, match=f"late.csv, line 2: {dataset.main_date}"):
+        load(spark, delivery, tmp_path / "out", strict=True)
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == [f"{dataset.name}_quarantine"]
 
 
 @pytest.fixture
@@ -185,6 +282,20 @@ def test_small_changes_are_combined_without_copying_a_large_table(spark, tmp_pat
     assert tuple(table.read().agg(F.count("id"), F.count_distinct("id")).first()) == (100_005, 100_005)
 
 
+def test_a_lookup_joins_once_and_filters_every_scan_however_many_parts_there_are(spark, tmp_path):
+    table = VersionedTable(Location(spark, tmp_path), schemas.schema_of(id=schemas.LONG, value=schemas.INT), ["id"])
+    for version in range(12):
+        table.upsert(spark.range(20, version, -1, 1).withColumn("value", F.lit(version)), version)
+    keys = spark.range(3, 6)
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(matching=keys, within=table.key_range(keys))
+        plan = physical_plan(found)
+    assert plan.count("Join") == 1
+    assert plan.count("FileScan") == plan.count("GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)") == 1
+    assert_same_rows(found, [(3, 2), (4, 3), (5, 4)])
+    assert pq.read_table(tmp_path / "00000011-upsert")["id"].to_pylist() == list(range(12, 21))
+
+
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = VersionedTable(Location(spark, tmp_path), schemas.schema_of(id=schemas.LONG), ["id"])
     table.create(spark.range(2))

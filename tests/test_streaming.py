@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termwatch.sources.files import Location
 from termwatch.streaming import learners, sessions
 from termwatch.streaming.runner import Pace
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     day,
     event,
+    physical_plan,
     stop_while_writing,
     student,
     write_delivery,
@@ -58,6 +60,24 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward, t
     assert_matches_sql(job(spark, delivery, output), job.__name__, awkward)
 
 
+def test_a_one_day_batch_reads_only_that_day_of_the_stored_tables(spark, empty, tmp_path, monkeypatch):
+    delivery, inbox = without_sessions(empty, tmp_path / "in")
+    pq.write_table(arrow_table("engagement_events", [event("A", 1), event("A", 2)]), inbox / "first.parquet")
+    sessions.stream_school_daily_activity(spark, delivery, tmp_path / "out")
+    pq.write_table(arrow_table("engagement_events", [event("A", 2, event_id="new")]), inbox / "second.parquet")
+    scans, write_parquet = [], Location.write_parquet
+
+    def recorded(location, rows):
+        scans.extend(line for line in physical_plan(rows).splitlines() if "live_school_days" in line)
+        return write_parquet(location, rows)
+
+    monkeypatch.setattr(Location, "write_parquet", recorded)
+    totals = sessions.stream_school_daily_activity(spark, delivery, tmp_path / "out")
+    assert_same_rows(totals.select("event_date", "active_students", "sessions"), [(day(1), 1, 1), (day(2), 1, 2)])
+    history = [scan for scan in scans if "00000001-" in scan]
+    assert len(history) == 2 and all(f"EqualTo(event_date,{day(2)})" in scan for scan in history)
+
+
 def test_a_table_that_lost_a_batch_is_not_carried_on(spark, empty, tmp_path):
     delivery, inbox = without_sessions(empty, tmp_path / "in")
     pq.write_table(arrow_table("engagement_events", [event("A", 1)]), inbox / "first.parquet")
