@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.analytics import cleaning
 from termwatch.errors import OrphanKeyError, QualityError
 from termwatch.functions.aggregates import known_share, row_count, sum_or_zero
 from termwatch.functions.columns import holds, named, one_row_each, translate
@@ -13,6 +14,7 @@ from termwatch.functions.numeric import comparable, nan_to_null, outside, round_
 from termwatch.operators.joins import lookup, mark_listed, side_by_side, stack
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.schemas import ASSESSMENTS, EVENTS
+from termwatch.sources.scratch import materialize
 
 EVENT_STUDENT, EVENT_SCHOOL, ASSESSMENT_STUDENT = "event_student", "event_school", "assessment_student"
 
@@ -138,6 +140,30 @@ def orphan_keys(schools: DataFrame, students: DataFrame, events: DataFrame, asse
     )
 
 
+def orphan_keys_once_cleaned(
+    schools: DataFrame, students: DataFrame, raw_events: DataFrame, assessments: DataFrame
+) -> DataFrame:
+    """The `orphan_keys` that the sessions will have when they are clean, found without cleaning them all.
+
+    Only a session that has an unknown key in some complete record needs its first record picked.
+    """
+    complete = raw_events.where(~cleaning.is_incomplete(EVENTS))
+    suspects = materialize(orphan_keys(schools, students, complete, assessments))
+    if suspects.where(F.col("relation") != ASSESSMENT_STUDENT).isEmpty():
+        return suspects
+    suspect_ids = materialize(_with_orphan_key(complete, suspects).select("event_id").distinct())
+    records = lookup(complete, suspect_ids, "event_id", "left_semi")
+    return orphan_keys(schools, students, cleaning.clean_events(records), assessments)
+
+
+def _with_orphan_key(events: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The rows whose learner or school is listed as missing for sessions."""
+    for relation, column in ((EVENT_STUDENT, "student_id"), (EVENT_SCHOOL, "school_id")):
+        listed = orphans.where(F.col("relation") == relation)
+        events = lookup(events, listed.select(F.col("missing_key").alias(column), F.lit(True).alias(relation)), column)
+    return events.where(F.col(EVENT_STUDENT) | F.col(EVENT_SCHOOL))
+
+
 def require_no_orphans(orphans: DataFrame) -> None:
     """Raise `OrphanKeyError` if there are orphan keys, naming one for each broken relation."""
     broken = orphans.groupBy("relation").agg(*named(keys=row_count(), example=F.min("missing_key"))).collect()
@@ -148,16 +174,9 @@ def require_no_orphans(orphans: DataFrame) -> None:
 
 def orphan_row_counts(events: DataFrame, orphans: DataFrame) -> dict[str, DataFrame]:
     """For each fact table, one row with its number of `orphan_rows`. A session with two orphan keys counts once."""
-
-    def missing(relation: str, column: str) -> DataFrame:
-        listed = orphans.where(F.col("relation") == relation)
-        return listed.select(F.col("missing_key").alias(column), F.lit(True).alias(relation))
-
     pairs = events.groupBy("student_id", "school_id").agg(row_count().alias("orphan_rows"))
-    pairs = lookup(pairs, missing(EVENT_STUDENT, "student_id"), "student_id")
-    pairs = lookup(pairs, missing(EVENT_SCHOOL, "school_id"), "school_id")
     affected = {
-        EVENTS.name: pairs.where(F.col(EVENT_STUDENT) | F.col(EVENT_SCHOOL)),
+        EVENTS.name: _with_orphan_key(pairs, orphans),
         ASSESSMENTS.name: orphans.where(F.col("relation") == ASSESSMENT_STUDENT),
     }
     return {name: rows.agg(sum_or_zero("orphan_rows").alias("orphan_rows")) for name, rows in affected.items()}

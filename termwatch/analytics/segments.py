@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termwatch import labels
 from termwatch.analytics.engagement_index import index_quartiles
-from termwatch.analytics.features import is_high_risk
+from termwatch.analytics.features import feature_table, impute_medians, is_high_risk, learner_measures
 from termwatch.functions.aggregates import known_share, row_count
 from termwatch.functions.columns import first_match, named, one_row_each, translate
 from termwatch.functions.numeric import at_least, at_most, number
@@ -46,6 +46,18 @@ def assign_segments(features: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return features.withColumn("engagement_segment", segment).withColumn("segment_order", order.cast("int"))
 
 
+def segmented_features(
+    schools: DataFrame,
+    students: DataFrame,
+    events: DataFrame,
+    assessments: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The feature table with segments, from clean tables. The cut-offs are found before the schools are joined."""
+    imputed = impute_medians(learner_measures(students, events, assessments, settings), settings)
+    return feature_table(assign_segments(imputed, settings), schools, settings, ["engagement_segment", "segment_order"])
+
+
 def segment_summary(segments: DataFrame) -> DataFrame:
     """The size, outcomes and outreach strategy of each segment that has learners, riskiest first."""
     return (

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.analytics import engagement_index, features, quality, segments
+from termwatch.analytics import engagement_index, quality, segments
 from termwatch.errors import OutputError, RelationshipError
 from termwatch.functions.columns import named
 from termwatch.operators.joins import stack
 from termwatch.plans.program import Program
+from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import tables
 from termwatch.sources.files import Folder
-from termwatch.sources.schemas import ASSESSMENTS, DATASETS, EVENTS, SCHOOLS, STUDENTS
+from termwatch.sources.schemas import ASSESSMENTS, DATASETS, EVENTS, SCHOOLS, STUDENT_FEATURES, STUDENTS
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 
 RELATIONSHIP_REPORT = "model_relationships"
@@ -37,6 +40,7 @@ RELATIONSHIPS = (
 )
 
 
+@scratch_scope()
 def dashboard_model_publish(
     spark: SparkSession,
     data_dir: Folder,
@@ -44,24 +48,25 @@ def dashboard_model_publish(
     settings: Settings = DEFAULTS,
     database: str | None = None,
 ) -> DataFrame:
-    """Write the dashboard's seven tables, validate their relationships and give them names in SQL.
+    """Validate the relationships of the dashboard's seven tables, write them and give them names in SQL.
 
     The tables become views of this session. With a `database`, they are also registered there as external
-    tables, for every tool that shares the catalog. Returns one row per relationship.
+    tables, for every tool that shares the catalog. A model that fails validation leaves the published one as it is.
+    Returns one row per relationship.
     """
     store = TableStore(spark, output_dir)
     clean_tables = Program(spark, data_dir, settings).clean_tables
-    model = store.write_all({dataset.name: rows for dataset, rows in zip(DATASETS, clean_tables)})
-    learners = features.student_features(*model.values(), settings)
-    model |= store.write_all(
-        {
-            tables.FEATURES: learners,
-            tables.SEGMENTS: segments.assign_segments(learners, settings),
-            tables.RANKINGS: engagement_index.school_rankings(learners, model[SCHOOLS.name], settings),
-        }
-    )
-    report = store.write(RELATIONSHIP_REPORT, profile_relationships(model))
-    require_valid_relationships(report)
+    clean = run_together(spark, [partial(materialize, rows) for rows in clean_tables])
+    learners = materialize(segments.segmented_features(*clean, settings))
+    staged = {dataset.name: rows for dataset, rows in zip(DATASETS, clean)}
+    staged |= {
+        tables.FEATURES: learners.select(STUDENT_FEATURES.names),
+        tables.SEGMENTS: learners,
+        tables.RANKINGS: engagement_index.school_rankings(learners, staged[SCHOOLS.name], settings),
+    }
+    profile = materialize(profile_relationships(staged))
+    require_valid_relationships(profile)
+    model, report = store.write_all(staged), store.write(RELATIONSHIP_REPORT, profile)
     for name, rows in model.items():
         rows.createOrReplaceTempView(name)
         if database:

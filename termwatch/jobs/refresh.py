@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termwatch.analytics import cleaning, quality
 from termwatch.analytics.engagement_index import LEARNER_INPUTS
-from termwatch.analytics.segments import SEGMENT_INPUTS
+from termwatch.analytics.segments import SEGMENT_INPUTS, segmented_features
 from termwatch.errors import SettingsError
 from termwatch.functions.aggregates import exact_sum, row_count, sum_or_zero
 from termwatch.functions.columns import named
@@ -25,7 +25,7 @@ from termwatch.operators.joins import stack
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas, tables
 from termwatch.sources.files import Folder
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +49,7 @@ CHART_CONTROL_COLUMNS = {
 }
 
 
+@scratch_scope()
 def term_refresh(
     spark: SparkSession,
     data_dir: Folder | None,
@@ -127,7 +128,11 @@ def clean_and_publish(
     If `strict`, any orphan raises `OrphanKeyError` before anything is written.
     """
     run = Run(spark, data_dir, output_dir, settings, strict)
-    written = stages.CLEAN.execute(run)
+    with scratch_scope() as keep:
+        return keep(_row_account(run, stages.CLEAN.execute(run)))
+
+
+def _row_account(run: Run, written: Tables) -> DataFrame:
     orphans = quality.orphan_row_counts(written[tables.EVENTS_CLEAN], written[tables.ORPHAN_KEYS])
     counts = []
     for dataset, name in zip(schemas.DATASETS, tables.CLEAN_TABLES):
@@ -148,6 +153,7 @@ def clean_and_publish(
     return stack(counts).groupBy("table_name").agg(*account)
 
 
+@scratch_scope()
 def student_features(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -155,6 +161,7 @@ def student_features(
     return stages.FEATURES.execute(Run(spark, data_dir, output_dir, settings))[tables.FEATURES]
 
 
+@scratch_scope()
 def student_segments(
     spark: SparkSession, data_dir: Folder | None, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -166,11 +173,12 @@ def student_segments(
     if data_dir is None:
         written = stages.SEGMENTS.execute(run)
     else:
-        written = stages.publish_segments(run, run.program.full_features())
+        written = stages.write_segments(run, segmented_features(*run.program.clean_tables, settings))
     shown = ("student_id", "school_id", *SEGMENT_INPUTS, "engagement_segment", "segment_order")
     return written[tables.SEGMENTS].select(*shown)
 
 
+@scratch_scope()
 def school_engagement_rankings(
     spark: SparkSession, data_dir: Folder | None, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -183,6 +191,7 @@ def school_engagement_rankings(
     return written[tables.RANKINGS].orderBy(F.desc("engagement_index"), "school_id")
 
 
+@scratch_scope()
 def key_findings(
     spark: SparkSession, data_dir: Folder | None, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -196,6 +205,7 @@ def key_findings(
     return written[tables.FINDINGS]
 
 
+@scratch_scope()
 def chart_tables_export(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

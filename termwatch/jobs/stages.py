@@ -63,8 +63,8 @@ def publish_clean_tables(run: Run) -> Tables:
 
     A strict run that finds an orphan key writes nothing. A lenient one keeps the orphan rows in the tables.
     """
-    program = run.program
-    orphans = quality.orphan_keys(program.raw.schools, program.raw.students, program.events, program.assessments)
+    program, raw = run.program, run.program.raw
+    orphans = quality.orphan_keys_once_cleaned(raw.schools, raw.students, raw.events, program.assessments)
     if run.strict:
         orphans = materialize(orphans)
         quality.require_no_orphans(orphans)
@@ -80,7 +80,11 @@ def publish_features(run: Run) -> Tables:
 
 def publish_segments(run: Run, features: DataFrame) -> Tables:
     """Write the features with each learner's segment, and the summary of the segments."""
-    learners = run.store.write(tables.SEGMENTS, segments.assign_segments(features, run.settings))
+    return write_segments(run, segments.assign_segments(features, run.settings))
+
+
+def write_segments(run: Run, segmented: DataFrame) -> Tables:
+    learners = run.store.write(tables.SEGMENTS, segmented)
     summary = run.store.write(tables.SEGMENT_SUMMARY, segments.segment_summary(learners))
     return {tables.SEGMENTS: learners, tables.SEGMENT_SUMMARY: summary}
 

@@ -38,9 +38,9 @@ def plans_of(spark, small, monkeypatch):
     """All that a query writes and returns, planned as if no table were small enough to broadcast."""
     plans, write_parquet = [], Location.write_parquet
 
-    def recorded(location, rows):
+    def recorded(location, rows, **options):
         plans.append(physical_plan(rows))
-        return write_parquet(location, rows)
+        return write_parquet(location, rows, **options)
 
     def plan(name):
         plans.append(physical_plan(QUERIES[name](spark, small)))
@@ -83,3 +83,12 @@ def test_uploads_are_filtered_in_the_scan_and_split_once_per_pass(plans_of):
 def test_the_comparison_and_the_sample_are_cut_before_they_are_gathered(plans_of):
     assert "row_number(), 5, Partial" in plans_of("school_comparison")
     assert "TakeOrderedAndProject(limit=1200" in plans_of("accuracy_vs_attempts")
+
+
+def test_publishing_clean_tables_picks_first_records_among_all_sessions_only_once(plans_of):
+    picking = [plan for plan in plans_of("clean_and_publish").split("== Physical") if "GroupLimit [event_id" in plan]
+    assert ["LeftSemi" in plan for plan in picking] == [True, False]
+
+
+def test_segments_join_the_schools_once(plans_of):
+    assert plans_of("student_segments").count("schools.parquet") == 1

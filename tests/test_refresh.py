@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from termwatch.catalog import all_queries
 from termwatch.errors import MissingStageError, OrphanKeyError, QualityError, RelationshipError, SettingsError
 from termwatch.jobs import dashboard_model, exports, refresh, stages
 from termwatch.plans.program import Refreshed
+from termwatch.session import shared_folder
 from termwatch.sources import schemas, tables
 from termwatch.sources.store import TableStore
 from tests.support import Stopped, assert_matches_sql, data_files, stop_while_writing, write_delivery
@@ -201,3 +203,21 @@ def test_a_broken_star_schema_is_refused(spark, changed, ids, complaint):
     model = dict.fromkeys(names, rows("AB")) | {changed: rows(ids)}
     with pytest.raises(RelationshipError, match=complaint):
         dashboard_model.require_valid_relationships(dashboard_model.profile_relationships(model))
+
+
+def test_a_model_that_fails_validation_leaves_the_published_one(spark, empty, small, tmp_path, monkeypatch):
+    dashboard_model.dashboard_model_publish(spark.newSession(), empty, tmp_path)
+    published = set(tmp_path.rglob("part-*"))
+    impossible = dashboard_model.Relationship("schools", "students", "school_id", one_to_one=True)
+    monkeypatch.setattr(dashboard_model, "RELATIONSHIPS", [impossible])
+    with pytest.raises(RelationshipError):
+        dashboard_model.dashboard_model_publish(spark.newSession(), small, tmp_path)
+    assert set(tmp_path.rglob("part-*")) == published
+
+
+def test_repeating_a_job_leaves_no_intermediate_tables_behind(spark, small, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    for _ in range(2):
+        assert refresh.student_segments(spark, small, tmp_path).count() == 200
+        assert set(shared.iterdir()) == before
