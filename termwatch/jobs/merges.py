@@ -13,20 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from termwatch.analytics import features
+from termwatch.analytics import engagement_index, features, quality, segments
 from termwatch.functions.aggregates import exact_sum, row_count
 from termwatch.functions.columns import first_match, holds, named
 from termwatch.functions.numeric import number
 from termwatch.jobs.loads import load_uploads
 from termwatch.operators.dedupe import first_per_key
-from termwatch.operators.joins import hot_keys, salted_lookup, stack
+from termwatch.operators.joins import HOT_KEY_SHARE, lookup, salted_lookup, stack
 from termwatch.plans.program import Program
 from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
-from termwatch.sources import schemas
+from termwatch.sources import schemas, tables
 from termwatch.sources.files import Folder
-from termwatch.sources.schemas import EVENTS, SCHOOLS, STUDENTS, Dataset
-from termwatch.sources.scratch import materialize
+from termwatch.sources.schemas import ASSESSMENTS, EVENTS, SCHOOLS, STUDENTS, Dataset
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 from termwatch.sources.versioned import VersionedTable
 
@@ -36,6 +36,19 @@ _ORIGIN = {"uploaded_at": schemas.TIMESTAMP, "line_id": schemas.LONG}
 # Marks learners whose accuracy is the cohort's median, and so moves when other learners' accuracy does.
 _IMPUTED = "accuracy_imputed"
 
+_REFRESHED_LEARNERS = schemas.schema_of(
+    student_id=schemas.TEXT,
+    new_sessions=schemas.LONG,
+    active_days=schemas.LONG,
+    total_sessions=schemas.LONG,
+    total_minutes=schemas.DOUBLE,
+    avg_accuracy=schemas.DOUBLE,
+    last_active_day=schemas.INT,
+    engagement_momentum=schemas.LONG,
+    risk_score_before=schemas.DOUBLE,
+    risk_score=schemas.DOUBLE,
+)
+
 
 def stored_dimension(store: TableStore, dataset: Dataset) -> VersionedTable:
     """The stored schools or the stored roster."""
@@ -47,6 +60,13 @@ def stored_events(store: TableStore) -> VersionedTable:
     return VersionedTable(store.folder / "stored_events", schemas.CLEAN_EVENTS, ["event_id"])
 
 
+def stored_assessments(store: TableStore) -> VersionedTable:
+    """The stored results, keyed by sitting. `day` is the date as text, so that a missing one can be part of the key."""
+    schema = schemas.schema_of(**ASSESSMENTS.columns, line_id=schemas.LONG, day=schemas.TEXT)
+    key = ["student_id", "assessment_name", "day", "score"]
+    return VersionedTable(store.folder / "stored_assessments", schema, key)
+
+
 def stored_features(store: TableStore) -> VersionedTable:
     """The feature table. Each of its versions reflects the version of `stored_events` with the same number."""
     schema = StructType([*schemas.STUDENT_FEATURES, StructField(_IMPUTED, schemas.BOOLEAN)])
@@ -73,7 +93,7 @@ def _apply_corrections(table: VersionedTable, uploaded: DataFrame) -> DataFrame:
     origin = F.struct(*_ORIGIN)
     latest = first_per_key(uploaded, table.key, *map(F.desc, _ORIGIN))
     applied = table.read().where(F.col("line_id").isNotNull()).select(*table.key, origin.alias("applied"))
-    table.upsert(latest.join(applied, table.key, "left").where(~holds(origin < F.col("applied"))), table.version + 1)
+    table.upsert(latest.join(applied, table.key, "left").where(~holds(origin <= F.col("applied"))))
 
     columns = [name for name in table.schema.names if name not in _ORIGIN]
     record, starting = F.struct(*columns), F.col("starting")
@@ -82,6 +102,14 @@ def _apply_corrections(table: VersionedTable, uploaded: DataFrame) -> DataFrame:
     return compared.select(*columns, change_type.alias("change_type"))
 
 
+def _add_sessions(events: VersionedTable, uploaded: DataFrame) -> DataFrame:
+    return events.insert_new(uploaded, within=events.key_range(uploaded))
+
+
+def _with_day(results: DataFrame) -> DataFrame:
+    return results.withColumn("day", F.coalesce(F.col("assessment_date").cast("string"), F.lit("")))
+
+
 def roster_upsert(
     spark: SparkSession,
     data_dir: Folder,
@@ -125,9 +153,7 @@ def late_event_merge(
     events = stored_events(store)
     load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, settings)
     uploaded = _start_and_load(events, lambda: program.events, load)
-    before = events.read()
-    inserted = events.insert_new(uploaded, events.version + 1)
-    sources = {"before": before, "uploaded": uploaded, "inserted": inserted}
+    sources = {"uploaded": uploaded, "inserted": _add_sessions(events, uploaded)}
     tagged = [rows.select("event_date", F.lit(True).alias(name)) for name, rows in sources.items()]
     after = events.read().select("event_date", "minutes_spent", F.lit(True).alias("after"))
     return (
@@ -135,7 +161,7 @@ def late_event_merge(
         .groupBy("event_date")
         .agg(
             *named(
-                stored_events=F.count("before"),
+                stored_events=F.count("after") - F.count("inserted"),
                 inserted_events=F.count("inserted"),
                 ignored_events=F.count("uploaded") - F.count("inserted"),
                 total_events=F.count("after"),
@@ -145,6 +171,26 @@ def late_event_merge(
     )
 
 
+def late_assessment_merge(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: Folder | None = None,
+    settings: Settings = DEFAULTS,
+    csv_dir: Folder | None = None,
+) -> DataFrame:
+    """Add uploaded results to the stored ones, keeping retakes and ignoring copies.
+
+    A result is a copy if its learner, assessment, date and score are stored or on an earlier line. Stored rows never
+    change, and their repeats stay. Returns the table, with the `line_id` of each row that came from an upload.
+    """
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
+    results = stored_assessments(store)
+    load = partial(load_uploads, store, ASSESSMENTS, data_dir, csv_dir, settings)
+    uploaded = _start_and_load(results, lambda: _with_day(program.assessments), load)
+    results.insert_new(first_per_key(_with_day(uploaded), results.key, "line_id"))
+    return results.read().drop("day")
+
+
 def incremental_feature_refresh(
     spark: SparkSession,
     data_dir: Folder,
@@ -161,23 +207,15 @@ def incremental_feature_refresh(
     events, table = stored_events(store), stored_features(store)
     load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, settings)
     uploaded = _start_and_load(events, lambda: program.events, load)
-    if table.version is None:
-        measures = features.learner_measures(program.students, events.read(), program.assessments, settings)
-        imputed = features.impute_medians(measures.withColumn(_IMPUTED, F.isnull("avg_accuracy")), settings)
-        table.create(features.feature_table(imputed, program.schools, settings, keep=[_IMPUTED]), events.version)
-    events.insert_new(uploaded, events.version + 1)
-    return _catch_up(table, events, settings).select(
-        "student_id",
-        "new_sessions",
-        "active_days",
-        "total_sessions",
-        "total_minutes",
-        "avg_accuracy",
-        "last_active_day",
-        "engagement_momentum",
-        "risk_score_before",
-        "risk_score",
-    )
+    with scratch_scope() as keep:
+        if table.version is None:
+            measures = features.learner_measures(program.students, events.read(), program.assessments, settings)
+            imputed = features.impute_medians(measures.withColumn(_IMPUTED, F.isnull("avg_accuracy")), settings)
+            table.create(features.feature_table(imputed, program.schools, settings, keep=[_IMPUTED]), events.version)
+        _add_sessions(events, uploaded)
+        if table.version == events.version:
+            return schemas.no_rows(spark, _REFRESHED_LEARNERS)
+        return keep(_catch_up(table, events, settings).select(_REFRESHED_LEARNERS.names))
 
 
 def _catch_up(table: VersionedTable, events: VersionedTable, settings: Settings) -> DataFrame:
@@ -187,7 +225,9 @@ def _catch_up(table: VersionedTable, events: VersionedTable, settings: Settings)
     """
     before, sessions = table.read(), events.read()
     touched = events.inserted_after(table.version).groupBy("student_id").agg(row_count().alias("new_sessions"))
-    busy_learners = hot_keys(sessions, "student_id")
+    all_sessions = before.agg(F.sum("total_sessions")).scalar()
+    busy = before.where(F.col("total_sessions") > HOT_KEY_SHARE * all_sessions).select("student_id")
+    busy_learners = [learner for (learner,) in busy.collect()]
     history = salted_lookup(sessions, touched, "student_id", busy_learners, spread_by="event_id", how="left_semi")
     activity = features.event_features(history, settings)
     stale = before.join(touched, "student_id").withColumnRenamed("risk_score", "risk_score_before")
@@ -204,3 +244,45 @@ def _catch_up(table: VersionedTable, events: VersionedTable, settings: Settings)
     refreshed = features.fill_medians(renewed, medians)
     table.upsert(stack([refreshed, outdated.withColumn("avg_accuracy", median)]), events.version)
     return refreshed
+
+
+def term_restatement(
+    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Close the term: merge all late uploads, and restate the features, segments and school rankings.
+
+    Also writes the orphan keys of the merged tables. Returns every learner's school, risk, segment and school index
+    with and without the uploads. Medians and cut-offs are taken anew, so a learner in no upload can change too.
+    """
+    store = TableStore(spark, output_dir)
+    merges = [partial(job, settings=settings) for job in (roster_upsert, late_event_merge, late_assessment_merge)]
+    dimensions = [stored_dimension(store, dataset) for dataset in (SCHOOLS, STUDENTS)]
+    stored = [*dimensions, stored_events(store), stored_assessments(store)]
+
+    def outcomes(learners: DataFrame, rankings: DataFrame) -> DataFrame:
+        return lookup(learners, rankings.select("school_id", *named(school_index="engagement_index")), "school_id")
+
+    with scratch_scope() as keep:
+        run_together(spark, [partial(merge, spark, data_dir, store.folder.path) for merge in (school_upsert, *merges)])
+        merged = [table.read() for table in stored]
+        store.write(tables.ORPHAN_KEYS, quality.orphan_keys(*merged))
+        learners = store.write(tables.SEGMENTS, segments.segmented_features(*merged, settings))
+        restated = store.write_all(
+            {
+                tables.FEATURES: learners.select(schemas.STUDENT_FEATURES.names),
+                tables.SEGMENT_SUMMARY: segments.segment_summary(learners),
+                tables.RANKINGS: engagement_index.school_rankings(learners, merged[0], settings),
+            }
+        )
+
+        schools, *starting = (table.read(as_of=0) for table in stored)
+        inputs = dict.fromkeys(["student_id", *engagement_index.LEARNER_INPUTS, *segments.SEGMENT_INPUTS])
+        measures = features.impute_medians(features.learner_measures(*starting, settings).select(*inputs), settings)
+        earlier = segments.assign_segments(measures, settings)
+        compared = ("school_id", "risk_score", "engagement_segment", "school_index")
+        before = outcomes(earlier, engagement_index.school_rankings(earlier, schools, settings)).select(
+            "student_id", *[F.col(name).alias(f"{name}_before") for name in compared]
+        )
+        pairs = [column for name in compared for column in (f"{name}_before", name)]
+        both = outcomes(learners, restated[tables.RANKINGS]).join(before, "student_id", "left")
+        return keep(both.select("student_id", *pairs[:2], "total_sessions", "assessments_taken", *pairs[2:]))

@@ -12,6 +12,7 @@ from termwatch.analytics import features
 from termwatch.jobs import loads, merges
 from termwatch.operators.joins import stack
 from termwatch.plans.program import Program
+from termwatch.sources import tables
 from termwatch.sources.schemas import STUDENT_FEATURES
 from termwatch.sources.store import TableStore
 from tests.support import (
@@ -46,6 +47,7 @@ def test_the_roster_ends_the_same_file_by_file_and_when_an_old_file_is_replayed(
         (merges.roster_upsert, "00000001-upsert"),
         (merges.late_event_merge, "00000000-insert"),
         (merges.late_event_merge, "00000001-insert"),
+        (merges.late_assessment_merge, "00000001-insert"),
     ],
 )
 def test_a_stopped_merge_loses_and_repeats_nothing(spark, awkward, tmp_path, monkeypatch, job, stopped_at):
@@ -62,6 +64,17 @@ def test_merging_the_same_sessions_again_inserts_nothing(spark, awkward, tmp_pat
     assert_same_rows(second.select(totals), first)
     assert second.agg(F.sum("inserted_events")).first()[0] == 0
     assert by("event_id", merges.stored_events(TableStore(spark, tmp_path)).read())
+    assert merges.stored_events(TableStore(spark, tmp_path)).version == 1
+
+
+def test_a_restatement_that_is_stopped_and_repeated_ends_like_an_unbroken_one(spark, awkward, tmp_path, monkeypatch):
+    stop_while_writing(monkeypatch, "stored_assessments/00000001-insert")
+    with pytest.raises(Stopped):
+        merges.term_restatement(spark, awkward, tmp_path)
+    assert_same_rows(merges.term_restatement(spark, awkward, tmp_path), merges.term_restatement(spark, awkward))
+    assert not list(tmp_path.glob("stored_*/00000002-*")), "uploads that were merged already should add no version"
+    written = (tables.ORPHAN_KEYS, tables.FEATURES, tables.SEGMENTS, tables.SEGMENT_SUMMARY, tables.RANKINGS)
+    assert all(map(TableStore(spark, tmp_path).has, written))
 
 
 def test_refreshed_features_equal_a_rebuild_after_a_stop_and_a_repeat(spark, awkward, tmp_path, monkeypatch):
