@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from termwatch.functions.aggregates import exact_mean, exact_sum, row_count
 from termwatch.functions.columns import named
 from termwatch.functions.numeric import nan_to_null, value_bin
-from termwatch.operators.joins import enrich
+from termwatch.operators.joins import enrich, lookup, stack
 from termwatch.operators.ranking import nulls_last, number_rows
 from termwatch.settings import DEFAULTS, Settings
 
 # A learner's sittings of one assessment on one day are numbered in this many independent score ranges.
 SITTING_SCORE_RANGES = 1000
 
+ACTIVITY_ENTRY, ASSESSMENT_ENTRY = "activity", "assessment"
+
 
 def _day_totals() -> list[Column]:
     return named(
@@ -46,7 +48,7 @@ def activity_rollup(students: DataFrame, events: DataFrame) -> DataFrame:
                 total_sessions=F.sum("sessions"),
                 total_minutes=exact_sum("minutes_spent"),
                 content_completed=F.sum("content_completed"),
-                avg_accuracy=F.avg("avg_accuracy"),
+                avg_accuracy=exact_mean("avg_accuracy"),
                 last_active_date=F.max("activity_date"),
             )
         )
@@ -76,3 +78,28 @@ def assessment_history(assessments: DataFrame, chosen: DataFrame, settings: Sett
         groups=chosen,
     )
     return numbered.select("student_id", "sitting_no", *details)
+
+
+def timelines(
+    learners: DataFrame, events: DataFrame, assessments: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The active days and clean results of `learners`, who have a `risk_band`, as one numbered list each.
+
+    Entries go by date, type, name, score and pass flag, nulls last. A day also shows how many of the seven days up
+    to it were active.
+    """
+    last_week = Window.partitionBy("student_id").orderBy(F.unix_date("entry_date")).rangeBetween(-6, 0)
+    days = events.groupBy("student_id", *named(entry_type=F.lit(ACTIVITY_ENTRY), entry_date="event_date"))
+    days = days.agg(*_day_totals()).withColumn("active_days_7", row_count().over(last_week).cast("int"))
+    entry = named(entry_type=F.lit(ASSESSMENT_ENTRY), entry_date="assessment_date")
+    entries = stack([days, assessments.select("student_id", *entry, "assessment_name", "score", "passed")])
+    occasion = ("entry_date", "entry_type", "assessment_name")
+    numbered = number_rows(
+        entries,
+        within="student_id",
+        order=nulls_last(*occasion, "score", "passed"),
+        coarse_order=nulls_last(*occasion, value_bin("score", *settings.ranges.score, SITTING_SCORE_RANGES)),
+        name="entry_no",
+    )
+    banded = lookup(numbered, learners.select("student_id", "risk_band"), "student_id", "inner")
+    return banded.select("student_id", "entry_no", "risk_band", *entries.columns[1:])

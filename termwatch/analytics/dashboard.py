@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.analytics.features import is_high_risk
+from termwatch.analytics.slicers import SCHOOL_SLICERS, SETTING, set_slicers, totals_by_setting, with_school_slicers
 from termwatch.functions.aggregates import exact_mean, known_share, row_count, share, sum_or_zero
 from termwatch.functions.columns import named
 from termwatch.functions.numeric import nan_to_null, percent_label
 from termwatch.operators.joins import lookup, side_by_side
 from termwatch.settings import DEFAULTS, Settings
 
-SCHOOL_SLICERS = ("region", "school_type")
-LEARNER_SLICERS = ("grade", "socioeconomic_band", "device_access", "internet_quality")
-SLICERS = (*SCHOOL_SLICERS, *LEARNER_SLICERS)
-
 MEASURES = (
     "students",
     "schools",
@@ -103,15 +100,9 @@ def sliced_measures(
 ) -> DataFrame:
     """The eight measures for every setting of the six slicers that matches a learner.
 
-    `slicers` names the ones that are set, which tells an unset slicer from one set to null. Filters flow from
-    schools to learners and not back, so only region and school type affect `schools` and `engagement_index`.
-    Learners are first added up by their full combination of values, and only those cells are expanded into the
-    64 groupings.
+    Filters flow from schools to learners and not back, so only region and school type affect `schools` and
+    `engagement_index`.
     """
-
-    def set_slicers(names: tuple[str, ...]) -> Column:
-        return F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in names])
-
     totals = {
         "students": row_count(),
         "active_students": F.count_if(F.col("total_sessions") > 0),
@@ -121,16 +112,8 @@ def sliced_measures(
         "scores": F.sum("avg_assessment_score"),
         "scored": F.count("avg_assessment_score"),
     }
-    located = lookup(features.drop(*SCHOOL_SLICERS), schools.select("school_id", *SCHOOL_SLICERS), "school_id")
-    of_learners = (
-        located.groupBy(*SLICERS)
-        .agg(*named(**totals))
-        .cube(*SLICERS)
-        .agg(
-            *named(slicers=set_slicers(SLICERS), school_slicers=set_slicers(SCHOOL_SLICERS)),
-            *[F.sum(name).alias(name) for name in totals],
-        )
-    )
+    located = with_school_slicers(features, schools)
+    of_learners = totals_by_setting(located, totals, school_slicers=set_slicers(SCHOOL_SLICERS))
     of_schools = (
         _with_index(schools, rankings)
         .cube(*SCHOOL_SLICERS)
@@ -147,4 +130,4 @@ def sliced_measures(
     both = lookup(
         of_learners.select("*", setting), of_schools.select(setting, "schools", "engagement_index"), "setting"
     )
-    return both.withColumns(measures).select("slicers", *SLICERS, *MEASURES)
+    return both.withColumns(measures).select(*SETTING, *MEASURES)

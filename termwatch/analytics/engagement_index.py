@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.analytics.features import is_high_risk
-from termwatch.functions.aggregates import known_share, row_count
+from termwatch.functions.aggregates import exact_mean, known_share, row_count
 from termwatch.functions.columns import holds, named, one_row_each
 from termwatch.functions.numeric import at_most, comparable, number
-from termwatch.operators.quantiles import exact_quantiles
+from termwatch.operators.joins import lookup
+from termwatch.operators.quantiles import exact_quantiles, with_group_medians
+from termwatch.operators.ranking import rank_descending
 from termwatch.settings import DEFAULTS, Settings
+from termwatch.sources.scratch import materialize
 
 # What `school_rankings` needs to know of learners and of schools.
 LEARNER_INPUTS = ("school_id", "dropped_out", "engagement_rate", "avg_assessment_score", "risk_score")
@@ -19,6 +22,9 @@ SCHOOL_INPUTS = (*SCHOOL_LABELS, "implementation_quality")
 
 INDEX_SPAN = (0.0, 100.0)
 
+# What an implementation review looks at. All of them usually lie in `INDEX_SPAN` too.
+REVIEWED = ("implementation_quality", "digital_readiness_score", "teacher_student_ratio", "completion_intensity")
+
 
 def school_rankings(features: DataFrame, schools: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each school's learner means, high-risk count and index from engagement, scores and retention.
@@ -92,6 +98,31 @@ def bottom_quartile_schools(rankings: DataFrame) -> DataFrame:
     )
 
 
+def implementation_review(rankings: DataFrame, schools: DataFrame, learners: DataFrame) -> DataFrame:
+    """Each bottom-quartile school's `REVIEWED` measures against those of the ranked schools of its type.
+
+    `share_below` is the share of those peers with a lower value, and `review_first` marks the measures on which it
+    is lowest. `rankings` is a stored table, and `learners` have their `completion_intensity`.
+    """
+    completion = learners.groupBy("school_id").agg(exact_mean("completion_intensity").alias("completion_intensity"))
+    described = schools.join(rankings, "school_id", "left_semi").join(completion, "school_id")
+    by_measure = one_row_each({"measure": name, "school_value": F.col(name)} for name in REVIEWED)
+    values, peers = materialize(described.select("school_id", "school_type", by_measure)), ["school_type", "measure"]
+
+    rising = values.withColumn("shortfall", -F.col("school_value"))
+    ranked = rank_descending(rising, "shortfall", (-INDEX_SPAN[1], -INDEX_SPAN[0]), "place", within=peers)
+    reviewed = ranked.join(bottom_quartile_schools(rankings), "school_id", "left_semi")
+    group = F.struct(*peers).alias("peers")
+    sizes = values.groupBy(group).agg(F.count("school_value").alias("peer_schools"))
+    compared = lookup(reviewed.select("*", group), sizes, "peers").withColumn(
+        "share_below", F.when(F.isnotnull("school_value"), (F.col("place") - 1) / F.col("peer_schools"))
+    )
+    weakest = holds(comparable("share_below") == F.min(comparable("share_below")).over(Window.partitionBy("school_id")))
+    shown = ("school_id", "measure", "school_type", "school_value", "peer_schools", "peer_median", "share_below")
+    with_medians = with_group_medians(compared, values, peers, "school_value", INDEX_SPAN, "peer_median")
+    return with_medians.select(*shown, weakest.alias("review_first"))
+
+
 def school_profile(rankings: DataFrame) -> DataFrame:
     """Each school's key figures, from stored rankings.
 

@@ -149,12 +149,16 @@ def impute_medians(measures: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return fill_medians(stored, cohort_medians(stored, settings))
 
 
+def completion_intensity(settings: Settings = DEFAULTS) -> Column:
+    return F.col("total_content_completed") / settings.term.days
+
+
 def with_volume_rates(measures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the minutes per active day and the completed items per day of the term."""
     return measures.withColumns(
         {
             "minutes_per_active_day": F.coalesce(F.try_divide("total_minutes", "active_days"), F.lit(0.0)),
-            "completion_intensity": F.col("total_content_completed") / settings.term.days,
+            "completion_intensity": completion_intensity(settings),
         }
     )
 

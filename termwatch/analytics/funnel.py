@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch import labels
+from termwatch.analytics.slicers import LEARNER_SLICERS, SETTING, totals_by_setting, with_school_slicers
 from termwatch.functions.aggregates import row_count, sum_or_zero
 from termwatch.functions.columns import flag, holds, named, one_row_each
 from termwatch.functions.numeric import round_half_up
@@ -65,8 +66,10 @@ def _activity_bars(rules: FunnelRules) -> dict[str, tuple[str, int]]:
     }
 
 
-def funnel_flags(students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each learner's school, grade, status and activity counts, and a 1 or 0 for each stage."""
+def funnel_flags(
+    students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS, traits: Sequence[str] = ("grade",)
+) -> DataFrame:
+    """Each learner's school, `traits`, status and activity counts, and a 1 or 0 for each stage."""
     rules = settings.funnel
     counts = rollup.per_learner(
         events,
@@ -79,22 +82,29 @@ def funnel_flags(students: DataFrame, events: DataFrame, settings: Settings = DE
         "retained": (F.col("active_days") >= rules.retained_days) & ~F.col("dropped_out"),
     }
     return (
-        enrich(students.select("student_id", "school_id", "grade", "dropped_out"), counts)
+        enrich(students.select("student_id", "school_id", *traits, "dropped_out"), counts)
         .fillna(0, ACTIVITY_COUNTS)
         .withColumns({stage: flag(reached[stage]) for stage in STAGES})
     )
 
 
+def _step_rates() -> dict[str, Column]:
+    steps = zip(STEP_RATES, pairwise(STAGES))
+    return {rate: round_half_up(F.try_divide(stage, before), 3) for rate, (before, stage) in steps}
+
+
+def _chart_totals(rules: FunnelRules) -> dict[str, Column]:
+    """Learners per stage as charts count them. Unlike the `retained` flag, they take an unknown status as staying."""
+    stayed = F.count_if((F.col("active_days") >= rules.retained_days) & ~holds("dropped_out"))
+    return {stage: sum_or_zero(stage) for stage in STAGES} | {"retained": stayed}
+
+
 def dropoff_funnel(flags: DataFrame, by: Sequence[str] = ("school_id", "grade")) -> DataFrame:
     """Learners per stage and conversion per step for each group, with the weakest last step first."""
-    rates = {
-        rate: round_half_up(F.try_divide(stage, before), 3)
-        for rate, (before, stage) in zip(STEP_RATES, pairwise(STAGES))
-    }
     return (
         flags.groupBy(*by)
         .agg(*[F.sum(stage).alias(stage) for stage in STAGES])
-        .withColumns(rates)
+        .withColumns(_step_rates())
         .orderBy(F.asc_nulls_last(STEP_RATES[-1]), F.desc("enrolled"), *by)
     )
 
@@ -111,8 +121,7 @@ def overall_funnel(flags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         "Submitted Assignment",
         "Retained",
     )
-    stayed = flag((F.col("active_days") >= rules.retained_days) & ~holds("dropped_out"))
-    totals = flags.withColumn("retained", stayed).agg(*[sum_or_zero(stage).alias(stage) for stage in STAGES])
+    totals = flags.agg(*named(**_chart_totals(rules)))
     return totals.select(
         one_row_each(
             {
@@ -126,6 +135,14 @@ def overall_funnel(flags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def sliced_funnel(
+    schools: DataFrame, students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stages of `overall_funnel` and their conversion, for every setting of the slicers that matches a learner."""
+    flags = with_school_slicers(funnel_flags(students, events, settings, LEARNER_SLICERS), schools)
+    return totals_by_setting(flags, _chart_totals(settings.funnel)).select(*SETTING, *STAGES, *named(**_step_rates()))
+
+
 def assignment_dropoff_by_grade(flags: DataFrame) -> DataFrame:
     """Of each grade's learners who submitted work, the share who weren't retained all the same."""
     return (

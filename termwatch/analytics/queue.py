@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from termwatch import labels
 from termwatch.analytics.reviews import Review, learners_at
 from termwatch.functions.aggregates import exact_mean, known_share, row_count
-from termwatch.functions.columns import first_match, flag, holds
-from termwatch.functions.days import days_since
+from termwatch.functions.columns import first_match, flag, holds, named
+from termwatch.functions.days import days_since, term_day
 from termwatch.functions.numeric import add_up, nan_to_null, round_half_up
 from termwatch.operators import rollup
 from termwatch.operators.joins import enrich
@@ -117,7 +117,7 @@ def at_risk_queue(
     )
     return (
         score_learners(learners.where(~F.col("has_left")), settings)
-        .withColumns({"avg_score": round_half_up("avg_score", 1), "pass_rate": round_half_up("pass_rate", 3)})
+        .withColumns({"avg_score": F.round("avg_score", 1), "pass_rate": round_half_up("pass_rate", 3)})
         .select(*QUEUE_COLUMNS)
         .orderBy(F.desc("risk_score_100"), F.desc("inactive_days"), "recent_active_days", "student_id")
     )
@@ -157,6 +157,28 @@ def band_transitions(history: DataFrame) -> DataFrame:
     return moves.withColumn("band_size", F.sum("students").over(Window.partitionBy("review_day", "risk_band")))
 
 
+def backtest(history: DataFrame, students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each review and band of a `queue_history`, how many of its learners left later, and after how many days.
+
+    `lift` sets the band's dropout rate against the whole queue's. `cumulative_recall` is the share of later dropouts
+    that contacting this band and the more urgent ones would have reached. Warnings are whole days, so the calendar
+    bounds the values that `percentile` keeps.
+    """
+    warning = F.when(F.col("dropped_out"), term_day("dropout_date", settings.term) - F.col("review_day"))
+    counts = named(students=row_count(), later_dropouts=F.count_if("dropped_out"), warning=F.percentile(warning, 0.5))
+    bands = history.join(students, "student_id").groupBy("review_day", "risk_band").agg(*counts)
+    review, left = Window.partitionBy("review_day"), F.sum("later_dropouts")
+    urgency = F.array_position(F.lit([labels.CRITICAL, labels.HIGH, labels.MODERATE, labels.LOW]), F.col("risk_band"))
+    rate = F.col("later_dropouts") / F.col("students")
+    figures = named(
+        dropout_rate=rate,
+        lift=F.try_divide(rate, left.over(review) / F.sum("students").over(review)),
+        cumulative_recall=F.try_divide(left.over(review.orderBy(urgency)), left.over(review)),
+        median_warning_days="warning",
+    )
+    return bands.select("review_day", "risk_band", "students", "later_dropouts", *figures)
+
+
 def urgent_learners(queue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids of the learners in the queue's urgent bands."""
     return queue.where(F.col("risk_band").isin(*settings.queue.urgent_bands)).select("student_id")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch import labels
 from termwatch.functions.aggregates import known_share, row_count, share, sum_or_zero
-from termwatch.functions.columns import named
+from termwatch.functions.columns import first_match, named
 from termwatch.functions.days import block_days_between, calendar_bit, in_term, week_start
 from termwatch.functions.numeric import round_half_up
 from termwatch.operators import rollup
@@ -17,8 +19,10 @@ from termwatch.settings import DEFAULTS, Settings
 COHORT_KEY = ("enrollment_week", "grade", "socioeconomic_band")
 
 
-def retention_windows(students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each learner's cohort, and their active days in all and within each window after their own enrollment.
+def retention_windows(
+    students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS, traits: Sequence[str] = COHORT_KEY
+) -> DataFrame:
+    """Each learner's `traits`, and their active days in all and within each window after their own enrollment.
 
     Sessions are packed into sets of dates before they meet the roster; the windows are then cut out of those.
     """
@@ -32,7 +36,7 @@ def retention_windows(students: DataFrame, events: DataFrame, settings: Settings
     return (
         students.withColumn("enrollment_week", week_start("enrollment_date"))
         .join(date_sets, "student_id", "left")
-        .groupBy("student_id", *COHORT_KEY)
+        .groupBy("student_id", *traits)
         .agg(*[sum_or_zero(days).alias(name) for name, days in active_days.items()])
     )
 
@@ -54,6 +58,29 @@ def retention_cohorts(students: DataFrame, events: DataFrame, settings: Settings
     )
 
 
+def final_month_retention(
+    schools: DataFrame, students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The share of learners who were active enough in their final month: overall, and by region, grade and school.
+
+    No group is hidden for its size, and null is a group, so every level adds up to the program.
+    """
+    *_, needed = settings.retention.windows["final_month_retention"]
+    counts = {"students": row_count(), "retained_students": F.count_if(F.col("final_month_retention_days") >= needed)}
+    levels = {"region": "region", "grade": "grade", "school": "school_id"}
+    level = first_match([(F.grouping(column) == 0, name) for name, column in levels.items()], default="program")
+    rate = round_half_up(F.col("retained_students") / F.col("students"), 3)
+    return (
+        retention_windows(students, events, settings, traits=("school_id", "grade"))
+        .groupBy("school_id", "grade")
+        .agg(*named(**counts))
+        .join(schools.select("school_id", "region"), "school_id", "left")
+        .groupingSets([[], *([column] for column in levels.values())], *levels.values())
+        .agg(level.alias("level"), *[F.sum(name).alias(name) for name in counts])
+        .select("level", *levels.values(), *counts, rate.alias("final_month_retention_rate"))
+    )
+
+
 def outcomes_by_grade(learners: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Dropout and engagement per grade, from learners with `active_days`."""
     return learners.groupBy("grade").agg(

@@ -8,11 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termwatch.analytics.slicers import SETTING, SLICERS, totals_by_setting, with_school_slicers
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import named, one_row_each
 from termwatch.functions.days import in_term, term_day_set, term_days_between, week_start
-from termwatch.operators.joins import enrich
+from termwatch.operators.joins import enrich, stack
 from termwatch.settings import DEFAULTS, Settings, Term
+from termwatch.sources.scratch import materialize
 
 ROLLING_ROWS = 7
 
@@ -50,6 +52,17 @@ def school_trend(students: DataFrame, events: DataFrame) -> DataFrame:
     return _with_rates(days.join(sizes, "school_id"), F.col("roster_size"), "school_id").drop("roster_size")
 
 
+def sliced_trend(schools: DataFrame, students: DataFrame, events: DataFrame) -> DataFrame:
+    """The engagement trend for every setting of the slicers, over the learners on the roster who match it."""
+    roster = materialize(with_school_slicers(students, schools).select("student_id", *SLICERS))
+    # The roster itself joins in as rows without a date, which give each setting its size.
+    rows = stack([_learner_days(events).join(roster, "student_id"), roster])
+    days = totals_by_setting(rows, {"active_students": row_count(), "sessions": F.sum("sessions")}, by=["event_date"])
+    size = F.max(F.when(F.isnull("event_date"), F.col("active_students"))).over(Window.partitionBy(*SETTING))
+    sized = days.select(*SETTING, "event_date", size.alias("students"), "active_students", "sessions")
+    return _with_rates(sized.where(F.isnotnull("event_date")), F.col("students"), *SETTING)
+
+
 class _Week(NamedTuple):
     monday: date
     first_day: int

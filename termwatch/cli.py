@@ -31,6 +31,7 @@ _OPTIONS = {
     "csv_dir": {"metavar": "DIR", "help": "read uploads from this folder of CSV files"},
     "database": {"help": "also register the tables in this database of the catalog"},
     "review_days": {"metavar": "DAY", "type": int, "nargs": "+", "help": "replace only these days' snapshots"},
+    "learners": {"metavar": "ID", "nargs": "+", "help": "show only these learners"},
     "statement": {"metavar": "SQL", "required": True, "help": "the query, in Spark SQL"},
 }
 

@@ -8,18 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.analytics import quality, queue, risk
-from termwatch.errors import SettingsError
+from termwatch.analytics import activity, quality, queue, risk
+from termwatch.errors import MissingStageError, SettingsError
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import named
 from termwatch.functions.numeric import add_up
-from termwatch.operators.joins import stack
+from termwatch.operators.joins import enrich, stack
 from termwatch.plans.program import Program
 from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas, tables
 from termwatch.sources.delivery import Delivery
 from termwatch.sources.files import Folder
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 
 # One column of each type, and the free-text ones that CSV is most likely to damage.
@@ -37,12 +38,14 @@ ROUND_TRIP_COLUMNS = (
 )
 
 
+@scratch_scope()
 def dataset_summary(spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None) -> DataFrame:
     """Write a delivery's row counts and dropout rate as CSV."""
     summary = quality.dataset_summary(*Delivery(spark, data_dir).tables)
     return TableStore(spark, output_dir).write_csv("dataset_summary", summary)
 
 
+@scratch_scope()
 def feature_csv_export(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def feature_csv_export(
     return TableStore(spark, output_dir).write_csv(tables.FEATURES, features).select(*ROUND_TRIP_COLUMNS)
 
 
+@scratch_scope()
 def clean_csv_export(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -71,6 +75,7 @@ def clean_csv_export(
     )
 
 
+@scratch_scope()
 def outreach_lists(
     spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -80,6 +85,7 @@ def outreach_lists(
     return TableStore(spark, output_dir).replace_partitions("outreach_lists", entries, "list_name", lists)
 
 
+@scratch_scope()
 def weekly_queue_backfill(
     spark: SparkSession,
     data_dir: Folder,
@@ -98,3 +104,30 @@ def weekly_queue_backfill(
     program = Program(spark, data_dir, settings)
     history = queue.queue_history(program.students, program.raw.events, program.raw.assessments, schedule, settings)
     return TableStore(spark, output_dir).replace_partitions("queue_snapshots", history, "review_day", wanted)
+
+
+@scratch_scope()
+def learner_drillthrough(
+    spark: SparkSession,
+    data_dir: Folder | None,
+    output_dir: Folder | None = None,
+    settings: Settings = DEFAULTS,
+    learners: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write every learner's active days and results as one timeline, so that staff can open any learner by id.
+
+    With `learners`, returns just their entries, in order; an unknown id has none. Without a `data_dir`, nothing is
+    written and the stored timelines are read. They are stored in id order, so a lookup reads only a few pages.
+    """
+    store = TableStore(spark, output_dir)
+    if data_dir is not None:
+        program = Program(spark, data_dir, settings)
+        banded = enrich(program.students.select("student_id"), program.queue.select("student_id", "risk_band"))
+        entries = materialize(activity.timelines(banded, program.events, program.assessments, settings))
+        store.write(tables.TIMELINES, entries.orderBy("student_id", "entry_no"))
+    elif not store.has(tables.TIMELINES):
+        raise MissingStageError(f"{store.folder.path} has no timelines yet; run this job with an input folder first")
+    stored = store.read(tables.TIMELINES)
+    if learners is None:
+        return stored
+    return stored.where(F.col("student_id").isin(list(learners))).orderBy("student_id", "entry_no")

@@ -23,8 +23,12 @@ WITH enrolled AS (
         if(declining, 25, 0) + if(inactive_days >= 14, 25, 0) + if(failing, 20, 0)
             + if(internet_quality = 'Poor', 15, 0) + if(device_access = 'Shared phone', 10, 0)
             + if(socioeconomic_band = 'Low', 5, 0) AS risk_score_100,
-        ['Low', 'Moderate', 'High', 'Critical'][1 + len(list_filter([25, 45, 70], lambda bar: risk_score_100 >= bar))]
-            AS risk_band
+        CASE
+            WHEN risk_score_100 >= 70 THEN 'Critical'
+            WHEN risk_score_100 >= 45 THEN 'High'
+            WHEN risk_score_100 >= 25 THEN 'Moderate'
+            ELSE 'Low'
+        END AS risk_band
     FROM enrolled JOIN attended USING (student_id, review_day) JOIN assessed USING (student_id, review_day)
 )
 SELECT *, lag(risk_band) OVER (PARTITION BY student_id ORDER BY review_day) AS previous_band

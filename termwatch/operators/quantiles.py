@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import named, one_row_each
 from termwatch.functions.numeric import nan_to_null, value_bin
+from termwatch.operators.joins import lookup
+from termwatch.operators.ranking import total_ahead
+from termwatch.sources.scratch import materialize
 
 BINS = 65_536
+GROUP_BINS = 4096
 
 Span = tuple[float, float]
 
@@ -66,6 +70,22 @@ def exact_quantiles(
     return {column: [interpolated(column, probability) for probability in probabilities] for column in spans}
 
 
+def with_group_medians(
+    groups: DataFrame, rows: DataFrame, keys: Sequence[str], value: str, span: Span, name: str
+) -> DataFrame:
+    """Add to `groups` the exact median of the non-null `value` in the `rows` with the same keys, null being a key.
+
+    A group's distinct values are counted off in ranges of the usual `span`, so no task gathers a whole group.
+    """
+    group, is_known = F.struct(*keys).alias("_group"), F.isnotnull(value)
+    tallies = materialize(rows.where(is_known).groupBy(group, value).agg(row_count().alias("_copies")))
+    placed = total_ahead(tallies, "_copies", ["_group"], value_bin(value, *span, GROUP_BINS), value)
+    middles = tallies.groupBy("_group").agg(((F.sum("_copies") - 1) / 2).alias("_middle"))
+    below, above = (F.max(F.when(F.col("_ahead") <= side("_middle"), F.col(value))) for side in (F.floor, F.ceil))
+    medians = lookup(placed, middles, "_group").groupBy("_group").agg(((below + above) / 2).alias(name))
+    return lookup(groups.select("*", group), medians, "_group").drop("_group")
+
+
 def _bins_near_quantiles(
     rows: DataFrame, searches: Sequence[tuple[str, Span]], probabilities: Sequence[float], bins: int
 ) -> list[Row]:

@@ -30,6 +30,12 @@ def overall_funnel(spark: SparkSession, data_dir: Folder, settings: Settings = D
     return funnel.overall_funnel(Program(spark, data_dir, settings).funnel, settings)
 
 
+def sliced_funnel(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the funnel and its step conversion for every setting of the dashboard's slicers."""
+    program = Program(spark, data_dir, settings)
+    return funnel.sliced_funnel(program.schools, program.students, program.raw.events, settings)
+
+
 def assignment_dropoff_by_grade(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Show in which grades learners hand in work and still slip away."""
     return funnel.assignment_dropoff_by_grade(Program(spark, data_dir, settings).funnel)
@@ -53,6 +59,12 @@ def retention_cohorts(spark: SparkSession, data_dir: Folder, settings: Settings
     return retention.retention_cohorts(program.students, program.raw.events, settings)
 
 
+def final_month_retention(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give final-month retention as a headline figure for the program, and for each region, grade and school."""
+    program = Program(spark, data_dir, settings)
+    return retention.final_month_retention(program.schools, program.students, program.raw.events, settings)
+
+
 def student_retention_windows(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each learner's active days in the retention windows that follow their enrollment."""
     program = Program(spark, data_dir, settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.analytics import activity, estimates, features, intake, segments
+from termwatch.analytics import activity, assessments, estimates, features, intake, segments
 from termwatch.analytics.engagement_index import LEARNER_INPUTS
 from termwatch.operators.joins import hot_keys
 from termwatch.plans.program import Program
@@ -40,6 +40,12 @@ def assessment_summary(spark: SparkSession, data_dir: Folder, settings: Settings
     return features.assessment_summary(Program(spark, data_dir, settings).assessments)
 
 
+def assessment_difficulty(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per grade which assessments learners skip, fail at first and recover on retakes."""
+    program = Program(spark, data_dir, settings)
+    return assessments.difficulty(program.students, program.assessments, settings)
+
+
 def baseline_propensity(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the engagement to expect of each learner, from school, access and grade alone."""
     program = Program(spark, data_dir, settings)

@@ -33,6 +33,13 @@ def queue_band_transitions(spark: SparkSession, data_dir: Folder, settings: Sett
     return queue.band_transitions(history)
 
 
+def queue_backtest(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether the weekly queue flagged learners before they left, and how many days of warning it gave."""
+    program, days = Program(spark, data_dir, settings), settings.term.review_days
+    history = queue.queue_history(program.students, program.raw.events, program.raw.assessments, days, settings)
+    return queue.backtest(history, program.students, settings)
+
+
 def learner_activity_history(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the active days of everyone in the queue's urgent bands (`queue.urgent_bands`)."""
     program = Program(spark, data_dir, settings)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.analytics import dashboard, estimates, features, findings, trends
 from termwatch.analytics.engagement_index import LEARNER_INPUTS
+from termwatch.analytics.slicers import LEARNER_SLICERS
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.delivery import Delivery
@@ -44,10 +45,16 @@ def dashboard_measures(spark: SparkSession, data_dir: Folder, settings: Settings
 def sliced_measures(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the dashboard's eight measures for every setting of its slicers, so that it only looks them up."""
     program = Program(spark, data_dir, settings)
-    learners = program.features(*LEARNER_INPUTS, *dashboard.LEARNER_SLICERS, "total_sessions")
+    learners = program.features(*LEARNER_INPUTS, *LEARNER_SLICERS, "total_sessions")
     return dashboard.sliced_measures(learners, program.schools, program.rankings(learners), settings)
 
 
+def sliced_engagement_trend(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow the daily active learners for every setting of the dashboard's slicers."""
+    program = Program(spark, data_dir, settings)
+    return trends.sliced_trend(program.schools, program.students, program.raw.events)
+
+
 def weekly_leadership_review(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each region's active learners, lapses and new dropouts week by week."""
     program = Program(spark, data_dir, settings)

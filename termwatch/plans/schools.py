@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.analytics import engagement_index, findings, schools, segments, trends
+from termwatch.analytics import engagement_index, features, findings, schools, segments, trends
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
@@ -75,6 +75,14 @@ def bottom_quartile_schools(spark: SparkSession, data_dir: Folder, settings: Set
     return engagement_index.bottom_quartile_schools(materialize(Program(spark, data_dir, settings).rankings()))
 
 
+def implementation_review(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set each bottom-quartile school's implementation, readiness, staffing and completion against its peers'."""
+    program = Program(spark, data_dir, settings)
+    learners = program.features(*engagement_index.LEARNER_INPUTS, "total_content_completed")
+    completion = learners.withColumn("completion_intensity", features.completion_intensity(settings))
+    return engagement_index.implementation_review(materialize(program.rankings(learners)), program.schools, completion)
+
+
 def school_quartile_comparison(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Set dropout and engagement in the top quarter of schools against the bottom quarter."""
     return findings.quartile_comparison(materialize(Program(spark, data_dir, settings).rankings()))

@@ -17,11 +17,18 @@ SELECT
     (device_access IS NOT DISTINCT FROM 'Shared phone')::INT AS shared_device_flag,
     25 * declining_engagement_flag + 25 * inactive_14_day_flag + 20 * low_pass_rate_flag + 15 * poor_internet_flag
         + 10 * shared_device_flag + 5 * (socioeconomic_band IS NOT DISTINCT FROM 'Low')::INT AS risk_score_100,
-    ['Low', 'Moderate', 'High', 'Critical'][1 + len(list_filter([25, 45, 70], lambda bar: risk_score_100 >= bar))]
-        AS risk_band,
-    ['Call or message guardian within 48 hours', 'Assign academic support', 'Send re-engagement nudge', 'Monitor'][
-        list_position([inactive_14_day_flag, low_pass_rate_flag, declining_engagement_flag, 1], 1)
-    ] AS recommended_action
+    CASE
+        WHEN risk_score_100 >= 70 THEN 'Critical'
+        WHEN risk_score_100 >= 45 THEN 'High'
+        WHEN risk_score_100 >= 25 THEN 'Moderate'
+        ELSE 'Low'
+    END AS risk_band,
+    CASE
+        WHEN inactive_14_day_flag THEN 'Call or message guardian within 48 hours'
+        WHEN low_pass_rate_flag THEN 'Assign academic support'
+        WHEN declining_engagement_flag THEN 'Send re-engagement nudge'
+        ELSE 'Monitor'
+    END AS recommended_action
 FROM clean_students s
 JOIN engagement_windows USING (student_id)
 LEFT JOIN delivered_results r USING (student_id)

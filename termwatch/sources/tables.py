@@ -14,6 +14,7 @@ SEGMENTS = "student_segments"
 SEGMENT_SUMMARY = "segment_summary"
 RANKINGS = "school_engagement_rankings"
 FINDINGS = "key_findings"
+TIMELINES = "learner_timelines"
 
 OVERVIEW_CHART = "overview_kpis"
 TREND_CHART = "engagement_trend"
