@@ -45,6 +45,8 @@ CHUNK_WORDS = 64
 _HALF = CHUNK_WORDS // 2
 _PASSAGE_WORDS = 5 * _HALF
 _BLOCK_BYTES, _HITS_AT_ONCE, _ALIGNMENTS_AT_ONCE = 1 << 19, 1 << 18, 256
+# What an item counts towards its block besides its text, because even the shortest fills a chunk.
+_ITEM_BYTES = 128
 _LEAKS = "array<struct<similarity: double, score: int, item_id: long, start: int, end: int>>"
 
 
@@ -95,8 +97,8 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, settings: LeakSett
     with operator_scope(docs.sparkSession) as keep:
         by_text = benchmark.groupBy(text_bytes().alias("text"))
         items = materialize(by_text.agg(F.min("item_id").cast("long").alias("item_id")))
-        blocks = max(1, math.ceil(items.agg(sum_or_zero(F.length("text"))).first()[0] / settings.block_bytes))
-        found = []
+        total_bytes = items.agg(sum_or_zero(F.length("text") + _ITEM_BYTES)).first()[0]
+        blocks, found = max(1, math.ceil(total_bytes / settings.block_bytes)), []
         for number in range(blocks):
             block = items.where(F.pmod(F.xxhash64("text"), blocks) == number).toArrow().sort_by("text")
             chunks = Chunks.cut(block["item_id"].to_pylist(), block["text"].to_pylist(), settings.seed_words)

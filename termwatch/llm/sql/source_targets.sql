@@ -1,5 +1,6 @@
 -- Each source's size in words, and its target when weights of 3, 1, 2 share 150% of the corpus at up to two epochs.
--- If the sources that run dry first are taken as dry, the others share the rest; the highest such level is the true one.
+-- If the sources that run dry first are taken as dry, the others share the rest.
+-- The highest level that this gives is the true one.
 WITH sizes AS (
     SELECT source, sum(len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')))::BIGINT AS source_size
     FROM documents

@@ -19,6 +19,7 @@ from tests.llm.corpora import assert_other_columns_survive, documents, prose, ta
 from tests.support import assert_same_rows
 
 LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
+PATTERN_PIECES = [*"@._-+ ()é0a٣", "a@b.c", "1.2", "255.", "256", "0001", "4111111111111111", "+1 555"]
 LENGTHS = np.array([2, 4, 1, 3])
 
 
@@ -80,7 +81,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*"@._-+ ()é0a٣", "a@b.c", "1.2", "255.", "256", "0001", "4111111111111111", "+1 555"])))
+@given(st.lists(st.sampled_from(PATTERN_PIECES)))
 def test_the_linear_time_search_equals_the_plain_patterns(pieces):
     assert pattern_spans("".join(pieces)) == plain_spans("".join(pieces))
 
@@ -99,7 +100,7 @@ def test_accuracy_on_held_out_lines(spark, tagger):
 
 def test_patterns_and_tagger_together_mask_a_text(spark, tagger):
     texts = {
-        "😀 Ask Dr. Ada Quill at ada@example.org or on (555) 010-4477.": "😀 Ask Dr. [NAME] at [EMAIL] or on [TELEPHONE].",
+        "😀 Ask Dr. Ada Quill at ada@example.org or (555) 010-4477.": "😀 Ask Dr. [NAME] at [EMAIL] or [TELEPHONE].",
         "I was born on 12 March 1990 and live at 48 Alder Road.": "I was born on [BIRTHDATE] and live at [ADDRESS].",
         "password=9f3b1c77aa02d4e6 from 10.0.0.1\n4111 1111 1111 1111": "password=[SECRET] from [IP]\n[CARD]",
         "Ring +1 (555) 010-4477 or 10.0.0.1@example.org": "Ring [PHONE] or [EMAIL]",
