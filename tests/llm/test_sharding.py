@@ -92,6 +92,11 @@ def test_odd_rows_and_links_give_the_same_shards_in_any_layout(spark, tmp_path):
         assert pq.read_table(tmp_path / "shards" / f"shard={shard}")["slot"].to_pylist() == list(range(count))
 
 
+def test_a_single_shard_takes_everything(spark):
+    docs = documents(spark, [(1, "a"), (2, "a"), (3, "b")])
+    assert_same_rows(assign_shards(docs, equal_text_links(docs), 1).select("shard", "slot"), [(0, 0), (0, 1), (0, 2)])
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert assign_shards(docs, equal_text_links(docs), 4).collect() == []
