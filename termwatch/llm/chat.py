@@ -107,7 +107,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     log = events.where(F.col("kind").isin(*KINDS)).select(
         *("conv_id", "turn", "message_id", "seq", "kind", "role"),
         *named(
-            part=F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART)),
+            part=part_of(F.col("turn"), turns_per_part),
             appends=F.col("kind") == DELTA,
             text=F.coalesce("text", F.lit("")),
         ),
@@ -130,6 +130,11 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     return messages.where(~F.col("deleted")).drop("deleted")
 
 
+def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The number of the part that holds a turn. Null turns have a last part to themselves."""
+    return F.coalesce(F.floor(turn / turns_per_part), F.lit(_LAST_PART))
+
+
 def trained_texts(text: Column, loss_spans: Column, template: ChatTemplate = CHAT_ML) -> Column:
     """What lies under each span of a rendered text's loss mask, unescaped."""
     return F.transform(loss_spans, lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)))

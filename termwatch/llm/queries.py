@@ -63,25 +63,32 @@ def simhash_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def chat_digests(events: DataFrame, template: chat.ChatTemplate = chat.CHAT_ML) -> DataFrame:
     """Format an event log, read the turns and the masked text back from the output, and digest both per conversation.
 
-    Everything else works on parts, but a SHA-256 can't be merged, so this audit needs each conversation in one row.
+    A conversation of one part is digested where it was rendered. A SHA-256 can't be merged, so for this audit alone
+    the parts of a longer one have to meet in one row.
     """
-    turns = F.col("turns")
-    parts = chat.format_chats(events, template).withColumn("turns", template.parse(F.col("text")))
-    read_back = named(
-        turns=F.array_join(F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), ""),
-        loss=F.array_join(chat.trained_texts(F.col("text"), F.col("loss_spans"), template), ""),
-    )
-    conversations = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", *read_back))).alias("parts"),
-        *named(n_turns=F.sum(F.size(turns)), formatted_chars=F.sum(F.length("text"))),
+
+    def digests(turns: Column, loss: Column) -> Column:
+        loss_figures = named(loss_chars=F.length(loss).cast("long"), loss_sha256=F.sha2(loss, 256))
+        return F.struct(F.sha2(turns, 256).alias("turns_sha256"), *loss_figures)
+
+    longer = events.where(chat.part_of(F.col("turn")) != 0).select("conv_id").distinct()
+    openings = longer.withColumns({"part": F.lit(0).cast("long"), "goes_on": F.lit(True)})
+    parts = chat.format_chats(events, template).join(openings, ["conv_id", "part"], "left")
+    lines = F.transform("parsed", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read_back = parts.withColumn("parsed", template.parse(F.col("text"))).withColumns(
+        {
+            "turns": F.array_join(lines, ""),
+            "loss": F.array_join(chat.trained_texts(F.col("text"), F.col("loss_spans"), template), ""),
+            "whole": (F.col("part") == 0) & F.isnull("goes_on") & F.isnotnull("conv_id"),
+        }
     )
-    loss = F.array_join("parts.loss", "")
-    digests = named(
-        turns_sha256=F.sha2(F.array_join("parts.turns", ""), 256),
-        loss_chars=F.length(loss).cast("long"),
-        loss_sha256=F.sha2(loss, 256),
+    conversations = read_back.groupBy("conv_id").agg(
+        F.max(F.when(F.col("whole"), digests(F.col("turns"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~F.col("whole"), F.struct("part", "turns", "loss")))).alias("parts"),
+        *named(n_turns=F.sum(F.size("parsed")), formatted_chars=F.sum(F.length("text"))),
     )
-    return conversations.select("conv_id", "n_turns", *digests, "formatted_chars")
+    merged = F.coalesce("digests", digests(F.array_join("parts.turns", ""), F.array_join("parts.loss", "")))
+    return conversations.withColumn("digests", merged).select("conv_id", "n_turns", "digests.*", "formatted_chars")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -65,15 +65,16 @@ def test_any_text_reads_back_and_none_forges_a_turn(spark, random, template):
     assert [whole.count(control) for control in template.controls] == [400, 400] + [0] * len(template.reserved)
 
 
-def test_nulls_ties_and_long_conversations_have_a_defined_digest(spark):
+@pytest.mark.parametrize("conv_id", [None, 5])
+def test_nulls_ties_and_long_conversations_have_a_defined_digest(spark, conv_id):
     long_text = "é" * 1_000_000
     turns = [(0, "assistant", "b"), (0, "user", "a"), (0, "user", "a"), (1, None, None), (900, "assistant", long_text)]
     turns.append((None, "assistant", "last"))
-    events = [(None, turn, -number, None, "message", role, text) for number, (turn, role, text) in enumerate(turns)]
-    [row] = chat_digests(log(spark, [*events, (None, 2, 0, 0, None, "user", "no kind")])).collect()
+    events = [(conv_id, turn, -number, None, "message", role, text) for number, (turn, role, text) in enumerate(turns)]
+    [row] = chat_digests(log(spark, [*events, (conv_id, 2, 0, 0, None, "user", "no kind")])).collect()
     read_back = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
     loss = f"b{long_text}last"
-    assert row[:5] == (None, 6, sha256(read_back.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+    assert row[:5] == (conv_id, 6, sha256(read_back.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
 
 
 def test_formatting_needs_one_shuffle_and_no_python(spark):
