@@ -8,7 +8,7 @@ allow. Documents without links have no preference, so they are placed last, and
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
@@ -71,10 +71,9 @@ def assign_shards(
         linked_size, free_size = totals.get(True, 0), totals.get(False, 0)
 
         labels = materialize(_deal(nodes.where("linked"), np.full(shards, linked_size / shards)))
-        loads = dict(labels.groupBy("shard").sum("size").collect())
-        quotas = Quotas(np.array([loads.get(shard, 0) for shard in range(shards)], float), free_size, slack)
+        quotas = Quotas(_loads(labels, shards), free_size, slack)
         labels = _propagate(labels, arcs, quotas, max_passes)
-        placed = materialize(labels.unionByName(_deal(nodes.where("NOT linked"), quotas.room_for_free_documents())))
+        placed = materialize(labels.unionByName(_top_up(nodes.where("NOT linked"), quotas)))
         slots = _in_hash_order(placed, "rows", ["shard"], _SHARD_RANGE_BITS)
         places = keep(slots.select(F.struct("node").alias("key"), "shard", F.col("_ahead").alias("first_slot")))
 
@@ -97,13 +96,17 @@ class Quotas:
     free_size: float
     slack: float
 
+    @property
+    def mean(self) -> float:
+        return (self.loads.sum() + self.free_size) / len(self.loads)
+
     def grant(self, lots: Sequence[Row]) -> list[Row]:
         """Choose the lots that move, and update the loads.
 
         All are granted at first, so that full shards can trade. Then lots are taken back, lowest gain first: from
         a shard over its capacity, or to the lightest one if the free documents can't lift all shards to the floor.
         """
-        mean = (self.loads.sum() + self.free_size) / len(self.loads)
+        mean = self.mean
         capacity = np.maximum(self.loads, mean * (1 + self.slack))
 
         def shortfall() -> float:
@@ -173,6 +176,22 @@ def _requests(labels: DataFrame, arcs: DataFrame, number: int, lots_per_pair: in
     return choices.select(*labels.columns, "best.target", "best.led", *named(gain=gain, gain_level=gain_level, lot=lot))
 
 
+def _top_up(free: DataFrame, quotas: Quotas) -> DataFrame:
+    """Deal out the unlinked nodes. Any larger than the slack go first, so that the others can even out their error."""
+    is_bulky = F.col("size") > quotas.slack * quotas.mean
+    bulky_size = free.where(is_bulky).agg(sum_or_zero("size")).first()[0]
+    if not bulky_size:
+        return _deal(free, quotas.room_for_free_documents())
+    bulky = materialize(_deal(free.where(is_bulky), replace(quotas, free_size=bulky_size).room_for_free_documents()))
+    rest = Quotas(quotas.loads + _loads(bulky, len(quotas.loads)), quotas.free_size - bulky_size, quotas.slack)
+    return bulky.unionByName(_deal(free.where(~is_bulky), rest.room_for_free_documents()))
+
+
+def _loads(labels: DataFrame, shards: int) -> np.ndarray:
+    sizes = dict(labels.groupBy("shard").sum("size").collect())
+    return np.array([sizes.get(shard, 0) for shard in range(shards)], float)
+
+
 def _deal(nodes: DataFrame, shares: np.ndarray) -> DataFrame:
     """Lay the nodes end to end and cut the line into one share per `shard`. A node goes where its middle falls."""
     middle = F.col("_ahead") + F.col("size") / 2

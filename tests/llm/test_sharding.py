@@ -48,8 +48,7 @@ def test_a_group_too_large_for_a_shard_is_spread(spark, random, scattered):
 def test_equal_texts_end_up_together_in_even_shards(spark, medium):
     manifest = queries.shard_manifest(spark, medium)
     rows = manifest.join(queries.read_table(spark, medium, "documents"), "doc_id").collect()
-    sizes = [row.size for row in rows]
-    assert np.abs(shard_sizes(rows, 16) - 1).max() <= max(sizes) / (sum(sizes) / 16)
+    assert np.abs(shard_sizes(rows, 16) - 1).max() <= 0.01
     assert len({(row.text, row.shard) for row in rows}) == len({row.text for row in rows}) < len(rows)
 
 
