@@ -2,8 +2,13 @@ WITH reached AS (
     SELECT
         school_id,
         grade,
-        sum(COLUMNS('^(enrolled|activated|reached_.*|consumed_.*|practiced_.*|submitted_.*|retained)$'))::BIGINT
-            AS '\0'
+        count(*) FILTER (enrolled = 1) AS enrolled,
+        count(*) FILTER (activated = 1) AS activated,
+        count(*) FILTER (reached_three_active_days = 1) AS reached_three_active_days,
+        count(*) FILTER (consumed_core_lessons = 1) AS consumed_core_lessons,
+        count(*) FILTER (practiced_with_quizzes = 1) AS practiced_with_quizzes,
+        count(*) FILTER (submitted_assignment = 1) AS submitted_assignment,
+        count(*) FILTER (retained = 1) AS retained
     FROM funnel_flags
     GROUP BY school_id, grade
 )
