@@ -15,6 +15,8 @@ from termwatch.llm.arrays import expand_ranges
 
 _EPOCHS, _BATCH_SEQUENCES, _STEP_SIZE, _PENALTY = 6, 64, 0.5, 0.002
 _FORBIDDEN = -50.0
+# A sequence of more than two stretches of this many tokens is decoded in pieces, one for each stretch.
+STRETCH = 256
 
 
 class Packing:
@@ -90,17 +92,20 @@ class ChainModel:
         return by_emission, by_transition
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The labels of each sequence's best path, by the Viterbi algorithm. Ties go to the lower label."""
+        """The labels of each sequence's best path, by the Viterbi algorithm. Ties go to the lower label.
+
+        A long sequence is cut in each `STRETCH`, before the token that most clearly has label 0. Its pieces are then
+        decoded side by side, so the number of steps stays bounded.
+        """
         if not len(features):
             return np.empty(0, np.intp)
-        packing = Packing(lengths)
-        best = self._token_scores(features.take(packing.order, axis=0))
+        scores = self._token_scores(features)
+        packing = Packing(_piece_lengths(scores, lengths))
+        best = scores.take(packing.order, axis=0)
         best[packing.steps[0]] += self.transitions[0]
         links, moves = packing.links(), self.transitions[:, :, None]
         for before, step in links:
             so_far = np.ascontiguousarray(best[before].T)
-            # Only differences matter, and keeping scores near zero keeps them precise in a sequence of any length.
-            so_far = so_far - so_far.max(axis=0)
             best[step] += (so_far[:, None] + moves).max(axis=0).T
 
         arrivals = np.ascontiguousarray(self.transitions.T)
@@ -117,5 +122,15 @@ class ChainModel:
         return scores
 
 
+def _piece_lengths(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    starts, is_long = np.cumsum(lengths) - lengths, lengths > 2 * STRETCH
+    cuts = [starts, [len(scores)]]
+    for start, count in zip(starts[is_long], lengths[is_long] // STRETCH):
+        stretches = scores[start : start + count * STRETCH].reshape(count, STRETCH, -1)
+        leads = stretches[:, :, 0] - stretches[:, :, 1:].max(axis=2, initial=-np.inf)
+        cuts.append(start + STRETCH * np.arange(count) + leads.argmax(axis=1))
+    return np.diff(np.unique(np.concatenate(cuts)))
+
+
 def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)

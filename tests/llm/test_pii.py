@@ -98,6 +98,13 @@ def test_accuracy_on_held_out_lines(spark, tagger):
     assert len(found & wanted) >= 0.9 * max(len(found), len(wanted))
 
 
+def test_an_endless_line_is_tagged_in_pieces_as_it_would_be_whole(spark, tagger, monkeypatch):
+    line = Characters([" ".join(row.text for row in starter_examples(spark, rows=400, seed=2).collect()).encode()])
+    in_pieces = tagger.tag(line)
+    monkeypatch.setattr("termwatch.llm.crf.STRETCH", 10**9)
+    assert in_pieces == tagger.tag(line) and len(in_pieces[0]) > 200
+
+
 def test_patterns_and_tagger_together_mask_a_text(spark, tagger):
     texts = {
         "😀 Ask Dr. Ada Quill at ada@example.org or (555) 010-4477.": "😀 Ask Dr. [NAME] at [EMAIL] or [TELEPHONE].",
