@@ -96,10 +96,10 @@ def unit_hash(*columns: ColumnOrName) -> Column:
 
 def bounded_sample(rows: DataFrame, size: int) -> pa.Table:
     """Fetch the `size` distinct rows of the lowest hash, for fitting a model. The layout plays no part."""
-    distinct, draw = rows.distinct(), unit_hash(*rows.columns)
-    # Without this cut, every task would send `size` rows.
-    likely = distinct.where(draw < (2 * size + 100) / max(1, distinct.count()))
-    return likely.orderBy(draw).limit(size).toArrow()
+    draw = unit_hash(*rows.columns)
+    # Without this generous cut, all rows would be shuffled and every task would send `size` of them.
+    likely = draw < (2 * size + 100) / max(1, rows.agg(F.approx_count_distinct(draw)).first()[0])
+    return rows.where(likely).distinct().orderBy(draw).limit(size).toArrow()
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
