@@ -7,16 +7,16 @@ allow. Documents without links have no preference, so they are placed last, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import sum_or_zero
 from termwatch.functions.columns import ColumnOrName, as_column, named
-from termwatch.llm.execution import constant_table, keyed_rows, operator_scope, text_bytes, unpack_rows
+from termwatch.llm.execution import constant_table, operator_scope, text_bytes, unpack_rows
 from termwatch.operators.joins import lookup, mark_listed
 from termwatch.operators.ranking import total_ahead
 from termwatch.sources.files import Folder, Location
@@ -29,6 +29,8 @@ _LOTS_IN_ALL = 8192
 _LOT = ("shard", "target", "gain_level", "lot")
 # Running totals are taken in 2^14 hash ranges, or in 2^10 for each shard.
 _RANGE_BITS, _SHARD_RANGE_BITS = 14, 10
+# The rows of one id are placed as a unit, unless there are more of them than this.
+MAX_ROWS_TOGETHER = 16
 
 
 def equal_text_links(docs: DataFrame, digest: ColumnOrName | None = None) -> DataFrame:
@@ -54,18 +56,20 @@ def assign_shards(
 
     Shards are even in `size`, by default the text's bytes plus 1: moves keep them within `slack` of the mean, and
     dealing is exact to one document. A null text has no bytes and a null size is 0. Rows that share an id, or have
-    none, stay together in consecutive slots. Repeated links count once; those to itself or to a null or unknown id
-    don't draw a document. Ties go to the lower shard, and reruns agree. The added columns replace any of the same
-    name, and an empty table stays empty. Every pass leaves a valid assignment; more of them only cut fewer links.
+    none, stay together in consecutive slots; beyond `MAX_ROWS_TOGETHER` the id is crowded, and they are dealt one by
+    one. Repeated links count once; those to itself or to a null, unknown or crowded id don't draw a document. Ties
+    go to the lower shard, and reruns agree. The added columns replace any of the same name, and an empty table stays
+    empty. Every pass leaves a valid assignment; more of them only cut fewer links.
     """
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and slack can't be negative")
     size = F.length(text_bytes()).cast("long") + 1 if size is None else as_column(size).cast("long")
     with operator_scope(docs.sparkSession) as keep:
-        ends = [F.struct(*named(node=one, neighbour=other)) for one, other in (("src", "dst"), ("dst", "src"))]
+        src, dst = _node("src"), _node("dst")
+        ends = [F.struct(*named(node=one, neighbour=other)) for one, other in ((src, dst), (dst, src))]
         arcs = materialize(links.where("src != dst").select(F.inline(F.array(*ends))).distinct())
-        by_id = docs.select(*named(node="doc_id", size=size)).groupBy("node")
-        weights = by_id.agg(*named(size=sum_or_zero("size"), rows=F.count("*")))
+        rows = _rows_by_node(docs, size, keep)
+        weights = rows.groupBy("node").agg(*named(size=sum_or_zero("size"), rows=F.count("*")))
         nodes = materialize(mark_listed(weights, arcs, "node", "linked"))
         totals = dict(nodes.groupBy("linked").sum("size").collect())
         linked_size, free_size = totals.get(True, 0), totals.get(False, 0)
@@ -75,11 +79,11 @@ def assign_shards(
         labels = _propagate(labels, arcs, quotas, max_passes)
         placed = materialize(labels.unionByName(_top_up(nodes.where("NOT linked"), quotas)))
         slots = _in_hash_order(placed, "rows", ["shard"], _SHARD_RANGE_BITS)
-        places = keep(slots.select(F.struct("node").alias("key"), "shard", F.col("_ahead").alias("first_slot")))
+        places = keep(slots.select("node", "rows", "shard", F.col("_ahead").alias("first_slot")))
 
-    rows = keyed_rows(docs, F.struct(F.col("doc_id").alias("node"))).join(places, "key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    return unpack_rows(rows.withColumn("slot", F.col("first_slot") + copy), shard="shard", slot="slot")
+    by_content = Window.partitionBy("node").orderBy(F.when(F.col("rows") > 1, _content()))
+    slot = F.col("first_slot") + F.row_number().over(by_content) - 1
+    return unpack_rows(rows.join(places, "node").withColumn("slot", slot), shard="shard", slot="slot")
 
 
 def write_shards(assigned: DataFrame, folder: Folder) -> None:
@@ -139,6 +143,30 @@ class Quotas:
         return np.maximum(0, levels.min() - self.loads)
 
 
+def _node(doc_id: ColumnOrName, piece: Column | None = None) -> Column:
+    """What is placed as a unit: an id, null or not, or one `piece` of a crowded id."""
+    return F.struct(*named(doc_id=doc_id, piece=F.lit(piece).cast("long")))
+
+
+def _content() -> Column:
+    """A hash of the whole `row`. It goes by way of text, because maps have no hash of their own."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
+def _rows_by_node(docs: DataFrame, size: Column, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each whole `row` with its `size` and `node`. Every row of a crowded id is a node of its own."""
+    rows = docs.select(*named(node=_node("doc_id"), size=size, row=F.struct("*")))
+    crowded = keep(rows.groupBy("node").count().where(F.col("count") > MAX_ROWS_TOGETHER).select("node"))
+    if crowded.isEmpty():
+        return rows
+    # Equal rows are numbered task by task. It doesn't matter which gets which number, so the layout has no effect.
+    tags = {"content": _content(), "task": F.spark_partition_id(), "one": F.lit(1)}
+    tagged = materialize(lookup(rows, crowded, "node", "left_semi").withColumns(tags))
+    numbered = total_ahead(tagged, "one", ["content"], F.col("task"), "task")
+    pieces = keep(numbered.select(_node("node.doc_id", F.xxhash64("content", "_ahead")).alias("node"), "size", "row"))
+    return lookup(rows, crowded, "node", "left_anti").unionByName(pieces)
+
+
 def _propagate(labels: DataFrame, arcs: DataFrame, quotas: Quotas, max_passes: int) -> DataFrame:
     """Move nodes until none wants to, or until none could in two passes running."""
     lots_per_pair, idle_passes = max(1, _LOTS_IN_ALL // len(quotas.loads) ** 2), 0

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
@@ -45,6 +46,24 @@ def test_a_group_too_large_for_a_shard_is_spread(spark, random, scattered):
     assert max(Counter(row.shard for row in rows if row.doc_id % 3 == 0).values()) > 2 * 500 / 8
 
 
+@pytest.mark.parametrize("crowded_id", [None, 1])
+def test_an_id_on_half_of_the_rows_is_spread_alike_in_any_layout(spark, random, scattered, crowded_id):
+    rows = [(number, prose(random, 10)) for number in (*range(2, 800), 2, 2)]
+    rows += [(crowded_id, prose(random, 10)) for _ in range(300)] + [(crowded_id, rows[0][1])] * 500
+
+    def assigned(docs):
+        return assign_shards(docs, equal_text_links(docs), 8, max_passes=1)
+
+    result = assigned(documents(spark, rows))
+    placed = result.select("doc_id", "text", "shard", "slot").collect()
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+    assert np.abs(shard_sizes(placed, 8) - 1).max() <= 0.01
+    assert len({row.shard for row in placed if row.doc_id == 2}) == 1
+    assert_other_columns_survive(result, "shard", "slot")
+    again = assigned(documents(spark, rows[::-1]).repartition(3, "text"))
+    assert Counter(again.select("doc_id", "text", "shard", "slot").collect()) == Counter(placed)
+
+
 def test_equal_texts_end_up_together_in_even_shards(spark, medium):
     manifest = queries.shard_manifest(spark, medium)
     rows = manifest.join(queries.read_table(spark, medium, "documents"), "doc_id").collect()
