@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import sum_or_zero
-from termwatch.functions.columns import ColumnOrName, as_column, first_match
-from termwatch.llm.execution import join_rows, operator_scope, unit_hash, unpack_rows
+from termwatch.functions.columns import ColumnOrName, as_column, first_match, named
+from termwatch.llm.execution import document_key, operator_scope, unit_hash, unpack_rows
+from termwatch.operators.joins import lookup
 from termwatch.operators.ranking import nulls_last, total_ahead
 from termwatch.sources.scratch import materialize
 
@@ -40,23 +41,29 @@ def word_count(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, mixture: Mixture, size: ColumnOrName | None = None, identity: ColumnOrName | None = None
+) -> DataFrame:
     """The mixed corpus: every row, unchanged, as many times as `plan_mixture` says."""
-    planned = _with_copies(docs, mixture, size)
+    planned = _with_copies(docs, mixture, size, identity)
     return unpack_rows(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
 
 
-def plan_mixture(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None = None) -> DataFrame:
+def plan_mixture(
+    docs: DataFrame, mixture: Mixture, size: ColumnOrName | None = None, identity: ColumnOrName | None = None
+) -> DataFrame:
     """Add to each row its source's `source_size` and `target`, and its own number of `copies` in the mix.
 
     A source's rate is its target over its size. A document gets the whole part of that rate, and one more copy with
-    the probability of the fraction, drawn from a hash of the seed, its id and its source.
+    the probability of the fraction, drawn from a hash of the seed, its source and its `identity`, by default its id
+    and text. So documents draw independently even if their ids are null or shared.
 
     `size` is a document's number of tokens, by default the `word_count` of its whole text; null is 0. Null is a source
-    like any other, and a source of size 0 gets no copies. Repeated rows all count, and rows of one source that share
-    an id, or have none, share their draw. The added columns replace any of the same name. An empty table stays empty.
+    like any other, and a source of size 0 gets no copies. Repeated rows all count, and share their draw. The added
+    columns replace any of the same name. An empty table stays empty.
     """
-    return unpack_rows(_with_copies(docs, mixture, size), source_size="source_size", target="target", copies="copies")
+    planned = _with_copies(docs, mixture, size, identity)
+    return unpack_rows(planned, source_size="source_size", target="target", copies="copies")
 
 
 def source_targets(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None = None) -> DataFrame:
@@ -88,9 +95,13 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     return placed.withColumn("weight", F.lit([*map(float, weights)])[(F.col("_ahead") % len(weights)).cast("int")])
 
 
-def _with_copies(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None) -> DataFrame:
+def _with_copies(
+    docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, identity: ColumnOrName | None
+) -> DataFrame:
     key = F.struct(F.col("source").alias("source"))
     targets = source_targets(docs, mixture, size).select(key.alias("key"), "source_size", "target")
+    draw = unit_hash(F.lit(mixture.seed), "source", document_key() if identity is None else identity)
+    rows = docs.select(*named(key=key, draw=draw, row=F.struct("*")))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    extra = unit_hash(F.lit(mixture.seed), "row.source", "row.doc_id") < rate - F.floor(rate)
-    return join_rows(docs, key, targets).withColumn("copies", F.floor(rate) + extra.cast("long"))
+    extra = F.col("draw") < rate - F.floor(rate)
+    return lookup(rows, targets, "key").withColumn("copies", F.floor(rate) + extra.cast("long"))

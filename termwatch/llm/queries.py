@@ -23,7 +23,7 @@ from termwatch.llm import (
     simhash,
     substrings,
 )
-from termwatch.llm.execution import text_bytes
+from termwatch.llm.execution import document_key, text_bytes
 from termwatch.llm.pii_examples import starter_examples
 from termwatch.llm.pii_patterns import PATTERN_KINDS
 from termwatch.sources.files import Folder, Location
@@ -107,8 +107,8 @@ def quality_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Show how many words the mix takes from each document, next to its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
-    planned = mixing.plan_mixture(sizes, MIXTURE, "size")
+    sizes = materialize(docs.select("doc_id", "source", *named(size=mixing.word_count(), identity=document_key())))
+    planned = mixing.plan_mixture(sizes, MIXTURE, "size", "identity")
     taken = F.col("size") * F.col("copies")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 

@@ -38,6 +38,12 @@ def test_copies_are_the_whole_rate_and_a_draw_that_ignores_the_layout(spark, sca
     assert_other_columns_survive(planned, "source_size", "target", "copies")
 
 
+@pytest.mark.parametrize("shared_id", [None, 1])
+def test_documents_without_an_id_of_their_own_still_meet_the_target(spark, shared_id):
+    docs = documents(spark, [(shared_id, f"text {number}", "web") for number in range(4000)])
+    assert mix_sources(docs, Mixture((1,), total=1.5)).count() == pytest.approx(6000, rel=0.02)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "silent"), (2, " \t", "silent"), (None, "a b", "web"), (3, "", "web")]
     rows += [(4, "word " * 200_000, "web")] * 2
