@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, through multi-index hashing of learned binary codes.
 
 A rotation learned by iterative quantisation (Gong and Lazebnik, 2011) turns vectors into codes, and each of a
-code's m substrings has a hash table. A code within m * (r + 1) - 1 bits of a query's is within r bits of it in some
+code's m substrings has a table. A code within m * (r + 1) - 1 bits of a query's is within r bits of it in some
 substring, so probing every table at radius r retrieves all such codes (Norouzi, Punjani and Fleet, 2012). The
 radius grows until enough codes lie inside, and these are reranked by their original vectors.
 
@@ -12,7 +12,9 @@ product, and further by id into shards of bounded size. Each block of queries vi
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import named
-from termwatch.llm.arrays import expand_ranges
 from termwatch.llm.execution import bounded_sample, constant_table, operator_scope
 from termwatch.sources.scratch import materialize
 
 # The vectors of one shard differ in length by at most this factor.
 LENGTH_RATIO = 1.1
 _ROTATION_STEPS = 15
+_BITMAP_WORD = np.dtype("<u8")
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -71,39 +73,47 @@ class Encoder:
 
 
 class MultiIndex:
-    """One table per substring, from its value to the rows that have it."""
+    """One table per substring, from a value and a radius to the bitmap of the rows whose substring is that close.
+
+    A table is stored by the two halves of its substring. A probe then combines a few bitmaps, one for each way of
+    sharing the radius between the halves, where it would otherwise look up thousands of values one by one.
+    """
 
     def __init__(self, codes: np.ndarray, substring_bits: int) -> None:
         self._rows, self._tables = codes.shape
         self._words = _packed(codes).T.copy()
-        self._table_starts = np.arange(self._tables) << substring_bits
-        slots = (codes + self._table_starts).ravel()
-        self._postings = np.argsort(slots) // self._tables
-        self._sizes = np.bincount(slots, minlength=self._tables << substring_bits)
-        self._firsts = np.cumsum(self._sizes) - self._sizes
-        flipped = np.bitwise_count(np.arange(1 << substring_bits))
-        self._shells = [np.flatnonzero(flipped == radius) for radius in range(substring_bits + 1)]
+        self._high_bits, self._low_bits = (substring_bits + 1) // 2, substring_bits // 2
+        highs, lows = np.divmod(codes, 1 << self._low_bits)
+        self._highs, self._lows = _ball_bitmaps(highs, self._high_bits), _ball_bitmaps(lows, self._low_bits)
 
     def nearest(self, code: np.ndarray, wanted: int) -> np.ndarray:
         """All rows inside the smallest Hamming radius around `code` that holds `wanted` rows, or every row."""
-        wanted = min(wanted, self._rows)
-        home, words = code + self._table_starts, _packed(code[None]).T
-        seen = np.zeros(self._rows, bool)
+        wanted, words = min(wanted, self._rows), _packed(code[None]).T
+        seen = np.zeros(self._highs.shape[-1], _BITMAP_WORD)
         rows, distances = np.empty(0, np.intp), np.empty(0, np.uint16)
-        radius = self._tables * len(self._shells)
-        for flipped, flips in enumerate(self._shells):
+        radius = self._tables * (self._high_bits + self._low_bits)
+        for flipped, by_table in enumerate(self.probe(code)):
             # Each table that is probed one bit further makes the search complete for one more bit of radius.
-            tables = radius + 1 - self._tables * flipped
-            if tables <= 0 or len(rows) == self._rows:
-                break
-            slots, known = (home[:tables, None] ^ flips).ravel(), seen.copy()
-            seen[self._postings.take(expand_ranges(self._firsts.take(slots), self._sizes.take(slots)))] = True
-            new = np.flatnonzero(seen & ~known)
+            found = np.bitwise_or.reduce(by_table[: radius + 1 - self._tables * flipped])
+            new = np.flatnonzero(np.unpackbits((found & ~seen).view(np.uint8), bitorder="little").view(bool))
+            seen |= found
             measured = np.bitwise_count(self._words.take(new, axis=1) ^ words).sum(axis=0, dtype=np.uint16)
-            rows, distances = np.append(rows, new), np.append(distances, measured)
+            rows, distances = np.concatenate([rows, new]), np.concatenate([distances, measured])
             if len(rows) >= wanted:
-                radius = int(np.searchsorted(np.cumsum(np.bincount(distances)), wanted))
-        return rows[distances <= radius]
+                radius = int(np.partition(distances, wanted - 1)[wanted - 1])
+                inside = np.flatnonzero(distances <= radius)
+                rows, distances = rows.take(inside), distances.take(inside)
+            if radius < self._tables * (flipped + 1):
+                break
+        return rows
+
+    def probe(self, code: np.ndarray) -> Iterator[np.ndarray]:
+        """For each radius from 0, every table's bitmap of the rows within that radius of the code's substring."""
+        tables, (high, low) = np.arange(self._tables), np.divmod(code, 1 << self._low_bits)
+        highs, lows = self._highs[:, tables, high], self._lows[:, tables, low]
+        for radius in range(self._high_bits + self._low_bits + 1):
+            shares = range(max(0, radius - self._low_bits), min(radius, self._high_bits) + 1)
+            yield reduce(np.bitwise_or, (highs[share] & lows[radius - share] for share in shares))
 
 
 def nearest_neighbours(
@@ -189,6 +199,18 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _ball_bitmaps(values: np.ndarray, bits: int) -> np.ndarray:
+    """By radius, column and value, the bitmap of the rows whose value in that column differs by at most the radius."""
+    rows, columns = np.indices(values.shape)
+    exact = np.zeros((values.shape[1], 1 << bits, math.ceil(len(values) / 64)), _BITMAP_WORD)
+    np.bitwise_or.at(exact, (columns, values, rows // 64), 1 << (rows % 64).astype(_BITMAP_WORD))
+    balls = np.repeat(exact[None], bits + 1, axis=0)
+    for own in balls.swapaxes(0, 1):
+        for bit in range(bits):
+            own[1:] |= own[:-1].take(np.arange(1 << bits) ^ (1 << bit), axis=1)
+    return balls
+
+
 def _packed(codes: np.ndarray) -> np.ndarray:
     """The substrings four to a 64-bit word, for counting differing bits."""
     padded = np.zeros((len(codes), 4 * math.ceil(codes.shape[1] / 4)), np.uint16)

@@ -22,6 +22,15 @@ def test_probing_retrieves_every_code_within_the_radius(wanted):
         assert sorted(index.nearest(code, wanted)) == np.flatnonzero(distances <= radius).tolist()
 
 
+@pytest.mark.parametrize("bits", [1, 6, 13, 16])
+def test_each_table_gives_exactly_the_rows_within_each_radius(bits):
+    codes = np.random.default_rng(4).integers(0, 1 << bits, (130, 3)).astype(np.uint16)
+    probes = np.ascontiguousarray(list(MultiIndex(codes, bits).probe(codes[0])))
+    listed = np.unpackbits(probes.view(np.uint8), axis=2, bitorder="little")
+    within = np.bitwise_count(codes ^ codes[0]).T <= np.arange(bits + 1)[:, None, None]
+    assert np.array_equal(np.argwhere(listed), np.argwhere(within))
+
+
 def test_the_learned_rotation_quantises_better_than_a_random_one():
     random = np.random.default_rng(2)
     vectors = random.normal(size=(12, 32))[random.integers(0, 12, 1000)] + random.normal(0, 0.2, (1000, 32))
