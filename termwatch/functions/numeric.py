@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -17,6 +18,9 @@ COMPARED_PLACES = 9
 # A few units in the last place: what a handful of operations on exact sums can lose.
 _HALF_TOLERANCE = 1e-15
 
+# Outliers are told apart up to this many times the width of their usual span.
+_FARTHEST_OUTLIER = 1e12
+
 
 def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
@@ -82,6 +86,13 @@ def value_bin(value: ColumnOrName, low: float, high: float, bins: int) -> Column
     return F.floor(clip((as_column(value) - low) / (high - low) * bins, -1, bins + 1))
 
 
+def open_bin(value: ColumnOrName, low: float, high: float, bins: int) -> Column:
+    """Like `value_bin`, but outliers are spread too: either side has as many bins again, which widen with distance."""
+    place = clip((as_column(value) - low) / (high - low), -_FARTHEST_OUTLIER, _FARTHEST_OUTLIER)
+    below, above = (F.log1p(F.greatest(beyond, F.lit(0.0))) for beyond in (-place, place - 1))
+    return F.floor((clip(place, 0.0, 1.0) + (above - below) / math.log1p(_FARTHEST_OUTLIER)) * bins)
+
+
 def percent_label(rate: ColumnOrName) -> Column:
     """A rate as text such as '41.0%'."""
     percent = round_half_up(as_column(rate) * 100, 1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import named, one_row_each
-from termwatch.functions.numeric import nan_to_null, value_bin
+from termwatch.functions.numeric import nan_to_null, open_bin, value_bin
 from termwatch.operators.joins import lookup
 from termwatch.operators.ranking import total_ahead
 from termwatch.sources.scratch import materialize
@@ -28,25 +28,29 @@ Span = tuple[float, float]
 
 
 def exact_quantiles(
-    rows: DataFrame, spans: Mapping[str, Span], probabilities: Sequence[float], bins: int = BINS
+    rows: DataFrame,
+    spans: Mapping[str, Span],
+    probabilities: Sequence[float] | Mapping[str, Sequence[float]],
+    bins: int = BINS,
 ) -> dict[str, list[float | None]]:
     """The linearly interpolated quantiles of each column in `spans`, or None for a column without values.
 
     A column's span is the range where its values usually lie. It only guides the first pass: finite values
     outside it count like any other. Null and NaN are skipped. `rows` is read more than once, so it should be
-    a stored table.
+    a stored table. The `probabilities` are the same for all columns, or are given by column.
     """
+    asked = probabilities if isinstance(probabilities, Mapping) else dict.fromkeys(spans, probabilities)
     pending = {
         (column, probability, side): span
         for column, span in spans.items()
-        for probability in probabilities
+        for probability in asked[column]
         for side in (math.floor, math.ceil)
     }
     found, population = {}, {}
     while pending:
         searches = sorted({(column, span) for (column, _, _), span in pending.items()})
         narrowed = {}
-        for hit in _bins_near_quantiles(rows, searches, probabilities, bins):
+        for hit in _bins_near_quantiles(rows, searches, sorted({probability for _, probability, _ in pending}), bins):
             for wanted, span in pending.items():
                 column, probability, side = wanted
                 position = side(probability * (hit.population - 1))
@@ -67,7 +71,7 @@ def exact_quantiles(
         below, above = found[column, probability, math.floor], found[column, probability, math.ceil]
         return below + (above - below) * (probability * (population[column] - 1) % 1)
 
-    return {column: [interpolated(column, probability) for probability in probabilities] for column in spans}
+    return {column: [interpolated(column, probability) for probability in asked[column]] for column in spans}
 
 
 def with_group_medians(
@@ -79,7 +83,7 @@ def with_group_medians(
     """
     group, is_known = F.struct(*keys).alias("_group"), F.isnotnull(value)
     tallies = materialize(rows.where(is_known).groupBy(group, value).agg(row_count().alias("_copies")))
-    placed = total_ahead(tallies, "_copies", ["_group"], value_bin(value, *span, GROUP_BINS), value)
+    placed = total_ahead(tallies, "_copies", ["_group"], open_bin(value, *span, GROUP_BINS), value)
     middles = tallies.groupBy("_group").agg(((F.sum("_copies") - 1) / 2).alias("_middle"))
     below, above = (F.max(F.when(F.col("_ahead") <= side("_middle"), F.col(value))) for side in (F.floor, F.ceil))
     medians = lookup(placed, middles, "_group").groupBy("_group").agg(((below + above) / 2).alias(name))

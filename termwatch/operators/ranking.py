@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import ColumnOrName, as_column
-from termwatch.functions.numeric import comparable, value_bin
+from termwatch.functions.numeric import comparable, open_bin
 from termwatch.operators.joins import lookup
 from termwatch.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def rank_descending(
     order = F.coalesce(0.0 - comparable(score), F.lit(float("inf")))
     scored = materialize(rows.withColumn("_order", order))
     tallies = scored.groupBy(*within, "_order").agg(row_count().alias("_copies"))
-    counted = total_ahead(tallies, "_copies", within, value_bin("_order", -high, -low, SCORE_RANGES), "_order")
+    counted = total_ahead(tallies, "_copies", within, open_bin("_order", -high, -low, SCORE_RANGES), "_order")
     tie = F.struct(*within, "_order").alias("_tie")
     ranks = counted.select(tie, (F.col("_ahead") + 1).cast("int").alias(name))
     return lookup(scored.select(*rows.columns, tie), ranks, "_tie").drop("_tie")
