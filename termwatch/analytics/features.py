@@ -17,7 +17,7 @@ from termwatch.functions.days import days_since
 from termwatch.functions.numeric import add_up, clip, comparable, number
 from termwatch.operators import rollup
 from termwatch.operators.joins import enrich, lookup
-from termwatch.operators.quantiles import exact_quantiles
+from termwatch.operators.quantiles import Span, exact_quantiles
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.schemas import SCHOOLS, STUDENT_FEATURES, STUDENTS
 from termwatch.sources.scratch import materialize
@@ -128,11 +128,16 @@ def learner_measures(
     return with_activity_and_risk(assessed, event_features(events, settings), settings)
 
 
+def imputed_spans(measures: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Span]:
+    """Those columns of `measures` that take a median where they are unobserved, with their usual ranges."""
+    spans = {"avg_accuracy": settings.ranges.accuracy, "avg_assessment_score": settings.ranges.score}
+    return {name: span for name, span in spans.items() if name in measures.columns}
+
+
 def cohort_medians(measures: DataFrame, settings: Settings = DEFAULTS) -> dict[str, float | None]:
     """The exact medians of observed accuracy and score, as far as the stored `measures` have those columns."""
-    spans = {"avg_accuracy": settings.ranges.accuracy, "avg_assessment_score": settings.ranges.score}
-    present = {name: span for name, span in spans.items() if name in measures.columns}
-    return {name: median for name, (median,) in exact_quantiles(measures, present, [0.5]).items()}
+    quantiles = exact_quantiles(measures, imputed_spans(measures, settings), [0.5])
+    return {name: median for name, (median,) in quantiles.items()}
 
 
 def fill_medians(measures: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -64,15 +64,14 @@ def _learner_figures(member: Column) -> dict[str, Column]:
     return {"students": F.count_if(member), "dropout_rate": known_share("dropped_out", among=member)}
 
 
-def _momentum_figures() -> Figures:
+def _momentum_groups() -> dict[str, Column]:
     momentum = F.col("engagement_momentum")
-    return _of_groups({"declining": momentum < 0, "improving": momentum > 0}, _learner_figures)
+    return {"declining": momentum < 0, "improving": momentum > 0}
 
 
-def _connectivity_figures() -> Figures:
+def _connectivity_groups() -> dict[str, Column]:
     internet = F.col("internet_quality")
-    groups = {"poor_internet": internet == labels.POOR_INTERNET, "good_internet": internet == labels.GOOD_INTERNET}
-    return _of_groups(groups, _learner_figures)
+    return {"poor_internet": internet == labels.POOR_INTERNET, "good_internet": internet == labels.GOOD_INTERNET}
 
 
 def _quartile_figures(rankings: DataFrame) -> Figures:
@@ -99,12 +98,12 @@ def _extreme_figures() -> Figures:
 
 def dropout_by_momentum(features: DataFrame) -> DataFrame:
     """Dropout among learners whose sessions fell, and among those whose sessions rose."""
-    return _as_rows(features, _momentum_figures(), "momentum")
+    return _as_rows(features, _of_groups(_momentum_groups(), _learner_figures), "momentum")
 
 
 def dropout_by_connectivity(students: DataFrame) -> DataFrame:
     """Dropout among learners with poor internet, and among those with good internet."""
-    return _as_rows(students, _connectivity_figures(), "connectivity")
+    return _as_rows(students, _of_groups(_connectivity_groups(), _learner_figures), "connectivity")
 
 
 def quartile_comparison(rankings: DataFrame) -> DataFrame:
@@ -118,15 +117,20 @@ def school_extremes(rankings: DataFrame) -> DataFrame:
     return extremes.withColumnsRenamed({"name": "school_name", "index": "engagement_index"})
 
 
-def _learner_totals(segments: DataFrame, settings: Settings) -> DataFrame:
+def _learner_totals(segments: DataFrame, settings: Settings, **groups: Column) -> DataFrame:
+    """The figures of all learners and of the largest segment, and the dropout rate of any `groups`, in one scan."""
+    outcomes = {group: F.when(member, F.col("dropped_out")) for group, member in groups.items()}
     by_segment = segments.groupBy("engagement_segment").agg(
         *named(
             size=row_count(),
             left=F.count_if("dropped_out"),
             known=F.count("dropped_out"),
             high_risk=F.count_if(is_high_risk(settings)),
+            **{f"{group}_left": F.count_if(outcome) for group, outcome in outcomes.items()},
+            **{f"{group}_known": F.count(outcome) for group, outcome in outcomes.items()},
         )
     )
+    rates = {f"{group}_dropout_rate": F.try_divide(F.sum(f"{group}_left"), F.sum(f"{group}_known")) for group in groups}
     largest_first = F.struct(-F.col("size"), "engagement_segment")
     return by_segment.agg(
         *named(
@@ -136,6 +140,7 @@ def _learner_totals(segments: DataFrame, settings: Settings) -> DataFrame:
             largest_segment=F.min_by("engagement_segment", largest_first),
             largest_segment_students=F.max("size"),
             largest_segment_dropout_rate=F.min_by(F.try_divide("left", "known"), largest_first),
+            **rates,
         )
     )
 
@@ -147,10 +152,8 @@ def program_summary(segments: DataFrame, rankings: DataFrame, settings: Settings
 
 def key_findings(segments: DataFrame, rankings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with every figure that the findings quote. Figures of empty groups are null."""
-    of_learners = {**_momentum_figures(), **_connectivity_figures()}
     of_schools = {**_quartile_figures(rankings), **_extreme_figures()}
     return side_by_side(
-        _learner_totals(segments, settings),
-        segments.agg(*_as_columns(of_learners)),
+        _learner_totals(segments, settings, **_momentum_groups(), **_connectivity_groups()),
         rankings.agg(row_count().alias("schools"), *_as_columns(of_schools)),
     ).select(*FINDINGS_COLUMNS)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from termwatch import labels
 from termwatch.analytics.engagement_index import index_quartiles
-from termwatch.analytics.features import feature_table, impute_medians, is_high_risk, learner_measures
+from termwatch.analytics.features import feature_table, fill_medians, imputed_spans, is_high_risk, learner_measures
 from termwatch.functions.aggregates import known_share, row_count
 from termwatch.functions.columns import first_match, named, one_row_each, translate
 from termwatch.functions.numeric import at_least, at_most, number
 from termwatch.operators.joins import stack
-from termwatch.operators.quantiles import exact_quantiles
+from termwatch.operators.quantiles import Span, exact_quantiles
 from termwatch.settings import DEFAULTS, Settings
+from termwatch.sources.scratch import materialize
 
 # The features that decide a learner's segment.
 SEGMENT_INPUTS = ("engagement_rate", "engagement_momentum", "avg_assessment_score", "risk_score")
@@ -21,8 +22,23 @@ SEGMENT_INPUTS = ("engagement_rate", "engagement_momentum", "avg_assessment_scor
 
 def engagement_cutoffs(features: DataFrame, settings: Settings = DEFAULTS) -> list[float | None]:
     """The engagement rates up to which a learner counts as low, and from which as high."""
-    wanted = [settings.segments.low_engagement, settings.segments.high_engagement]
-    return exact_quantiles(features, {"engagement_rate": (0.0, 1.0)}, wanted)["engagement_rate"]
+    return _cutoffs_and_medians(features, {}, settings)[0]
+
+
+def _cutoffs_and_medians(
+    stored: DataFrame, median_spans: dict[str, Span], settings: Settings
+) -> tuple[list[float | None], dict[str, float | None]]:
+    cuts = [settings.segments.low_engagement, settings.segments.high_engagement]
+    wanted = dict.fromkeys(median_spans, [0.5]) | {"engagement_rate": cuts}
+    found = exact_quantiles(stored, median_spans | {"engagement_rate": (0.0, 1.0)}, wanted)
+    return found["engagement_rate"], {name: found[name][0] for name in median_spans}
+
+
+def impute_and_segment(measures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`impute_medians` and then `assign_segments`, with one search for both the medians and the cut-offs."""
+    stored = materialize(measures)
+    cutoffs, medians = _cutoffs_and_medians(stored, imputed_spans(stored, settings), settings)
+    return _with_segments(fill_medians(stored, medians), cutoffs, settings)
 
 
 def assign_segments(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,8 +47,12 @@ def assign_segments(features: DataFrame, settings: Settings = DEFAULTS) -> DataF
     The most pressing need decides: fading or low engagement first, then failing scores. Only learners with
     neither can be high performers.
     """
+    return _with_segments(features, engagement_cutoffs(features, settings), settings)
+
+
+def _with_segments(features: DataFrame, cutoffs: list[float | None], settings: Settings) -> DataFrame:
     rules, score = settings.segments, F.col("avg_assessment_score")
-    low, high = engagement_cutoffs(features, settings)
+    low, high = cutoffs
     slipping = at_most("engagement_rate", low) | (F.col("engagement_momentum") < 0) | is_high_risk(settings)
     segment = first_match(
         [
@@ -54,8 +74,8 @@ def segmented_features(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The feature table with segments, from clean tables. The cut-offs are found before the schools are joined."""
-    imputed = impute_medians(learner_measures(students, events, assessments, settings), settings)
-    return feature_table(assign_segments(imputed, settings), schools, settings, ["engagement_segment", "segment_order"])
+    segmented = impute_and_segment(learner_measures(students, events, assessments, settings), settings)
+    return feature_table(segmented, schools, settings, ["engagement_segment", "segment_order"])
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:

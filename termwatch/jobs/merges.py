@@ -277,8 +277,7 @@ def term_restatement(
 
         schools, *starting = (table.read(as_of=0) for table in stored)
         inputs = dict.fromkeys(["student_id", *engagement_index.LEARNER_INPUTS, *segments.SEGMENT_INPUTS])
-        measures = features.impute_medians(features.learner_measures(*starting, settings).select(*inputs), settings)
-        earlier = segments.assign_segments(measures, settings)
+        earlier = segments.impute_and_segment(features.learner_measures(*starting, settings).select(*inputs), settings)
         compared = ("school_id", "risk_score", "engagement_segment", "school_index")
         before = outcomes(earlier, engagement_index.school_rankings(earlier, schools, settings)).select(
             "student_id", *[F.col(name).alias(f"{name}_before") for name in compared]

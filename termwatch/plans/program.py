@@ -43,8 +43,11 @@ class Program:
         self.settings = settings
         self._store = TableStore(spark, data_dir.output_dir) if isinstance(data_dir, Refreshed) else None
 
+    def _is_written(self, name: str) -> bool:
+        return self._store is not None and self._store.has(name)
+
     def _written_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return self._store.read(name) if self._store and self._store.has(name) else compute()
+        return self._store.read(name) if self._is_written(name) else compute()
 
     @property
     def schools(self) -> DataFrame:
@@ -109,10 +112,9 @@ class Program:
 
     def segments(self, *columns: str) -> DataFrame:
         """Each learner's segment, along with at least these features."""
-        return self._written_or(
-            tables.SEGMENTS,
-            lambda: segments.assign_segments(self.features(*columns, *segments.SEGMENT_INPUTS), self.settings),
-        )
+        wanted = list(dict.fromkeys([*columns, *segments.SEGMENT_INPUTS]))
+        segment = segments.assign_segments if self._is_written(tables.FEATURES) else segments.impute_and_segment
+        return self._written_or(tables.SEGMENTS, lambda: segment(self.measures.select(wanted), self.settings))
 
     def rankings(self, learners: DataFrame | None = None) -> DataFrame:
         """The schools' three-part index. Pass `learners` if their features are already at hand."""
