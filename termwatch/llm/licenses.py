@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import ColumnOrName, named
 from termwatch.llm.known_licenses import CATEGORIES, known_licenses
 from termwatch.operators.joins import lookup
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import materialize, scratch_scope
 
 # A catalogue of up to this many digests is broadcast. A larger one is joined by a shuffle of the digests.
 MAX_BROADCAST_DIGESTS = 200_000
@@ -55,38 +55,39 @@ _NOT_CONTENT = r"[^a-z\n\p{L}\p{N}]++"
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Each document's `doc_id`, canonical `digest`, sorted `licenses`, strictest `category` and `is_license_text`.
+    """Each row's `doc_id`, canonical `digest`, sorted `licenses`, strictest `category` and `is_license_text`.
 
-    The last is true if the entire text is a known licence. `catalogue` has the columns of `known_licenses`, the
-    default; licences that share a wording are all reported. A document without a match has no licences and a null
-    category. Null texts are empty and match nothing, and long ones are read in full. Rows that agree in id, null or
-    not, and in canonical text give one row. Other columns are ignored, and an empty table gives an empty one.
+    The last is true if the entire text is a known licence. `catalogue` has the columns of `known_licenses`, and
+    replaces the built-in ones; licences that share a wording are all reported. A document without a match has no
+    licences and a null category. Null texts are empty and match nothing, and long ones are read in full. Every row is
+    returned and judged by its own text, also if it repeats or its id is null. Other columns are ignored, and an empty
+    table gives an empty one.
     """
-    spark = docs.sparkSession
-    wordings = (known_licenses(spark) if catalogue is None else catalogue).select(
-        "license_id", "category", _unbroken(canonical_lines("text")).alias("canonical")
-    )
-    digested = wordings.where("canonical != ''").select("license_id", "category", _digest("canonical"))
-    known = materialize(digested.distinct())
-    if known.count() <= MAX_BROADCAST_DIGESTS:
-        known = F.broadcast(known)
+    with scratch_scope() as keep:
+        units = keep(match_units(docs, catalogue))
+    strictness = F.struct(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "category")
+    findings = named(licenses=F.sort_array(F.collect_set("license_id")), category=F.max(strictness)["category"])
+    by_text = units.select("key", F.inline("entries")).groupBy("key").agg(*findings)
+    listed = F.coalesce("licenses", F.array()).alias("licenses")
+    rows = lookup(units.where("entire"), by_text, "key")
+    return rows.select("doc_id", "key.digest", listed, "category", F.isnotnull("entries").alias("is_license_text"))
 
+
+def match_units(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """One row for each `entire` text and for each known paragraph or line, with the catalogue's `entries` for it.
+
+    `key` is the entire text's `digest` and a hash of its layout, so texts that share a key have the same matches.
+    """
     lines = F.col("lines")
+    key = F.struct(_digest(_unbroken(lines)), F.xxhash64(lines).alias("layout"))
+    keyed = docs.select("doc_id", canonical_lines("text").alias("lines")).withColumn("key", key)
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
     units = F.posexplode(F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))).alias("place", "unit")
-    cut = docs.select("doc_id", canonical_lines("text").alias("lines"))
-    cut = cut.withColumn("text_digest", _digest(_unbroken(lines))).select("doc_id", "text_digest", units)
     entire = F.col("place") == 0
-    digest = F.when(entire, F.col("text_digest")).otherwise(_digest(_unbroken("unit")))
-    digests = cut.select("doc_id", "text_digest", *named(entire=entire, digest=digest))
-
-    matches = lookup(digests, known, "digest").where("entire OR license_id IS NOT NULL")
-    strictness = F.struct(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "category")
-    return matches.groupBy("doc_id", F.col("text_digest").alias("digest")).agg(
-        F.sort_array(F.collect_set("license_id")).alias("licenses"),
-        F.max(strictness)["category"].alias("category"),
-        F.bool_or(F.col("entire") & F.isnotnull("license_id")).alias("is_license_text"),
-    )
+    digest = F.when(entire, F.col("key.digest")).otherwise(_digest(_unbroken("unit")))
+    digests = keyed.select("doc_id", "key", units).select("doc_id", "key", *named(entire=entire, digest=digest))
+    matches = lookup(digests, _entries_by_digest(docs.sparkSession, catalogue), "digest")
+    return matches.where("entire OR entries IS NOT NULL").drop("digest")
 
 
 def canonical_lines(text: ColumnOrName) -> Column:
@@ -97,6 +98,17 @@ def canonical_lines(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.replace(F.regexp_replace(respelled, _LINE_OPENING, ""), F.lit(" ")), _NOT_CONTENT, "")
 
 
+def _entries_by_digest(spark: SparkSession, catalogue: DataFrame | None) -> DataFrame:
+    """One row per digest, so that joining it multiplies no document."""
+    wordings = (known_licenses(spark) if catalogue is None else catalogue).select(
+        "license_id", "category", _unbroken(canonical_lines("text")).alias("canonical")
+    )
+    digested = wordings.where("canonical != '' AND license_id IS NOT NULL").withColumn("digest", _digest("canonical"))
+    entries = F.collect_set(F.struct("license_id", "category")).alias("entries")
+    known = materialize(digested.groupBy("digest").agg(entries))
+    return F.broadcast(known) if known.select(F.explode("entries")).count() <= MAX_BROADCAST_DIGESTS else known
+
+
 def _unbroken(lines: ColumnOrName) -> Column:
     return F.replace(lines, F.lit("\n"))
 

@@ -67,13 +67,21 @@ def test_odd_rows_against_an_own_catalogue(spark, scattered, monkeypatch, broadc
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", broadcast_limit)
     entries = [("A", "permissive", "Use it."), ("B", "copyleft", "use it"), ("C", None, None), ("D", None, "...")]
     catalogue = table(spark, "license_id string, category string, text string", entries * 2)
-    found = licenses.scan_licenses(documents(spark, [(1, "USE IT"), (1, "USE IT"), (None, None), (2, "")]), catalogue)
-    expected = [(1, ["A", "B"], "copyleft"), (None, [], None), (2, [], None)]
+    docs = documents(spark, [(1, "USE IT"), (1, "USE IT"), (None, None), (None, "?"), (2, "")])
+    found = licenses.scan_licenses(docs, catalogue)
+    expected = [(1, ["A", "B"], "copyleft"), (None, [], None)] * 2 + [(2, [], None)]
     assert_same_rows(found.select("doc_id", "licenses", "category"), expected)
-    plan = physical_plan(found)
+    plan = physical_plan(licenses.match_units(docs, catalogue)) + physical_plan(found)
     assert ("BroadcastHashJoin" in plan) == (broadcast_limit > 0)
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_rows_that_share_an_id_and_a_digest_keep_their_own_matches(spark):
+    docs = documents(spark, [(1, "It was never\nlicensed under MIT"), (1, "It was never licensed under MIT")])
+    found = licenses.scan_licenses(docs).collect()
+    assert sorted(row.licenses for row in found) == [[], ["MIT"]]
+    assert found[0].digest == found[1].digest
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert scanned(spark, []) == []
