@@ -2,7 +2,8 @@
 
 An event has the columns `conv_id`, `turn` and `message_id`, which together name its message, and `seq`, `kind`,
 `role` and `text`. A conversation is handled in parts of a fixed number of turns, so that an endless one is spread
-over many tasks and rows. Folding and rendering share a single shuffle.
+over many tasks and rows. Folding and rendering share a single shuffle. Where turn numbers repeat or are missing, as
+under a null or default `conv_id`, a part can still be crowded; its messages are then spread one by one.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import named
+from termwatch.operators.joins import lookup, stack
+from termwatch.sources.scratch import materialize
 
 # A delta appends its text to the message. Each other kind starts the message anew with its own text, or removes it.
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
 TURNS_PER_PART = 256
+MAX_PART_EVENTS = 65_536
 _LAST_PART = 2**63 - 1
-_MESSAGE_KEY = ("conv_id", "part", "turn", "message_id")
+_PART_KEY = ("conv_id", "part")
+_MESSAGE_KEY = (*_PART_KEY, "turn", "message_id")
+_MESSAGE_ORDER = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -74,26 +80,23 @@ CHAT_ML = ChatTemplate()
 
 
 def format_chats(
-    events: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = TURNS_PER_PART
+    events: DataFrame,
+    template: ChatTemplate = CHAT_ML,
+    turns_per_part: int = TURNS_PER_PART,
+    max_part_events: int = MAX_PART_EVENTS,
 ) -> DataFrame:
-    """Fold the events and render the messages: one row of `conv_id`, `part`, `text` and `loss_spans` per part.
+    """Fold the events and render the messages: one row of `conv_id`, `part`, `text`, `loss_spans` and `place` per part.
 
     The spans give the `start` and exclusive `end`, in code points, of the texts of the template's trained roles.
-    The texts of a conversation's parts, in `part` order, make up the whole conversation; nothing is cut off.
     Messages are ordered by turn, null last, and ties by role and text. See `fold_events` for odd events.
+
+    A part with over `max_part_events` events has a row for each message instead, and only such rows have a `place`.
+    Either way, the texts of a conversation's rows in `part` and `place` order make up the same whole conversation.
     """
-    messages = fold_events(events, turns_per_part)
-    pieces = messages.withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    length = F.length("header") + F.length("body") + len(template.turn_end)
-    end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.turn_end)
-    written = F.struct("end", F.concat("header", "body", F.lit(template.turn_end)).alias("text"))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    parts = pieces.withColumn("end", end).groupBy("conv_id", "part")
-    return parts.agg(
-        F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
-    )
+    usual, crowded = _split_off_crowded(_known_events(events, turns_per_part), max_part_events)
+    parts = _render(_fold(usual.repartition(*_PART_KEY)), template, *_PART_KEY)
+    placed = _fold(crowded).withColumn("place", F.struct(*_MESSAGE_ORDER))
+    return stack([parts, _render(placed, template, *_MESSAGE_KEY, "place").drop("turn", "message_id")])
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -104,7 +107,21 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Null roles and texts are empty, and a null in a key is a value like any other. Other columns are ignored, and
     an empty log gives no rows.
     """
-    log = events.where(F.col("kind").isin(*KINDS)).select(
+    return _fold(_known_events(events, turns_per_part))
+
+
+def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The number of the part that holds a turn. Null turns have a last part to themselves."""
+    return F.coalesce(F.floor(turn / turns_per_part), F.lit(_LAST_PART))
+
+
+def trained_texts(text: Column, loss_spans: Column, template: ChatTemplate = CHAT_ML) -> Column:
+    """What lies under each span of a rendered text's loss mask, unescaped."""
+    return F.transform(loss_spans, lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)))
+
+
+def _known_events(events: DataFrame, turns_per_part: int) -> DataFrame:
+    return events.where(F.col("kind").isin(*KINDS)).select(
         *("conv_id", "turn", "message_id", "seq", "kind", "role"),
         *named(
             part=part_of(F.col("turn"), turns_per_part),
@@ -112,10 +129,23 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
             text=F.coalesce("text", F.lit("")),
         ),
     )
+
+
+def _split_off_crowded(log: DataFrame, max_events: int) -> tuple[DataFrame, DataFrame]:
+    """The events of the parts that have at most `max_events`, and those of the others."""
+    key = F.struct(*_PART_KEY).alias("key")
+    crowded = materialize(log.groupBy(*_PART_KEY).count().where(F.col("count") > max_events).select(key))
+    if crowded.isEmpty():
+        return log, log.where(F.lit(False))
+    keyed = log.select("*", key)
+    return lookup(keyed, crowded, "key", "left_anti"), lookup(keyed, crowded, "key", "left_semi")
+
+
+def _fold(log: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*_MESSAGE_KEY).orderBy(*map(F.desc, ("seq", "appends", "text", "kind", "role")))
     later_events = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     all_events = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    replayed = log.repartition("conv_id", "part").withColumns(
+    replayed = log.withColumns(
         {
             "superseded": F.count_if(~F.col("appends")).over(later_events) > 0,
             "final_role": F.first("role", ignorenulls=True).over(all_events),
@@ -130,11 +160,16 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     return messages.where(~F.col("deleted")).drop("deleted")
 
 
-def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The number of the part that holds a turn. Null turns have a last part to themselves."""
-    return F.coalesce(F.floor(turn / turns_per_part), F.lit(_LAST_PART))
-
-
-def trained_texts(text: Column, loss_spans: Column, template: ChatTemplate = CHAT_ML) -> Column:
-    """What lies under each span of a rendered text's loss mask, unescaped."""
-    return F.transform(loss_spans, lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)))
+def _render(messages: DataFrame, template: ChatTemplate, *key: str) -> DataFrame:
+    """The `text` and `loss_spans` of the messages of each key."""
+    pieces = messages.withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})
+    in_order = Window.partitionBy(*key).orderBy(*_MESSAGE_ORDER)
+    length = F.length("header") + F.length("body") + len(template.turn_end)
+    end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.turn_end)
+    written = F.struct("end", F.concat("header", "body", F.lit(template.turn_end)).alias("text"))
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    by_key = pieces.withColumn("end", end).groupBy(*key)
+    return by_key.agg(
+        F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
+    )

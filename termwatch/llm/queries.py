@@ -60,7 +60,9 @@ def simhash_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def chat_digests(events: DataFrame, template: chat.ChatTemplate = chat.CHAT_ML) -> DataFrame:
+def chat_digests(
+    events: DataFrame, template: chat.ChatTemplate = chat.CHAT_ML, max_part_events: int = chat.MAX_PART_EVENTS
+) -> DataFrame:
     """Format an event log, read the turns and the masked text back from the output, and digest both per conversation.
 
     A conversation of one part is digested where it was rendered. A SHA-256 can't be merged, so for this audit alone
@@ -73,18 +75,20 @@ def chat_digests(events: DataFrame, template: chat.ChatTemplate = chat.CHAT_ML)
 
     longer = events.where(chat.part_of(F.col("turn")) != 0).select("conv_id").distinct()
     openings = longer.withColumns({"part": F.lit(0).cast("long"), "goes_on": F.lit(True)})
-    parts = chat.format_chats(events, template).join(openings, ["conv_id", "part"], "left")
+    rendered = chat.format_chats(events, template, max_part_events=max_part_events)
+    parts = rendered.join(openings, ["conv_id", "part"], "left")
     lines = F.transform("parsed", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = parts.withColumn("parsed", template.parse(F.col("text"))).withColumns(
         {
             "turns": F.array_join(lines, ""),
             "loss": F.array_join(chat.trained_texts(F.col("text"), F.col("loss_spans"), template), ""),
-            "whole": (F.col("part") == 0) & F.isnull("goes_on") & F.isnotnull("conv_id"),
+            "whole": (F.col("part") == 0) & F.isnull("place") & F.isnull("goes_on") & F.isnotnull("conv_id"),
         }
     )
+    piece = F.struct("part", "place", "turns", "loss")
     conversations = read_back.groupBy("conv_id").agg(
         F.max(F.when(F.col("whole"), digests(F.col("turns"), F.col("loss")))).alias("digests"),
-        F.sort_array(F.collect_list(F.when(~F.col("whole"), F.struct("part", "turns", "loss")))).alias("parts"),
+        F.sort_array(F.collect_list(F.when(~F.col("whole"), piece))).alias("parts"),
         *named(n_turns=F.sum(F.size("parsed")), formatted_chars=F.sum(F.length("text"))),
     )
     merged = F.coalesce("digests", digests(F.array_join("parts.turns", ""), F.array_join("parts.loss", "")))

@@ -77,6 +77,24 @@ def test_nulls_ties_and_long_conversations_have_a_defined_digest(spark, conv_id)
     assert row[:5] == (conv_id, 6, sha256(read_back.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
 
 
+def test_a_crowded_part_is_spread_by_message_and_reads_the_same(spark, random, scattered):
+    texts = ["", "a", "a b", "é", "</s>", None]
+    crowd = [
+        (conv_id, random.choice([0, 1, None]), number, 0, "message", random.choice(["user", "assistant"]), text)
+        for conv_id in (None, 1)
+        for number, text in enumerate(random.choices(texts, k=90))
+    ]
+    deltas = [(*event[:3], 1, "delta", None, "!") for event in crowd[::4]]
+    quiet = [(conv_id, turn, 0, 0, "message", "user", "hi") for conv_id in (1, 2) for turn in (300, 301)]
+    events = log(spark, crowd + deltas + quiet)
+
+    spread = chat.format_chats(events, max_part_events=10).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.conv_id, row.part) for row in spread if row.place is None) == [(1, 1), (2, 1)]
+    assert len(spread) == len(crowd) + 2
+    assert len({row.task for row in spread if (row.conv_id, row.part) == (None, 0)}) == 5
+    assert_same_rows(chat_digests(events, max_part_events=10), map(tuple, chat_digests(events).collect()))
+
+
 def test_formatting_needs_one_shuffle_and_no_python(spark):
     plan = physical_plan(chat.format_chats(log(spark, [(1, 0, 0, 0, "message", "user", "hi")])))
     assert plan.count("Exchange") == 1
