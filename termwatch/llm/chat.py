@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,10 +58,13 @@ class ChatTemplate:
         return F.concat(F.lit(self.turn_start), F.url_encode(role), F.lit("\n"))
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opener_pattern(), r"$1\\")
+        # Most texts hold no opening sign at all, and a plain search tells so far sooner than the pattern.
+        suspect = reduce(or_, map(text.contains, sorted({control[0] for control in self.controls})))
+        return F.when(suspect, F.regexp_replace(text, self._opener_pattern(), r"$1\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opener_pattern() + r"\\", "$1")
+        restored = F.regexp_replace(text, self._opener_pattern() + r"\\", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def parse(self, rendered: Column) -> Column:
         """The `role` and `text` of each turn of a rendered text, as they were before rendering."""
@@ -67,9 +72,10 @@ class ChatTemplate:
         def turn(written: Column) -> Column:
             header_length = F.instr(written, "\n")
             body = written.substr(header_length + 1, F.length(written) - header_length - len(self.turn_end))
-            return F.struct(*named(role=F.url_decode(F.substring_index(written, "\n", 1)), text=self.unescape(body)))
+            return F.struct(*named(role=F.url_decode(F.substring_index(written, "\n", 1)), text=body))
 
-        return F.transform(F.filter(F.split(rendered, re.escape(self.turn_start)), lambda written: written != ""), turn)
+        turns = F.transform(F.array_remove(F.split(rendered, re.escape(self.turn_start)), ""), turn)
+        return F.transform(turns, lambda escaped: escaped.withField("text", self.unescape(escaped.text)))
 
     def _opener_pattern(self) -> str:
         openers = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.controls)
@@ -117,7 +123,8 @@ def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
 
 def trained_texts(text: Column, loss_spans: Column, template: ChatTemplate = CHAT_ML) -> Column:
     """What lies under each span of a rendered text's loss mask, unescaped."""
-    return F.transform(loss_spans, lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)))
+    masked = F.transform(loss_spans, lambda span: text.substr(span.start + 1, span.end - span.start))
+    return F.transform(masked, template.unescape)
 
 
 def _known_events(events: DataFrame, turns_per_part: int) -> DataFrame:
