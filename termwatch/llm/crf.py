@@ -15,8 +15,10 @@ from termwatch.llm.arrays import expand_ranges
 
 _EPOCHS, _BATCH_SEQUENCES, _STEP_SIZE, _PENALTY = 6, 64, 0.5, 0.002
 _FORBIDDEN = -50.0
-# A sequence of more than two stretches of this many tokens is decoded in pieces, one for each stretch.
+# A sequence of more than two stretches of this many tokens is decoded in pieces, with at most one cut per stretch.
 STRETCH = 256
+# A cut is proved harmless from this many tokens on either side of it.
+_WITNESSES = 2
 
 
 class Packing:
@@ -94,13 +96,15 @@ class ChainModel:
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The labels of each sequence's best path, by the Viterbi algorithm. Ties go to the lower label.
 
-        A long sequence is cut in each `STRETCH`, before the token that most clearly has label 0. Its pieces are then
-        decoded side by side, so the number of steps stays bounded.
+        A long sequence is cut after tokens where its best path provably has label 0, and the pieces are decoded side
+        by side. That takes far fewer steps, and gives the same path.
         """
         if not len(features):
             return np.empty(0, np.intp)
         scores = self._token_scores(features)
-        packing = Packing(_piece_lengths(scores, lengths))
+        settled = self._settled_tokens(scores, lengths)
+        scores[settled, 1:] = -np.inf
+        packing = Packing(np.diff(np.union1d(settled + 1, np.cumsum(lengths)), prepend=0))
         best = scores.take(packing.order, axis=0)
         best[packing.steps[0]] += self.transitions[0]
         links, moves = packing.links(), self.transitions[:, :, None]
@@ -115,6 +119,20 @@ class ChainModel:
         labels[packing.order] = best.argmax(axis=1)
         return labels
 
+    def _settled_tokens(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """In each stretch of a long sequence, the token that most clearly has label 0, if no context can undo that."""
+        starts, counts = np.cumsum(lengths) - lengths, np.where(lengths > 2 * STRETCH, lengths // STRETCH, 0)
+        if not counts.any():
+            return np.empty(0, np.intp)
+        firsts = np.repeat(starts, counts) + STRETCH * expand_ranges(np.zeros_like(counts), counts)
+        inner = scores[firsts[:, None] + np.arange(_WITNESSES, STRETCH - _WITNESSES - 1)]
+        clearest = firsts + _WITNESSES + (inner[..., 0] - inner[..., 1:].max(axis=2, initial=-np.inf)).argmax(axis=1)
+        inwards = np.arange(_WITNESSES, 0, -1)
+        from_left = _greatest_leads(scores[clearest[:, None] - inwards], self.transitions)
+        from_right = _greatest_leads(scores[clearest[:, None] + inwards], self.transitions.T)
+        at_best = from_left + scores[clearest] + from_right
+        return clearest[(at_best[:, 1:] < at_best[:, :1]).all(axis=1)]
+
     def _token_scores(self, features: np.ndarray) -> np.ndarray:
         scores = np.zeros((len(features), len(self.transitions)), self.emissions.dtype)
         for weights, column in zip(self.emissions, features.T):
@@ -122,14 +140,12 @@ class ChainModel:
         return scores
 
 
-def _piece_lengths(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    starts, is_long = np.cumsum(lengths) - lengths, lengths > 2 * STRETCH
-    cuts = [starts, [len(scores)]]
-    for start, count in zip(starts[is_long], lengths[is_long] // STRETCH):
-        stretches = scores[start : start + count * STRETCH].reshape(count, STRETCH, -1)
-        leads = stretches[:, :, 0] - stretches[:, :, 1:].max(axis=2, initial=-np.inf)
-        cuts.append(start + STRETCH * np.arange(count) + leads.argmax(axis=1))
-    return np.diff(np.unique(np.concatenate(cuts)))
+def _greatest_leads(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The most by which each label can be ahead of label 0 after a run of tokens, whatever label precedes the run."""
+    paths = moves[None]
+    for token in scores.swapaxes(0, 1):
+        paths = ((paths + token[:, None])[..., None] + moves).max(axis=2)
+    return (paths - paths[..., :1]).max(axis=1)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:

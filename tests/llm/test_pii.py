@@ -49,6 +49,17 @@ def test_viterbi_finds_the_best_of_all_paths(toy):
     assert toy[0].decode(toy[1], LENGTHS).tolist() == best
 
 
+@pytest.mark.parametrize("stickiness", [0, 3, 30])
+def test_cuts_never_change_the_path_however_far_a_label_carries(monkeypatch, stickiness):
+    random, lengths = np.random.default_rng(5), np.array([900, 3, 17, 64, 1001])
+    model = ChainModel(random.normal(size=(2, 400, 3)), random.normal(size=(3, 3)) + stickiness * np.eye(3))
+    features = random.integers(0, 400, (lengths.sum(), 2))
+    monkeypatch.setattr("termwatch.llm.crf.STRETCH", lengths.max())
+    uncut = model.decode(features, lengths)
+    monkeypatch.setattr("termwatch.llm.crf.STRETCH", 8)
+    assert np.array_equal(model.decode(features, lengths), uncut)
+
+
 def test_gradients_match_finite_differences(toy):
     (model, features), labels = toy, np.arange(10) % 3
 
