@@ -25,12 +25,16 @@ _LICENSES = {
     "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"),
     "ISC": ("permissive",),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
     "LicenseRef-All-Rights-Reserved": ("proprietary",),
     "MIT": ("permissive",),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, version 1.1", "Mozilla Public License 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("public_domain",),
 }
@@ -125,6 +129,25 @@ _WORDINGS = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
+# The canonical digests of long licences, as Debian ships them in /usr/share/common-licenses. A second digest is that
+# of the text up to "END OF TERMS AND CONDITIONS", without the appendix on how to apply it.
+_FULL_TEXT_DIGESTS = (
+    ("Apache-2.0", "9933ef71419e3300b420750a0db0df3e039a8a615a311b1c6ae6fa93ea8583e3"),
+    ("Apache-2.0", "e0ff3ddab972fb7fdc1744bf9521f9268c9632e79150fa74c2c43b108f8722b5"),
+    ("CC0-1.0", "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
+    ("GFDL-1.2", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "01ec3873ddc8f40c2b3117d3ffe2de0cab035e8aaaa7c2313b9227e86969239b"),
+    ("GPL-2.0", "f1a158bcae1cb1ae1aac9fc2747d7a66bd63a4c9b523f323ece91ef501704e35"),
+    ("GPL-2.0", "528c6729e129b7ce726bb93f4fddc869b6e8c37e7017441cb6827d1a4985160f"),
+    ("GPL-3.0", "dd9a68db066ec99799a081f5ed4b12f40d0c01c19f5d7e220bf37856f13fb631"),
+    ("GPL-3.0", "c8cf72524950260bb44abb05578abf47682df215e66cd13fe8e31bbbcb289df7"),
+    ("LGPL-2.1", "e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685"),
+    ("LGPL-2.1", "f1a17f49391f81a345d7b732a3fd42883522eabdf4d27701a0baf4ff968cda76"),
+    ("LGPL-3.0", "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"),
+    ("MPL-1.1", "a2ec43d59b5e9198586ac168d325661de3404de08d0c5fbf24ed971fafef4a80"),
+    ("MPL-2.0", "12e2f9723a39c7068d62673ab4fc24de1dd4bde44c56e64712b2eb6710130e15"),
+)
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The catalogue: one row of `license_id`, `category` and `text` for each wording of each licence."""
@@ -132,6 +155,14 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return constant_table(spark, records, "license_id string, category string, text string")
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The `license_id`, `category` and canonical `digest` of the licences that are too long to be spelled out here."""
+    records = (
+        {"license_id": name, "category": _LICENSES[name][0], "digest": digest} for name, digest in _FULL_TEXT_DIGESTS
+    )
+    return constant_table(spark, records, "license_id string, category string, digest string")
+
+
 def _texts() -> Iterator[tuple[str, str]]:
     for name, wording in _WORDINGS:
         for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import ColumnOrName, named
-from termwatch.llm.known_licenses import CATEGORIES, known_licenses
-from termwatch.operators.joins import lookup
+from termwatch.llm.known_licenses import CATEGORIES, known_digests, known_licenses
+from termwatch.operators.joins import lookup, stack
 from termwatch.sources.scratch import materialize, scratch_scope
 
 # A catalogue of up to this many digests is broadcast. A larger one is joined by a shuffle of the digests.
@@ -104,6 +104,8 @@ def _entries_by_digest(spark: SparkSession, catalogue: DataFrame | None) -> Data
         "license_id", "category", _unbroken(canonical_lines("text")).alias("canonical")
     )
     digested = wordings.where("canonical != '' AND license_id IS NOT NULL").withColumn("digest", _digest("canonical"))
+    if catalogue is None:
+        digested = stack([digested, known_digests(spark)])
     entries = F.collect_set(F.struct("license_id", "category")).alias("entries")
     known = materialize(digested.groupBy("digest").agg(entries))
     return F.broadcast(known) if known.select(F.explode("entries")).count() <= MAX_BROADCAST_DIGESTS else known

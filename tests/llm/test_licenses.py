@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from termwatch.llm import licenses
-from termwatch.llm.known_licenses import known_licenses
+from termwatch.llm.known_licenses import known_digests, known_licenses
 from tests.llm.corpora import documents, prose, table
 from tests.support import assert_same_rows, physical_plan
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 @pytest.fixture(scope="module")
 def wording(spark) -> dict[str, str]:
@@ -76,6 +79,19 @@ def test_odd_rows_against_an_own_catalogue(spark, scattered, monkeypatch, broadc
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = sorted({row.license_id for row in known_digests(spark).collect()})
+    texts = [(SYSTEM_LICENSES / (name.removesuffix(".0") if "GPL" in name else name)).read_text() for name in names]
+    apache = texts[names.index("Apache-2.0")]
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody").replace("http:", "https:").upper()
+    altered = apache.replace("perpetual", "temporary")
+    *found, unknown = scanned(spark, [*texts, filled_in, apache.partition("APPENDIX")[0], altered])
+    for name, (listed, _, is_license_text) in zip([*names, "Apache-2.0", "Apache-2.0"], found, strict=True):
+        assert is_license_text and name in listed
+    assert not unknown[2]
+
+
 def test_rows_that_share_an_id_and_a_digest_keep_their_own_matches(spark):
     docs = documents(spark, [(1, "It was never\nlicensed under MIT"), (1, "It was never licensed under MIT")])
     found = licenses.scan_licenses(docs).collect()
