@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables. All but
-the last return the columns that they were given. Run it with
+the last return the columns that they were given, whatever their names. Every stage reads texts of any length in full,
+takes a null text as an empty one, and gives an empty table for an empty table. Run it with
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -9,38 +10,57 @@ the last return the columns that they were given. Run it with
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.llm import decontamination, mixing, quality, queries, sharding, simhash
 from termwatch.llm.execution import operator_scope
 from termwatch.session import cluster_session
-from termwatch.sources.files import Folder
+from termwatch.sources.files import Folder, Location
 from termwatch.sources.store import TableStore
 
+CORPUS_TABLES = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Only the text decides, so repeated rows share their fate, and a score right at the threshold stays. Null ids and
+    labels teach nothing. If no document is labelled as good, all stay.
+    """
     return quality.drop_low_quality(docs, queries.trusted_documents(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that of the smallest id, null last.
+
+    Of repeated rows one stays, and so does one of all texts without words.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Each row is judged by its own text, also if its id is null or repeats. Null and empty items match nothing.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Repeat and thin the documents until the sources have their weights. A repeat keeps its id."""
+    """Repeat and thin the documents until the sources have their weights. A repeat keeps its id.
+
+    Null is a source like any other, and a source without words is left out. Repeated rows get equally many copies.
+    """
     return mixing.mix_sources(docs, queries.MIXTURE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Add each row's shard and its slot there."""
+    """Add each row's `shard` and its `slot` there, in place of any columns of those names.
+
+    Every row gets a slot of its own, also if it repeats or has a null id. Equal texts share a shard as far as they fit.
+    """
     return sharding.assign_shards(docs, sharding.equal_text_links(docs), queries.SHARDS)
 
 
@@ -53,23 +73,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: Folder, output_dir: Folder | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: Folder, output_dir: Folder | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to `documents`, and return a reader of the last one's result.
 
     Each result is written as a Parquet table under the stage's name, and the next stage reads it from there. Without
     `output_dir`, the tables go to the cluster's shared folder and last as long as the application.
+
+    A finished stage leaves a receipt of the corpus tables and of all results so far. With `resume`, a stage whose
+    receipt still holds is skipped, so a stopped run goes on where it was. Don't resume after changing a stage's code.
     """
     store = TableStore(spark, output_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
+    tables = [Location(spark, sf_dir) / f"{name}.parquet" for name in CORPUS_TABLES]
     for name, stage in STAGES:
+        tables.append(store.folder / name)
+        receipt = store.folder / "_receipts" / f"{name}.json"
+        if resume and receipt.read_note() == _state_of(tables):
+            docs = store.read(name)
+            continue
         with operator_scope(spark):
             docs = store.write(name, stage(spark, docs, sf_dir))
+        receipt.write_note(_state_of(tables))
     return docs
 
 
+def _state_of(tables: list[Location]) -> str:
+    return json.dumps({table.path: table.signature() for table in tables}, indent=2)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run has finished")
     arguments = parser.parse_args()
-    run(cluster_session(), arguments.input, arguments.output)
+    run(cluster_session(), arguments.input, arguments.output, arguments.resume)

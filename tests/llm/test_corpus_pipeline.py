@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -48,3 +49,59 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, random, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "web")]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.filter_quality, [1, 1, None, 2, 3, 4]),
+        (corpus_pipeline.deduplicate, [1, 2, 4]),
+        (corpus_pipeline.decontaminate, [1, 1, None, 2, 3]),
+        (corpus_pipeline.shard, [1, 1, None, 2, 3, 4]),
+    ],
+)
+def test_a_stage_on_its_own_gives_odd_rows_a_defined_result(spark, random, tmp_path, stage, kept_ids):
+    text, item = prose(random, 80), prose(random, 25)
+    rows = [(1, text, "web"), (1, text, "web"), (None, text, None), (2, None, None), (3, "", "web")]
+    rows.append((4, f"{prose(random, 50_000)} {item}", "books"))
+    result = stage(spark, documents(spark, rows), write_corpus(spark, tmp_path, [], [None], [item, None, ""]))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept_ids)
+    assert_other_columns_survive(result, *(("shard", "slot") if stage is corpus_pipeline.shard else ()))
+
+
+def test_mixing_on_its_own_gives_odd_rows_a_defined_result(spark, random, tmp_path):
+    scarce = [(1, "a b", None), (1, "a b", None), (None, "c", None), (2, None, None)]
+    docs = documents(spark, [*scarce, (3, "", "wordless"), (4, prose(random, 50_000), "books")])
+    result = corpus_pipeline.mix(spark, docs, tmp_path)
+    copies = Counter(row.doc_id for row in result.collect())
+    assert copies.pop(4) in (1, 2) and copies == {1: 4, None: 2, 2: 2}
+    assert_other_columns_survive(result)
+
+
+def test_a_resumed_run_repeats_only_what_is_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    ran, failing = [], {"second"}
+
+    def stage(name, spark, docs, sf_dir):
+        if name in failing:
+            raise InterruptedError(name)
+        ran.append(name)
+        return docs
+
+    def stages_run(resume: bool = True) -> list[str]:
+        ran.clear()
+        assert corpus_pipeline.run(spark, folder, tmp_path / "out", resume).count() == 1
+        return ran
+
+    names = ["first", "second", "third"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in names])
+    folder = write_corpus(spark, tmp_path / "in", [(1, "a", "web")], [], [])
+    with pytest.raises(InterruptedError):
+        stages_run()
+    failing.clear()
+    assert stages_run() == names[1:]
+    assert stages_run() == []
+    documents(spark, [(1, "edited", "web")]).write.mode("overwrite").parquet(str(tmp_path / "out" / "second"))
+    assert stages_run() == names[1:]
+    table(spark, "item_id long, text string", [(1, "a")]).write.parquet(str(folder / "benchmark.parquet"), "append")
+    assert stages_run() == names
+    assert stages_run(resume=False) == names
