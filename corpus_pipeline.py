@@ -79,8 +79,8 @@ def run(spark: SparkSession, sf_dir: Folder, output_dir: Folder | None = None, r
     Each result is written as a Parquet table under the stage's name, and the next stage reads it from there. Without
     `output_dir`, the tables go to the cluster's shared folder and last as long as the application.
 
-    A finished stage leaves a receipt of the corpus tables and of all results so far. With `resume`, a stage whose
-    receipt still holds is skipped, so a stopped run goes on where it was. Don't resume after changing a stage's code.
+    In `output_dir`, a finished stage leaves a receipt of the corpus tables and of all results so far. With `resume`, a
+    stage whose receipt still holds is skipped, so a stopped run goes on where it was. Receipts don't cover the code.
     """
     store = TableStore(spark, output_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
@@ -93,7 +93,8 @@ def run(spark: SparkSession, sf_dir: Folder, output_dir: Folder | None = None, r
             continue
         with operator_scope(spark):
             docs = store.write(name, stage(spark, docs, sf_dir))
-        receipt.write_note(_state_of(tables))
+        if output_dir is not None:
+            receipt.write_note(_state_of(tables))
     return docs
 
 
