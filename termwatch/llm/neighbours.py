@@ -40,8 +40,9 @@ class IndexSettings:
     candidates_per_neighbour: int = 40
     # The rotation is learned from at most this many vectors; all vectors are indexed.
     training_rows: int = 8192
+    # A shard is sent and indexed once per block, and a block is sent once per shard, so equal sizes shuffle least.
     shard_rows: int = 16_384
-    query_block_rows: int = 2048
+    query_block_rows: int = 16_384
 
 
 @dataclass(frozen=True)
