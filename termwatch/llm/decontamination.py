@@ -1,11 +1,11 @@
 """Finding the test items of benchmarks in training text, also where they were edited or paraphrased.
 
-A first pass over the corpus counts in how many documents each word n-gram of the items occurs. The rare ones become
-seeds. A second pass joins the corpus to the seeds, and aligns the passage around each hit with the item by
-Smith-Waterman. Words are compared without case and punctuation.
+Every word n-gram of the items is a seed, however common, because any one may be all that an edit left intact. A pass
+over the corpus joins it to the seeds, and aligns the passage around each hit with the item by Smith-Waterman, unless
+the two share too few words to reach the score of a leak. Words are compared without case and punctuation.
 
-The items are indexed and broadcast in blocks of bounded size, each with its own two passes, so the search never
-shuffles the corpus.
+The items are indexed and broadcast in blocks of bounded size, each with its own pass, so the search never shuffles
+the corpus.
 """
 
 from __future__ import annotations
@@ -21,18 +21,14 @@ from pyspark.sql import functions as F
 from termwatch.functions.aggregates import sum_or_zero
 from termwatch.functions.columns import named
 from termwatch.llm.alignment import MATCH, align
-from termwatch.llm.arrays import expand_ranges, slices_by_weight, sliding_min
+from termwatch.llm.arrays import expand_ranges, slices_by_weight
 from termwatch.llm.characters import Characters, Tokens
 from termwatch.llm.execution import (
-    Batches,
     broadcast_fields,
     document_key,
     join_rows,
-    map_batches,
     map_texts,
-    numpy_columns,
     operator_scope,
-    text_blocks,
     text_bytes,
     unpack_rows,
 )
@@ -53,9 +49,6 @@ _LEAKS = "array<struct<similarity: double, score: int, item_id: long, start: int
 @dataclass(frozen=True)
 class LeakSettings:
     seed_words: int = 3
-    # An n-gram is rare if it pairs no more documents and items than this share of the documents, or this number.
-    rare_share: float = 0.001
-    rare_count: int = 50
     # An alignment is a leak if it reaches this share of a verbatim copy's score and the score of `min_words` verbatim
     # words, or if it reaches that of `sure_words`. An item under `min_words` must be verbatim.
     min_similarity: float = 0.5
@@ -76,7 +69,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """Add `leaks`: for each item that a text holds, its best alignment, most similar first.
 
     A leak has the `item_id`, the alignment's `score`, its `similarity` (1 for a verbatim copy), and its `start` and
-    exclusive `end` in code points. However common an item is in the corpus, its verbatim copies are all found.
+    exclusive `end` in code points. However common an item is, all its copies are found that reach the needed score and
+    keep `seed_words` of its words in a row. The other documents and items play no part in that.
 
     `benchmark` has a long `item_id` and a `text`; items with the same text go by their smallest id, and one shorter
     than a seed is never found. Null texts are empty, long ones are searched in full, and null ids are allowed on
@@ -109,8 +103,7 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, settings: LeakSett
 
 def _search(docs: DataFrame, chunks: Chunks, settings: LeakSettings) -> DataFrame:
     """One row of `key` and `leak` for each item of a block in each document."""
-    spark, ngrams = docs.sparkSession, Seeds.of(chunks.ngrams, chunks.has_ngram)
-    seeds = _rare_seeds(chunks, ngrams, _frequencies(docs, ngrams, settings.seed_words), settings)
+    spark, seeds = docs.sparkSession, Seeds.of(chunks.ngrams, chunks.has_ngram)
     with broadcast_fields(spark, chunks) as get_chunks, broadcast_fields(spark, seeds) as get_seeds:
 
         def find(texts: list[bytes]) -> list[list[tuple]]:
@@ -120,25 +113,6 @@ def _search(docs: DataFrame, chunks: Chunks, settings: LeakSettings) -> DataFram
         return materialize(marked.select("key", F.explode("leaks").alias("leak")))
 
 
-def _frequencies(docs: DataFrame, ngrams: Seeds, length: int) -> np.ndarray:
-    """How many documents hold each of the n-grams, followed by how many documents there are."""
-    slots = len(ngrams.hashes) + 1
-    with broadcast_fields(docs.sparkSession, ngrams) as get_ngrams:
-
-        def count(batches: Batches) -> Iterator[tuple]:
-            counts = np.zeros(slots, np.int64)
-            for texts in (block for rows in batches for block in text_blocks(rows["text"])):
-                words = Characters(texts).words()
-                places, numbers = get_ngrams().hits(words, length)
-                np.add.at(counts, np.unique(words.owners[places] * slots + numbers) % slots, 1)
-                counts[-1] += len(texts)
-            yield np.flatnonzero(counts), counts[counts > 0]
-
-        by_task = map_batches(docs.select(text_bytes().alias("text")), count, "slot int, documents long")
-        totals = by_task.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
-    return np.bincount(*numpy_columns(totals, "slot", "documents"), slots).astype(np.int64)
-
-
 @dataclass(frozen=True)
 class Chunks:
     """A block of items as rows of word hashes and of n-gram hashes, padded with zeros."""
@@ -199,16 +173,6 @@ class Seeds:
         return starts[likely[real]], numbers[real]
 
 
-def _rare_seeds(chunks: Chunks, ngrams: Seeds, frequencies: np.ndarray, settings: LeakSettings) -> Seeds:
-    """The rare n-grams, and the rarest of every `min_words` words, lest a widely leaked item lose all its seeds."""
-    pairs = np.full(chunks.ngrams.shape, np.iinfo(np.int64).max // (2 * CHUNK_WORDS))
-    pairs[ngrams.chunks, ngrams.places] = np.repeat(frequencies[:-1] * ngrams.counts, ngrams.counts)
-    chosen = pairs <= max(settings.rare_count, settings.rare_share * frequencies[-1])
-    rarest = sliding_min(pairs * CHUNK_WORDS + np.arange(CHUNK_WORDS), settings.min_words - settings.seed_words + 1)
-    np.put_along_axis(chosen, rarest % CHUNK_WORDS, True, axis=1)
-    return Seeds.of(chunks.ngrams, chosen & chunks.has_ngram & (pairs > 0))
-
-
 def _candidates(words: Tokens, bounds: np.ndarray, seeds: Seeds, length: int) -> Iterator[np.ndarray]:
     """Join a block's words to the seeds: bounded batches of the text, chunk and first word of passages to align."""
     starts, numbers = seeds.hits(words, length)
@@ -222,6 +186,14 @@ def _candidates(words: Tokens, bounds: np.ndarray, seeds: Seeds, length: int) ->
         yield from np.array_split(passages, math.ceil(passages.shape[1] / _ALIGNMENTS_AT_ONCE), axis=1)
 
 
+def _align_promising(items: np.ndarray, passages: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """`align`, but zeros for the pairs that would miss the `needed` score even if all their shared words matched."""
+    shared = (items[:, :, None] == passages[:, None, :]).any(axis=2).sum(axis=1)
+    promising, results = MATCH * shared >= needed, np.zeros((3, len(items)), np.int64)
+    results[:, promising] = align(items[promising], passages[promising])
+    return results
+
+
 def _find_in_block(texts: list[bytes], chunks: Chunks, seeds: Seeds, settings: LeakSettings) -> list[list[tuple]]:
     block = Characters(texts)
     words = block.words()
@@ -231,8 +203,9 @@ def _find_in_block(texts: list[bytes], chunks: Chunks, seeds: Seeds, settings: L
         places = firsts[:, None] + np.arange(_PASSAGE_WORDS)
         inside = (places >= bounds[owners, None]) & (places < bounds[owners + 1, None])
         passages, lengths = np.where(inside, words.hashes.take(places, mode="clip"), 1), chunks.lengths[numbers]
-        scores, starts, ends = align(chunks.words[numbers, : lengths.max()], passages)
-        for pair in np.flatnonzero(scores >= settings.needed_scores(lengths)):
+        needed = settings.needed_scores(lengths)
+        scores, starts, ends = _align_promising(chunks.words[numbers, : lengths.max()], passages, needed)
+        for pair in np.flatnonzero(scores >= needed):
             owner, item_id, offset = owners[pair], chunks.item_ids[numbers[pair]], block.bounds[owners[pair]]
             start, end = words.starts[firsts[pair] + starts[pair]], words.ends[firsts[pair] + ends[pair] - 1]
             leak = (scores[pair] / (MATCH * lengths[pair]), scores[pair], item_id, start - offset, end - offset)

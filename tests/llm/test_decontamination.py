@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,6 +59,27 @@ def test_an_item_leaked_everywhere_keeps_its_seeds(spark, random):
     assert_other_columns_survive(kept)
 
 
+@pytest.mark.parametrize(("verbatim", "edited"), [(0, 1000), (1000, 1)])
+def test_edited_copies_of_a_widely_leaked_item_are_found(spark, random, verbatim, edited):
+    # The item and its edits are made up for the test. No more than three of its words are left in a row.
+    item = words(random, 30)
+    reworded = [word if place % 4 else "other" for place, word in enumerate(item)]
+    copies = [item] * verbatim + [reworded] * edited + [item[::-1]] * 10
+    texts = [f"{prose(random, 20)} {' '.join(copy)} {prose(random, 20)}" for copy in copies]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))]))
+    scores = [[30 * MATCH]] * verbatim + [[22 * MATCH + 7 * MISMATCH]] * edited + [[]] * 10
+    assert_same_rows(found.select("doc_id", "leaks.score"), list(enumerate(scores)))
+
+
+def test_an_edited_passage_is_traced_to_all_items_that_share_it(spark, random):
+    # The items and the edits are made up for the test.
+    passage = words(random, 30)
+    tests = benchmark(spark, [(number, " ".join([*passage, f"question{number}"])) for number in range(100)])
+    reworded = " ".join(word if place % 4 else "other" for place, word in enumerate(passage))
+    [row] = find_leaks(documents(spark, [(1, reworded)]), tests).collect()
+    assert sorted(leak.item_id for leak in row.leaks) == list(range(100))
+
+
 def test_odd_rows_on_both_sides(spark, random):
     item, nameless, ideographs = prose(random, 20), prose(random, 20), "天地玄黄宇宙洪荒日月盈昃"
     tests = benchmark(spark, [(7, item), (3, item), (None, nameless), (4, None), (5, "two words"), (6, ideographs)])
