@@ -134,7 +134,7 @@ def shard_manifest(spark: SparkSession, data_dir: Folder) -> DataFrame:
     text = text_bytes()
     measures = named(size=F.length(text).cast("long") + 1, text_crc32=F.crc32(text), digest=F.unhex(F.md5(text)))
     docs = materialize(read_table(spark, data_dir, "documents").select("doc_id", *measures))
-    placed = sharding.assign_shards(docs, sharding.equal_text_links(docs, "digest"), SHARDS, "size")
+    placed = sharding.assign_shards(docs, sharding.equal_text_links(docs, "digest"), SHARDS, "size", digest="digest")
     place = named(law=F.lit("bytes"), shard="shard", slot="slot", grown_shard=F.lit(None).cast("int"))
     return placed.select("doc_id", "size", "text_crc32", *place)
 

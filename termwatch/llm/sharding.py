@@ -7,7 +7,7 @@ allow. Documents without links have no preference, so they are placed last, and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,19 +29,20 @@ _LOTS_IN_ALL = 8192
 _LOT = ("shard", "target", "gain_level", "lot")
 # Running totals are taken in 2^14 hash ranges, or in 2^10 for each shard.
 _RANGE_BITS, _SHARD_RANGE_BITS = 14, 10
-# The rows of one id are placed as a unit, unless there are more of them than this.
-MAX_ROWS_TOGETHER = 16
+# An id with no more rows than this is placed like one long document: it may take a whole shard, not just the slack.
+_FEW_ROWS = 16
 
 
 def equal_text_links(docs: DataFrame, digest: ColumnOrName | None = None) -> DataFrame:
     """Link (`src`, `dst`) each document to the smallest id with the same text, or with the same `digest` of it.
 
-    A null text equals an empty one, and null ids have no links.
+    A link's `text_digest` tells which rows of the two ids it means. A null text equals an empty one, and a null id
+    is never the smallest.
     """
-    digest = F.unhex(F.md5(text_bytes())) if digest is None else digest
-    ids = docs.select(*named(src="doc_id", digest=digest))
-    groups = ids.groupBy("digest").agg(*named(dst=F.min("src"), last=F.max("src"))).where("dst < last")
-    return lookup(ids, groups, "digest", "inner").where("src != dst").select("src", "dst")
+    ids = docs.select(*named(src="doc_id", text_digest=_text_digest(digest)))
+    ends = named(dst=F.min("src"), last=F.max("src"), nameless=F.bool_or(F.isnull("src")))
+    groups = ids.groupBy("text_digest").agg(*ends).where("dst < last OR nameless")
+    return lookup(ids, groups, "text_digest", "inner").where("NOT src <=> dst").select("src", "dst", "text_digest")
 
 
 def assign_shards(
@@ -51,25 +52,42 @@ def assign_shards(
     size: ColumnOrName | None = None,
     slack: float = 0.01,
     max_passes: int = 12,
+    digest: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its gapless `slot` there, cutting few of the `links` (`src`, `dst`) of ids.
 
     Shards are even in `size`, by default the text's bytes plus 1: moves keep them within `slack` of the mean, and
-    dealing is exact to one document. A null text has no bytes and a null size is 0. Rows that share an id, or have
-    none, stay together in consecutive slots; beyond `MAX_ROWS_TOGETHER` the id is crowded, and they are dealt one by
-    one. Repeated links count once; those to itself or to a null, unknown or crowded id don't draw a document. Ties
-    go to the lower shard, and reruns agree. The added columns replace any of the same name, and an empty table stays
-    empty. Every pass leaves a valid assignment; more of them only cut fewer links.
+    dealing is exact to one document. A null text has no bytes and a null size is 0.
+
+    Rows that share an id, or have none, stay together in consecutive slots unless the id is crowded: too large for a
+    shard, or for a shard's slack if it has more than a few rows. Then its rows move one by one, each drawn by the
+    links of its own text, so they gather as far as they fit. If `equal_text_links` was given a `digest`, pass the same
+    one here. Links without a `text_digest` mean all rows of an id, and never those of a null id.
+
+    Repeated links count once; those to itself or to an unknown id don't draw a document. Ties go to the lower shard,
+    and reruns agree. The added columns replace any of the same name, and an empty table stays empty. Every pass
+    leaves a valid assignment; more of them only cut fewer links.
     """
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and slack can't be negative")
     size = F.length(text_bytes()).cast("long") + 1 if size is None else as_column(size).cast("long")
+    if "text_digest" not in links.columns:
+        digest = F.lit(0)
+        links = links.where("src != dst").withColumn("text_digest", digest)
+    links = links.select(*named(src=_node("src"), dst=_node("dst")), "text_digest")
+    fields = named(node=_node("doc_id"), size=size, row=F.struct("*"))
     with operator_scope(docs.sparkSession) as keep:
-        src, dst = _node("src"), _node("dst")
-        ends = [F.struct(*named(node=one, neighbour=other)) for one, other in ((src, dst), (dst, src))]
+        rows = docs.select(*fields)
+        weights = materialize(_weights(rows))
+        crowded = keep(_crowded(weights, shards, slack))
+        if not crowded.isEmpty():
+            digested = docs.select(*fields, _text_digest(digest).alias("text_digest"))
+            pieces = keep(_pieces(lookup(digested, crowded, "node", "left_semi")))
+            rows = lookup(rows, crowded, "node", "left_anti").unionByName(pieces.drop("text_digest"))
+            weights = lookup(weights, crowded, "node", "left_anti").unionByName(_weights(pieces))
+            links = _link_pieces(links, pieces)
+        ends = [F.struct(*named(node=one, neighbour=other)) for one, other in (("src", "dst"), ("dst", "src"))]
         arcs = materialize(links.where("src != dst").select(F.inline(F.array(*ends))).distinct())
-        rows = _rows_by_node(docs, size, keep)
-        weights = rows.groupBy("node").agg(*named(size=sum_or_zero("size"), rows=F.count("*")))
         nodes = materialize(mark_listed(weights, arcs, "node", "linked"))
         totals = dict(nodes.groupBy("linked").sum("size").collect())
         linked_size, free_size = totals.get(True, 0), totals.get(False, 0)
@@ -153,18 +171,49 @@ def _content() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
-def _rows_by_node(docs: DataFrame, size: Column, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each whole `row` with its `size` and `node`. Every row of a crowded id is a node of its own."""
-    rows = docs.select(*named(node=_node("doc_id"), size=size, row=F.struct("*")))
-    crowded = keep(rows.groupBy("node").count().where(F.col("count") > MAX_ROWS_TOGETHER).select("node"))
-    if crowded.isEmpty():
-        return rows
+def _text_digest(digest: ColumnOrName | None) -> Column:
+    return F.unhex(F.md5(text_bytes())) if digest is None else as_column(digest)
+
+
+def _weights(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").agg(*named(size=sum_or_zero("size"), rows=F.count("*")))
+
+
+def _crowded(weights: DataFrame, shards: int, slack: float) -> DataFrame:
+    """The `node` of each id that is too large to be placed as a unit."""
+    mean = weights.agg(sum_or_zero("size")).first()[0] / shards
+    room = F.when(F.col("rows") > _FEW_ROWS, slack * mean).otherwise((1 + slack) * mean)
+    return weights.where((F.col("rows") > 1) & (F.col("size") > room)).select("node")
+
+
+def _pieces(rows: DataFrame) -> DataFrame:
+    """Make every row a `node` of its own."""
     # Equal rows are numbered task by task. It doesn't matter which gets which number, so the layout has no effect.
     tags = {"content": _content(), "task": F.spark_partition_id(), "one": F.lit(1)}
-    tagged = materialize(lookup(rows, crowded, "node", "left_semi").withColumns(tags))
-    numbered = total_ahead(tagged, "one", ["content"], F.col("task"), "task")
-    pieces = keep(numbered.select(_node("node.doc_id", F.xxhash64("content", "_ahead")).alias("node"), "size", "row"))
-    return lookup(rows, crowded, "node", "left_anti").unionByName(pieces)
+    numbered = total_ahead(materialize(rows.withColumns(tags)), "one", ["content"], F.col("task"), "task")
+    return numbered.withColumn("node", _node("node.doc_id", F.xxhash64("content", "_ahead"))).select(*rows.columns)
+
+
+def _link_pieces(links: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Hand the links of crowded ids on to their pieces.
+
+    Of an id's `copies` of one text, the first takes over that text's links. The others follow it, or rather the node
+    that it links to, because a group with two centres would settle in two shards.
+    """
+
+    def with_copies(table: DataFrame, node: str) -> DataFrame:
+        return table.withColumn("copies", F.struct(F.col(f"{node}.doc_id").alias("doc_id"), "text_digest"))
+
+    members = with_copies(pieces, "node").select("copies", F.col("node").alias("src"))
+    firsts = materialize(members.groupBy("copies").agg(F.min("src").alias("first")))
+    links = links.distinct()
+    for end in ("src", "dst"):
+        found = lookup(with_copies(links, end), firsts, "copies")
+        links = found.withColumn(end, F.coalesce("first", end)).select(*links.columns)
+    links = materialize(links)
+    outward = with_copies(links, "src").groupBy("copies").agg(F.min("dst").alias("dst"))
+    centres = lookup(firsts, outward, "copies").select("copies", F.coalesce("dst", "first").alias("dst"))
+    return links.select("src", "dst").unionByName(lookup(members, centres, "copies").select("src", "dst"))
 
 
 def _propagate(labels: DataFrame, arcs: DataFrame, quotas: Quotas, max_passes: int) -> DataFrame:

@@ -64,6 +64,37 @@ def test_an_id_on_half_of_the_rows_is_spread_alike_in_any_layout(spark, random,
     assert Counter(again.select("doc_id", "text", "shard", "slot").collect()) == Counter(placed)
 
 
+def test_an_id_is_split_by_its_size(spark, random):
+    rows = [(1, "short")] * 17 + [(2, prose(random, 1000))] * 16
+    rows += [(number, prose(random, 20)) for number in range(3, 1000)]
+    docs = documents(spark, rows)
+    placed = assign_shards(docs, equal_text_links(docs), 4, max_passes=0).collect()
+    assert len({row.shard for row in placed if row.doc_id == 1}) == 1
+    assert np.ptp([row.slot for row in placed if row.doc_id == 1]) == 16
+    assert np.abs(shard_sizes(placed, 4) - 1).max() <= 0.01
+
+
+def test_equal_texts_gather_also_if_some_are_under_crowded_ids(spark, random):
+    rows = [(number, prose(random, 10)) for number in range(1000, 3000)]
+    groups = [[0] * 30 + [*range(10, 20)], [0, *range(20, 30)], [0] * 30, [*range(30, 40)] + [9999] * 40]
+    groups += [[0, 9999] * 20, [None] * 40 + [*range(40, 50)]]
+    for ids in groups:
+        text = prose(random, 10)
+        rows += [(doc_id, text, f"source{place % 3}") for place, doc_id in enumerate(ids)]
+    docs = documents(spark, rows)
+    placed = assign_shards(docs, equal_text_links(docs), 4).collect()
+    assert Counter(row[:2] for row in placed) == Counter(row[:2] for row in rows)
+    assert len({(row.text, row.shard) for row in placed}) == len({row.text for row in placed})
+    assert np.abs(shard_sizes(placed, 4) - 1).max() <= 0.01
+
+
+def test_links_between_ids_draw_all_rows_of_a_crowded_id(spark, random):
+    docs = documents(spark, [(number, prose(random, 10)) for number in [0, 1] * 30 + [*range(2, 1000)]])
+    placed = assign_shards(docs, table(spark, "src long, dst long", [(0, 2), (3, 1)]), 4).collect()
+    for ids in ((0, 2), (1, 3)):
+        assert len({row.shard for row in placed if row.doc_id in ids}) == 1
+
+
 def test_equal_texts_end_up_together_in_even_shards(spark, medium):
     manifest = queries.shard_manifest(spark, medium)
     rows = manifest.join(queries.read_table(spark, medium, "documents"), "doc_id").collect()
