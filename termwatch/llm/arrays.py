@@ -52,6 +52,11 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The sum of squares along the last axis, which is exact for integers."""
+    return np.einsum("...i,...i->...", vectors, vectors)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, after which every bit is equally useful."""
     for multiplier in _MIXERS:

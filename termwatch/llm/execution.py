@@ -55,6 +55,12 @@ def broadcast_fields(spark: SparkSession, value: T) -> Iterator[Callable[[], T]]
         fields.destroy()
 
 
+def lasting_broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Like `broadcast_fields`, for a lazy result: Spark releases the value once no plan refers to it."""
+    kind, fields = type(value), spark.sparkContext.broadcast(vars(value))
+    return lambda: kind(**fields.value)
+
+
 def text_bytes(text: ColumnOrName = "text") -> Column:
     """The text as UTF-8; a null text is empty."""
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))
@@ -78,6 +84,12 @@ def unpack_rows(keyed: DataFrame, **added: ColumnOrName) -> DataFrame:
     return keyed.select(row.alias("row")).select("row.*")
 
 
+def with_result(rows: DataFrame, result: Column, **added: Callable[[Column], Column]) -> DataFrame:
+    """Add columns that are functions of one `result`, which is computed once. They replace any of the same name."""
+    both = rows.select(result.alias("result"), F.struct("*").alias("row"))
+    return unpack_rows(both, **{name: derive(F.col("result")) for name, derive in added.items()})
+
+
 def join_rows(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
     """`keyed_rows` with the other columns of `facts`, which has a `key` too. A hot key is split among tasks."""
     return lookup(keyed_rows(rows, key), facts, "key", how)

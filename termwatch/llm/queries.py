@@ -5,16 +5,20 @@ The tables are `documents`, `labels`, `benchmark`, `embeddings` and `conversatio
 
 from __future__ import annotations
 
+from hashlib import sha256
 from importlib.resources import files
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import named
 from termwatch.llm import (
     chat,
+    clustering,
     decontamination,
     licenses,
+    lines,
     mixing,
     neighbours,
     pii,
@@ -22,10 +26,12 @@ from termwatch.llm import (
     sharding,
     simhash,
     substrings,
+    vector_codes,
 )
 from termwatch.llm.execution import document_key, text_bytes
 from termwatch.llm.pii_examples import starter_examples
 from termwatch.llm.pii_patterns import PATTERN_KINDS
+from termwatch.operators.joins import lookup, stack
 from termwatch.sources.files import Folder, Location
 from termwatch.sources.scratch import materialize
 
@@ -35,9 +41,20 @@ QUALITY_FOLDS, QUALITY_THRESHOLD = 5, 0.3
 MIXTURE = mixing.Mixture(weights=(3, 1, 2), total=1.5, max_epochs=2)
 REPEAT_BYTES = 400
 SHARDS = 16
+LINE_DOCUMENTS, LINE_CHARS = 5, 40
+CLUSTERS, CLUSTER_PASSES, CLUSTER_SEED, DIMENSION = 40, 5, 2, 64
+CODE_PARTS, CODE_ENTRIES, CODE_PASSES = 16, 64, 2
 
-# The sizes and targets of `source_mixture` for DuckDB, as an independent statement of them.
-SOURCE_TARGETS_SQL = (files(__package__) / "sql" / "source_targets.sql").read_text(encoding="utf-8")
+
+def _sql(name: str) -> str:
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+# Independent statements for DuckDB: the sizes and targets of `source_mixture`, and three whole reports.
+SOURCE_TARGETS_SQL = _sql("source_targets")
+COMMON_LINES_SQL = _sql("common_lines")
+EMBEDDING_CLUSTERS_SQL = _sql("embedding_clusters")
+EMBEDDING_CODES_SQL = _sql("embedding_codes")
 
 
 def read_table(spark: SparkSession, data_dir: Folder, name: str) -> DataFrame:
@@ -170,3 +187,44 @@ def personal_data(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
     lists = named(base_sha256=F.sha2(listing(matched), 256), spans=listing(F.col("spans")))
     return found.select("doc_id", *map(count, PATTERN_KINDS), *lists)
+
+
+def common_lines(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Drop the long lines that five documents share from all but the last, and digest what each document keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = named(n_lines=F.col("n_lines").cast("long"), n_dropped=F.size("dropped_lines").cast("long"))
+    cleaned = lines.drop_common_lines(docs, LINE_DOCUMENTS, LINE_CHARS)
+    return cleaned.select("doc_id", *counts, F.sha2(text_bytes(), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Put the usable embeddings in forty clusters, with each cluster's inertia and a digest of its centroid."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    centroids = clustering.fit_centroids(vectors, CLUSTERS, DIMENSION, CLUSTER_PASSES, CLUSTER_SEED)
+    members = materialize(clustering.assign_clusters(vectors, centroids).drop("embedding").dropna(subset="cluster"))
+    digests = F.lit([_digest_of_numbers(point) for point in centroids.points]).cast("array<string>")
+    figures = {"inertia": members.agg(F.try_sum("distance")).scalar(), "centroid_sha256": digests[F.col("cluster")]}
+    clusters = members.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).withColumns(figures)
+    return members.join(F.broadcast(clusters), "cluster").select(*members.columns, *clusters.columns[1:])
+
+
+def embedding_codes(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Compress the usable embeddings to sixteen bytes, with the error of each and of its label.
+
+    If the table mixes vectors of several dimensions, each dimension gets its own codebooks.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", F.struct("label").alias("label"))
+
+    def compressed(dimension: int) -> DataFrame:
+        codebooks = vector_codes.train_codebooks(vectors, dimension, CODE_PARTS, CODE_ENTRIES, CODE_PASSES)
+        encoded = vector_codes.encode_vectors(vectors, codebooks).drop("embedding").dropna(subset="code")
+        return encoded.withColumn("codebooks_sha256", F.lit(_digest_of_numbers(codebooks.entries)))
+
+    dimensions = vectors.agg(F.collect_set(F.array_size("embedding"))).first()[0]
+    codes = materialize(stack(map(compressed, dimensions or [DIMENSION])))
+    labelled = lookup(codes, codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label")
+    return labelled.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def _digest_of_numbers(numbers: np.ndarray) -> str:
+    return sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()

@@ -3,24 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tests.support import SPARK_TYPES, assert_same_rows
+
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     *("key", "row", "_key_hash", "_ahead", "size", "copies", "target", "shard", "slot", "node", "digest", "base"),
     *("fingerprint", "profile", "score", "spans", "leaks", "cut", "kept", "part", "band", "lines", "a.b"),
+    *("position", "line_hash", "dropped", "n_lines", "result", "point", "cluster", "distance", "code", "error"),
 )
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(DataType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def write_table(folder: Path, name: str, schema: str, rows: Iterable[Sequence]) -> Path:
+    pq.write_table(_arrow_table(schema, rows), folder / f"{name}.parquet")
+    return folder
+
+
+def stored_rows(folder: Path, name: str, *columns: str) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(folder / f"{name}.parquet", columns=list(columns)).to_pylist()]
+
+
+def assert_report_matches(report: DataFrame, sql: str, folder: Path, name: str) -> None:
+    """The same columns, types and rows as DuckDB gives for the statement over one stored table."""
+    connection = duckdb.connect()
+    connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+    expected = connection.sql(sql)
+    kinds = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert report.dtypes == list(zip(expected.columns, kinds))
+    assert_same_rows(report, expected.fetchall())
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
@@ -28,12 +58,18 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(table(spark, "doc_id long, text string, source string", rows))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of id, vector and, if given, label, along with columns whose names invite clashes."""
+    return with_clashing_columns(table(spark, EMBEDDINGS, rows))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.create_map(F.lit("own"), F.lit(name)) for name in CLASHING_NAMES})
 
 
 def assert_other_columns_survive(result: DataFrame, *added: str) -> None:
-    assert sorted(result.columns) == sorted({"doc_id", "text", "source", *CLASHING_NAMES, *added})
+    own = ("vec_id", "embedding", "label") if "vec_id" in result.columns else ("doc_id", "text", "source")
+    assert sorted(result.columns) == sorted({*own, *CLASHING_NAMES, *added})
     row = result.first()
     assert all(row[name] == {"own": name} for name in CLASHING_NAMES if name not in added)
 
