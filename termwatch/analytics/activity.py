@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termwatch.functions.aggregates import exact_mean, exact_sum, row_count
 from termwatch.functions.columns import named
 from termwatch.functions.numeric import nan_to_null, value_bin
+from termwatch.functions.precise import Precise
 from termwatch.operators.joins import enrich, lookup, stack
 from termwatch.operators.ranking import nulls_last, number_rows
 from termwatch.settings import DEFAULTS, Settings
@@ -27,10 +28,10 @@ def _day_totals() -> list[Column]:
     )
 
 
-def daily_activity(events: DataFrame) -> DataFrame:
+def daily_activity(events: DataFrame, **further: Column) -> DataFrame:
     """One row per learner, school on the session and date. Null is a value in each, so every row is counted."""
     day = F.col("event_date").alias("activity_date")
-    return events.groupBy("student_id", "school_id", day).agg(*_day_totals())
+    return events.groupBy("student_id", "school_id", day).agg(*_day_totals(), *named(**further))
 
 
 def activity_rollup(students: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,18 +40,30 @@ def activity_rollup(students: DataFrame, events: DataFrame) -> DataFrame:
     Accuracy is the mean of the daily means, so a day of many sessions weighs as much as a day of one. A date
     on which a learner worked at two schools is two active days.
     """
-    totals = (
-        daily_activity(events)
-        .groupBy("student_id")
-        .agg(
-            *named(
-                active_days=F.count("activity_date"),
-                total_sessions=F.sum("sessions"),
-                total_minutes=exact_sum("minutes_spent"),
-                content_completed=F.sum("content_completed"),
-                avg_accuracy=exact_mean("avg_accuracy"),
-                last_active_date=F.max("activity_date"),
-            )
+    return _rolled_up(students, daily_activity(events))
+
+
+def precise_rollup(students: DataFrame, events: DataFrame) -> DataFrame:
+    """The `activity_rollup`, with total `minutes` and mean `accuracy` also in the columns of a `Precise`."""
+
+    def combined(minutes: Precise, accuracy: Precise) -> dict[str, Column]:
+        return minutes.total().as_columns("minutes") | accuracy.mean().as_columns("accuracy")
+
+    of_days = combined(Precise.of(nan_to_null("minutes_spent")), Precise.of(nan_to_null("accuracy_rate")))
+    of_learners = combined(Precise.from_columns("minutes"), Precise.from_columns("accuracy"))
+    return _rolled_up(students, daily_activity(events, **of_days), **of_learners)
+
+
+def _rolled_up(students: DataFrame, days: DataFrame, **further: Column) -> DataFrame:
+    totals = days.groupBy("student_id").agg(
+        *named(
+            active_days=F.count("activity_date"),
+            total_sessions=F.sum("sessions"),
+            total_minutes=exact_sum("minutes_spent"),
+            content_completed=F.sum("content_completed"),
+            avg_accuracy=exact_mean("avg_accuracy"),
+            last_active_date=F.max("activity_date"),
+            **further,
         )
     )
     learners = enrich(students.select("student_id", "school_id", "grade", "socioeconomic_band"), totals)

@@ -15,9 +15,6 @@ from termwatch.functions.columns import ColumnOrName, as_column
 # Scores are compared with thresholds and with each other at this many decimal places.
 COMPARED_PLACES = 9
 
-# A few units in the last place: what a handful of operations on exact sums can lose.
-_HALF_TOLERANCE = 1e-15
-
 # Outliers are told apart up to this many times the width of their usual span.
 _FARTHEST_OUTLIER = 1e12
 
@@ -38,14 +35,12 @@ def outside(value: ColumnOrName, low: float, high: float) -> Column:
 
 
 def round_half_up(value: ColumnOrName, places: int) -> Column:
-    """Round as on paper, with halves away from zero.
+    """Round as on paper, with halves away from zero. A double counts as the decimal that it prints as.
 
-    A result that is a half in decimal, such as 201/400, may be computed a hair below it in binary.
-    Stretching the value by a tiny factor puts it on the side where it belongs. Adding zero drops the sign
-    of a negative zero. A single `exact_mean` needs no stretching, and is rounded with Spark's `round`.
+    That is exact for one division of whole numbers, because the double nearest to 201/400 prints as 0.5025. A longer
+    calculation can end a hair off a half, and needs `functions.precise`.
     """
-    scale = 10.0**places
-    return F.rint(as_column(value) * (scale * (1 + _HALF_TOLERANCE))) / scale + 0.0
+    return F.round(value, places).cast("double")
 
 
 def comparable(value: ColumnOrName) -> Column:
@@ -95,5 +90,5 @@ def open_bin(value: ColumnOrName, low: float, high: float, bins: int) -> Column:
 
 def percent_label(rate: ColumnOrName) -> Column:
     """A rate as text such as '41.0%'."""
-    percent = round_half_up(as_column(rate) * 100, 1)
+    percent = round_half_up(rate, 3) * 100
     return F.when(percent.isNotNull(), F.format_string("%.1f%%", percent))

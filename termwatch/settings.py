@@ -235,6 +235,74 @@ class ModelRules:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class SurvivalRules:
+    """The confidence of intervals and tests on enrollment curves, and the share of a group whose loss is an alert."""
+
+    coverage: float = 0.95
+    alert_loss: float = 0.10
+
+
+@dataclass(frozen=True)
+class MatchRules:
+    """How many typing mistakes a suggestion for an unknown key may assume."""
+
+    max_distance: int = 2
+
+
+@dataclass(frozen=True)
+class SupportRules:
+    """Support places in all, as a share of the learners still enrolled, and how many one teacher can staff."""
+
+    budget_share: float = 0.05
+    places_per_teacher: int = 3
+
+
+@dataclass(frozen=True)
+class ResamplingRules:
+    """How often learners are resampled for the ranges of a school's index and rank, and how much the ranges cover."""
+
+    resamples: int = 1000
+    coverage: float = 0.90
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if self.resamples < 1 or not 0 < self.coverage <= 1:
+            raise SettingsError("resampling.resamples must be at least 1, and resampling.coverage a share above 0")
+
+
+@dataclass(frozen=True)
+class PathRules:
+    """The days up to a dropout that are searched for paths, and how many dropouts must follow one for it to count."""
+
+    window_days: int = 28
+    min_share: float = 0.05
+    min_dropouts: int = 5
+
+
+@dataclass(frozen=True)
+class BreakRules:
+    """The shortest period in a school's trend, and the factor on the price of a break. A higher one finds fewer."""
+
+    min_days: int = 7
+    penalty: float = 3.0
+
+
+@dataclass(frozen=True)
+class EffectRules:
+    """The folds of the adjusted effect, and the limits on propensities, which keep one learner from deciding it."""
+
+    folds: int = 5
+    propensity_limits: tuple[float, float] = (0.02, 0.98)
+
+
+@dataclass(frozen=True)
+class ReleaseRules:
+    """The fewest learners in a release who may share their visible attributes."""
+
+    min_group: int = 25
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings, by topic."""
@@ -254,6 +322,14 @@ class Settings:
     dropout: DropoutFormula = field(default_factory=DropoutFormula)
     sample: SampleRules = SampleRules()
     models: ModelRules = ModelRules()
+    survival: SurvivalRules = SurvivalRules()
+    matching: MatchRules = MatchRules()
+    support: SupportRules = SupportRules()
+    resampling: ResamplingRules = ResamplingRules()
+    paths: PathRules = PathRules()
+    breaks: BreakRules = BreakRules()
+    effects: EffectRules = EffectRules()
+    release: ReleaseRules = ReleaseRules()
 
     def updated(self, changes: Mapping[str, Any]) -> Settings:
         """A copy with nested changes applied, such as `{"term": {"days": 60}}`."""

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from termwatch.plain_sql import sql_for
 from termwatch.sources import schemas
@@ -24,6 +25,12 @@ SCHEMAS = {dataset.name: dataset.schema for dataset in schemas.DATASETS}
 SCHEMAS |= dict.fromkeys(["upload_lines", "edited_lines"], schemas.UPLOAD_LINES)
 HEADERS = {dataset.name: ",".join(dataset.columns) for dataset in schemas.DATASETS}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+# Makes small data behave like large: shuffles keep their partitions, and nothing is broadcast.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
 _STDOUT = Lock()
 
 
@@ -104,6 +111,12 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[name]))
 
 
+def rows_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of tuples, handed over through Arrow so that reading it starts no Python worker."""
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def write_delivery(folder: Path, schools=(), students=(), events=(), assessments=(), uploads=()) -> Path:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in zip(SCHEMAS, (schools, students, events, assessments, uploads, uploads)):

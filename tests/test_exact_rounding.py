@@ -115,7 +115,7 @@ def test_propensity(spark, delivery, tables):
     assert_rounded([row.propensity for row in report], list(map(expected, report)), 3)
 
 
-@pytest.mark.parametrize(("score", "rounded"), [(59.949999999999, 59.9), (59.95, 60.0)])
+@pytest.mark.parametrize(("score", "rounded"), [(59.949999999999, 59.9), (59.94999999999999, 59.9), (59.95, 60.0)])
 def test_a_hair_below_a_half_rounds_down(spark, tmp_path, score, rounded):
     sessions = [event("A", 1, minutes_spent=score, accuracy_rate=float(exact(score) / 100))]
     delivery = write_delivery(tmp_path, [school("S1")], [student("A")], sessions, [sitting("A", score)])
@@ -134,3 +134,30 @@ def test_the_last_digit_of_a_double_decides_scores_and_propensities(spark, tmp_p
     propensities = by("student_id", learners.baseline_propensity(spark, delivery))
     assert (propensities["A"].propensity, propensities["B"].propensity) == (0.855, 0.854)
     assert by("student_id", outreach.at_risk_queue(spark, delivery))["B"].avg_score == 59.9
+
+
+def test_the_last_digit_of_one_score_decides_a_schools_mean_and_points(spark, tmp_path):
+    # No learner's mean ends in decimal, yet the schools' means are exactly 59.95 and 60.025, or a hair less.
+    lowest_scores = {"half": 59.9, "under half": 59.89999999999999, "points": 60.35, "under points": 60.349999999999994}
+    roster = [student(f"{name} {no}", name) for name in lowest_scores for no in range(20)]
+    results = [
+        sitting(f"{name} {no}", score)
+        for name, lowest in lowest_scores.items()
+        for no in range(20)
+        for score in (60.0, 60.0, 59.8 if no % 2 else round(lowest, 2) if no else lowest)
+    ]
+    delivery = write_delivery(tmp_path, map(school, lowest_scores), roster, assessments=results)
+    ranking = by("school_id", schools.school_ranking(spark, delivery))
+    assert [ranking[name].avg_assessment_score for name in ("half", "under half")] == [60.0, 59.9]
+    assert [ranking[name].assessment_points for name in ("points", "under points")] == [12.01, 12.0]
+    assert [ranking[name].engagement_index for name in ("points", "under points")] == [37.01, 37.0]
+
+
+@pytest.mark.parametrize("value", [-2.5e7, 1e300, float("inf")])
+def test_figures_too_large_for_a_decimal_are_still_reported(spark, tmp_path, value):
+    sessions = [event("A", 1, minutes_spent=value, accuracy_rate=value)]
+    delivery = write_delivery(tmp_path, [school("S1")], [student("A")], sessions, [sitting("A", value)])
+    report = schools.school_engagement(spark, delivery).first()
+    ranking = schools.school_ranking(spark, delivery, DEFAULTS.updated({"ranking": {"min_students": 1}})).first()
+    assert (report.minutes_per_student, report.avg_accuracy, ranking.avg_assessment_score) == (value, value, value)
+    assert ranking.engagement_index == pytest.approx(value / 5 + 25)
