@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.analytics import findings, funnel, retention
+from termwatch.analytics import findings, funnel, paths, retention, survival
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
@@ -101,3 +101,19 @@ def dropout_by_connectivity(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def dropout_by_momentum(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Set dropout among learners with falling activity against dropout among those with rising activity."""
     return findings.dropout_by_momentum(Program(spark, data_dir, settings).measures)
+
+
+def dropout_survival(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show day by day the chance of still being enrolled, by grade and access group, and test which groups differ."""
+    return survival.survival_curves(Program(spark, data_dir, settings).students, settings)
+
+
+def dropout_survival_summary(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set each grade's and access group's dropouts against those expected, and show when its losses became serious."""
+    return survival.survival_summary(Program(spark, data_dir, settings).students, settings)
+
+
+def paths_before_dropout(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the sequences of activities that are common in the weeks before dropping out, and compare with stayers."""
+    program = Program(spark, data_dir, settings)
+    return paths.paths_before_dropout(program.students, program.events, settings)
