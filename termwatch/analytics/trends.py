@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.analytics.slicers import SETTING, SLICERS, totals_by_setting, with_school_slicers
-from termwatch.functions.aggregates import row_count
+from termwatch.functions.aggregates import row_count, sum_or_zero
 from termwatch.functions.columns import named, one_row_each
 from termwatch.functions.days import in_term, term_day_set, term_days_between, week_start
+from termwatch.operators.breaks import with_periods
 from termwatch.operators.joins import enrich, stack
 from termwatch.settings import DEFAULTS, Settings, Term
 from termwatch.sources.scratch import materialize
@@ -52,6 +53,28 @@ def school_trend(students: DataFrame, events: DataFrame) -> DataFrame:
     return _with_rates(days.join(sizes, "school_id"), F.col("roster_size"), "school_id").drop("roster_size")
 
 
+def trend_breaks(students: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cut each school's term into the periods in which its daily activity kept to one level.
+
+    A day without sessions has the rate 0. Each weekday's mean is taken off first, so that quiet weekends are no break.
+    A cut must then earn its price (see `with_periods` and the settings under `breaks`). `shift` is a period's level
+    against the one before, apart from the weekly rhythm. A school without activity has one period.
+    """
+    term, rules = settings.term, settings.breaks
+    dates = F.explode(F.sequence(F.lit(term.start), F.lit(term.end)))
+    calendar = students.select("school_id").dropna().distinct().withColumn("event_date", dates)
+    rates = stack([calendar, school_trend(students, events).where(in_term("event_date", term))]).repartition("school_id")
+    days = rates.groupBy(calendar.columns).agg(sum_or_zero("active_rate").alias("active_rate"))
+    usual = F.avg("active_rate").over(Window.partitionBy("school_id", F.weekday("event_date")))
+    residuals = days.withColumn("residual", F.col("active_rate") - usual)
+
+    cut = with_periods(residuals, "school_id", "event_date", "residual", rules.min_days, rules.penalty)
+    span = named(start_date=F.min("event_date"), end_date=F.max("event_date"), active_rate=F.avg("active_rate"))
+    periods = cut.groupBy("school_id", "period_no").agg(*span, F.avg("residual").alias("level"))
+    level_before = F.lag("level").over(Window.partitionBy("school_id").orderBy("period_no"))
+    return periods.withColumn("shift", F.col("level") - level_before).drop("level")
+
+
 def sliced_trend(schools: DataFrame, students: DataFrame, events: DataFrame) -> DataFrame:
     """The engagement trend for every setting of the slicers, over the learners on the roster who match it."""
     roster = materialize(with_school_slicers(students, schools).select("student_id", *SLICERS))

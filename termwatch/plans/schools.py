@@ -38,6 +38,11 @@ def school_rank_movement(spark: SparkSession, data_dir: Folder, settings: Settin
     return schools.rank_movement(*Program(spark, data_dir, settings).reported_tables, settings)
 
 
+def school_rank_intervals(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how sure each school's index and rank are, so that small schools aren't picked for coaching by chance."""
+    return schools.rank_intervals(*Program(spark, data_dir, settings).reported_tables, settings)
+
+
 def ranking_weight_sensitivity(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Test the ranking by leaving out each of its components in turn."""
     return schools.weight_sensitivity(*Program(spark, data_dir, settings).reported_tables, settings)
@@ -49,6 +54,12 @@ def school_trend(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return trends.school_trend(program.students, program.raw.events)
 
 
+def school_trend_breaks(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the dates on which each school's daily activity moved to a new level, apart from its weekly rhythm."""
+    program = Program(spark, data_dir, settings)
+    return trends.trend_breaks(program.students, program.raw.events, settings)
+
+
 def school_segment_mix(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each segment's share of each school."""
     return segments.school_segment_mix(Program(spark, data_dir, settings).segments("school_id"))
