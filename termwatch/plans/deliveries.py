@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.analytics import quality
+from termwatch.analytics.orphans import key_matches
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.delivery import Delivery
@@ -39,6 +40,11 @@ def referential_integrity(spark: SparkSession, data_dir: Folder, strict: bool =
     return orphans
 
 
+def orphan_key_matches(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Suggest the closest known learners or schools for every unknown key, with evidence for staff to review."""
+    return key_matches(*Program(spark, data_dir, settings).clean_tables, settings)
+
+
 def event_field_audit(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sessions whose reported term day or accuracy doesn't follow from their other fields."""
     return quality.event_field_audit(Delivery(spark, data_dir).events, settings)
