@@ -16,6 +16,14 @@ RANKINGS = "school_engagement_rankings"
 FINDINGS = "key_findings"
 TIMELINES = "learner_timelines"
 
+SCHOOL_HISTORY = "school_history"
+SESSIONS_BY_SCHOOL = "sessions_by_school"
+RESULTS_BY_SCHOOL = "results_by_school"
+ALLOCATION = "support_allocation"
+ALLOCATION_SUMMARY = "support_places"
+RELEASE = "deidentified_release"
+RELEASE_REPORT = "deidentified_release_report"
+
 OVERVIEW_CHART = "overview_kpis"
 TREND_CHART = "engagement_trend"
 SCHOOL_CHART = "school_comparison"
