@@ -24,6 +24,15 @@ from termwatch.sources.files import Folder
 from termwatch.sources.store import TableStore
 from termwatch.streaming.runner import Pace
 
+
+def _read_secret(file: str) -> str:
+    """A secret comes from a file, because other users of a machine can see a command line."""
+    try:
+        return Path(file).read_text(encoding="utf-8").strip()
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # Options that a command has if its function has a parameter of that name.
 _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on bad data instead of recording it"},
@@ -32,6 +41,7 @@ _OPTIONS = {
     "database": {"help": "also register the tables in this database of the catalog"},
     "review_days": {"metavar": "DAY", "type": int, "nargs": "+", "help": "replace only these days' snapshots"},
     "learners": {"metavar": "ID", "nargs": "+", "help": "show only these learners"},
+    "secret": {"metavar": "FILE", "type": _read_secret, "required": True, "help": "file with the pseudonyms' secret"},
     "statement": {"metavar": "SQL", "required": True, "help": "the query, in Spark SQL"},
 }
 

@@ -37,6 +37,10 @@ class RelationshipError(TermwatchError):
     """The dashboard's tables don't form a valid star schema."""
 
 
+class PrivacyError(TermwatchError):
+    """A release would let learners be told apart by their attributes."""
+
+
 class OutputError(TermwatchError, FileExistsError):
     """A table's place or name is taken by something that a job has no business replacing."""
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.analytics import activity, quality, queue, risk
+from termwatch.analytics import activity, quality, queue, release, risk, support
 from termwatch.errors import MissingStageError, SettingsError
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import named
@@ -23,6 +24,11 @@ from termwatch.sources.files import Folder
 from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
+# Anyone can read this secret here, so it only serves to try a release out.
+EXAMPLE_SECRET = "term-2025"
+
 # One column of each type, and the free-text ones that CSV is most likely to damage.
 ROUND_TRIP_COLUMNS = (
     "student_id",
@@ -131,3 +137,44 @@ def learner_drillthrough(
     if learners is None:
         return stored
     return stored.where(F.col("student_id").isin(list(learners))).orderBy("student_id", "entry_no")
+
+
+@scratch_scope()
+def support_allocation(
+    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Share the support places among high-risk learners, most urgent first, within each school's capacity.
+
+    Writes the decision for each learner, and the places given and learners waiting per school and grade.
+    """
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
+    decided = support.allocation(program.schools, program.students, program.measures, settings)
+    written = store.write(tables.ALLOCATION, decided)
+    store.write(tables.ALLOCATION_SUMMARY, support.places_and_waiting(written))
+    return written
+
+
+@scratch_scope()
+def deidentified_release(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: Folder | None = None,
+    settings: Settings = DEFAULTS,
+    secret: str = EXAMPLE_SECRET,
+) -> DataFrame:
+    """Publish learner outcomes under pseudonyms, hiding attributes until every learner shares theirs with others.
+
+    Group sizes are counted again before anything is written, so a failed check leaves an earlier release as it was.
+    A second table reports how many learners were withheld. The secret is in neither, but Spark's query plans and event
+    logs show it, so keep those private.
+    """
+    if secret == EXAMPLE_SECRET:
+        logger.warning("The pseudonyms use the example secret; pass your own before you share this release")
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
+    segmented = program.segments(*release.LEARNER_INPUTS)
+    staged = materialize(release.deidentified(program.schools, segmented, secret, settings))
+    release.require_large_groups(staged, settings)
+    released = store.write(tables.RELEASE, staged)
+    report = store.write(tables.RELEASE_REPORT, release.release_report(segmented, released))
+    logger.info("Release: %s", report.first().asDict())
+    return released
