@@ -12,7 +12,7 @@ linear, where unaligned strings would cost a pass over the whole transform in ea
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -34,15 +34,15 @@ def aligned_columns(strings: Sequence[bytes], indents: np.ndarray, width: int) -
     return np.ascontiguousarray(cells.reshape(-1, width).T)
 
 
-def build_segments(columns: np.ndarray) -> Iterator[Segment]:
-    """For each column from the last, its segment of the transform and of the common-prefix array.
+def build_segments(columns: Iterable[np.ndarray], count: int) -> Iterator[Segment]:
+    """For each column of `count` strings, given from the last, its segments of the transform and the common prefixes.
 
     The first holds the column's symbols in the order of the suffixes that follow them. The second holds, for the
-    sorted suffixes that start in the column, how many symbols each shares with the one before it.
+    sorted suffixes that start in the column, how many symbols each shares with the one before it. Only one column
+    and one segment are in memory at a time, so both can stream from file to file.
     """
-    count = columns.shape[1]
     order, common = np.arange(count), np.zeros(count + 1, SYMBOL)
-    for column in columns[::-1]:
+    for column in columns:
         transform = column.take(order)
         sources = np.argsort(transform, kind="stable")
         firsts = transform.take(sources)
@@ -54,17 +54,25 @@ def build_segments(columns: np.ndarray) -> Iterator[Segment]:
         yield transform, common[:count]
 
 
-def repeated_ranges(segments: Iterable[Segment], count: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scan the segments of `count` strings for suffixes that share `length` symbols with another.
+def repeated_ranges(
+    segments: Iterable[Segment], copies: np.ndarray, firsts: np.ndarray, lasts: Mapping[int, np.ndarray], width: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Scan the segments once for substrings that occur twice, of each length that `lasts` lists.
 
-    Returns the string, first column and exclusive last column of what each run of such suffixes covers. The
-    transform alone tells which string a suffix belongs to.
+    A string stands for so many `copies`, and counts from its column in `firsts` through that in `lasts`. Suffixes that
+    share a length form an interval of the common-prefix array, and repeat if their interval holds two copies or more.
+    The transform alone tells which string a suffix belongs to.
+
+    Gives each length with the string, first column and exclusive last column of what each run of repeats covers.
     """
-    order, marks = np.arange(count), []
-    for transform, common in segments:
+    order, columns = np.arange(len(copies)), max(0, *(own.max() + 1 for own in lasts.values()))
+    marks = {length: np.zeros((columns, len(copies)), bool) for length in lasts}
+    for column, (transform, common) in zip(reversed(range(width)), segments, strict=True):
         order = order.take(np.argsort(transform, kind="stable"))
-        ranks, marked = np.flatnonzero(common >= length), np.zeros(count, bool)
-        marked[order[ranks]] = marked[order[ranks - 1]] = True
-        marks.append(marked)
-    strings, edges = np.nonzero(np.diff(np.array(marks[::-1]).T, axis=1, prepend=False, append=False))
-    return strings[::2], edges[::2], edges[1::2] - 1 + length
+        for length in lasts if column < columns else ():
+            weights = (copies * ((firsts <= column) & (column <= lasts[length]))).take(order)
+            intervals = np.cumsum(common < length)
+            marks[length][column, order] = (np.bincount(intervals, weights).take(intervals) > 1) & (weights > 0)
+    for length, marked in marks.items():
+        strings, edges = np.nonzero(np.diff(marked.T, axis=1, prepend=False, append=False))
+        yield length, strings[::2], edges[::2], edges[1::2] - 1 + length

@@ -40,6 +40,8 @@ QUERY_EVERY, NEIGHBOURS = 20, 20
 QUALITY_FOLDS, QUALITY_THRESHOLD = 5, 0.3
 MIXTURE = mixing.Mixture(weights=(3, 1, 2), total=1.5, max_epochs=2)
 REPEAT_BYTES = 400
+# Shorter repeats stay, but are reported from this length, and make a passage from this many words.
+REPORTED_REPEAT_BYTES, PASSAGE_WORDS = 200, 50
 SHARDS = 16
 LINE_DOCUMENTS, LINE_CHARS = 5, 40
 CLUSTERS, CLUSTER_PASSES, CLUSTER_SEED, DIMENSION = 40, 5, 2, 64
@@ -135,15 +137,25 @@ def source_mixture(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """Remove every 400-byte string that occurs twice, and give what each document loses and a digest of the rest."""
+    """Remove every 400-byte string that occurs twice, and give what each document loses and a digest of the rest.
+
+    Fifty words are often under 400 bytes, so the report also covers repeats from half that length: `n_repeated` counts
+    their bytes, and `repeated_words` the words in their longest run.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    runs = F.transform("repeated", lambda run: F.struct(*named(size=run.end - run.start, start=run.start)))
+    longest = F.substring(text_bytes(), F.array_max(runs).start + 1, F.array_max(runs).size)
     report = named(
         n_bytes=F.length(text_bytes()).cast("long"),
         n_removed=(F.length(text_bytes()) - F.length("kept")).cast("long"),
         n_spans=F.size("removed").cast("long"),
         kept_sha256=F.sha2("kept", 256),
+        n_repeated=F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run.size),
+        repeated_words=mixing.word_count(longest.cast("string")),
     )
-    return substrings.remove_repeats(docs, REPEAT_BYTES).select("doc_id", *report)
+    measured = substrings.remove_repeats(docs, REPEAT_BYTES, REPORTED_REPEAT_BYTES).select("doc_id", *report)
+    has_passage = (F.col("n_removed") > 0) | (F.col("repeated_words") >= PASSAGE_WORDS)
+    return measured.withColumn("has_repeated_passage", has_passage)
 
 
 def shard_manifest(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -1,31 +1,32 @@
 """Removing every long byte string that occurs twice in a corpus, found in a collection Burrows-Wheeler transform.
 
-One transform of a whole corpus can't be built in parallel, so the corpus is first cut up without losing a match:
-
-1. In every *window* of the repeat length, the shorter string of the lowest hash is its *anchor*. Equal windows have
-   equal anchors, at the same place. Consecutive windows with one anchor form a *piece*.
-2. Pieces are tallied by digest. All copies of a piece are repeats, and one of them stands for the rest.
-3. The different pieces of each anchor are aligned on it and transformed in bounded collections, column by column.
-   The segments are appended to files in the shared folder, and one sequential scan of these finds the repeats.
-4. The pieces of an anchor that has too many for one collection are cut again, with longer anchors. In the end an
-   anchor is a whole window, so no passage is too common to be split.
+One transform of a whole corpus can't be built in parallel, so the corpus is cut up without losing a match:
+
+1. Texts are cut into `pieces`, and those whose anchor occurs again go on. Equal ones go once, with their number.
+2. The pieces of an anchor are aligned on it in a bounded collection, which is written to a file column by column.
+3. Each step of the construction reads the next column, inserts that symbol of every string, and appends the new
+   segments of the transform and the common-prefix array to a second file.
+4. One sequential scan of that file finds the repeats, which are handed back to every place where a piece stood.
+
+The pieces of an anchor that has too many for one collection are searched in the same way with longer anchors, so no
+passage is too common to be split. All files lie in the shared folder, where they outlive any executor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from termwatch.functions.columns import named
 from termwatch.llm import bwt
-from termwatch.llm.arrays import RangeHashes, run_starts, slices_by_weight, sliding_min
+from termwatch.llm.arrays import run_starts, slices_by_weight
 from termwatch.llm.execution import (
     Batches,
     document_key,
@@ -37,196 +38,181 @@ from termwatch.llm.execution import (
     unpack_rows,
     whole_groups,
 )
+from termwatch.llm.pieces import DIGEST, NAME, PIECES, Frame
 from termwatch.operators.joins import lookup, stack
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import materialize, scratch_scope
 
 # An anchor with more different pieces than this is cut again.
-MAX_VARIANTS = 512
-_COLLECTION_SYMBOLS = 1 << 21
-_COLLECTIONS_PER_FILE = 4
-_WINDOWS_AT_ONCE = 1 << 15
+MAX_VARIANTS = 256
+_COLLECTION_SYMBOLS = 1 << 22
+_STEPS_PER_WRITE = 128
 
-# A stretch is a document or a piece of one, and is named by the document's key and its own `base` offset in it.
-_STRETCH = ("id_hash", "text_hash", "base")
-_STRETCH_SCHEMA = "id_hash long, text_hash long, base int"
-_PIECES = f"{_STRETCH_SCHEMA}, start int, length int, reach int, lead int, anchor long, digest binary"
-_PIECE_TEXTS = f"{_STRETCH_SCHEMA}, lead int, anchor long, crowded boolean, text binary"
-_SEGMENTS = "transform binary, common binary, id_hash array<long>, text_hash array<long>, origin array<long>"
-_SPANS = "id_hash long, text_hash long, start int, end int"
+_VARIANTS = "name_high long, name_low long, owned int, copies long, lead int, anchor long, crowded boolean, text binary"
+# A collection takes one row per column. Its first also holds the `directory`, with these fields for every string.
+_DIRECTORY = np.dtype([(field, "<i8") for field in (*NAME, "copies", "owned", "indent", "size")])
+_COLUMNS, _SEGMENTS = "directory binary, symbols binary", "directory binary, transform binary, common binary"
+_SPANS = "name_high long, name_low long, length int, start int, end int"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_variants: int = MAX_VARIANTS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, report_bytes: int | None = None, max_variants: int = MAX_VARIANTS
+) -> DataFrame:
     """Add `removed`, the maximal byte ranges (`start`, `end`) that are repeats, and `kept`, the other bytes.
 
     A byte of a text's UTF-8 is removed if it lies in a string of `min_bytes` that also starts anywhere else, in the
     same text or another. All occurrences go, the first too. `kept` is binary, because a cut may split a character.
-    `max_variants` shapes the work and has no effect on the result.
+    With `report_bytes`, the ranges that a lower limit would remove are read from the same common prefixes, and added as
+    `repeated`. `max_variants` shapes the work and has no effect on the result.
 
     A null text is empty, and a long one is searched in full. Every row is a document, whether its id is null or
     not, so repeated rows are repeats of each other. The added columns replace any of the same name, and an empty
     table stays empty.
     """
-    if not 1 <= 2 * min_bytes <= bwt.MAX_COLUMNS:
-        raise ValueError(f"min_bytes must be from 1 to {bwt.MAX_COLUMNS // 2}")
+    lengths = {"removed": min_bytes} | ({} if report_bytes is None else {"repeated": report_bytes})
+    if not 1 <= lengths.get("repeated", 1) <= min_bytes <= bwt.MAX_COLUMNS // 2:
+        raise ValueError(f"report_bytes and min_bytes must ascend from 1 to at most {bwt.MAX_COLUMNS // 2}")
+    frame = Frame(tuple(sorted({*lengths.values()})), max(1, min(lengths.values()) // 4))
     with operator_scope(docs.sparkSession) as keep:
-        keyed = docs.select(*named(key=document_key(), base=F.lit(0), text=text_bytes()))
-        stretches, found = keyed.select("key.*", "base", "text"), []
-        for anchor_bytes in sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 16, min_bytes}):
-            spans, stretches = _search(stretches, _Frame(min_bytes, anchor_bytes), max_variants)
-            found.append(spans)
-            if stretches.isEmpty():
-                break
-        by_document = stack(found).groupBy(F.struct("id_hash", "text_hash").alias("key"))
-        repeats = keep(by_document.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        key, text = document_key(), text_bytes()
+        stretch = named(name_high=key.id_hash, name_low=key.text_hash, owned=F.length(text), copies=F.lit(1), text=text)
+        spans = _search(docs.select(stretch), frame, max_variants)
+        repeats = keep(_merged(spans, lengths))
 
     whole = text_bytes("row.text")
-    rows = join_rows(docs, document_key(), repeats)
-    rows = rows.withColumn("cut", _cut_out(F.when(F.isnotnull("spans"), whole), F.col("spans")))
-    return unpack_rows(rows, removed="cut.removed", kept=F.coalesce("cut.kept", whole))
-
-
-def _search(stretches: DataFrame, frame: _Frame, max_variants: int) -> tuple[DataFrame, DataFrame]:
-    """The repeated spans that anchors of one length settle, and the pieces that are left for longer anchors."""
-    pieces = materialize(map_batches(stretches.select(*_STRETCH, "text"), frame.cut_pieces, _PIECES))
-    shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    candidates = materialize(lookup(pieces, shared, "anchor", "left_semi"))
-    example = F.min(F.struct(*_STRETCH, "start", "length", "lead"))
-    variants = materialize(candidates.groupBy("anchor", "digest").agg(*named(copies=F.count("*"), example=example)))
-
-    anchors = variants.groupBy("anchor").agg(*named(variants=F.count("*"), fewest=F.min("copies")))
-    crowded = (F.col("variants") > max_variants) & F.lit(frame.anchor < frame.window)
-    contested = anchors.where("variants > 1 AND fewest = 1").select("anchor", crowded.alias("crowded"))
-    wanted = lookup(variants, contested, "anchor", "inner").select("example.*", "anchor", "crowded")
-    orders = wanted.groupBy(*_STRETCH).agg(
-        F.collect_list(F.struct("start", "length", "lead", "anchor", "crowded")).alias("pieces")
-    )
-    fetched = map_batches(stretches.select(*_STRETCH, "text").join(orders, list(_STRETCH)), _fetch, _PIECE_TEXTS)
-    texts = materialize(fetched.distinct())
-
-    aligned = texts.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
-    # A file holds whole collections in a single row group, so no reader starts in the middle of one.
-    layout = {"maxRecordsPerFile": frame.width * _COLLECTIONS_PER_FILE, "parquet.block.size": 1 << 29}
-    segments = materialize(map_batches(aligned, frame.transform, _SEGMENTS), compression="zstd", **layout)
-
-    copies = lookup(candidates, variants.where("copies > 1").select("digest"), "digest", "left_semi")
-    copies = copies.unionByName(pieces.where("reach > start + length"))
-    copied = copies.selectExpr("id_hash", "text_hash", "base + start AS start", "base + reach AS end")
-    return map_batches(segments, frame.scan, _SPANS).unionByName(copied), texts.where("crowded")
-
-
-@dataclass(frozen=True)
-class _Frame:
-    """The lengths of windows and anchors, and the tasks that depend on them."""
-
-    window: int
-    anchor: int
-
-    @property
-    def margin(self) -> int:
-        """How far a piece can extend on either side of its anchor."""
-        return self.window - self.anchor
-
-    @property
-    def width(self) -> int:
-        return self.anchor + 2 * self.margin
-
-    def cut_pieces(self, batches: Batches) -> Iterator[tuple]:
-        """The pieces of each stretch, with the `lead` before their anchor.
-
-        A periodic text has long runs of equal pieces. Each run is one row, whose `reach` is the end of its last piece.
-        """
-        for rows in batches:
-            texts = rows["text"].to_pylist()
-            data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-            chunks = range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE)
-            if not chunks:
-                continue
-            found = [self._pieces_from(first, data, bounds) for first in chunks]
-            owners, starts, ends, leads, anchors = map(np.concatenate, zip(*found))
-            contents = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-            digests = np.fromiter(map(xxh3_128_digest, contents), object)
-            firsts = run_starts(owners, digests)
-            offsets, reaches = bounds[owners[firsts]], np.maximum.reduceat(ends, firsts)
-            yield (
-                *(column[owners[firsts]] for column in numpy_columns(rows, *_STRETCH)),
-                *(starts[firsts] - offsets, (ends - starts)[firsts], reaches - offsets),
-                *(leads[firsts], anchors[firsts], digests[firsts]),
-            )
-
-    def _pieces_from(self, first: int, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, byte range, lead and anchor of the pieces in a bounded number of windows from `first` on."""
-        chunk = np.frombuffer(data[first : first + _WINDOWS_AT_ONCE + self.window - 1], np.uint8)
-        hashes = RangeHashes(chunk).sliding(self.anchor).view(np.int64)
-        # With the position in the low half, a minimum also tells where it lies, and ties go to the left.
-        places = sliding_min(hashes & -(1 << 32) | np.arange(len(hashes)), self.margin + 1) & 0xFFFFFFFF
-        text_starts = bounds[slice(*np.searchsorted(bounds, [first, first + len(places)]))] - first
-        starts = np.union1d(run_starts(places), text_starts)
-        owners = np.searchsorted(bounds, first + starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(places)) - 1 + self.window, bounds[owners + 1] - first)
-        whole = ends - starts >= self.window
-        starts, places = starts[whole], places[starts[whole]]
-        return owners[whole], first + starts, first + ends[whole], places - starts, hashes[places]
-
-    def transform(self, batches: Batches) -> Iterator[tuple]:
-        """One row per collection and column. The first also tells where in its document each string's frame lies."""
-        for rows in whole_groups(batches, "anchor"):
-            bounds = np.append(run_starts(*numpy_columns(rows, "anchor")), len(rows))
-            for groups in slices_by_weight(np.diff(bounds), _COLLECTION_SYMBOLS // self.width):
-                pieces = rows[bounds[groups.start] : bounds[groups.stop]]
-                id_hashes, text_hashes, bases, leads = numpy_columns(pieces, *_STRETCH, "lead")
-                indents = self.margin - leads
-                segments = bwt.build_segments(bwt.aligned_columns(pieces["text"].to_pylist(), indents, self.width))
-                directory = (id_hashes, text_hashes, (bases - indents).astype(np.int64))
-                yield (
-                    *zip(*((transform.tobytes(), common.tobytes()) for transform, common in segments)),
-                    *([column, *[None] * (self.width - 1)] for column in directory),
-                )
-
-    def scan(self, batches: Batches) -> Iterator[tuple]:
-        """Read the segments in the order that they were written, and give the spans of the repeats."""
-        stored = (row for rows in batches for row in zip(*rows.columns))
-        while collection := list(islice(stored, self.width)):
-            directory = collection[0][2:]
-            if len(collection) < self.width or not directory[0].is_valid:
-                raise RuntimeError("The segments of a collection were split among tasks; lower max_variants")
-            id_hashes, text_hashes, origins = (column.values.to_numpy() for column in directory)
-            segments = ([np.frombuffer(cell.as_py(), bwt.SYMBOL) for cell in row[:2]] for row in collection)
-            strings, starts, ends = bwt.repeated_ranges(segments, len(origins), self.window)
-            yield id_hashes[strings], text_hashes[strings], origins[strings] + starts, origins[strings] + ends
+    ranges = {name: F.coalesce(name, F.array()) for name in lengths}
+    kept = F.coalesce(_cut_out(F.when(F.size("removed") > 0, whole), ranges["removed"]), whole)
+    return unpack_rows(join_rows(docs, document_key(), repeats), **ranges, kept=kept)
+
+
+def _search(stretches: DataFrame, frame: Frame, max_variants: int) -> DataFrame:
+    """The `_SPANS` of each stretch that are covered by repeats of the frame's lengths."""
+    with scratch_scope() as keep:
+        pieces = materialize(map_batches(stretches.select(*NAME, "owned", "copies", "text"), frame.cut, PIECES))
+        shared = materialize(pieces.groupBy("anchor").agg(F.sum("copies").alias("all")).where("all > 1").drop("all"))
+        candidates = keep(lookup(pieces, shared, "anchor", "left_semi"))
+    with scratch_scope() as keep:
+        variants = materialize(_variants(stretches, candidates, frame, max_variants), compression="zstd")
+        found, crowded = [_transform_and_scan(variants.where("NOT crowded"), frame)], variants.where("crowded")
+        if not crowded.isEmpty():
+            found += [_search(crowded, finer, max_variants) for finer in frame.finer()]
+        spans = F.collect_list(F.struct("length", "start", "end")).alias("spans")
+        by_piece = keep(stack(found).groupBy(_digest(NAME)).agg(spans))
+
+    places = lookup(candidates.select(*NAME, "start", "stride", _digest(DIGEST)), by_piece, "digest", "inner")
+    in_stretch = ("span.length", "start + span.start AS start", "start + stride + span.end AS end")
+    return places.withColumn("span", F.explode("spans")).selectExpr(*NAME, *in_stretch)
+
+
+def _digest(halves: tuple[str, str]) -> Column:
+    return F.struct(*named(high=halves[0], low=halves[1])).alias("digest")
+
+
+def _variants(stretches: DataFrame, candidates: DataFrame, frame: Frame, max_variants: int) -> DataFrame:
+    """Each different piece once, as a stretch of its own, and whether its anchor is `crowded`."""
+    # Whichever row comes first gives all of these, and any copy has the same text.
+    example = [F.first(name).alias(name) for name in (*NAME, "start", "size", "owned", "lead")]
+    distinct = materialize(candidates.groupBy("anchor", *DIGEST).agg(F.sum("copies").alias("copies"), *example))
+    crowded = (F.count("*") > max_variants) & F.lit(frame.anchor < frame.lengths[-1])
+    marked = lookup(distinct, distinct.groupBy("anchor").agg(crowded.alias("crowded")), "anchor")
+    piece = F.struct(*DIGEST, "owned", "copies", "lead", "anchor", "crowded", "start", "size")
+    orders = marked.groupBy(_digest(NAME)).agg(F.collect_list(piece).alias("pieces"))
+    sources = lookup(stretches.select(_digest(NAME), "text"), orders, "digest", "inner")
+    return map_batches(sources, _fetch, _VARIANTS).distinct()
 
 
 def _fetch(batches: Batches) -> Iterator[tuple]:
-    """Cut the ordered pieces out of their stretches. Each becomes a stretch of its own."""
+    """Cut the ordered pieces out of their stretches, a bounded number of bytes at a time."""
     for rows in batches:
         texts, pieces = rows["text"].to_pylist(), pa.RecordBatch.from_struct_array(rows["pieces"].flatten())
-        all_owners = np.repeat(np.arange(len(rows)), rows["pieces"].value_lengths())
-        for some in slices_by_weight(*numpy_columns(pieces, "length"), _COLLECTION_SYMBOLS):
-            owners = all_owners[some]
-            id_hashes, text_hashes, bases = (column[owners] for column in numpy_columns(rows, *_STRETCH))
-            starts, lengths, *rest = numpy_columns(pieces[some], "start", "length", "lead", "anchor", "crowded")
-            ranges = zip(owners.tolist(), starts.tolist(), (starts + lengths).tolist())
-            contents = [texts[owner][start:end] for owner, start, end in ranges]
-            yield id_hashes, text_hashes, bases + starts, *rest, contents
-
-
-def _cut_out(text: Column, spans: Column) -> Column:
-    """Merge sorted spans into the maximal `removed` runs, and join the bytes between them as `kept`."""
-    span_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
-    result_type = pa.struct({"removed": pa.list_(span_type), "kept": pa.binary()})
-
-    def cut_one(text: bytes | None, spans: list[dict] | None) -> tuple:
-        if spans is None:
-            return [], None
-        runs = spans[:1]
-        for span in spans[1:]:
-            if span["start"] > runs[-1]["end"]:
-                runs.append(span)
-            else:
-                runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-        gaps = zip([0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), len(text)])
-        return runs, b"".join(text[start:end] for start, end in gaps)
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_one(text.as_py(), own.as_py()) for text, own in zip(texts, spans)], result_type)
-
-    return F.arrow_udf(cut, "removed array<struct<start: int, end: int>>, kept binary")(text, spans)
+        owners = np.repeat(np.arange(len(rows)), rows["pieces"].value_lengths())
+        *details, starts, sizes = numpy_columns(pieces, *pieces.column_names)
+        for some in slices_by_weight(sizes, _COLLECTION_SYMBOLS):
+            ranges = zip(owners[some].tolist(), starts[some].tolist(), sizes[some].tolist())
+            yield *(own[some] for own in details), [texts[owner][start : start + size] for owner, start, size in ranges]
+
+
+def _transform_and_scan(variants: DataFrame, frame: Frame) -> DataFrame:
+    """The `_SPANS` of the pieces, by way of a file of columns and a file of segments for each collection."""
+    # A file holds one collection in a single row group, so no reader starts in the middle of one.
+    layout = {"maxRecordsPerFile": frame.width, "parquet.block.size": 1 << 29}
+    layout |= {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+    with scratch_scope() as keep:
+        aligned = variants.repartition("anchor").sortWithinPartitions("anchor")
+        columns = materialize(map_batches(aligned, partial(_lay_out, frame), _COLUMNS), **layout)
+        segments = materialize(map_batches(columns, partial(_construct, frame), _SEGMENTS), **layout)
+        return keep(map_batches(segments, partial(_scan, frame), _SPANS))
+
+
+def _lay_out(frame: Frame, batches: Batches) -> Iterator[tuple]:
+    """Gather the pieces of whole anchors in collections, and give the columns of each from the last to the first."""
+    for rows in whole_groups(batches, "anchor"):
+        bounds = np.append(run_starts(*numpy_columns(rows, "anchor")), len(rows))
+        for groups in slices_by_weight(np.diff(bounds), _COLLECTION_SYMBOLS // frame.width):
+            pieces = rows[bounds[groups.start] : bounds[groups.stop]]
+            *fields, leads, texts = numpy_columns(pieces, *NAME, "copies", "owned", "lead", "text")
+            directory = np.rec.fromarrays([*fields, frame.margin - leads, list(map(len, texts))], _DIRECTORY)
+            columns = bwt.aligned_columns(texts, directory["indent"], frame.width)
+            yield [directory.tobytes(), *[None] * (frame.width - 1)], [column.tobytes() for column in columns[::-1]]
+
+
+def _collections(frame: Frame, batches: Batches) -> Iterator[tuple[np.ndarray, Iterator[list[np.ndarray]]]]:
+    """Read files in the order that they were written: each collection's directory, and then its rows one by one."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for first in rows:
+        if first[0] is None:
+            raise RuntimeError("A collection was split among tasks; lower max_variants")
+        cells = (row[1:] for row in chain([first], islice(rows, frame.width - 1)))
+        yield np.frombuffer(first[0], _DIRECTORY), ([np.frombuffer(cell, bwt.SYMBOL) for cell in own] for own in cells)
+
+
+def _construct(frame: Frame, batches: Batches) -> Iterator[tuple]:
+    for directory, rows in _collections(frame, batches):
+        steps = enumerate(bwt.build_segments((symbols for (symbols,) in rows), len(directory)))
+        written = ((None if step else directory.tobytes(), *map(bytes, segment)) for step, segment in steps)
+        while buffered := list(islice(written, _STEPS_PER_WRITE)):
+            yield tuple(zip(*buffered))
+
+
+def _scan(frame: Frame, batches: Batches) -> Iterator[tuple]:
+    for directory, segments in _collections(frame, batches):
+        high, low, copies, owned, indents, sizes = (directory[field].copy() for field in _DIRECTORY.names)
+        lasts = {length: indents + np.minimum(owned - 1, sizes - length) for length in frame.lengths}
+        for length, own, starts, ends in bwt.repeated_ranges(segments, copies, indents, lasts, frame.width):
+            yield high[own], low[own], np.full(len(own), length), starts - indents[own], ends - indents[own]
+
+
+def _merged(spans: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """By document `key`, a column of maximal ranges for each length.
+
+    With starts and ends sorted apart, a range closes wherever the next start lies beyond an end.
+    """
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    listed = {name: F.collect_set(F.when(F.col("length") == length, packed)) for name, length in lengths.items()}
+    key = F.struct(*named(id_hash=NAME[0], text_hash=NAME[1])).alias("key")
+    merged = spans.groupBy(key).agg(*named(**listed))
+    for name in lengths:
+        starts = F.sort_array(F.transform(name, lambda span: F.shiftright(span, 32).cast("int")))
+        ends = F.sort_array(F.transform(name, lambda span: span.bitwiseAND((1 << 32) - 1).cast("int")))
+        opening = F.filter("starts", lambda start, place: (place == 0) | (start > F.get("ends", place - 1)))
+        closing = F.filter("ends", lambda end, place: F.coalesce(F.get("starts", place + 1) > end, F.lit(True)))
+        ranges = F.zip_with(opening, closing, lambda start, end: F.struct(*named(start=start, end=end)))
+        merged = merged.withColumns({"starts": starts, "ends": ends}).withColumn(name, ranges)
+    return merged.select("key", *lengths)
+
+
+def _cut_out(text: Column, ranges: Column) -> Column:
+    """The bytes outside the sorted ranges, cut from a whole batch at once. Spark would copy a text for each range."""
+
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        filled = texts.fill_null(b"").cast(pa.large_binary())
+        bounds = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset :][: len(texts) + 1]
+        counts = ranges.value_lengths().to_numpy()
+        starts, ends = (own.to_numpy() + np.repeat(bounds[:-1], counts) for own in ranges.flatten().flatten())
+        runs = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=bounds[-1])
+        kept = np.frombuffer(filled.buffers()[2], np.uint8, bounds[-1])[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
+        gone_before = np.append(0, np.cumsum(ends - starts))[np.append(0, np.cumsum(counts))]
+        buffers = [None, pa.py_buffer(bounds - gone_before), pa.py_buffer(kept)]
+        results = pa.Array.from_buffers(filled.type, len(texts), buffers)
+        return pc.if_else(texts.is_valid(), results, None).cast(texts.type)
+
+    return F.arrow_udf(cut, "binary")(text, ranges)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -9,25 +10,33 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termwatch.llm import bwt
+from termwatch.llm import bwt, queries, substrings
 from termwatch.llm.substrings import remove_repeats
-from tests.llm.corpora import assert_other_columns_survive, documents, edited, prose
-from tests.support import spark_conf
+from tests.llm.corpora import assert_other_columns_survive, documents, edited, prose, stored_rows
+from tests.support import assert_same_rows, spark_conf
 
 
-def assert_matches_counting_every_window(result, rows, length):
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
-    expected = Counter()
-    for (doc_id, _), text in zip(rows, texts):
+def by_counting_every_window(texts: list[bytes], length: int) -> list[tuple[tuple, bytes]]:
+    """The repeated runs of each text, and its other bytes."""
+    counts = Counter(hash(text[start : start + length]) for text in texts for start in range(len(text) - length + 1))
+    results = []
+    for text in texts:
         removed = bytearray(len(text))
         for start in range(len(text) - length + 1):
-            if counts[text[start : start + length]] > 1:
+            if counts[hash(text[start : start + length])] > 1:
                 removed[start : start + length] = b"x" * length
         runs = tuple(run.span() for run in re.finditer(b"x+", removed))
-        expected[doc_id, runs, bytes(byte for byte, gone in zip(text, removed) if not gone)] += 1
-    found = Counter((row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect())
-    assert found == expected
+        results.append((runs, bytes(byte for byte, gone in zip(text, removed) if not gone)))
+    return results
+
+
+def assert_matches_counting_every_window(result, rows, length, reported=None):
+    ids, texts, found = [row[0] for row in rows], [(text or "").encode() for _, text in rows], result.collect()
+    expected = Counter(zip(ids, by_counting_every_window(texts, length)))
+    assert Counter((row.doc_id, (tuple(map(tuple, row.removed)), bytes(row.kept))) for row in found) == expected
+    if reported:
+        expected = Counter((doc_id, runs) for doc_id, (runs, _) in zip(ids, by_counting_every_window(texts, reported)))
+        assert Counter((row.doc_id, tuple(map(tuple, row.repeated))) for row in found) == expected
 
 
 @settings(deadline=None)
@@ -35,8 +44,8 @@ def assert_matches_counting_every_window(result, rows, length):
 def test_the_transform_equals_one_from_sorted_suffixes(strings):
     texts, indents = zip(*strings)
     columns = bwt.aligned_columns([text.encode() for text in texts], np.array(indents), 8)
-    rows = columns.T.tolist()
-    for column, (transform, common) in zip(reversed(range(8)), bwt.build_segments(columns), strict=True):
+    rows, segments = columns.T.tolist(), bwt.build_segments(iter(columns[::-1]), len(texts))
+    for column, (transform, common) in zip(reversed(range(8)), segments, strict=True):
         assert transform.tolist() == [row[column] for row in sorted(rows, key=lambda row: row[column + 1 :])]
         suffixes = sorted(row[column:] for row in rows)
         shared = [[*commonprefix(pair), bwt.BLANK].index(bwt.BLANK) for pair in zip(suffixes, suffixes[1:])]
@@ -54,13 +63,13 @@ def test_copies_passages_and_periods(spark, random):
     texts += [original[:300], original[300:600], prose(random, 30_000) + passage[:500] + prose(random, 5_000)]
     rows = list(enumerate(texts))
     with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert_matches_counting_every_window(remove_repeats(documents(spark, rows)), rows, 400)
+        assert_matches_counting_every_window(remove_repeats(documents(spark, rows), 400, 200), rows, 400, 200)
 
 
 def test_a_passage_in_many_documents_is_split_further(spark, random, scattered):
     passage = prose(random, 40)
     rows = [(number, prose(random, 12) + passage[number % 50 :] + prose(random, 12)) for number in range(200)]
-    assert_matches_counting_every_window(remove_repeats(documents(spark, rows), 64, max_variants=3), rows, 64)
+    assert_matches_counting_every_window(remove_repeats(documents(spark, rows), 64, 17, max_variants=3), rows, 64, 17)
 
 
 @pytest.mark.parametrize("length", [1, 14])
@@ -79,3 +88,20 @@ def test_null_and_repeated_ids(spark, random):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_nothing_is_removed_that_the_common_prefixes_do_not_show(spark, random, monkeypatch):
+    monkeypatch.setattr(substrings, "_scan", lambda frame, batches: iter(()))
+    assert remove_repeats(documents(spark, [(1, prose(random, 200))] * 2)).where("size(removed) > 0").isEmpty()
+
+
+def test_the_report_equals_counting_every_window(spark, small):
+    rows = stored_rows(small, "documents", "doc_id", "text")
+    ids, texts = [row[0] for row in rows], [(text or "").encode() for _, text in rows]
+    removals, repeats, expected = by_counting_every_window(texts, 400), by_counting_every_window(texts, 200), []
+    for doc_id, text, (removed, kept), (repeated, unrepeated) in zip(ids, texts, removals, repeats):
+        size, start = max(((end - start, start) for start, end in repeated), default=(0, 0))
+        words = len(text[start : start + size].split())
+        removal = (len(text), len(text) - len(kept), len(removed), sha256(kept).hexdigest())
+        expected.append((doc_id, *removal, len(text) - len(unrepeated), words, bool(removed) or words >= 50))
+    assert_same_rows(queries.repeated_substrings(spark, small), expected)
