@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from termwatch.jobs import dashboard_model, exports, loads, merges, refresh
-from termwatch.models import clusters, dropout, final_score
+from termwatch.jobs import dashboard_model, exports, history, loads, merges, refresh
+from termwatch.models import clusters, dropout, effects, final_score
 from termwatch.plans import deliveries, journeys, learners, outreach, overview, schools
 from termwatch.streaming import learners as live_learners
 from termwatch.streaming import sessions as live_sessions
@@ -22,11 +22,11 @@ _TOPICS = {
     "Exports": (exports,),
     "Learners": (learners,),
     "Outreach and risk": (outreach,),
-    "Schools": (schools,),
+    "Schools": (schools, history),
     "Funnel and retention": (journeys,),
     "Program overview": (overview,),
     "Live tables": (live_sessions, live_learners),
-    "Models": (dropout, final_score, clusters),
+    "Models": (dropout, final_score, clusters, effects),
 }
 
 

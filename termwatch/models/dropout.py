@@ -4,40 +4,27 @@ from __future__ import annotations
 
 import logging
 import math
-import warnings
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.analytics import intake
-from termwatch.errors import ConvergenceWarning
 from termwatch.functions.aggregates import known_share, row_count, sum_or_zero
 from termwatch.functions.columns import holds, named, one_row_each
 from termwatch.functions.numeric import number
+from termwatch.models.logistic import fit_logistic, fit_patterns
 from termwatch.models.predictors import is_held_out, known_by_day, number_array, with_vector
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
-from termwatch.sources.scratch import cached, materialize, scratch_scope
+from termwatch.sources.scratch import materialize, scratch_scope
 from termwatch.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
 # Just enough shrinkage to keep the early-warning fit stable when predictors overlap or a cohort is small.
 RIDGE = 1e-3
-MAX_ITERATIONS = 50
-
-
-def _fit_logistic(rows: DataFrame, purpose: str, **options: object) -> GeneralizedLinearRegressionModel:
-    """Fit by reweighted least squares, with a `ConvergenceWarning` if the iterations run out first."""
-    with cached(rows) as training:
-        model = GeneralizedLinearRegression(family="binomial", maxIter=MAX_ITERATIONS, **options).fit(training)
-    if model.summary.numIterations >= MAX_ITERATIONS:
-        message = f"The fit of {purpose} used all {MAX_ITERATIONS} iterations; a term may separate the outcomes"
-        warnings.warn(message, ConvergenceWarning, stacklevel=2)
-    return model
 
 
 def fit_coefficients(schools: DataFrame, students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,10 +42,11 @@ def fit_coefficients(schools: DataFrame, students: DataFrame, settings: Settings
         .agg(row_count().alias("learners"))
     )
     fitted = dict.fromkeys(terms)
-    outcomes, magnitude = patterns.agg(F.count_distinct("label"), F.sum(F.col("implementation") ** 2)).first()
+    checks = F.count_distinct("label"), F.sum(F.col("implementation") ** 2)
+    total, outcomes, magnitude = patterns.agg(F.sum("learners"), *checks).first()
     if outcomes == 2 and math.isfinite(magnitude):
         training = with_vector(patterns.withColumn("predictors", number_array(map(F.col, slopes))))
-        model = _fit_logistic(training, "the dropout formula", weightCol="learners", tol=1e-8)
+        model = fit_patterns(training, total, "the dropout formula", tol=1e-8)
         fitted = {"intercept": model.intercept, **dict(zip(slopes, map(float, model.coefficients)))}
     return patterns.agg(sum_or_zero("learners").alias("total")).select(
         one_row_each(
@@ -93,7 +81,7 @@ def early_warning(
     if dropout_share in (None, 0.0, 1.0):
         return learners.select(*outcome, number(dropout_share or 0.0).alias("probability"))
     training = with_vector(seen).select("features", F.col("dropped_out").cast("double").alias("label"))
-    model = _fit_logistic(training, "the early warning", regParam=RIDGE, tol=1e-3, predictionCol="probability")
+    model = fit_logistic(training, "the early warning", regParam=RIDGE, tol=1e-3, predictionCol="probability")
     return model.transform(with_vector(learners)).select(*outcome, "probability")
 
 

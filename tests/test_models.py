@@ -13,6 +13,8 @@ from termwatch.errors import ConvergenceError, ConvergenceWarning
 from termwatch.models.clusters import MEASURES, cluster_learners, learner_clusters
 from termwatch.models.dropout import dropout_coefficients_fit, dropout_early_warning
 from termwatch.models.final_score import final_score_forecast
+from termwatch.models.logistic import fit_patterns
+from termwatch.models.predictors import with_vector
 from termwatch.plain_sql import sql_for
 from termwatch.plans.program import Program
 from termwatch.sources.store import TableStore
@@ -22,6 +24,7 @@ from tests.support import (
     by,
     day,
     event,
+    rows_of,
     run_sql,
     school,
     sitting,
@@ -195,6 +198,13 @@ def test_a_poor_start_is_improved_until_it_settles_or_else_refused(spark, medium
 
 @pytest.mark.parametrize("job", [dropout_coefficients_fit, dropout_early_warning])
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, small, monkeypatch, job):
-    monkeypatch.setattr("termwatch.models.dropout.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("termwatch.models.logistic.MAX_ITERATIONS", 1)
     with pytest.warns(ConvergenceWarning, match="used all 1 iterations"):
         job(spark, small)
+
+
+def test_a_fit_to_heavily_weighted_patterns_converges(spark):
+    counts = [([0.0], 0.0, 9 * 10**9), ([0.0], 1.0, 10**9), ([1.0], 0.0, 10**9), ([1.0], 1.0, 10**9)]
+    patterns = with_vector(rows_of(spark, "predictors array<double>, label double, learners long", counts))
+    model = fit_patterns(patterns, 12 * 10**9, "a test")
+    assert (model.intercept, model.coefficients[0]) == approx((-np.log(9), np.log(9)))

@@ -16,10 +16,12 @@ QUERIES = all_queries()
 SHAPES = [
     "at_risk_queue",
     "baseline_propensity",
+    "dropout_survival",
     "funnel_time_to_stage",
     "key_findings",
     "learner_assessment_history",
     "load_event_files",
+    "orphan_key_matches",
     "quality_gate",
     "referential_integrity",
     "retention_cohorts",
@@ -28,6 +30,7 @@ SHAPES = [
     "school_rank_movement",
     "school_trend",
     "sliced_measures",
+    "support_allocation",
     "weekly_leadership_review",
     "weekly_queue_backfill",
 ]
@@ -64,6 +67,17 @@ def test_no_python_no_pairing_no_forced_broadcast_and_one_pass_over_the_sessions
     assert len(event_scans(plan)) <= 1
 
 
+@pytest.mark.parametrize("name", ["school_rank_intervals", "school_trend_breaks", "sessions_by_school_at_the_time"])
+def test_queries_that_list_dates_or_resamples_keep_to_the_same_rules(plans_of, name):
+    plan = plans_of(name)
+    assert not re.findall("EvalPython|InPandas|CartesianProduct|NestedLoop|BroadcastExchange|SinglePartition", plan)
+    assert len(event_scans(plan)) == 1
+
+
+def test_support_is_allocated_without_gathering_anything_in_one_task(plans_of):
+    assert "SinglePartition" not in plans_of("support_allocation")
+
+
 def test_the_queue_reads_three_session_columns_and_never_multiplies_rows(plans_of):
     plan = plans_of("at_risk_queue")
     assert event_scans(plan) == [{"student_id", "event_date", "day_number"}]
