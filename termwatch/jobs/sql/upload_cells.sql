@@ -28,17 +28,18 @@ WITH tokenized AS (
 SELECT
     *,
     [if(n = floor(n), TRY_CAST(n AS INT), NULL) FOR n IN numbers] AS ints,
+    CASE dataset
+        WHEN 'schools' THEN if(texts[1] IS NULL, 'school_id', NULL)
+        WHEN 'students' THEN if(texts[1] IS NULL, 'student_id', NULL)
+        WHEN 'assessments'
+            THEN ['student_id', 'assessment_name', 'score'][list_position([texts[1], texts[3], numbers[5]::TEXT], NULL)]
+        ELSE ['event_id', 'student_id', 'school_id', 'event_date'][list_position(texts, NULL)]
+    END AS first_missing,
     CASE
-        WHEN line_text = '' THEN 'blank_line'
-        WHEN NOT well_formed THEN 'broken_quoting'
-        WHEN len(texts) <> width THEN 'wrong_cell_count'
+        WHEN NOT well_formed THEN 'malformed'
+        WHEN len(texts) <> width THEN 'cell_count'
         WHEN texts[date_cell] IS NOT NULL AND dates[date_cell] IS NULL THEN 'invalid_date'
-        WHEN dataset = 'schools' AND texts[1] IS NULL THEN 'missing_school_id'
-        WHEN dataset IN ('students', 'assessments') AND texts[1] IS NULL THEN 'missing_student_id'
-        WHEN dataset = 'assessments' AND texts[3] IS NULL THEN 'missing_assessment_name'
-        WHEN dataset = 'assessments' AND numbers[5] IS NULL THEN 'missing_score'
-        WHEN dataset = 'engagement_events'
-            THEN 'missing_' || ['event_id', 'student_id', 'school_id', 'event_date'][list_position(texts, NULL)]
+        WHEN first_missing IS NOT NULL THEN 'missing_value'
     END AS reason
 FROM as_numbers
 WHERE width IS NOT NULL

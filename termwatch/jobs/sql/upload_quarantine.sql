@@ -1,3 +1,14 @@
-SELECT dataset, file_name, line_no, line_id, reason, line_text
+SELECT
+    dataset,
+    file_name,
+    line_no,
+    line_id,
+    reason,
+    CASE reason
+        WHEN 'missing_value' THEN first_missing
+        WHEN 'invalid_date'
+            THEN CASE dataset WHEN 'students' THEN 'enrollment' WHEN 'assessments' THEN 'assessment' ELSE 'event' END || '_date'
+    END AS faulty_column,
+    line_text
 FROM upload_cells
 WHERE reason IS NOT NULL

@@ -17,11 +17,12 @@ from termwatch.sources.csv_files import in_file_order
 from termwatch.sources.files import Folder, Location
 from termwatch.sources.schemas import UPLOAD_LINES, Dataset
 
+# Reasons to reject a line. Of several, the first counts.
 BAD_HEADER = "bad_header"
-BLANK_LINE = "blank_line"
-BROKEN_QUOTING = "broken_quoting"
-WRONG_CELL_COUNT = "wrong_cell_count"
+MALFORMED = "malformed"
+CELL_COUNT = "cell_count"
 INVALID_DATE = "invalid_date"
+MISSING_VALUE = "missing_value"
 
 
 def read_upload_table(spark: SparkSession, data_dir: Folder, name: str = "upload_lines") -> DataFrame:
@@ -52,7 +53,8 @@ def read_upload_folder(spark: SparkSession, folder: Folder, dataset: Dataset) ->
 def parse_lines(lines: DataFrame, dataset: Dataset, by_header: bool = False) -> DataFrame:
     """The dataset's lines below the headers, with typed columns and the `reason` to reject them, if any.
 
-    `by_header`, a file whose first line doesn't name all columns is rejected whole, that line included.
+    For an invalid date or a missing value, `faulty_column` names the first column concerned. A blank line has the
+    wrong number of cells. `by_header`, all lines are rejected below a first one that doesn't name all columns.
     """
     line, cells, places = F.col("line_text"), F.col("cells"), F.col("places")
     own = lines.where(F.col("dataset") == dataset.name)
@@ -63,19 +65,23 @@ def parse_lines(lines: DataFrame, dataset: Dataset, by_header: bool = False) ->
         own = own.withColumns({"places": F.lit(list(range(width))), "width": F.lit(width)})
     bad_header = ~holds(F.array_min(places) >= 0)
     # Splitting in a generator keeps the optimizer from repeating it in every filter on a cell.
-    records = own.where((F.col("line_no") > 1) | bad_header).withColumn("cells", F.explode(F.array(split_record(line))))
+    records = own.where(F.col("line_no") > 1).withColumn("cells", F.explode(F.array(split_record(line))))
     text = {name: F.get(cells, places[number]) for number, name in enumerate(dataset.columns)}
     values = {name: parse_cell(text[name], data_type) for name, data_type in dataset.columns.items()}
     faults = [
-        (bad_header, BAD_HEADER),
-        (line == "", BLANK_LINE),
-        (cells.isNull(), BROKEN_QUOTING),
-        (F.size(cells) != F.col("width"), WRONG_CELL_COUNT),
+        (bad_header, _fault(BAD_HEADER)),
+        (cells.isNull(), _fault(MALFORMED)),
+        (F.size(cells) != F.col("width"), _fault(CELL_COUNT)),
     ]
     if dataset.main_date:
-        faults.append((is_invalid_date(text[dataset.main_date]), INVALID_DATE))
-    faults += [(values[name].isNull(), f"missing_{name}") for name in dataset.required]
-    return records.select(*lines.columns, *named(**values, reason=first_match(faults)))
+        faults.append((is_invalid_date(text[dataset.main_date]), _fault(INVALID_DATE, dataset.main_date)))
+    faults += [(values[name].isNull(), _fault(MISSING_VALUE, name)) for name in dataset.required]
+    judged = records.select(*lines.columns, *named(**values, fault=first_match(faults)))
+    return judged.select(*lines.columns, *values, "fault.*")
+
+
+def _fault(reason: str, column: str | None = None) -> Column:
+    return F.struct(*named(reason=F.lit(reason), faulty_column=F.lit(column).cast("string")))
 
 
 def _layouts(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -94,7 +100,7 @@ def accepted_lines(parsed: DataFrame, dataset: Dataset) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that can't be used, whole, with what a school needs in order to correct them."""
     unusable = parsed.where(F.col("reason").isNotNull())
-    return unusable.select("dataset", "file_name", "line_no", "line_id", "reason", "line_text")
+    return unusable.select("dataset", "file_name", "line_no", "line_id", "reason", "faulty_column", "line_text")
 
 
 def require_valid_dates(rejected: DataFrame, dataset: Dataset) -> None:

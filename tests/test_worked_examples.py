@@ -214,7 +214,7 @@ FOUR_LEARNERS = {
             ("E", None, "S1", 0, 0, None, 0.72, None, NEEDS_REENGAGEMENT, None, 55),
         ],
     ),
-    "upload_quarantine": ("true", "*", [("schools", "schools.csv", 3, 3, "blank_line", "")]),
+    "upload_quarantine": ("true", "*", [("schools", "schools.csv", 3, 3, "cell_count", None, "")]),
 }
 
 # X and Z have 30 points all along. Y has 20, until a session on day 90 adds 15.39. W has no index.
