@@ -103,7 +103,7 @@ def _apply_corrections(table: VersionedTable, uploaded: DataFrame) -> DataFrame:
 
 
 def _add_sessions(events: VersionedTable, uploaded: DataFrame) -> DataFrame:
-    return events.insert_new(uploaded, within=events.key_range(uploaded))
+    return events.insert_new(uploaded, within=events.key_ranges(uploaded))
 
 
 def _with_day(results: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ nearly all of its pages.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,8 @@ from termwatch.sources.scratch import materialize, scratch_scope
 
 # Once a version is spread over more folders than this, the newer ones are combined so that reading stays cheap.
 MAX_PARTS = 16
+# A lookup pushes up to about this many key ranges into its scans, and tells them apart by so many leading characters.
+MAX_RANGES, _LONGEST_PREFIX = 64, 24
 
 INSERT, UPSERT = "insert", "upsert"
 
@@ -90,9 +94,19 @@ class VersionedTable:
         """
         return self._resolve(self._parts(as_of), matching, within)
 
-    def key_range(self, rows: DataFrame) -> Column:
-        """The condition that the leading key column lies between its lowest and its highest value in the rows."""
-        return F.col(self.key[0]).between(*rows.agg(F.min(self.key[0]), F.max(self.key[0])).first())
+    def key_ranges(self, rows: DataFrame) -> Column:
+        """The condition that the leading key column lies in one of a few ranges, which hold all the rows' values.
+
+        Values share a range if they begin alike, for as many characters as leave about `MAX_RANGES` or fewer. So one
+        stray old id gets a range to itself, instead of stretching that of the others over the whole history.
+        """
+        key, text = F.col(self.key[0]), F.col(self.key[0]).cast("string")
+        values = rows.select(key).dropna()
+        by_length = values.withColumn("length", F.explode(F.lit(list(range(_LONGEST_PREFIX + 1))))).groupBy("length")
+        prefixes = by_length.agg(F.approx_count_distinct(F.left(text, "length"))).collect()
+        length = max((length for length, count in prefixes if count <= MAX_RANGES), default=0)
+        ranges = values.groupBy(F.left(text, F.lit(length))).agg(F.min(key), F.max(key)).collect()
+        return reduce(or_, (key.between(low, high) for _, low, high in ranges), F.lit(False))
 
     def inserted_after(self, version: int) -> DataFrame:
         """The rows that `insert_new` has added since a version."""

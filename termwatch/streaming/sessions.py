@@ -48,12 +48,13 @@ def stream_clean_events(
 
     The record that comes first in the export may arrive last, so dropping later arrivals wouldn't do. A batch's
     record is stored if its session is new or if it precedes the stored one. The table is the only state, and
-    a batch reads just the range of ids that it spans.
+    a batch reads just the ranges of ids in which it has sessions.
     """
     table = VersionedTable(TableStore(spark, output_dir).folder / "live_events", CLEAN_EVENTS, ["event_id"])
 
     def earliest_records(batch: DataFrame, version: int) -> DataFrame:
-        stored = table.read(as_of=version, matching=batch.select("event_id").distinct(), within=table.key_range(batch))
+        ids = batch.select("event_id")
+        stored = table.read(as_of=version, matching=ids.distinct(), within=table.key_ranges(ids))
         rivals = stored.select("event_id", F.col("record_no").alias("stored_no"))
         candidates = cleaning.clean_events(batch, settings).join(rivals, "event_id", "left")
         return candidates.where(F.col("stored_no").isNull() | (F.col("record_no") < F.col("stored_no")))

@@ -158,8 +158,8 @@ def test_uploaded_files_are_read_by_their_own_headers(spark, tmp_path):
         [("a.csv", "S1", "Two\nLines", "North", 7.0, None), ("d.csv", "S1", "Again", "East", 9.0, None)],
     )
     rejected = TableStore(spark, tmp_path / "out").read("schools_quarantine").select("file_name", "line_no", "reason")
-    headless = [(name, line_no, "bad_header") for name in ("b.csv", "c.csv") for line_no in (1, 2)]
-    assert_same_rows(rejected, [("a.csv", 3, "broken_quoting"), *headless, ("d.csv", 2, "wrong_cell_count")])
+    headless = [(name, 2, "bad_header") for name in ("b.csv", "c.csv")]
+    assert_same_rows(rejected, [("a.csv", 3, "malformed"), *headless, ("d.csv", 2, "cell_count")])
 
 
 def test_edited_files_load_like_their_cells_put_back_in_the_usual_order(spark, small, tmp_path):
@@ -222,10 +222,12 @@ def test_bad_lines_are_set_aside_with_their_reason(spark, faulty_roster, tmp_pat
     shown = ["school_id", "grade", "device_access", "baseline_engagement_score", "dropped_out", "dropout_day"]
     assert [loaded["A"][name] for name in shown] == ["S1", 9, " Tablet", 1.0, None, 48]
     assert (loaded["A"].dropout_date, loaded["B"].school_id) == (None, "S3")
-    reasons = ["blank_line", "broken_quoting", "wrong_cell_count", "missing_student_id", "invalid_date"]
+    faults = [("cell_count", None), ("malformed", None), ("cell_count", None)]
+    faults += [("missing_value", "student_id"), ("invalid_date", "enrollment_date")]
+    rejected = TableStore(spark, tmp_path / "out").read("students_quarantine")
     assert_same_rows(
-        TableStore(spark, tmp_path / "out").read("students_quarantine").select("file_name", "line_no", "reason"),
-        [("roster.csv", line_no, reason) for line_no, reason in enumerate(reasons, start=4)],
+        rejected.select("file_name", "line_no", "reason", "faulty_column"),
+        [("roster.csv", line_no, *fault) for line_no, fault in enumerate(faults, start=4)],
     )
 
 
@@ -288,14 +290,28 @@ def test_a_lookup_joins_once_and_filters_every_scan_however_many_parts_there_are
         table.upsert(spark.range(20, version, -1, 1).withColumn("value", F.lit(version)), version)
     keys = spark.range(3, 6)
     with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = table.read(matching=keys, within=table.key_range(keys))
+        found = table.read(matching=keys, within=table.key_ranges(keys))
         plan = physical_plan(found)
     assert plan.count("Join") == 1
-    assert plan.count("FileScan") == plan.count("GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)") == 1
+    assert plan.count("FileScan") == 1
+    assert sorted(re.findall(r"GreaterThanOrEqual\(id,(\d+)\),LessThanOrEqual\(id,\1\)", plan)) == ["3", "4", "5"]
     assert_same_rows(found, [(3, 2), (4, 3), (5, 4)])
     assert pq.read_table(tmp_path / "00000011-upsert")["id"].to_pylist() == list(range(12, 21))
 
 
+def test_a_batch_with_a_few_old_ids_reads_little_of_the_history(spark, tmp_path):
+    def ids(numbers):
+        return numbers.select(F.format_string("EVT%010d", "id").alias("id"))
+
+    table = VersionedTable(Location(spark, tmp_path), schemas.schema_of(id=schemas.TEXT), ["id"])
+    table.create(ids(spark.range(500_000)))
+    batch = ids(spark.range(510_000).where("id >= 499990 OR id IN (7, 250000)"))
+    read = table.read(within=table.key_ranges(batch))
+    assert read.count() == 12
+    assert "GreaterThanOrEqual(id,EVT0000000007),LessThanOrEqual(id,EVT0000000007)" in physical_plan(read)
+    assert table.read(within=table.key_ranges(batch.limit(0))).isEmpty()
+
+
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = VersionedTable(Location(spark, tmp_path), schemas.schema_of(id=schemas.LONG), ["id"])
     table.create(spark.range(2))
