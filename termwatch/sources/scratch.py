@@ -32,7 +32,7 @@ def materialize(rows: DataFrame, **options: object) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope() -> Iterator[Callable[..., DataFrame]]:
     """Remove the tables that are materialized inside the block when it ends.
 
     The block is given a function that materializes a result so that it outlasts the block.
@@ -40,7 +40,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     outer, made = _scope.get(), []
     token = _scope.set(made)
     try:
-        yield lambda rows: _write(rows, outer)
+        yield lambda rows, **options: _write(rows, outer, **options)
     finally:
         _scope.reset(token)
         for folder in made:
