@@ -16,22 +16,16 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 
-from termwatch.llm.arrays import expand_ranges
-
-SYMBOL = np.dtype("<u2")
-# Stands before and after each string, and matches nothing, not even itself.
-BLANK = 256
-MAX_COLUMNS = np.iinfo(SYMBOL).max
+SYMBOL, PREFIX_LENGTH = np.dtype("u1"), np.dtype("<u2")
+MAX_COLUMNS = np.iinfo(PREFIX_LENGTH).max
 
 Segment = tuple[np.ndarray, np.ndarray]
 
 
 def aligned_columns(strings: Sequence[bytes], indents: np.ndarray, width: int) -> np.ndarray:
-    """The collection with one row per column, each string starting in the column of its indent."""
-    lengths = np.array([len(string) for string in strings])
-    cells = np.full(len(strings) * width, BLANK, SYMBOL)
-    cells[expand_ranges(np.arange(len(strings)) * width + indents, lengths)] = np.frombuffer(b"".join(strings), "u1")
-    return np.ascontiguousarray(cells.reshape(-1, width).T)
+    """The collection with one row per column, each string starting in the column of its indent amid zeros."""
+    rows = b"".join((bytes(indent) + string).ljust(width, b"\0") for string, indent in zip(strings, indents.tolist()))
+    return np.ascontiguousarray(np.frombuffer(rows, SYMBOL).reshape(-1, width).T)
 
 
 def build_segments(columns: Iterable[np.ndarray], count: int) -> Iterator[Segment]:
@@ -41,15 +35,15 @@ def build_segments(columns: Iterable[np.ndarray], count: int) -> Iterator[Segmen
     sorted suffixes that start in the column, how many symbols each shares with the one before it. Only one column
     and one segment are in memory at a time, so both can stream from file to file.
     """
-    order, common = np.arange(count), np.zeros(count + 1, SYMBOL)
+    order, common = np.arange(count), np.zeros(count + 1, PREFIX_LENGTH)
     for column in columns:
         transform = column.take(order)
         sources = np.argsort(transform, kind="stable")
         firsts = transform.take(sources)
         # New neighbours with the same first symbol share it, and the least that the old suffixes between them shared.
         between = np.minimum.reduceat(common, sources + 1)[:-1]
-        common = np.zeros(count + 1, SYMBOL)
-        common[1:count] = (between + 1) * ((firsts[1:] == firsts[:-1]) & (firsts[1:] != BLANK))
+        common = np.zeros(count + 1, PREFIX_LENGTH)
+        common[1:count] = (between + 1) * (firsts[1:] == firsts[:-1])
         order = order.take(sources)
         yield transform, common[:count]
 
@@ -61,7 +55,7 @@ def repeated_ranges(
 
     A string stands for so many `copies`, and counts from its column in `firsts` through that in `lasts`. Suffixes that
     share a length form an interval of the common-prefix array, and repeat if their interval holds two copies or more.
-    The transform alone tells which string a suffix belongs to.
+    The transform alone tells which string a suffix belongs to, and later columns need no common prefixes.
 
     Gives each length with the string, first column and exclusive last column of what each run of repeats covers.
     """

@@ -39,12 +39,13 @@ from termwatch.llm.execution import (
     whole_groups,
 )
 from termwatch.llm.pieces import DIGEST, NAME, PIECES, Frame
+from termwatch.operators.dedupe import first_per_key
 from termwatch.operators.joins import lookup, stack
 from termwatch.sources.scratch import materialize, scratch_scope
 
 # An anchor with more different pieces than this is cut again.
 MAX_VARIANTS = 256
-_COLLECTION_SYMBOLS = 1 << 22
+_COLLECTION_SYMBOLS = 1 << 23
 _STEPS_PER_WRITE = 128
 
 _VARIANTS = "name_high long, name_low long, owned int, copies long, lead int, anchor long, crowded boolean, text binary"
@@ -88,13 +89,13 @@ def _search(stretches: DataFrame, frame: Frame, max_variants: int) -> DataFrame:
     """The `_SPANS` of each stretch that are covered by repeats of the frame's lengths."""
     with scratch_scope() as keep:
         pieces = materialize(map_batches(stretches.select(*NAME, "owned", "copies", "text"), frame.cut, PIECES))
-        shared = materialize(pieces.groupBy("anchor").agg(F.sum("copies").alias("all")).where("all > 1").drop("all"))
+        shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
         candidates = keep(lookup(pieces, shared, "anchor", "left_semi"))
     with scratch_scope() as keep:
         variants = materialize(_variants(stretches, candidates, frame, max_variants), compression="zstd")
-        found, crowded = [_transform_and_scan(variants.where("NOT crowded"), frame)], variants.where("crowded")
-        if not crowded.isEmpty():
-            found += [_search(crowded, finer, max_variants) for finer in frame.finer()]
+        crowded = variants.where("crowded")
+        found = [_search(crowded, finer, max_variants) for finer in frame.finer()] if crowded.count() else []
+        found.append(map_batches(_segments(variants.where("NOT crowded"), frame), partial(_scan, frame), _SPANS))
         spans = F.collect_list(F.struct("length", "start", "end")).alias("spans")
         by_piece = keep(stack(found).groupBy(_digest(NAME)).agg(spans))
 
@@ -114,10 +115,11 @@ def _variants(stretches: DataFrame, candidates: DataFrame, frame: Frame, max_var
     distinct = materialize(candidates.groupBy("anchor", *DIGEST).agg(F.sum("copies").alias("copies"), *example))
     crowded = (F.count("*") > max_variants) & F.lit(frame.anchor < frame.lengths[-1])
     marked = lookup(distinct, distinct.groupBy("anchor").agg(crowded.alias("crowded")), "anchor")
-    piece = F.struct(*DIGEST, "owned", "copies", "lead", "anchor", "crowded", "start", "size")
-    orders = marked.groupBy(_digest(NAME)).agg(F.collect_list(piece).alias("pieces"))
+    piece = F.struct("start", "size", *DIGEST, "owned", "copies", "lead", "anchor", "crowded")
+    # In text order each piece mostly overlaps the one before, so they take little room once compressed.
+    orders = marked.groupBy(_digest(NAME)).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     sources = lookup(stretches.select(_digest(NAME), "text"), orders, "digest", "inner")
-    return map_batches(sources, _fetch, _VARIANTS).distinct()
+    return map_batches(first_per_key(sources, ["digest"], "digest"), _fetch, _VARIANTS)
 
 
 def _fetch(batches: Batches) -> Iterator[tuple]:
@@ -125,22 +127,21 @@ def _fetch(batches: Batches) -> Iterator[tuple]:
     for rows in batches:
         texts, pieces = rows["text"].to_pylist(), pa.RecordBatch.from_struct_array(rows["pieces"].flatten())
         owners = np.repeat(np.arange(len(rows)), rows["pieces"].value_lengths())
-        *details, starts, sizes = numpy_columns(pieces, *pieces.column_names)
+        starts, sizes, *details = numpy_columns(pieces, *pieces.column_names)
         for some in slices_by_weight(sizes, _COLLECTION_SYMBOLS):
             ranges = zip(owners[some].tolist(), starts[some].tolist(), sizes[some].tolist())
             yield *(own[some] for own in details), [texts[owner][start : start + size] for owner, start, size in ranges]
 
 
-def _transform_and_scan(variants: DataFrame, frame: Frame) -> DataFrame:
-    """The `_SPANS` of the pieces, by way of a file of columns and a file of segments for each collection."""
+def _segments(variants: DataFrame, frame: Frame) -> DataFrame:
+    """For each collection of pieces, write a file of its columns, and from that the file of its segments."""
     # A file holds one collection in a single row group, so no reader starts in the middle of one.
     layout = {"maxRecordsPerFile": frame.width, "parquet.block.size": 1 << 29}
     layout |= {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
     with scratch_scope() as keep:
-        aligned = variants.repartition("anchor").sortWithinPartitions("anchor")
+        aligned = variants.drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
         columns = materialize(map_batches(aligned, partial(_lay_out, frame), _COLUMNS), **layout)
-        segments = materialize(map_batches(columns, partial(_construct, frame), _SEGMENTS), **layout)
-        return keep(map_batches(segments, partial(_scan, frame), _SPANS))
+        return keep(map_batches(columns, partial(_construct, frame), _SEGMENTS), **layout)
 
 
 def _lay_out(frame: Frame, batches: Batches) -> Iterator[tuple]:
@@ -155,22 +156,29 @@ def _lay_out(frame: Frame, batches: Batches) -> Iterator[tuple]:
             yield [directory.tobytes(), *[None] * (frame.width - 1)], [column.tobytes() for column in columns[::-1]]
 
 
-def _collections(frame: Frame, batches: Batches) -> Iterator[tuple[np.ndarray, Iterator[list[np.ndarray]]]]:
+def _collections(frame: Frame, batches: Batches) -> Iterator[tuple[np.ndarray, Iterator[tuple]]]:
     """Read files in the order that they were written: each collection's directory, and then its rows one by one."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for first in rows:
         if first[0] is None:
             raise RuntimeError("A collection was split among tasks; lower max_variants")
-        cells = (row[1:] for row in chain([first], islice(rows, frame.width - 1)))
-        yield np.frombuffer(first[0], _DIRECTORY), ([np.frombuffer(cell, bwt.SYMBOL) for cell in own] for own in cells)
+        own, types = chain([first], islice(rows, frame.width - 1)), (bwt.SYMBOL, bwt.PREFIX_LENGTH)
+        yield np.frombuffer(first[0], _DIRECTORY), (tuple(map(np.frombuffer, row[1:], types)) for row in own)
 
 
 def _construct(frame: Frame, batches: Batches) -> Iterator[tuple]:
-    for directory, rows in _collections(frame, batches):
-        steps = enumerate(bwt.build_segments((symbols for (symbols,) in rows), len(directory)))
-        written = ((None if step else directory.tobytes(), *map(bytes, segment)) for step, segment in steps)
-        while buffered := list(islice(written, _STEPS_PER_WRITE)):
-            yield tuple(zip(*buffered))
+    """Give a row of segments for each row of symbols. Common prefixes are kept where a piece can own a position."""
+
+    def rows() -> Iterator[tuple]:
+        for directory, columns in _collections(frame, batches):
+            segments = bwt.build_segments((symbols for (symbols,) in columns), len(directory))
+            for step, (transform, common) in enumerate(segments):
+                is_owned = frame.width - 1 - step <= frame.margin
+                yield None if step else directory.tobytes(), transform.tobytes(), common.tobytes() if is_owned else b""
+
+    pending = rows()
+    while buffered := list(islice(pending, _STEPS_PER_WRITE)):
+        yield tuple(zip(*buffered))
 
 
 def _scan(frame: Frame, batches: Batches) -> Iterator[tuple]:

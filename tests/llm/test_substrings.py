@@ -48,7 +48,7 @@ def test_the_transform_equals_one_from_sorted_suffixes(strings):
     for column, (transform, common) in zip(reversed(range(8)), segments, strict=True):
         assert transform.tolist() == [row[column] for row in sorted(rows, key=lambda row: row[column + 1 :])]
         suffixes = sorted(row[column:] for row in rows)
-        shared = [[*commonprefix(pair), bwt.BLANK].index(bwt.BLANK) for pair in zip(suffixes, suffixes[1:])]
+        shared = [len(commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
         assert common.tolist() == [0, *shared]
 
 
