@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.columns import named
 from termwatch.llm import bwt
-from termwatch.llm.arrays import run_starts, slices_by_weight
+from termwatch.llm.arrays import slices_by_weight
 from termwatch.llm.execution import (
     Batches,
     document_key,
@@ -45,11 +45,11 @@ from termwatch.sources.scratch import materialize, scratch_scope
 
 # An anchor with more different pieces than this is cut again.
 MAX_VARIANTS = 256
-_COLLECTION_SYMBOLS = 1 << 23
-_STEPS_PER_WRITE = 128
+_COLLECTION_SYMBOLS = 1 << 22
+_ROWS_PER_WRITE = 128
 
 _VARIANTS = "name_high long, name_low long, owned int, copies long, lead int, anchor long, crowded boolean, text binary"
-# A collection takes one row per column. Its first also holds the `directory`, with these fields for every string.
+# The first row of a collection also holds its `directory`, with these fields for every string.
 _DIRECTORY = np.dtype([(field, "<i8") for field in (*NAME, "copies", "owned", "indent", "size")])
 _COLUMNS, _SEGMENTS = "directory binary, symbols binary", "directory binary, transform binary, common binary"
 _SPANS = "name_high long, name_low long, length int, start int, end int"
@@ -145,45 +145,71 @@ def _segments(variants: DataFrame, frame: Frame) -> DataFrame:
 
 
 def _lay_out(frame: Frame, batches: Batches) -> Iterator[tuple]:
-    """Gather the pieces of whole anchors in collections, and give the columns of each from the last to the first."""
-    for rows in whole_groups(batches, "anchor"):
-        bounds = np.append(run_starts(*numpy_columns(rows, "anchor")), len(rows))
-        for groups in slices_by_weight(np.diff(bounds), _COLLECTION_SYMBOLS // frame.width):
-            pieces = rows[bounds[groups.start] : bounds[groups.stop]]
-            *fields, leads, texts = numpy_columns(pieces, *NAME, "copies", "owned", "lead", "text")
-            directory = np.rec.fromarrays([*fields, frame.margin - leads, list(map(len, texts))], _DIRECTORY)
-            columns = bwt.aligned_columns(texts, directory["indent"], frame.width)
-            yield [directory.tobytes(), *[None] * (frame.width - 1)], [column.tobytes() for column in columns[::-1]]
-
-
-def _collections(frame: Frame, batches: Batches) -> Iterator[tuple[np.ndarray, Iterator[tuple]]]:
-    """Read files in the order that they were written: each collection's directory, and then its rows one by one."""
+    """Gather the pieces of whole anchors in collections, and give the columns of each from the last to the first.
+
+    A full collection has a row for each column. A task's last may be far from full, and packs several into each row.
+    """
+    full = max(1, _COLLECTION_SYMBOLS // frame.width)
+    for pieces in _at_least(full, whole_groups(batches, "anchor")):
+        *fields, leads, texts = numpy_columns(pieces, *NAME, "copies", "owned", "lead", "text")
+        directory = np.rec.fromarrays([*fields, frame.margin - leads, list(map(len, texts))], _DIRECTORY)
+        columns = bwt.aligned_columns(texts, directory["indent"], frame.width)[::-1]
+        per_row = max(1, full // len(texts))
+        rows = [columns[first : first + per_row].tobytes() for first in range(0, frame.width, per_row)]
+        yield [directory.tobytes(), *[None] * (len(rows) - 1)], rows
+
+
+def _at_least(rows: int, batches: Batches) -> Batches:
+    """Join batches, so that all but the last have so many rows or more."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _collections(frame: Frame, batches: Batches) -> Iterator[tuple[np.ndarray, int, Iterator[tuple]]]:
+    """Read files in the order that they were written: each collection's directory, columns per row, and rows."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for first in rows:
         if first[0] is None:
             raise RuntimeError("A collection was split among tasks; lower max_variants")
-        own, types = chain([first], islice(rows, frame.width - 1)), (bwt.SYMBOL, bwt.PREFIX_LENGTH)
-        yield np.frombuffer(first[0], _DIRECTORY), (tuple(map(np.frombuffer, row[1:], types)) for row in own)
+        directory = np.frombuffer(first[0], _DIRECTORY)
+        per_row = len(first[1]) // len(directory)
+        yield directory, per_row, chain([first], islice(rows, (frame.width - 1) // per_row))
+
+
+def _columns(cell: bytes, kind: np.dtype, strings: int) -> np.ndarray:
+    return np.frombuffer(cell, kind).reshape(-1, strings)
 
 
 def _construct(frame: Frame, batches: Batches) -> Iterator[tuple]:
     """Give a row of segments for each row of symbols. Common prefixes are kept where a piece can own a position."""
 
-    def rows() -> Iterator[tuple]:
-        for directory, columns in _collections(frame, batches):
-            segments = bwt.build_segments((symbols for (symbols,) in columns), len(directory))
-            for step, (transform, common) in enumerate(segments):
-                is_owned = frame.width - 1 - step <= frame.margin
-                yield None if step else directory.tobytes(), transform.tobytes(), common.tobytes() if is_owned else b""
-
-    pending = rows()
-    while buffered := list(islice(pending, _STEPS_PER_WRITE)):
+    def segment_rows() -> Iterator[tuple]:
+        for directory, per_row, rows in _collections(frame, batches):
+            columns = (column for _, symbols in rows for column in _columns(symbols, bwt.SYMBOL, len(directory)))
+            segments = bwt.build_segments(columns, len(directory))
+            for done in range(0, frame.width, per_row):
+                transform, common = map(b"".join, zip(*islice(segments, per_row)))
+                is_owned = frame.width - done - per_row <= frame.margin
+                yield None if done else directory.tobytes(), transform, common if is_owned else b""
+
+    pending = segment_rows()
+    while buffered := list(islice(pending, _ROWS_PER_WRITE)):
         yield tuple(zip(*buffered))
 
 
 def _scan(frame: Frame, batches: Batches) -> Iterator[tuple]:
-    for directory, segments in _collections(frame, batches):
+    for directory, _, rows in _collections(frame, batches):
         high, low, copies, owned, indents, sizes = (directory[field].copy() for field in _DIRECTORY.names)
+        segments = chain.from_iterable(
+            zip_longest(_columns(transform, bwt.SYMBOL, len(sizes)), _columns(common, bwt.PREFIX_LENGTH, len(sizes)))
+            for _, transform, common in rows
+        )
         lasts = {length: indents + np.minimum(owned - 1, sizes - length) for length in frame.lengths}
         for length, own, starts, ends in bwt.repeated_ranges(segments, copies, indents, lasts, frame.width):
             yield high[own], low[own], np.full(len(own), length), starts - indents[own], ends - indents[own]
