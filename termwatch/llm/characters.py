@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from termwatch.llm.arrays import RangeHashes
+from termwatch.llm.arrays import RangeHashes, slices_by_weight
 
 # Kinds of characters. Those up to DIGIT form words together, and an IDEOGRAPH is a word by itself.
 KIND_COUNT = 8
@@ -53,11 +54,16 @@ class Tokens:
         return firsts, hashes[firsts]
 
 
+def decoded(texts: Sequence[bytes | str]) -> list[str]:
+    """The texts, from UTF-8 where they are bytes. Malformed bytes read as replacement characters."""
+    return [text if isinstance(text, str) else text.decode(errors="replace") for text in texts]
+
+
 class Characters:
-    """UTF-8 texts laid end to end, each followed by a line end. Malformed bytes read as replacement characters."""
+    """Texts laid end to end, each followed by a line end. Working on them takes some fifty bytes per code point."""
 
-    def __init__(self, texts: Sequence[bytes]) -> None:
-        self.texts = [text.decode(errors="replace") for text in texts]
+    def __init__(self, texts: Sequence[bytes | str]) -> None:
+        self.texts = decoded(texts)
         self.bounds = np.cumsum([0, *(len(text) + 1 for text in self.texts)])
         joined = "\n".join([*self.texts, ""]).encode("utf-32-le")
         self.codes = np.minimum(np.frombuffer(joined, "<u4"), _LAST_LISTED).astype(np.intp)
@@ -82,3 +88,26 @@ class Characters:
         ends = np.flatnonzero(alone | inside & ~np.roll(inside, -1)) + 1
         owners = np.repeat(np.arange(len(self.texts)), np.diff(np.searchsorted(starts, self.bounds)))
         return Tokens(starts, ends, owners, RangeHashes(_LOWER_CASE.take(self.codes)).between(starts, ends))
+
+
+class Window(NamedTuple):
+    """The part of text number `owner` from `offset` on. It answers for what begins from `start` to before `end`."""
+
+    owner: int
+    offset: int
+    start: int
+    end: int
+
+
+def in_windows(texts: Sequence[str], size: int, margin: int = 0) -> Iterator[tuple[Characters, list[Window]]]:
+    """The texts in blocks of about `size` code points, so that memory stays bounded however long one is.
+
+    A longer text is cut into windows that see `margin` further on both sides. No block has two windows of one text.
+    """
+    windows = [
+        Window(owner, max(0, start - margin), start, min(start + size, len(text)))
+        for owner, text in enumerate(texts)
+        for start in range(0, max(1, len(text)), size)
+    ]
+    for some in slices_by_weight(np.array([window.end - window.start for window in windows]), size):
+        yield Characters([texts[own.owner][own.offset : own.end + margin] for own in windows[some]]), windows[some]

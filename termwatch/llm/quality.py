@@ -1,11 +1,8 @@
 """A quality classifier that learns from trusted documents and unlabelled ones; it needs no bad examples.
 
-The unlabelled corpus is a mix of good and bad text. Given the share of good text, the prior, the risk on bad text
-is the risk on the corpus less that share of the risk on trusted text. This unbiased estimate is kept from going
-negative, where it would only reward overfitting (Kiryo, Niu, du Plessis and Sugiyama, 2017).
-
-A text is described by its *profile*: ten signals, each at one of four levels. So the documents of any corpus fall
-into at most 4^10 profiles, and counting them gives the risks over the whole corpus, without sampling.
+One pass turns every text into `text_features`. The share of good text is estimated over the whole corpus, and the
+weights then minimise the non-negative risk of `positive_unlabelled` on a bounded sample. Equal texts count once in
+both, so a text isn't taken for bad because it was copied often.
 """
 
 from __future__ import annotations
@@ -18,54 +15,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import ColumnOrName, named
-from termwatch.functions.numeric import add_up, sigmoid
-from termwatch.llm import characters
-from termwatch.llm.characters import Characters, Tokens
-from termwatch.llm.execution import map_texts, numpy_columns, operator_scope, unpack_rows
-from termwatch.operators.joins import mark_listed
+from termwatch.functions.numeric import sigmoid, value_bin
+from termwatch.llm.execution import map_texts, numpy_columns, operator_scope, text_bytes, unpack_rows
+from termwatch.llm.positive_unlabelled import density_ratio, estimate_prior, minimise_risk
+from termwatch.llm.text_features import FEATURE_COUNT, FULL, text_features
+from termwatch.operators.joins import mark_listed, stack
 from termwatch.sources.scratch import materialize
 
-# The values at which each signal reaches its second, third and fourth level.
-SIGNAL_LEVELS = {
-    "words": (1, 10, 100),
-    "mean_word_length": (3, 6.5, 10),
-    "words_per_line": (4, 12, 400),
-    "capitals_among_letters": (0.15, 0.4, 0.7),
-    "digits_among_characters": (0.05, 0.2, 0.5),
-    "symbols_per_word": (0.1, 0.3, 0.6),
-    "punctuation_per_word": (0.02, 0.5, 1.1),
-    "words_like_the_one_before": (0.1, 0.3, 0.6),
-    "repeated_word_pairs": (0.25, 0.5, 0.75),
-    "repeated_word_fives": (0.15, 0.4, 0.7),
-}
-_LEVEL_BITS = 2
-_LEVELS = 1 << _LEVEL_BITS
-_SHIFTS = np.arange(len(SIGNAL_LEVELS)) * _LEVEL_BITS
-_STEPS, _STEP_SIZE = 600, 0.5
+# The weights are fitted on at most this many trusted texts, and as many unlabelled ones.
+MAX_TRAINING_TEXTS = 8192
+_LIKENESS_SPAN, _LIKENESS_BINS = (0.0, 20.0), 2000
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The estimated share of good text, and what each level (column) of each signal (row) adds to the log-odds."""
+    """The estimated share of good text, and what each feature adds to the log-odds, with the intercept last."""
 
     prior: float
     weights: np.ndarray
 
-    def score(self, profile: ColumnOrName) -> Column:
+    def score(self, features: ColumnOrName) -> Column:
         """From 0 to 1, higher for good text."""
-        levels = (F.shiftright(profile, int(shift)).bitwiseAND(_LEVELS - 1) for shift in _SHIFTS)
-        return sigmoid(add_up(F.lit(weights)[level] for weights, level in zip(self.weights, levels)))
+        return self._score(features, lambda block: block)
+
+    def score_text(self, text: ColumnOrName) -> Column:
+        return self._score(text, _feature_bytes)
+
+    def _score(self, column: ColumnOrName, features_of: Callable[[list[bytes]], list[bytes]]) -> Column:
+        weights = self.weights[None]
+        return sigmoid(map_texts(column, lambda block: _weighted_sums(features_of(block), weights)[:, 0], "double"))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> DataFrame:
     """The `doc_id` and `score` of each row, learned from the documents whose `doc_id` is listed in `trusted`.
 
-    A score depends on the whole text and nothing else; a null text is empty. Repeated rows all count and are all
+    A score depends on the whole text, however long, and nothing else; a null text is empty. Repeated rows are all
     returned, and a null id is never trusted. Other columns are ignored, and an empty table gives an empty one.
     """
     with operator_scope(docs.sparkSession) as keep:
-        profiles = keep(docs.select("doc_id", text_profile("text").alias("profile")))
-    return profiles.select("doc_id", fit_quality(profiles, trusted, prior).score("profile").alias("score"))
+        stored = keep(described(docs))
+    return stored.select("doc_id", fit_quality(stored, trusted, prior).score("features").alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, threshold: float, prior: float | None = None) -> DataFrame:
@@ -73,119 +62,67 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, threshold: float, prio
 
     The texts are read twice, to learn and to filter, and are never shuffled.
     """
-    profile = text_profile("text").alias("profile")
     with operator_scope(docs.sparkSession):
-        model = fit_quality(materialize(docs.select("doc_id", profile)), trusted, prior)
-    return unpack_rows(docs.select(F.struct("*").alias("row"), profile).where(model.score("profile") >= threshold))
+        model = fit_quality(materialize(described(docs)), trusted, prior)
+    scored = docs.select(*named(row=F.struct("*"), score=model.score_text("text")))
+    return unpack_rows(scored.where(F.col("score") >= threshold))
 
 
-def text_profile(text: ColumnOrName) -> Column:
-    """The levels of all of a text's signals, packed into one integer."""
-    return map_texts(text, _profiles, "int")
+def described(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `text_hash` and `features`."""
+    features = map_texts("text", _feature_bytes, "binary")
+    return docs.select("doc_id", *named(text_hash=F.xxhash64(text_bytes()), features=features))
 
 
-def fit_quality(profiles: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
-    """Learn from the `doc_id` and `profile` of a corpus. With no trusted document in it, every text scores 0.5."""
-    marked = mark_listed(profiles.select("doc_id", "profile"), trusted, "doc_id", "trusted")
-    tallies = marked.groupBy("profile").agg(*named(trusted=F.count_if("trusted"), everyone=F.count("*"))).toArrow()
-    return _fit_tallies(*numpy_columns(tallies.sort_by("profile"), "profile", "trusted", "everyone"), prior)
+def fit_quality(
+    stored: DataFrame, trusted: DataFrame, prior: float | None = None, max_texts: int = MAX_TRAINING_TEXTS
+) -> QualityModel:
+    """Learn from a `described` corpus. With no trusted document in it, every text scores 0.5."""
+    with operator_scope(stored.sparkSession):
+        marked = mark_listed(stored.select("doc_id", "text_hash"), trusted, "doc_id", "trusted")
+        texts = materialize(marked.groupBy("text_hash").agg(F.bool_or("trusted").alias("trusted")))
+        pools = texts.where("trusted"), texts.withColumn("trusted", F.lit(False))
+        chosen = stack(pool.orderBy("text_hash").limit(max_texts) for pool in pools)
+        sample = stored.drop("doc_id").join(F.broadcast(chosen), "text_hash").distinct().toArrow().sort_by("text_hash")
+        hashes, positive, features = numpy_columns(sample, "text_hash", "trusted", "features")
+        if not positive.any():
+            return QualityModel(0.5 if prior is None else prior, np.zeros(FEATURE_COUNT + 1))
 
+        # Fits are better conditioned around the mean. Their weights are moved back for plain features.
+        rows = _matrix(features)
+        centre = np.append(rows[:, :-1].mean(axis=0), np.float32(0))
+        rows -= centre
 
-def _fit_tallies(codes: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> QualityModel:
-    if not positives.any():
-        return QualityModel(0.5 if prior is None else prior, np.zeros((len(_SHIFTS), _LEVELS)))
-    levels = codes[:, None] >> _SHIFTS & (_LEVELS - 1)
-    good, mixed, penalty = positives / positives.sum(), unlabelled / unlabelled.sum(), 1 / positives.sum()
+        def uncentred(weights: np.ndarray) -> np.ndarray:
+            return np.append(weights[:-1], weights[-1] - weights @ centre)
 
-    def trusted_against_corpus(scores: np.ndarray) -> np.ndarray:
-        return mixed * scores - good * (1 - scores)
+        if prior is None:
+            halves = (hashes % 2 == half for half in (1, 0))
+            ratios = [uncentred(density_ratio(rows[own & positive], rows[own & ~positive])) for own in halves]
+            prior = _prior(stored, texts, np.array(ratios))
+    return QualityModel(prior, uncentred(minimise_risk(rows[positive], rows[~positive], prior)))
 
-    def non_negative_risk(scores: np.ndarray) -> np.ndarray:
-        """The sigmoid loss is 1 - score on good text and score on bad. A negative risk on bad text counts as 0."""
-        bad = mixed - prior * good
-        return scores * (1 - scores) * (bad * (bad @ scores > 0) - prior * good)
 
-    # Telling trusted text from the corpus is a convex problem. It yields the prior, and a place to start from.
-    likeness = _minimise(trusted_against_corpus, levels, penalty, np.zeros((len(_SHIFTS), _LEVELS)))
-    if prior is None:
-        prior = estimate_prior(_log_odds(likeness, levels), positives, unlabelled)
-    return QualityModel(prior, _minimise(non_negative_risk, levels, penalty / 100, likeness))
+def _prior(stored: DataFrame, texts: DataFrame, ratios: np.ndarray) -> float:
+    """Estimate the prior from all texts. Each is judged by the ratio fitted to the other half of the hashes."""
+    by_half = map_texts("features", lambda block: list(_weighted_sums(block, ratios)), "array<double>")
+    likeness = by_half[F.pmod("text_hash", F.lit(2)).cast("int")]
+    binned = stored.select("text_hash", likeness.alias("likeness")).distinct().join(texts, "text_hash")
+    bins = binned.groupBy(value_bin("likeness", *_LIKENESS_SPAN, _LIKENESS_BINS).alias("bin"))
+    counts = bins.agg(*named(trusted=F.count_if("trusted"), everyone=F.count("*"))).toArrow()
+    return estimate_prior(*numpy_columns(counts, "bin", "trusted", "everyone"))
 
 
-def estimate_prior(likeness: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good text, from the counts of profiles and how much each looks like trusted text.
+def _feature_bytes(texts: list[bytes]) -> list[bytes]:
+    return list(map(bytes, text_features(texts)))
 
-    Where all text is good, the corpus has the prior times the share that trusted text has there, and elsewhere more.
-    So the ratio is taken over the likeliest profiles, down to where its upper confidence bound is lowest
-    (best-bin estimation; Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
-    """
-    order = np.argsort(-likeness, kind="stable")
-    good, mixed = (np.cumsum(counts[order]) / counts.sum() for counts in (positives, unlabelled))
-    good, mixed = good[good > 0], mixed[good > 0]
-    margin = sum(np.sqrt(np.log(4 / 0.1) / (2 * counts.sum())) for counts in (positives, unlabelled))
-    best = np.argmin((mixed + margin) / good)
-    return float(min(1.0, mixed[best] / good[best]))
 
+def _matrix(features: list[bytes]) -> np.ndarray:
+    rows = np.ones((len(features), FEATURE_COUNT + 1), np.float32)
+    rows[:, :-1] = np.frombuffer(b"".join(features), np.uint8).reshape(-1, FEATURE_COUNT) / np.float32(FULL)
+    return rows
 
-def _log_odds(weights: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return weights[np.arange(len(weights)), levels].sum(axis=1)
 
-
-def _minimise(
-    slopes: Callable[[np.ndarray], np.ndarray], levels: np.ndarray, penalty: float, start: np.ndarray
-) -> np.ndarray:
-    """Find weights by AdaGrad, given the risk's slope in each profile's log-odds as a function of the scores.
-
-    What is learned and penalised is the rise from each level to the next, so an unseen level acts like the one below.
-    """
-    rises, squares, path = np.diff(start, axis=1, prepend=0), 1e-6, []
-    for _ in range(_STEPS):
-        slope = slopes(1 / (1 + np.exp(-_log_odds(rises.cumsum(axis=1), levels))))
-        by_level = np.array([np.bincount(signal, slope, _LEVELS) for signal in levels.T])
-        gradient = by_level[:, ::-1].cumsum(axis=1)[:, ::-1] + penalty * rises
-        squares += gradient**2
-        rises = rises - _STEP_SIZE * gradient / np.sqrt(squares)
-        path.append(rises)
-    # Where the risk is clamped the steps go to and fro, so the later ones are averaged.
-    return np.mean(path[_STEPS // 2 :], axis=0).cumsum(axis=1)
-
-
-def _profiles(texts: list[bytes]) -> np.ndarray:
-    signals = text_signals(texts)
-    levels = [np.digitize(signals[name], edges) for name, edges in SIGNAL_LEVELS.items()]
-    return (np.array(levels).T << _SHIFTS).sum(axis=1)
-
-
-def text_signals(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """The value of each signal for each text. A share of nothing is 0."""
-    block = Characters(texts)
-    words, kinds = block.words(), block.kind_counts()
-    word_count = np.bincount(words.owners, minlength=len(texts))
-
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part / np.maximum(whole, 1)
-
-    def share_of_words(owners: np.ndarray) -> np.ndarray:
-        return share(np.bincount(owners, minlength=len(texts)), word_count)
-
-    stutters = (words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
-    return {
-        "words": word_count,
-        "mean_word_length": share(kinds[: characters.PUNCTUATION].sum(axis=0), word_count),
-        "words_per_line": share(word_count, kinds[characters.LINE_END]),
-        "capitals_among_letters": share(kinds[characters.UPPER], kinds[: characters.DIGIT].sum(axis=0)),
-        "digits_among_characters": share(kinds[characters.DIGIT], kinds[: characters.SPACE].sum(axis=0)),
-        "symbols_per_word": share(kinds[characters.SYMBOL], word_count),
-        "punctuation_per_word": share(kinds[characters.PUNCTUATION], word_count),
-        "words_like_the_one_before": share_of_words(words.owners[1:][stutters]),
-        "repeated_word_pairs": share_of_words(_owners_of_repeats(words, 2)),
-        "repeated_word_fives": share_of_words(_owners_of_repeats(words, 5)),
-    }
-
-
-def _owners_of_repeats(words: Tokens, length: int) -> np.ndarray:
-    """The number of the text of each n-gram that occurred in it before."""
-    hash_bits = np.uint64(48)
-    firsts, hashes = words.ngrams(length)
-    keys = np.sort(words.owners[firsts].astype(np.uint64) << hash_bits | hashes >> (np.uint64(64) - hash_bits))
-    return (keys[1:][keys[1:] == keys[:-1]] >> hash_bits).astype(np.intp)
+def _weighted_sums(features: list[bytes], weights: np.ndarray) -> np.ndarray:
+    """One sum for each row of weights. Unlike a matrix product, this gives equal features exactly equal sums."""
+    return (_matrix(features)[:, None] * weights).sum(axis=2)

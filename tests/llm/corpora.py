@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from random import Random
 
@@ -74,6 +75,16 @@ def assert_other_columns_survive(result: DataFrame, *added: str) -> None:
     assert all(row[name] == {"own": name} for name in CLASHING_NAMES if name not in added)
 
 
+def peak_bytes(work: Callable, *arguments: object) -> int:
+    """The most memory that Python and NumPy held for the work at any time."""
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def words(random: Random, count: int) -> list[str]:
     return ["".join(random.choices("aeéioubcdfgklmnprstß", k=random.randint(2, 7))) for _ in range(count)]
 

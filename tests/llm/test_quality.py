@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+import math
+import re
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
 from termwatch.llm import quality, queries
-from tests.llm.corpora import assert_other_columns_survive, documents, prose, table, words
+from termwatch.llm.positive_unlabelled import risk_and_gradient
+from termwatch.llm.text_features import text_features, text_signals
+from tests.llm.corpora import assert_other_columns_survive, documents, peak_bytes, prose, stored_rows, table, words
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -21,7 +27,7 @@ def trusted(spark, ids):
 
 
 def test_signals_by_hand():
-    signals = quality.text_signals(["Go go, GO\n42 # é".encode(), b""])
+    signals = text_signals(["Go go, GO\n42 # é".encode(), b""])
     assert {name: values[0] for name, values in signals.items()} == pytest.approx(
         {
             "words": 5,
@@ -39,9 +45,41 @@ def test_signals_by_hand():
     assert not any(values[1] for values in signals.values())
 
 
+def test_features_ignore_neighbouring_texts_and_take_bounded_memory(random):
+    texts = [prose(random, 50).encode(), b"", (prose(random, 20_000) + " ").encode() * 50, b"x"]
+    assert np.array_equal(text_features(texts), np.vstack([text_features([text]) for text in texts]))
+    assert peak_bytes(text_features, texts) < 6 * len(texts[2])
+
+
+@pytest.mark.parametrize("prior", [0.3, 0.99], ids=["unbiased", "clamped"])
+def test_risk_and_gradient_equal_a_sum_over_documents(prior):
+    generator = np.random.default_rng(1)
+    positives, unlabelled, weights = generator.normal(1, 1, (9, 3)), generator.normal(0, 1, (14, 3)), np.ones(3)
+
+    def risks(weights: np.ndarray) -> tuple[float, float]:
+        def mean_loss(rows: np.ndarray, label: int) -> float:
+            return sum(1 / (1 + math.exp(label * sum(row * weights))) for row in rows) / len(rows)
+
+        on_bad = mean_loss(unlabelled, -1) - prior * mean_loss(positives, -1)
+        return prior * mean_loss(positives, 1) + max(0, on_bad), on_bad
+
+    (expected, on_bad), (risk, gradient) = risks(weights), risk_and_gradient(weights, positives, unlabelled, prior)
+    assert risk == pytest.approx(expected) and (on_bad < 0) == (prior > 0.5)
+    assert gradient == pytest.approx([(risks(weights + step)[0] - risk) / 1e-7 for step in 1e-7 * np.eye(3)], abs=1e-5)
+
+
+def test_good_documents_with_random_letters_are_rejected(spark, medium, random):
+    texts = dict(stored_rows(medium, "documents", "doc_id", "text"))
+    good = [doc_id for doc_id, label in stored_rows(medium, "labels", "doc_id", "quality") if label]
+    noise = {-1 - own: re.sub("[a-z]", lambda _: random.choice(ascii_lowercase), texts[own]) for own in good[:100]}
+    scores = dict(quality.score_quality(documents(spark, (texts | noise).items()), trusted(spark, good[60:])).collect())
+    assert np.mean([scores[doc_id] < 0.3 for doc_id in noise]) >= 0.95
+    assert np.mean([scores[doc_id] >= 0.3 for doc_id in good[:60]]) >= 0.95
+
+
 def test_the_prior_is_estimated_from_positives_alone(spark, corpus):
-    profiles = documents(spark, corpus).select("doc_id", quality.text_profile("text").alias("profile"))
-    assert quality.fit_quality(profiles, trusted(spark, range(0, 700, 4))).prior == pytest.approx(0.7, abs=0.04)
+    described = quality.described(documents(spark, corpus + [corpus[-1]] * 500))
+    assert quality.fit_quality(described, trusted(spark, range(0, 700, 4))).prior == pytest.approx(0.7, abs=0.04)
 
 
 def test_junk_goes_and_unlabelled_prose_stays_without_a_shuffle(spark, corpus):
