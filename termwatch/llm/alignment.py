@@ -6,27 +6,28 @@ import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# A cell keeps the column where its alignment started below its score, so that taking maxima carries it along.
-_START_BITS = 12
 
-
-def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def align(items: np.ndarray, passages: np.ndarray, credited: np.ndarray | bool = True) -> tuple[np.ndarray, ...]:
     """The score of each pair's best local alignment, and the first and exclusive last word of it in the passage.
 
-    Both arrays have one pair per row, and must be padded with different values. A passage has under 4,096 words.
+    Both arrays have one pair per row, and must be padded with different values. A match on a word of the item that
+    isn't `credited` neither earns nor costs anything.
     """
     pairs, width = passages.shape
-    unit = np.int32(1 << _START_BITS)
-    fresh = np.arange(width + 1, dtype=np.int32)
+    # A cell keeps the column where its alignment started below its score, so that taking maxima carries it along.
+    start_bits = width.bit_length()
+    unit = (np.int32 if start_bits < 14 else np.int64)(1 << start_bits)
+    gains = np.broadcast_to(np.where(credited, unit * (MATCH - MISMATCH), -unit * MISMATCH), items.shape)
+    fresh = np.arange(width + 1, dtype=unit.dtype)
     gap_costs = fresh * unit * GAP
     cells = np.tile(fresh, (pairs, 1))
     best = cells.copy()
-    for words in items.T:
-        steps = (passages == words[:, None]) * (unit * (MATCH - MISMATCH)) + unit * MISMATCH
+    for words, gain in zip(items.T, gains.T):
+        steps = (passages == words[:, None]) * gain[:, None] + unit * MISMATCH
         cells[:, 1:] = np.maximum(cells[:, :-1] + steps, cells[:, 1:] + unit * GAP)
         # Skipping passage words costs the same for each, so the best cell to come from is a running maximum.
         cells = np.maximum.accumulate(np.maximum(cells, fresh) - gap_costs, axis=1) + gap_costs
         np.maximum(best, cells, out=best)
-    ends = np.argmax(best >> _START_BITS, axis=1)
+    ends = np.argmax(best >> start_bits, axis=1)
     winners = best[np.arange(pairs), ends]
-    return winners >> _START_BITS, winners & (unit - 1), ends
+    return winners >> start_bits, winners & (unit - 1), ends

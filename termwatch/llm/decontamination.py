@@ -1,8 +1,8 @@
 """Finding the test items of benchmarks in training text, also where they were edited or paraphrased.
 
-Every word n-gram of the items is a seed, however common, because any one may be all that an edit left intact. A pass
-over the corpus joins it to the seeds, and aligns the passage around each hit with the item by Smith-Waterman, unless
-the two share too few words to reach the score of a leak. Words are compared without case and punctuation.
+Word n-grams are counted over all items. The rare ones become seeds, and long common ones mark a template, such as an
+instruction, which earns no credit. A pass over the corpus joins it to the seeds, and aligns the passage around each hit
+with the item by Smith-Waterman. Words are compared without case and punctuation.
 
 The items are indexed and broadcast in blocks of bounded size, each with its own pass, so the search never shuffles
 the corpus.
@@ -12,70 +12,47 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import sum_or_zero
 from termwatch.functions.columns import named
-from termwatch.llm.alignment import MATCH, align
-from termwatch.llm.arrays import expand_ranges, slices_by_weight
-from termwatch.llm.characters import Characters, Tokens
+from termwatch.llm.characters import Characters
 from termwatch.llm.execution import (
     broadcast_fields,
     document_key,
     join_rows,
     map_texts,
+    numpy_columns,
     operator_scope,
     text_bytes,
     unpack_rows,
 )
-from termwatch.operators.joins import stack
+from termwatch.llm.item_index import ItemIndex, LeakSettings, ngram_hashes
+from termwatch.llm.leak_search import WINDOW, find_in_texts
+from termwatch.operators.joins import lookup, stack
 from termwatch.sources.scratch import materialize
 
-# Items are aligned in half-overlapping chunks of this many words, against passages with half a chunk to spare on
-# either side. Hits whose diagonals lie within the same half chunk share a passage.
-CHUNK_WORDS = 64
-_HALF = CHUNK_WORDS // 2
-_PASSAGE_WORDS = 5 * _HALF
-_BLOCK_BYTES, _HITS_AT_ONCE, _ALIGNMENTS_AT_ONCE = 1 << 19, 1 << 18, 256
-# What an item counts towards its block besides its text, because even the shortest fills a chunk.
-_ITEM_BYTES = 128
+# What an item counts towards its block besides its text.
+_ITEM_BYTES = 16
 _LEAKS = "array<struct<similarity: double, score: int, item_id: long, start: int, end: int>>"
 
 
-@dataclass(frozen=True)
-class LeakSettings:
-    seed_words: int = 3
-    # An alignment is a leak if it reaches this share of a verbatim copy's score and the score of `min_words` verbatim
-    # words, or if it reaches that of `sure_words`. An item under `min_words` must be verbatim.
-    min_similarity: float = 0.5
-    min_words: int = 8
-    sure_words: int = 13
-    # The items that are broadcast together have about this many bytes, or fewer.
-    block_bytes: int = 1 << 22
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.min_words <= self.sure_words <= _HALF:
-            raise ValueError(f"seed_words, min_words and sure_words must ascend from 1 to at most {_HALF}")
-
-    def needed_scores(self, lengths: np.ndarray) -> np.ndarray:
-        return MATCH * np.minimum(lengths, np.clip(self.min_similarity * lengths, self.min_words, self.sure_words))
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Add `leaks`: for each item that a text holds, its best alignment, most similar first.
 
-    A leak has the `item_id`, the alignment's `score`, its `similarity` (1 for a verbatim copy), and its `start` and
-    exclusive `end` in code points. However common an item is, all its copies are found that reach the needed score and
-    keep `seed_words` of its words in a row. The other documents and items play no part in that.
+    A leak has the `item_id`, the alignment's `score`, its `similarity` (1 for a verbatim copy of the whole item), and
+    its `start` and exclusive `end` in code points. Templates count in none of these. A copy is found if it reaches the
+    needed score and keeps one of the item's seeds. The other documents play no part in that.
 
-    `benchmark` has a long `item_id` and a `text`; items with the same text go by their smallest id, and one shorter
-    than a seed is never found. Null texts are empty, long ones are searched in full, and null ids are allowed on
-    both sides. Repeated rows are all returned. The added column replaces one of the same name. With no items
-    nothing leaks, and an empty table stays empty.
+    `benchmark` has a long `item_id` and a `text`; items with the same text go by their smallest id. One shorter than a
+    seed would be found everywhere, so it leaks only in a text that has no other words. Null texts are empty, long ones
+    are searched in full, and null ids are allowed on both sides. Repeated rows are all returned. The added column
+    replaces one of the same name. With no items nothing leaks, and an empty table stays empty.
     """
     rows = join_rows(docs, document_key(), _leaks_by_document(docs, benchmark, settings))
     return unpack_rows(rows, leaks=F.coalesce("leaks", F.array().cast(_LEAKS)))
@@ -89,125 +66,55 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     with operator_scope(docs.sparkSession) as keep:
-        by_text = benchmark.groupBy(text_bytes().alias("text"))
-        items = materialize(by_text.agg(F.min("item_id").cast("long").alias("item_id")))
-        total_bytes = items.agg(sum_or_zero(F.length("text") + _ITEM_BYTES)).first()[0]
-        blocks, found = max(1, math.ceil(total_bytes / settings.block_bytes)), []
-        for number in range(blocks):
-            block = items.where(F.pmod(F.xxhash64("text"), blocks) == number).toArrow().sort_by("text")
-            chunks = Chunks.cut(block["item_id"].to_pylist(), block["text"].to_pylist(), settings.seed_words)
-            found.append(_search(docs, chunks, settings))
-        leaks = F.sort_array(F.collect_set("leak"), asc=False)
-        return keep(stack(found).groupBy("key").agg(leaks.alias("leaks")))
-
-
-def _search(docs: DataFrame, chunks: Chunks, settings: LeakSettings) -> DataFrame:
-    """One row of `key` and `leak` for each item of a block in each document."""
-    spark, seeds = docs.sparkSession, Seeds.of(chunks.ngrams, chunks.has_ngram)
-    with broadcast_fields(spark, chunks) as get_chunks, broadcast_fields(spark, seeds) as get_seeds:
+        found = stack(_search(docs, index, settings) for index in item_indexes(benchmark, settings))
+        return keep(found.groupBy("key").agg(F.sort_array(F.collect_set("leak"), asc=False).alias("leaks")))
 
-        def find(texts: list[bytes]) -> list[list[tuple]]:
-            return _find_in_block(texts, get_chunks(), get_seeds(), settings)
 
-        marked = docs.select(*named(key=document_key(), leaks=map_texts("text", find, _LEAKS, _BLOCK_BYTES)))
-        return materialize(marked.select("key", F.explode("leaks").alias("leak")))
+def item_indexes(benchmark: DataFrame, settings: LeakSettings) -> Iterator[ItemIndex]:
+    """The index of one block of items after the other. How common an n-gram is, is counted over all blocks."""
+    distinct = benchmark.groupBy(text_bytes().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
+    hashes = map_texts("text", partial(_hashes, settings), "words array<long>, ngrams array<array<long>>")
+    described = named(item=F.xxhash64("text"), size=F.length("text") + _ITEM_BYTES, hashes=hashes)
+    items = materialize(distinct.select("item_id", *described))
 
+    by_kind = items.select("item", F.posexplode("hashes.ngrams").alias("kind", "ngrams"))
+    ngrams = by_kind.select("item", "kind", F.posexplode("ngrams").alias("place", "ngram"))
+    counts = ngrams.groupBy("ngram").agg(F.count_distinct("item").alias("holders"))
+    common = materialize(lookup(ngrams, counts.where(F.col("holders") > settings.max_holders), "ngram", "inner"))
 
-@dataclass(frozen=True)
-class Chunks:
-    """A block of items as rows of word hashes and of n-gram hashes, padded with zeros."""
+    blocks = max(1, math.ceil(items.agg(sum_or_zero("size")).first()[0] / settings.block_bytes))
+    for number in range(blocks):
+        in_block = F.pmod("item", F.lit(blocks)) == number
+        block = items.where(in_block).select("item", "item_id", "hashes.words").toArrow().sort_by("item")
+        yield _index(block, common.where(in_block).drop("ngram").toArrow(), settings)
 
-    item_ids: list[int | None]
-    lengths: np.ndarray
-    words: np.ndarray
-    ngrams: np.ndarray
-    has_ngram: np.ndarray
 
-    @classmethod
-    def cut(cls, item_ids: list[int | None], texts: list[bytes], seed_words: int) -> Chunks:
-        words = Characters(texts).words()
-        bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1))
-        counts = np.maximum(1, (np.diff(bounds) - 1) // _HALF)
-        items = np.repeat(np.arange(len(texts)), counts)
-        firsts = bounds[items] + _HALF * expand_ranges(np.zeros_like(counts), counts)
-        lengths = np.minimum(CHUNK_WORDS, bounds[items + 1] - firsts)
+def _hashes(settings: LeakSettings, texts: list[bytes]) -> list[tuple]:
+    """Each text's words, and its n-grams of the length of a seed and of the shortest template."""
+    words = Characters(texts).words()
+    bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1))
 
-        starts, hashes = words.ngrams(seed_words)
-        ngrams = np.zeros(len(words.hashes) + CHUNK_WORDS, np.uint64)
-        ngrams[starts] = hashes
-        places, words_left = firsts[:, None] + np.arange(CHUNK_WORDS), lengths[:, None] - np.arange(CHUNK_WORDS)
-        padded_words = np.pad(words.hashes, (0, CHUNK_WORDS))[places] * (words_left > 0)
-        return cls([item_ids[item] for item in items], lengths, padded_words, ngrams[places], words_left >= seed_words)
+    def by_text(starts: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+        return np.split(hashes.view(np.int64), np.searchsorted(starts, bounds[1:-1]))
 
+    lengths = settings.seed_words, settings.min_words
+    ngrams = zip(*(by_text(*ngram_hashes(words.hashes, bounds, length)) for length in lengths))
+    return list(zip(by_text(np.arange(bounds[-1]), words.hashes), ngrams))
 
-@dataclass(frozen=True)
-class Seeds:
-    """Sorted n-gram `hashes`, each with the `firsts` and `counts` of its entries in `chunks` and `places`.
 
-    Nearly every n-gram of the corpus is turned away by one look at `sieve`, a table of the hashes' leading bits.
-    """
+def _index(block: pa.Table, common: pa.Table, settings: LeakSettings) -> ItemIndex:
+    lists = block["words"].combine_chunks()
+    words = lists.flatten().to_numpy().view(np.uint64)
+    bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    items, kinds, places, counts = numpy_columns(common, "item", "kind", "place", "holders")
+    holders = np.zeros((2, len(words)), np.int64)
+    holders[kinds, bounds[np.searchsorted(block["item"].to_numpy(), items)] + places] = counts
+    return ItemIndex.of(block["item_id"].to_pylist(), words, bounds, holders, settings)
 
-    hashes: np.ndarray
-    firsts: np.ndarray
-    counts: np.ndarray
-    chunks: np.ndarray
-    places: np.ndarray
-    sieve: np.ndarray
-    shift: np.uint64
-
-    @classmethod
-    def of(cls, ngrams: np.ndarray, chosen: np.ndarray) -> Seeds:
-        order = np.argsort(ngrams[chosen], kind="stable")
-        hashes, firsts, counts = np.unique(ngrams[chosen][order], return_index=True, return_counts=True)
-        bits = len(hashes).bit_length() + 4
-        sieve, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
-        sieve[hashes >> shift] = True
-        return cls(hashes, firsts, counts, *(axis[order] for axis in np.nonzero(chosen)), sieve, shift)
-
-    def hits(self, words: Tokens, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words at which a seed starts, and the numbers of those seeds."""
-        starts, hashes = words.ngrams(length)
-        likely = np.flatnonzero(self.sieve.take((hashes >> self.shift).view(np.int64)))
-        numbers = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
-        real = self.hashes[numbers] == hashes[likely]
-        return starts[likely[real]], numbers[real]
-
-
-def _candidates(words: Tokens, bounds: np.ndarray, seeds: Seeds, length: int) -> Iterator[np.ndarray]:
-    """Join a block's words to the seeds: bounded batches of the text, chunk and first word of passages to align."""
-    starts, numbers = seeds.hits(words, length)
-    for some in slices_by_weight(seeds.counts[numbers], _HITS_AT_ONCE):
-        counts = seeds.counts[numbers[some]]
-        postings, hits = expand_ranges(seeds.firsts[numbers[some]], counts), np.repeat(starts[some], counts)
-        owners = words.owners[hits]
-        diagonals = hits - bounds[owners] - seeds.places[postings]
-        firsts = bounds[owners] + (diagonals // _HALF - 1) * _HALF
-        passages = np.unique(np.stack([owners, seeds.chunks[postings], firsts]), axis=1)
-        yield from np.array_split(passages, math.ceil(passages.shape[1] / _ALIGNMENTS_AT_ONCE), axis=1)
-
-
-def _align_promising(items: np.ndarray, passages: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """`align`, but zeros for the pairs that would miss the `needed` score even if all their shared words matched."""
-    shared = (items[:, :, None] == passages[:, None, :]).any(axis=2).sum(axis=1)
-    promising, results = MATCH * shared >= needed, np.zeros((3, len(items)), np.int64)
-    results[:, promising] = align(items[promising], passages[promising])
-    return results
-
-
-def _find_in_block(texts: list[bytes], chunks: Chunks, seeds: Seeds, settings: LeakSettings) -> list[list[tuple]]:
-    block = Characters(texts)
-    words = block.words()
-    bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1))
-    best = [{} for _ in texts]
-    for owners, numbers, firsts in _candidates(words, bounds, seeds, settings.seed_words):
-        places = firsts[:, None] + np.arange(_PASSAGE_WORDS)
-        inside = (places >= bounds[owners, None]) & (places < bounds[owners + 1, None])
-        passages, lengths = np.where(inside, words.hashes.take(places, mode="clip"), 1), chunks.lengths[numbers]
-        needed = settings.needed_scores(lengths)
-        scores, starts, ends = _align_promising(chunks.words[numbers, : lengths.max()], passages, needed)
-        for pair in np.flatnonzero(scores >= needed):
-            owner, item_id, offset = owners[pair], chunks.item_ids[numbers[pair]], block.bounds[owners[pair]]
-            start, end = words.starts[firsts[pair] + starts[pair]], words.ends[firsts[pair] + ends[pair] - 1]
-            leak = (scores[pair] / (MATCH * lengths[pair]), scores[pair], item_id, start - offset, end - offset)
-            best[owner][item_id] = max(leak, best[owner].get(item_id, leak))
-    return [list(leaks.values()) for leaks in best]
+
+def _search(docs: DataFrame, index: ItemIndex, settings: LeakSettings) -> DataFrame:
+    """One row of `key` and `leak` for each item of a block in each document."""
+    with broadcast_fields(docs.sparkSession, index) as get_index:
+        leaks = map_texts("text", lambda texts: find_in_texts(texts, get_index(), settings), _LEAKS, WINDOW)
+        marked = docs.select(*named(key=document_key(), leaks=leaks))
+        return materialize(marked.select("key", F.explode("leaks").alias("leak")))

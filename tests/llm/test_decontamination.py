@@ -1,13 +1,28 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termwatch.llm.alignment import GAP, MATCH, MISMATCH, align
-from termwatch.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
-from tests.llm.corpora import assert_other_columns_survive, documents, prose, table, with_clashing_columns, words
+from termwatch.llm.characters import Characters
+from termwatch.llm.decontamination import LeakSettings, drop_contaminated, find_leaks, item_indexes
+from termwatch.llm.item_index import ngram_hashes
+from termwatch.llm.leak_search import WINDOW, find_in_texts
+from termwatch.llm.queries import benchmark_leaks
+from tests.llm.corpora import (
+    assert_other_columns_survive,
+    documents,
+    peak_bytes,
+    prose,
+    stored_rows,
+    table,
+    with_clashing_columns,
+    words,
+)
 from tests.support import assert_same_rows, by
 
 
@@ -80,12 +95,77 @@ def test_an_edited_passage_is_traced_to_all_items_that_share_it(spark, random):
     assert sorted(leak.item_id for leak in row.leaks) == list(range(100))
 
 
+def test_an_instruction_that_items_share_is_no_leak_by_itself(spark, random):
+    instruction = " ".join(words(random, 14))
+    questions = [" ".join(words(random, count)) for count in [4, 10, *[40] * 18]]
+    tests = benchmark(spark, enumerate(f"{instruction} {question}" for question in questions))
+    copies = [instruction, questions[0], f"{instruction} {questions[0]}", questions[1], f"{instruction} {questions[2]}"]
+    docs = documents(spark, enumerate(f"{prose(random, 30)} {copy} {prose(random, 30)}" for copy in copies))
+    found = find_leaks(docs, tests, LeakSettings(block_bytes=4000))
+    expected = [(0, [], []), (1, [], []), (2, [0], [1.0]), (3, [1], [1.0]), (4, [2], [1.0])]
+    assert_same_rows(found.select("doc_id", "leaks.item_id", "leaks.similarity"), expected)
+
+
+def test_a_phrase_that_many_items_share_seeds_nothing(spark, random):
+    tests = benchmark(spark, [(number, f"Which of the following {prose(random, 15)}") for number in range(2000)])
+    [index] = item_indexes(tests, LeakSettings())
+    _, hashes = ngram_hashes(Characters(["which of the following"]).words().hashes, np.array([0, 4]), 3)
+    assert index.hits(hashes)[2].sum() == 0 and 2000 * 14 <= len(index.seed_hashes) <= 2000 * 15
+
+
+def test_a_long_item_is_reported_whole_across_windows_in_bounded_memory(spark, random):
+    item = words(random, 300)
+    [index] = item_indexes(benchmark(spark, [(1, " ".join(item))]), LeakSettings())
+    filler = (prose(random, 20_000) + " ") * 100
+    copies = [" ".join(own) for own in (item, item[:64], [*item[:100], *words(random, 20), *item[100:]])]
+    texts = [f"{filler[: WINDOW - 900]} {copy} {filler[:5000]}" for copy in copies]
+    found = [leak for [leak] in find_in_texts([text.encode() for text in texts], index, LeakSettings())]
+    assert [text[start:end] for text, (*_, start, end) in zip(texts, found)] == copies
+    assert [leak[0] for leak in found] == pytest.approx([1, 64 / 300, 580 / 600])
+    assert peak_bytes(find_in_texts, [filler.encode()], index, LeakSettings()) < 6 * len(filler)
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark, random):
+    def spelled(numbered: list[list[int]]) -> list[tuple[int, str]]:
+        return list(enumerate(" ".join(map(str, own)) for own in numbered))
+
+    def drawn(count: int) -> list[int]:
+        return random.choices(range(300), [1 / rank for rank in range(1, 301)], k=count)
+
+    items, texts = [drawn(random.randint(14, 60)) for _ in range(40)], []
+    for item in items * 8:
+        rate = random.uniform(0, 0.5)
+        copy = [new for word in item for new in (drawn(random.randrange(3)) if random.random() < rate else [word])]
+        texts.append((drawn(20) + copy + drawn(120))[:120])
+    everything = set()
+    for item_id, item in enumerate(items):
+        scores = align(np.tile(item, (len(texts), 1)), np.array(texts))[0]
+        needed = LeakSettings().needed_scores(len(item))
+        everything |= {(doc_id, item_id, score) for doc_id, score in enumerate(scores) if score >= needed}
+
+    docs, tests = documents(spark, spelled(texts)), benchmark(spark, spelled(items))
+    leaks = find_leaks(docs, tests).selectExpr("doc_id", "inline(leaks)")
+    found = set(map(tuple, leaks.select("doc_id", "item_id", "score").collect()))
+    assert found <= everything and len(found) >= 0.98 * len(everything) > 200
+
+
+def test_the_report_flags_the_sample_documents_that_hold_an_item(spark, medium):
+    def spelled(text: str | None) -> str:
+        return " ".join(re.findall(r"\w+", (text or "").lower()))
+
+    items = [spelled(text) for (text,) in stored_rows(medium, "benchmark", "text")]
+    texts = [(doc_id, spelled(text)) for doc_id, text in stored_rows(medium, "documents", "doc_id", "text")]
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts]
+    assert_same_rows(benchmark_leaks(spark, medium).select("doc_id", "contaminated"), expected)
+
+
 def test_odd_rows_on_both_sides(spark, random):
     item, nameless, ideographs = prose(random, 20), prose(random, 20), "天地玄黄宇宙洪荒日月盈昃"
     tests = benchmark(spark, [(7, item), (3, item), (None, nameless), (4, None), (5, "two words"), (6, ideographs)])
-    rows = [(1, item), (1, item), (1, "two words"), (None, nameless), (None, None), (2, ""), (3, f"序{ideographs}跋")]
+    rows = [(1, item), (1, item), (1, "two words more"), (None, nameless), (None, None), (2, ""), (4, "Two words!")]
+    rows.append((3, f"序{ideographs}跋"))
     found = find_leaks(documents(spark, rows), tests)
-    expected = [(1, [3]), (1, [3]), (1, []), (None, [None]), (None, []), (2, []), (3, [6])]
+    expected = [(1, [3]), (1, [3]), (1, []), (None, [None]), (None, []), (2, []), (3, [6]), (4, [5])]
     assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
     assert_other_columns_survive(found, "leaks")
 
