@@ -7,13 +7,17 @@ allow. Documents without links have no preference, so they are placed last, and
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from termwatch.errors import ConvergenceWarning
 from termwatch.functions.aggregates import sum_or_zero
 from termwatch.functions.columns import ColumnOrName, as_column, named
 from termwatch.llm.execution import constant_table, operator_scope, text_bytes, unpack_rows
@@ -29,8 +33,11 @@ _LOTS_IN_ALL = 8192
 _LOT = ("shard", "target", "gain_level", "lot")
 # Running totals are taken in 2^14 hash ranges, or in 2^10 for each shard.
 _RANGE_BITS, _SHARD_RANGE_BITS = 14, 10
-# An id with no more rows than this is placed like one long document: it may take a whole shard, not just the slack.
-_FEW_ROWS = 16
+# The rows of an id meet in one task, so they are placed together only up to this size, however large the shards are.
+MAX_ID_SIZE = 1 << 28
+# Propagation has settled once two passes lower the number of cut links by no more than this share.
+_SETTLED = 0.001
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def equal_text_links(docs: DataFrame, digest: ColumnOrName | None = None) -> DataFrame:
@@ -45,13 +52,27 @@ def equal_text_links(docs: DataFrame, digest: ColumnOrName | None = None) -> Dat
     return lookup(ids, groups, "text_digest", "inner").where("NOT src <=> dst").select("src", "dst", "text_digest")
 
 
+def shared_passage_links(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """Link (`src`, `dst`) each document to the smallest id with which it shares its whole text or a long line.
+
+    Such links outlast deduplication, and bring quotations and loose copies together. Null ids have none.
+    """
+    text = F.coalesce("text", F.lit(""))
+    passages = docs.select("doc_id", F.posexplode(F.array_prepend(F.split(text, "\n"), text)).alias("place", "passage"))
+    telling = passages.where((F.col("place") == 0) | (F.octet_length("passage") >= min_bytes))
+    with operator_scope(docs.sparkSession) as keep:
+        holders = materialize(telling.select(*named(src="doc_id", passage=F.xxhash64("passage"))))
+        shared = holders.groupBy("passage").agg(*named(dst=F.min("src"), last=F.max("src"))).where("dst < last")
+        return keep(lookup(holders, shared, "passage", "inner").where("src != dst").select("src", "dst").distinct())
+
+
 def assign_shards(
     docs: DataFrame,
     links: DataFrame,
     shards: int,
     size: ColumnOrName | None = None,
     slack: float = 0.01,
-    max_passes: int = 12,
+    max_passes: int | None = None,
     digest: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its gapless `slot` there, cutting few of the `links` (`src`, `dst`) of ids.
@@ -59,14 +80,16 @@ def assign_shards(
     Shards are even in `size`, by default the text's bytes plus 1: moves keep them within `slack` of the mean, and
     dealing is exact to one document. A null text has no bytes and a null size is 0.
 
-    Rows that share an id, or have none, stay together in consecutive slots unless the id is crowded: too large for a
-    shard, or for a shard's slack if it has more than a few rows. Then its rows move one by one, each drawn by the
-    links of its own text, so they gather as far as they fit. If `equal_text_links` was given a `digest`, pass the same
-    one here. Links without a `text_digest` mean all rows of an id, and never those of a null id.
+    Rows that share an id, or have none, go to one shard, in slots far apart so that a reader doesn't meet them in a
+    row. But if together they exceed a shard's slack or `MAX_ID_SIZE`, they move one by one, each drawn by the links of
+    its own text, and gather as far as they fit. If `equal_text_links` was given a `digest`, pass the same one here.
+    Links without a `text_digest` mean all rows of an id, and never those of a null id.
 
     Repeated links count once; those to itself or to an unknown id don't draw a document. Ties go to the lower shard,
-    and reruns agree. The added columns replace any of the same name, and an empty table stays empty. Every pass
-    leaves a valid assignment; more of them only cut fewer links.
+    and reruns agree. The added columns replace any of the same name, and an empty table stays empty.
+
+    Passes go on until the number of cut links stops falling. Each leaves a valid assignment, so `max_passes` may end
+    them sooner, with a `ConvergenceWarning`.
     """
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and slack can't be negative")
@@ -93,14 +116,14 @@ def assign_shards(
         linked_size, free_size = totals.get(True, 0), totals.get(False, 0)
 
         labels = materialize(_deal(nodes.where("linked"), np.full(shards, linked_size / shards)))
-        quotas = Quotas(_loads(labels, shards), free_size, slack)
+        quotas = Quotas(_totals(labels, "size", shards).astype(float), free_size, slack)
         labels = _propagate(labels, arcs, quotas, max_passes)
         placed = materialize(labels.unionByName(_top_up(nodes.where("NOT linked"), quotas)))
         slots = _in_hash_order(placed, "rows", ["shard"], _SHARD_RANGE_BITS)
-        places = keep(slots.select("node", "rows", "shard", F.col("_ahead").alias("first_slot")))
+        places = keep(slots.select("node", "rows", "shard", F.col("_ahead").alias("first_place")))
 
     by_content = Window.partitionBy("node").orderBy(F.when(F.col("rows") > 1, _content()))
-    slot = F.col("first_slot") + F.row_number().over(by_content) - 1
+    slot = _scattered(F.col("first_place") + F.row_number().over(by_content) - 1, _totals(places, "rows", shards))
     return unpack_rows(rows.join(places, "node").withColumn("slot", slot), shard="shard", slot="slot")
 
 
@@ -182,8 +205,7 @@ def _weights(rows: DataFrame) -> DataFrame:
 def _crowded(weights: DataFrame, shards: int, slack: float) -> DataFrame:
     """The `node` of each id that is too large to be placed as a unit."""
     mean = weights.agg(sum_or_zero("size")).first()[0] / shards
-    room = F.when(F.col("rows") > _FEW_ROWS, slack * mean).otherwise((1 + slack) * mean)
-    return weights.where((F.col("rows") > 1) & (F.col("size") > room)).select("node")
+    return weights.where((F.col("rows") > 1) & (F.col("size") > min(slack * mean, MAX_ID_SIZE))).select("node")
 
 
 def _pieces(rows: DataFrame) -> DataFrame:
@@ -216,26 +238,31 @@ def _link_pieces(links: DataFrame, pieces: DataFrame) -> DataFrame:
     return links.select("src", "dst").unionByName(lookup(members, centres, "copies").select("src", "dst"))
 
 
-def _propagate(labels: DataFrame, arcs: DataFrame, quotas: Quotas, max_passes: int) -> DataFrame:
-    """Move nodes until none wants to, or until none could in two passes running."""
-    lots_per_pair, idle_passes = max(1, _LOTS_IN_ALL // len(quotas.loads) ** 2), 0
-    for number in range(max_passes):
+def _propagate(labels: DataFrame, arcs: DataFrame, quotas: Quotas, max_passes: int | None) -> DataFrame:
+    """Move nodes until none wants to, or until two passes running, one in each direction, have gained nothing."""
+    lots_per_pair, cuts = max(1, _LOTS_IN_ALL // len(quotas.loads) ** 2), []
+    for number in count():
         requests = materialize(_requests(labels, arcs, number, lots_per_pair))
-        wishes = requests.where("gain > 0").groupBy(*_LOT).agg(F.sum(F.when(F.col("led"), F.col("size"))).alias("size"))
-        lots = wishes.collect()
-        granted = quotas.grant([lot for lot in lots if lot.size is not None])
-        idle_passes = 0 if granted else idle_passes + 1
-        if not lots or idle_passes == 2:
+        amounts = named(size=F.sum(F.when(F.col("led"), F.col("size"))), cut=F.sum("cut"))
+        tallies = requests.groupBy(*[F.when(F.col("gain") > 0, F.col(key)).alias(key) for key in _LOT]).agg(*amounts)
+        lots = tallies.collect()
+        wishes = [lot for lot in lots if lot.target is not None]
+        cuts.append(sum(lot.cut for lot in lots))
+        if not wishes or (number >= 2 and cuts[-1] >= (1 - _SETTLED) * cuts[-3]):
             break
+        if number == max_passes:
+            warnings.warn(f"Sharding hadn't settled after {max_passes} passes", ConvergenceWarning, stacklevel=3)
+            break
+        granted = quotas.grant([lot for lot in wishes if lot.size is not None])
         grants = constant_table(labels.sparkSession, map(Row.asDict, granted), ", ".join(f"{key} int" for key in _LOT))
         answered = requests.join(F.broadcast(grants.withColumn("granted", F.lit(True))), list(_LOT), "left")
         shard = F.when(F.col("granted") & F.col("led"), F.col("target")).otherwise(F.col("shard"))
         labels = answered.select("node", "size", "rows", shard.alias("shard"))
-    return labels
+    return requests.select(*labels.columns)
 
 
 def _requests(labels: DataFrame, arcs: DataFrame, number: int, lots_per_pair: int) -> DataFrame:
-    """Add each node's best other shard as `target`, the links that it would `gain` there, and whether it is `led`.
+    """Add each node's `cut` links, its best other shard as `target`, its `gain` there, and whether it is `led`.
 
     Two neighbours that moved at once would only swap places. So a node moves only if a neighbour with a smaller id
     leads it there, or in odd passes one with a larger id.
@@ -246,11 +273,13 @@ def _requests(labels: DataFrame, arcs: DataFrame, number: int, lots_per_pair: in
     away = F.col("target") != F.col("shard")
     option = F.struct("pull", "led", (-F.col("target")).alias("lower_first"), "target")
     by_node = labels.join(pulls, "node", "left").groupBy(*labels.columns)
-    choices = by_node.agg(*named(home=sum_or_zero(F.when(~away, F.col("pull"))), best=F.max(F.when(away, option))))
+    home, cut = (sum_or_zero(F.when(side, F.col("pull"))) for side in (~away, away))
+    choices = by_node.agg(*named(home=home, cut=cut, best=F.max(F.when(away, option))))
     gain = F.col("best.pull") - F.col("home")
     gain_level = F.when(gain > 0, F.least(F.log2(gain).cast("int"), F.lit(_GAIN_LEVELS - 1)))
     lot = F.pmod(F.hash("node", F.lit(number)), lots_per_pair)
-    return choices.select(*labels.columns, "best.target", "best.led", *named(gain=gain, gain_level=gain_level, lot=lot))
+    request = named(gain=gain, gain_level=gain_level, lot=lot)
+    return choices.select(*labels.columns, "cut", "best.target", "best.led", *request)
 
 
 def _top_up(free: DataFrame, quotas: Quotas) -> DataFrame:
@@ -260,13 +289,35 @@ def _top_up(free: DataFrame, quotas: Quotas) -> DataFrame:
     if not bulky_size:
         return _deal(free, quotas.room_for_free_documents())
     bulky = materialize(_deal(free.where(is_bulky), replace(quotas, free_size=bulky_size).room_for_free_documents()))
-    rest = Quotas(quotas.loads + _loads(bulky, len(quotas.loads)), quotas.free_size - bulky_size, quotas.slack)
+    loads = quotas.loads + _totals(bulky, "size", len(quotas.loads))
+    rest = Quotas(loads, quotas.free_size - bulky_size, quotas.slack)
     return bulky.unionByName(_deal(free.where(~is_bulky), rest.room_for_free_documents()))
 
 
-def _loads(labels: DataFrame, shards: int) -> np.ndarray:
-    sizes = dict(labels.groupBy("shard").sum("size").collect())
-    return np.array([sizes.get(shard, 0) for shard in range(shards)], float)
+def _totals(labels: DataFrame, amount: str, shards: int) -> np.ndarray:
+    totals = dict(labels.groupBy("shard").sum(amount).collect())
+    return np.array([totals.get(shard, 0) for shard in range(shards)], np.int64)
+
+
+def _scattered(place: Column, rows: np.ndarray) -> Column:
+    """Map the places in each `shard` of so many rows one to one to its slots, such that neighbours land far apart."""
+    steps = list(map(_spreading_step, rows.tolist()))
+    step, length = (F.lit(np.array(by_shard, np.int64))[F.col("shard")] for by_shard in (steps, rows))
+    return (place.cast("decimal(17, 0)") * step % length).cast("long")
+
+
+def _spreading_step(length: int) -> int:
+    """A step that visits all slots of a ring, and spreads any run of visits evenly over it.
+
+    A large quotient in Euclid's algorithm means that a few steps nearly close the ring. Near the golden section they
+    are smallest.
+    """
+
+    def largest_quotient(whole: int, step: int) -> int:
+        return max(whole // step, largest_quotient(step, whole % step)) if step else 0
+
+    near = range(max(1, int(length * _GOLDEN_SECTION) - 100), int(length * _GOLDEN_SECTION) + 100)
+    return min((step for step in near if math.gcd(step, length) == 1), key=lambda step: largest_quotient(length, step))
 
 
 def _deal(nodes: DataFrame, shares: np.ndarray) -> DataFrame:

@@ -24,7 +24,7 @@ from termwatch.llm.components import component_roots, star_forest
 from termwatch.llm.execution import (
     Batches,
     document_key,
-    keyed_rows,
+    join_rows,
     map_batches,
     map_texts,
     numpy_columns,
@@ -63,12 +63,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, with all its columns: that of the smallest id, nulls last.
 
-    Ties go to the lower hash of the text, and of rows that agree in id and text just one stays.
+    Ties go to the lower hash of the text, and of rows that agree in id and text just one stays. Texts are
+    shuffled only if they are such repeated rows, or if the keys of the rows that go are too many to broadcast.
     """
     with operator_scope(docs.sparkSession) as keep:
-        groups = _members(docs, shingle_words, max_distance).groupBy("root")
-        staying = keep(groups.agg(F.min_by("key", nulls_last("doc_id", "key")).alias("key")).select("key"))
-    return unpack_rows(keyed_rows(docs, document_key()).dropDuplicates(["key"]).join(staying, "key"))
+        members = materialize(_members(docs, shingle_words, max_distance))
+        figures = named(winner=F.min_by("key", nulls_last("doc_id", "key")), rows=F.count("*"))
+        rivals = lookup(members, members.groupBy("root").agg(*figures).where("rows > 1"), "root", "inner")
+        fates = rivals.groupBy("key").agg(*named(wins=F.bool_or(F.col("key") == F.col("winner")), rows=F.count("*")))
+        affected = keep(fates.where("NOT wins OR rows > 1").drop("rows"))
+    staying, repeated = join_rows(docs, document_key(), affected, "left_anti"), affected.where("wins")
+    if not repeated.isEmpty():
+        staying = staying.unionByName(join_rows(docs, document_key(), repeated, "left_semi").dropDuplicates(["key"]))
+    return unpack_rows(staying)
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 4) -> Column:

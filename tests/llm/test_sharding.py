@@ -9,11 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
+from termwatch.errors import ConvergenceWarning
 from termwatch.llm import queries
-from termwatch.llm.sharding import Quotas, assign_shards, equal_text_links, write_shards
+from termwatch.llm.sharding import Quotas, assign_shards, equal_text_links, shared_passage_links, write_shards
 from tests.llm.corpora import assert_other_columns_survive, documents, prose, table
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.filterwarnings("ignore::termwatch.errors.ConvergenceWarning")
+
 
 def shard_sizes(rows, shards: int) -> np.ndarray:
     """The shards' sizes as multiples of their mean, after checking that their slots are gapless."""
@@ -39,6 +42,35 @@ def test_propagation_cuts_far_fewer_links_than_dealing(spark, random):
     assert cut(6) < cut(0) / 5
 
 
+def test_with_room_to_spare_the_result_equals_plain_label_propagation(spark, random):
+    docs = documents(spark, [(number, "text") for number in range(150)])
+    links = [(node, node // 5 * 5 + random.randrange(5)) for node in range(150)] + [(n, n + 1) for n in range(0, 150, 2)]
+    graph, neighbours = table(spark, "src long, dst long", links), defaultdict(set)
+    for one, other in links:
+        neighbours[one] |= {other} - {one}
+        neighbours[other] |= {one} - {other}
+    with pytest.warns(ConvergenceWarning):
+        shards = dict(assign_shards(docs, graph, 3, slack=9, max_passes=0).select("doc_id", "shard").collect())
+
+    def moved(node: int, direction: int) -> int:
+        pulls = Counter(shards[other] for other in neighbours[node])
+        led = {shards[other] for other in neighbours[node] if (node - other) * direction > 0}
+        best = max(set(range(3)) - {shards[node]}, key=lambda shard: (pulls[shard], shard in led, -shard))
+        return best if best in led and pulls[best] > pulls[shards[node]] else shards[node]
+
+    cuts = []
+    while len(cuts) < 3 or cuts[-1] < cuts[-3]:
+        shards = {node: moved(node, (-1) ** (len(cuts) - 1)) for node in shards} if cuts else shards
+        cuts.append(sum(shards[node] != shards[other] for node in shards for other in neighbours[node]))
+    assert dict(assign_shards(docs, graph, 3, slack=9).select("doc_id", "shard").collect()) == shards
+
+
+def test_long_lines_and_whole_texts_link_documents(spark):
+    long, short = "é" * 50, "x" * 99
+    rows = [(5, f"{long}\n{short}"), (3, f"a\n{long}"), (7, f"b\n{short}"), (None, long), (8, None), (9, ""), (9, "")]
+    assert_same_rows(shared_passage_links(documents(spark, rows)), [(5, 3), (9, 8)])
+
+
 def test_a_group_too_large_for_a_shard_is_spread(spark, random, scattered):
     docs = documents(spark, [(number, prose(random, 10) if number % 3 else "same " * 12) for number in range(1500)])
     rows = assign_shards(docs, equal_text_links(docs), 8, max_passes=3).collect()
@@ -48,7 +80,7 @@ def test_a_group_too_large_for_a_shard_is_spread(spark, random, scattered):
 
 @pytest.mark.parametrize("crowded_id", [None, 1])
 def test_an_id_on_half_of_the_rows_is_spread_alike_in_any_layout(spark, random, scattered, crowded_id):
-    rows = [(number, prose(random, 10)) for number in (*range(2, 800), 2, 2)]
+    rows = [(number, prose(random, 10)) for number in range(3, 800)] + [(2, "one"), (2, "two"), (2, "three")]
     rows += [(crowded_id, prose(random, 10)) for _ in range(300)] + [(crowded_id, rows[0][1])] * 500
 
     def assigned(docs):
@@ -65,12 +97,13 @@ def test_an_id_on_half_of_the_rows_is_spread_alike_in_any_layout(spark, random,
 
 
 def test_an_id_is_split_by_its_size(spark, random):
-    rows = [(1, "short")] * 17 + [(2, prose(random, 1000))] * 16
+    rows = [(1, "short")] * 17 + [(2, prose(random, 1000))] * 16 + [(-1, "x" * 169)] * 16 + [(-2, "y" * 159)] * 17
     rows += [(number, prose(random, 20)) for number in range(3, 1000)]
     docs = documents(spark, rows)
     placed = assign_shards(docs, equal_text_links(docs), 4, max_passes=0).collect()
     assert len({row.shard for row in placed if row.doc_id == 1}) == 1
-    assert np.ptp([row.slot for row in placed if row.doc_id == 1]) == 16
+    assert np.diff(sorted(row.slot for row in placed if row.doc_id == 1)).min() > 1
+    assert all(len({row.shard for row in placed if row.doc_id == doc_id}) > 2 for doc_id in (-1, -2))
     assert np.abs(shard_sizes(placed, 4) - 1).max() <= 0.01
 
 
