@@ -21,15 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwatch.functions.columns import named
+from termwatch.functions.columns import flag, named
 from termwatch.llm.execution import bounded_sample, constant_table, operator_scope
+from termwatch.operators.joins import stack
+from termwatch.operators.ranking import nulls_last
 from termwatch.sources.scratch import materialize
 
 # The vectors of one shard differ in length by at most this factor.
 LENGTH_RATIO = 1.1
 _ROTATION_STEPS = 15
 _BITMAP_WORD = np.dtype("<u8")
-_MATCHES = "query_id long, vec_id long, score double"
+_MATCHES = "query_no long, query_id long, vec_id long, score double, is_equal boolean"
 
 
 @dataclass(frozen=True)
@@ -122,38 +124,43 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` best vectors found for each query, as `query_id`, `rank`, `vec_id` and the exact inner product `score`.
 
-    Both tables have a long `vec_id` and an array `embedding`; other columns are ignored. A query never finds its own
-    id, and ties go to the smaller id. A row takes no part if its id is null, or if its vector is null, zero, holds
-    a null or non-finite number, or has another dimension than most indexed vectors. Of rows that share an id, the
-    one with the longest vector counts. If either table is empty, so is the result.
+    Both tables have a long `vec_id` and an array `embedding`; other columns are ignored. A row takes no part if its
+    vector is null, zero, or holds a null or non-finite number. Every other row does, also if its id is null or repeats,
+    so a repeated query gets its list twice. A query meets the vectors of its own dimension, apart from itself: one row
+    with its id and vector. Ties go to the smaller id, null last. If either table is empty, so is the result.
     """
     if k < 1 or not 1 <= settings.substring_bits <= 16:
         raise ValueError("k must be positive, and a substring must have from 1 to 16 bits")
-    spark = vectors.sparkSession
+    spark, dimension = vectors.sparkSession, F.size("embedding")
     with operator_scope(spark) as keep:
-        indexed = materialize(_usable(vectors))
-        dimension = indexed.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-        if dimension is None:
-            return _best(constant_table(spark, [], _MATCHES), k)
-        fits = F.size("embedding") == dimension
-        indexed, asked = indexed.where(fits), materialize(_usable(queries).where(fits).drop("band"))
-        encoder = Encoder.fit(_matrix(bounded_sample(indexed.select("embedding"), settings.training_rows)), settings)
-
-        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(shard, block, encoder, k, k * settings.candidates_per_neighbour)
-
-        shards, blocks = (rows.groupBy("band", "shard", "block") for rows in _cells(indexed, asked, settings))
-        return keep(_best(shards.cogroup(blocks).applyInArrow(search, _MATCHES), k))
+        indexed, asked = materialize(_usable(vectors)), materialize(_usable(queries).drop("band"))
+        matches = [
+            _matches(indexed.where(dimension == own), asked.where(dimension == own), k, settings)
+            for (own,) in indexed.select(dimension).intersect(asked.select(dimension)).collect()
+        ]
+        return keep(_best(stack(matches or [constant_table(spark, [], _MATCHES)]), k))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """The rows that take part, with the `band` of their vector's length."""
+    """The rows that take part, with the `band` of their vector's length and a `row_no` that tells repeats apart."""
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, component: F.hypot(so_far, component))
-    measured = rows.select(F.col("vec_id").cast("long"), "embedding", length.alias("length")).dropna()
-    band = F.round(F.log(LENGTH_RATIO, "length")).cast("int")
-    finite = measured.where((F.col("length") > 0) & (F.col("length") < math.inf))
-    longest = finite.groupBy("vec_id").agg(F.max(F.struct("length", "embedding")).alias("row"))
-    return longest.select("vec_id", "row.*").select("vec_id", "embedding", band.alias("band"))
+    measured = rows.select(F.col("vec_id").cast("long"), "embedding", length.alias("length"))
+    numbers = named(band=F.round(F.log(LENGTH_RATIO, "length")).cast("int"), row_no=F.monotonically_increasing_id())
+    return measured.where((F.col("length") > 0) & (F.col("length") < math.inf)).select("vec_id", "embedding", *numbers)
+
+
+def _matches(indexed: DataFrame, asked: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
+    """Each query's best `k` + 1 in every shard of vectors of one dimension, which leaves room for its own row."""
+    encoder = Encoder.fit(_matrix(bounded_sample(indexed.select("embedding"), settings.training_rows)), settings)
+    # No list has room for more repeats of one row than this, and they would all fall into one shard.
+    repeat = F.row_number().over(Window.partitionBy("vec_id", F.xxhash64("embedding")).orderBy("row_no"))
+    indexed = materialize(indexed.withColumn("repeat", repeat).where(F.col("repeat") <= k + 1).drop("repeat", "row_no"))
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, encoder, k + 1, k * settings.candidates_per_neighbour)
+
+    shards, blocks = (rows.groupBy("band", "shard", "block") for rows in _cells(indexed, asked, settings))
+    return shards.cogroup(blocks).applyInArrow(search, _MATCHES)
 
 
 def _cells(indexed: DataFrame, asked: DataFrame, settings: IndexSettings) -> tuple[DataFrame, DataFrame]:
@@ -164,31 +171,38 @@ def _cells(indexed: DataFrame, asked: DataFrame, settings: IndexSettings) -> tup
     blocks = max(1, math.ceil(asked.count() / settings.query_block_rows))
     shards = indexed.withColumn("shard", F.pmod(F.hash("vec_id"), shards_by_band[F.col("band")]))
     by_band = asked.select("*", F.explode(shards_by_band).alias("band", "shards"))
-    visits = named(shard=F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), block=F.pmod(F.hash("vec_id"), blocks))
+    visits = named(shard=F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), block=F.pmod(F.hash("row_no"), blocks))
     return (
         shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        by_band.select("vec_id", "embedding", "band", *visits),
+        by_band.select("row_no", "vec_id", "embedding", "band", *visits),
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, encoder: Encoder, k: int, candidates: int) -> pa.Table:
-    matches = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+def _search_shard(shard: pa.Table, block: pa.Table, encoder: Encoder, wanted: int, candidates: int) -> pa.Table:
+    matches = [tuple(np.empty(0, kind) for kind in (np.intp, np.intp, float, bool))]
+    shard = shard.sort_by("vec_id")
     if len(shard) and len(block):
-        ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
+        vectors, queries = _matrix(shard), _matrix(block)
         index = MultiIndex(encoder.encode(vectors), encoder.substring_bits)
-        for query_id, query, code in zip(block["vec_id"].to_numpy(), queries, encoder.encode(queries)):
+        for number, (query, code) in enumerate(zip(queries, encoder.encode(queries))):
             rows = index.nearest(code, candidates + 1)
-            rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this adds in the same order in every row, so equal vectors tie exactly.
             scores = (vectors.take(rows, axis=0) * query).sum(axis=1)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            matches.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*matches)], names=["query_id", "vec_id", "score"])
+            best = np.lexsort((rows, -scores))[:wanted]
+            is_equal = (vectors[rows[best]] == query).all(axis=1)
+            matches.append((np.full(len(best), number), rows[best], scores[best], is_equal))
+    askers, found, scores, is_equal = map(np.concatenate, zip(*matches))
+    ids = {"query_no": block["row_no"].take(askers), "query_id": block["vec_id"].take(askers)}
+    return pa.table(ids | {"vec_id": shard["vec_id"].take(found), "score": scores, "is_equal": is_equal})
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    """Rank each query's matches, passing over the first that could be its own row."""
+    by_query, place = Window.partitionBy("query_no"), F.col("place")
+    placed = matches.withColumn("place", F.row_number().over(by_query.orderBy(F.desc("score"), nulls_last("vec_id"))))
+    own_place = F.min(F.when(F.expr("is_equal AND query_id <=> vec_id"), place).otherwise(k + 1)).over(by_query)
+    others = placed.where(place <= k + 1).withColumn("own_place", own_place).where("place != own_place")
+    return others.select("query_id", (place - flag(place > F.col("own_place"))).alias("rank"), "vec_id", "score")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from termwatch.llm.neighbours import Encoder, IndexSettings, MultiIndex, nearest_neighbours
-from tests.llm.corpora import table, with_clashing_columns
+from termwatch.llm.queries import embedding_neighbours
+from tests.llm.corpora import stored_rows, table, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -59,10 +60,26 @@ def test_recall_against_brute_force(spark, shift, spread):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (4, [1, 1]), (4, [1, 1]), (3, [1, 1]), (2, [-2, 0]), (2, [1, 0])]
-    odd = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [np.nan, 1]), (9, [np.inf, 1]), (10, []), (11, [1, 1, 1])]
-    rows = embeddings(spark, [*usable, *odd, (None, [9, 9])])
-    found = nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id > 4 OR vec_id IS NULL"), 5)
-    assert_same_rows(found, [(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, -2.0)])
+    odd = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [np.nan, 1]), (9, [np.inf, 1]), (10, [])]
+    rows = embeddings(spark, [*usable, *odd, (None, [1, 9])])
+    found = nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id > 4"), 9)
+    ranked = [(2, 1.0), (3, 1.0), (4, 1.0), (4, 1.0), (None, 1.0), (2, -2.0)]
+    assert_same_rows(found, [(1, rank, *match) for rank, match in enumerate(ranked, start=1)])
+
+
+def test_every_dimension_is_searched_and_a_repeated_query_finds_its_twin(spark):
+    rows = embeddings(spark, [(0, [1, 2]), (0, [1, 2]), (7, [9, 0]), (7, [0, -5]), (40, [1, 1, 1]), (41, [0, 0, 2])])
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 2)
+    assert_same_rows(found, [(0, 1, 7, 9.0), (0, 2, 0, 5.0)] * 2 + [(40, 1, 41, 2.0)])
+
+
+def test_the_report_equals_brute_force_on_a_sample(spark, medium):
+    vectors = {vec_id: np.array(vector) for vec_id, vector in stored_rows(medium, "embeddings", "vec_id", "embedding")}
+    expected = []
+    for query in (vec_id for vec_id in vectors if vec_id % 20 == 0):
+        best = sorted((-vector @ vectors[query], other) for other, vector in vectors.items() if other != query)[:20]
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best, start=1)]
+    assert_same_rows(embedding_neighbours(spark, medium), expected)
 
 
 def test_a_vector_with_many_copies_finds_those_of_the_smallest_ids(spark):
