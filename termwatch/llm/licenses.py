@@ -44,10 +44,17 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# What follows "copyright" in the running text of licences, as respelled. Any other word after it starts a name.
+WORDS_AFTER_COPYRIGHT = (
+    *("and", "are", "disclaimer", "doctrine", "holder", "holdership", "if", "in", "interest", "is", "law", "license"),
+    *("notice", "of", "on", "or", "permission", "resulting", "statement", "the (?:library|software)", "the$", "treaty"),
+)
+
 # After any comment signs, a line may open with a copyright statement or a list number. The statement runs to the
 # line's end or to a notice, and takes a reservation of rights on the next line with it if more text follows that.
 _SIGNS = r"[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT = r"(?:copyright:? *+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *+\d{4})"
+_HOLDER = rf"(?<= )(?!(?:{'|'.join(WORDS_AFTER_COPYRIGHT)})s?\b)\p{{L}}"
+_COPYRIGHT = rf"(?:copyright:? *+(?:\(c\)|©|\d{{4}}|[<\[{{]|{_HOLDER})|©|\(c\) *+\d{{4}})"
 _NOTICE = r"(?:licensed|released|distributed) under|all rights reserved\W*+\z"
 _RESERVATION = rf"\n{_SIGNS}all rights reserved(?=\W*+\w)"
 _LINE_OPENING = rf"(?md)^{_SIGNS}(?:{_COPYRIGHT}.*?(?={_NOTICE}|$)(?:{_RESERVATION})?|\d{{1,2}}[.)] )"

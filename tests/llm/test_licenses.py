@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
 from pathlib import Path
 
 import pytest
 
-from termwatch.llm import licenses
+from termwatch.llm import licenses, queries
 from termwatch.llm.known_licenses import known_digests, known_licenses
-from tests.llm.corpora import documents, prose, table
+from tests.llm.corpora import documents, prose, stored_rows, table
 from tests.support import assert_same_rows, physical_plan
 
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
@@ -38,6 +39,26 @@ def test_an_entire_text_matches_however_it_is_laid_out(spark, wording):
     assert scanned(spark, variants) == [(["MIT"], "permissive", True)] * 3 + [(["BSD-3-Clause"], "permissive", True)]
 
 
+def test_a_copyright_line_needs_no_year_and_wrapped_licence_lines_are_none(spark, wording):
+    statements = ["Copyright Jo Doe and contributors", "Copyright: The Andes Authors", "# COPYRIGHT Ørn Lawson"]
+    texts = [f"{statement}\n\n{wording['MIT']}" for statement in statements]
+    texts.append(re.sub(" (?=copyright)", "\n", wording["MIT"], flags=re.IGNORECASE))
+    assert scanned(spark, texts) == [(["MIT"], "permissive", True)] * 4
+
+
+def test_the_report_equals_comparing_every_line_with_every_wording(spark, medium):
+    def canonical(line: str) -> str:
+        return re.sub(r"[\W_]", "", line.lower().replace("licenc", "licens"))
+
+    known, expected = [(canonical(row.text), row.license_id) for row in known_licenses(spark).collect()], []
+    for doc_id, text in stored_rows(medium, "documents", "doc_id", "text"):
+        notices = re.sub(r"(?im)^(copyright|©).*?(?=(licensed|released) under|all rights reserved\W*\Z|$)", "", text or "")
+        lines = set(map(canonical, notices.split("\n")))
+        expected.append((doc_id, ",".join(sorted({name for wording, name in known if wording in lines}))))
+    assert any(names for _, names in expected)
+    assert_same_rows(queries.document_licenses(spark, medium).select("doc_id", "licenses"), expected)
+
+
 def test_a_changed_word_or_a_mere_mention_is_no_match(spark, wording):
     texts = [wording["MIT"].replace("free of charge", "for a fee"), "It is not released under the MIT License."]
     assert scanned(spark, texts) == [([], None, False)] * 2

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from functools import reduce
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from termwatch.llm import queries
 from termwatch.llm.mixing import Mixture, mix_sources, plan_mixture, source_targets
-from tests.llm.corpora import assert_other_columns_survive, documents
+from tests.llm.corpora import assert_other_columns_survive, documents, stored_rows
 from tests.support import assert_same_rows, by
 
 
@@ -60,3 +63,17 @@ def test_targets_match_their_sql(spark, medium):
     connection.read_parquet(str(medium / "documents.parquet")).create_view("documents")
     targets = queries.source_mixture(spark, medium).select("source", "source_size", "target").distinct()
     assert_same_rows(targets, connection.sql(queries.SOURCE_TARGETS_SQL).fetchall())
+
+
+def test_copies_and_taken_words_equal_drawing_for_each_document(spark, medium):
+    def xxhash64(*parts: bytes) -> int:
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    report = by("doc_id", queries.source_mixture(spark, medium))
+    for doc_id, text, source in stored_rows(medium, "documents", "doc_id", "text", "source"):
+        row, encoded = report[doc_id], (text or "").encode()
+        identity = (xxhash64(own).to_bytes(8, "little") for own in (doc_id.to_bytes(8, "little"), encoded))
+        draw = (xxhash64(bytes(4), source.encode(), *identity) >> 11) / 2**53
+        whole, fraction = divmod(row.target / row.source_size, 1)
+        copies = whole + (draw < fraction)
+        assert (row.copies, row.taken) == (copies, copies * len(encoded.split()))
