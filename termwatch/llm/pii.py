@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.llm.characters import Characters
+from termwatch.llm.characters import Characters, decoded, in_windows
 from termwatch.llm.crf import ChainModel
 from termwatch.llm.execution import bounded_sample, map_texts, text_bytes
 from termwatch.llm.pii_patterns import Span, pattern_spans
@@ -21,7 +21,9 @@ from termwatch.llm.word_shapes import SHAPE_COUNT, ShapedLines
 
 MAX_TRAINING_ROWS = 20_000
 # Each step of the Viterbi recursion covers all lines of a block, so larger blocks than usual pay off.
-_BLOCK_BYTES = 1 << 20
+BLOCK_SIZE = 1 << 20
+# A longer text is tagged in windows, each of which sees this many code points more on both sides.
+_MARGIN = 1 << 13
 _SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 
 
@@ -77,25 +79,31 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     The validated matches come first, as `pattern_spans` orders them. The tagger's follow by kind and start, marked as
     `learned`, unless the matches cover them already. A null text has no spans, and a long one is read in full. No
-    other column is read, so all rows stay as they are, repeated or not. The added column replaces one of its name.
+    other column is read, so all rows stay as they are, repeated or not. The added column replaces one of its name, and
+    an empty table stays empty.
     """
-    spans = map_texts("text", lambda texts: _all_spans(Characters(texts), tagger), _SPANS, _BLOCK_BYTES)
+    spans = map_texts("text", lambda texts: all_spans(decoded(texts), tagger), _SPANS, BLOCK_SIZE)
     return docs.withColumn("spans", spans)
 
 
 def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace what `find_personal_data` finds by its kind, as in [EMAIL]. Overlaps become one mask; null stays null."""
 
-    def masked(texts: list[bytes]) -> list[str]:
-        block = Characters(texts)
-        return [_mask(text, spans) for text, spans in zip(block.texts, _all_spans(block, tagger))]
+    def masked(encoded: list[bytes]) -> list[str]:
+        texts = decoded(encoded)
+        return list(map(_mask, texts, all_spans(texts, tagger)))
 
-    return docs.withColumn("text", F.when(F.isnotnull("text"), map_texts("text", masked, "string", _BLOCK_BYTES)))
+    return docs.withColumn("text", F.when(F.isnotnull("text"), map_texts("text", masked, "string", BLOCK_SIZE)))
 
 
-def _all_spans(block: Characters, tagger: Tagger) -> list[list[tuple]]:
-    results = []
-    for text, tagged in zip(block.texts, tagger.tag(block)):
+def all_spans(texts: list[str], tagger: Tagger, window_size: int = BLOCK_SIZE) -> list[list[tuple]]:
+    """What `find_personal_data` gives for a block of texts."""
+    learned, results = [[] for _ in texts], []
+    for block, windows in in_windows(texts, window_size, _MARGIN):
+        for window, spans in zip(windows, tagger.tag(block)):
+            moved = ((kind, window.offset + start, window.offset + end) for kind, start, end in spans)
+            learned[window.owner] += [span for span in moved if window.start <= span[1] < window.end]
+    for text, tagged in zip(texts, learned):
         matched, covered = pattern_spans(text), np.zeros(len(text), bool)
         for _, start, end in matched:
             covered[start:end] = True

@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from termwatch.llm.execution import constant_table
 from termwatch.llm.word_shapes import CUE_WORDS
 
-# In a form, # is a digit and {name} a filler or a group of cue words. The labelled part stands between « and ».
+# In a form, # is a digit and {name} a filler or a group of cue words, which {Name} capitalises. A few groups are
+# plain words too unless they are capitalised. The labelled part stands between « and ».
+_CASE_MATTERS = ("title_or_word", "street_or_word", "is")
 _FORMS = {
     "address": (
         "«# {Word} {street}»",
         "«## {Word} {street}»",
         "«### {Word} {Word} {street}»",
         "at «#### {Word} {street}»",
+        "at «## {Word} {Street_or_word}»",
+        "at «### {Word} {Word} {Street_or_word}»",
+        "«#### {Word} {Street_or_word}»",
     ),
     "birthdate": (
         "{birth} on «## {month} ####»",
@@ -45,14 +50,26 @@ _FORMS = {
         "{title} «{Word}»",
         "{name} is «{Word} {Word}»",
         "{name}: «{Word} {Word}»",
+        "{Title_or_word} «{Word} {Word}»",
+        "{approach} «{Word} {Word}»",
+        "{approach} «{Word} {Word}»",
+        "{approach}: «{Word} {Word}»",
+        "{approach}, «{Word} {Word}»",
     ),
     "secret": (
         '{secret} = "«{key}»"',
         "{secret} = '«{key}»'",
         '"{secret}": "«{key}»"',
         "{word}_{secret}=«{key}»",
+        '{word}_{secret}="«{key}»"',
         "{secret}: «{key}»",
         "{secret} «{key}»",
+        "{password}: «{chosen}»",
+        "{password}: «{chosen}!»",
+        "{password}=«{chosen}»",
+        "{password}=«{key}»",
+        '{password} = "«{chosen}»"',
+        "{password} is «{word}##»",
     ),
     "ssn": ("«###-##-####»", "{ssn}: «###-##-####»", "{ssn} number «### ## ####»", "{ssn} «#########»"),
     "telephone": (
@@ -73,13 +90,15 @@ _LOOK_ALIKES = (
     *("####-##-##", "##/##/####", "on ## {month} ####", "{month} ##, ####", "##:##", "{Word} #.#", "## {Word} {Word}"),
     *("{word}.##@{word}#.{word}.{word}", "{word}@{word}.{word}", "{word} {key}", '{word} = "{word}"', "{Word} {Word}"),
     *("at {word}", "at {word} {word}", "at {word} at", "at {Word}", "{secret} = {word}"),
+    *("{title_or_word} {Word} {Word}", "{title_or_word} {Word}", "is {Word} {Word}", "{password} is {word}", "{word}#"),
+    *("# {Word} {Street_or_word}", "## {Word} {Street_or_word}", "# {word} {street_or_word}", "{Word} {Street}"),
     *(f"{{{group}}} {{word}}" for group in CUE_WORDS),
 )
 # What headlines, tables and keyword lists have long runs of. Unless it has seen them, a tagger takes them for spans.
 _RUNS = ("{word}", "{Word}", "{Word}", "{Word}.", "{Word},", "{word},", "{word}.", "at", "##", "###", "####", "{word}#")
 
 
-def starter_examples(spark: SparkSession, rows: int = 3000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 4000, seed: int = 0) -> DataFrame:
     """Lines of `text` with their `spans` of personal data, as `train_tagger` takes them."""
     random = Random(seed)
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -104,7 +123,7 @@ def _example(random: Random) -> dict:
             text += _fill(separator.join([random.choice(_RUNS)] * random.randint(3, 40)), random)
         else:
             text += _fill("{Word}" if not text or text.endswith("." + separator) else "{word}", random)
-        text += random.choices(("", ",", "."), (8, 1, 1))[0] + separator
+        text += random.choices(("", ",", ".", "!"), (24, 3, 3, 1))[0] + separator
     return {"text": text.upper() if random.random() < 0.05 else text, "spans": spans}
 
 
@@ -112,8 +131,12 @@ def _fill(form: str, random: Random) -> str:
     def filler(field: re.Match) -> str:
         if field[0] == "#":
             return random.choice(string.digits)
-        if field[1] in CUE_WORDS:
-            return random.choice(CUE_WORDS[field[1]].split())
+        if field[1].lower() in CUE_WORDS:
+            cue = random.choice(CUE_WORDS[field[1].lower()].split())
+            has_capital = field[1][0].isupper() or (field[1] not in _CASE_MATTERS and random.random() < 0.5)
+            return cue.capitalize() if has_capital else cue
+        if field[1] == "chosen":
+            return _fill(random.choice(("{word}#", "{Word}####", "{word}#{word}", "{word}{word}", "{word}_##")), random)
         if field[1] == "key":
             return "".join(random.choices(string.hexdigits, k=random.choice((12, 16, 24, 32, 40))))
         word = "".join(random.choices(string.ascii_lowercase, k=random.randint(1, 9)))

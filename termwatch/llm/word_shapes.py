@@ -6,16 +6,22 @@ import numpy as np
 
 from termwatch.llm.characters import DIGIT, LINE_END, UPPER, Characters
 
-# Words that announce personal data or are part of it. Each group counts as a shape of its own, in any case.
+# Words that announce personal data or are part of it. Each group counts as two shapes of its own: with a capital
+# first, and without.
 CUE_WORDS = {
-    "title": "mr mrs ms miss dr prof herr frau monsieur madame señor señora",
+    "title": "mr mrs ms dr prof herr frau monsieur madame señor señora",
+    "title_or_word": "miss sir",
     "name": "name named surname",
-    "street": "street avenue road lane drive boulevard",
+    "approach": "contact dear regards sincerely signed attn",
+    "street": "street avenue road lane boulevard ave rd blvd",
+    "street_or_word": "drive way court place square",
     "call": "call phone tel telephone mobile fax",
     "ssn": "ssn security",
     "birth": "born birth birthday dob",
-    "secret": "token key apikey secret password passwd bearer",
+    "secret": "token key apikey secret bearer",
+    "password": "password passwd pwd passphrase passcode",
     "month": "january february march april may june july august september october november december",
+    "is": "is",
     "at": "at",
     "dot": "dot",
 }
@@ -28,7 +34,7 @@ _MAX_DIGITS, _MIX_LENGTHS = 12, (6, 12, 20)
 _OUTSIDE, _LOWER_CASE, _CAPITALISED, _INITIAL, _UPPER_CASE, _MIXED_CASE, _FIRST_NUMBER = range(7)
 _FIRST_MIX = _FIRST_NUMBER + _MAX_DIGITS
 _FIRST_CUE = _FIRST_MIX + len(_MIX_LENGTHS) + 1
-_FIRST_SIGN = _FIRST_CUE + len(CUE_WORDS)
+_FIRST_SIGN = _FIRST_CUE + 2 * len(CUE_WORDS)
 # Each shape comes twice: after a space, and glued to the token before.
 SHAPE_COUNT = 2 * (_FIRST_SIGN + 128)
 
@@ -70,7 +76,7 @@ class ShapedLines:
             (first_kinds > DIGIT, _FIRST_SIGN + np.minimum(self.block.codes[starts], 127)),
             (digits == lengths, _FIRST_NUMBER + np.minimum(lengths, _MAX_DIGITS) - 1),
             (digits > 0, _FIRST_MIX + sum(lengths >= least for least in _MIX_LENGTHS)),
-            (_CUE_HASHES[cues] == self.tokens.hashes, _FIRST_CUE + _CUE_GROUPS[cues]),
+            (_CUE_HASHES[cues] == self.tokens.hashes, _FIRST_CUE + 2 * _CUE_GROUPS[cues] + (first_kinds == UPPER)),
             (capitals == 0, _LOWER_CASE),
             (lengths == 1, _INITIAL),
             (capitals == lengths, _UPPER_CASE),

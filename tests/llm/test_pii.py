@@ -109,6 +109,40 @@ def test_accuracy_on_held_out_lines(spark, tagger):
     assert len(found & wanted) >= 0.9 * max(len(found), len(wanted))
 
 
+def test_accuracy_on_lines_written_apart_from_the_training_table(tagger):
+    marked = [
+        "For refunds please contact «Maria Gonzalez» before noon.",
+        "login: admin, password: «hunter2!»",
+        "Dear «Tomas Berg», thank you for your letter.",
+        "Kind regards, «Priya Nair»",
+        "My name is «Odile Marchand» and I teach chemistry.",
+        "The lecture by Prof. «Ken Adeyemi» was cancelled.",
+        "Ask Miss «Clara Voss» in the office.",
+        "Deliveries go to «221 Birch Avenue» on Mondays.",
+        "She lives at «14 Maple Drive» with two cats.",
+        "You can phone «555-0142» after six.",
+        "Our desk is on «(202) 555-0175», ask for billing.",
+        "He was born on «3 July 1984» in a small town.",
+        "SSN: «078-05-1120» was on the form.",
+        'export API_KEY="«4be1a09c77d2e6f3a1b8»"',
+        "The wifi password is «sunflower88» for guests.",
+        "Write to «jo [at] example [dot] org» for a copy.",
+        *("We miss New York in the spring.", "It comes with 2 Hard Drive bays.", "Contact us for a quote."),
+        *("The password is too short.", "Wall Street closed higher on 12 March 2020.", "The key point is simple."),
+        *("Chapter 3 Getting Started", "Version 10.4.2 fixes 128 bugs.", "Dear reader, the road goes on."),
+    ]
+    texts = [re.sub("[«»]", "", line) for line in marked]
+    found = {(text, text[start:end]) for text, spans in zip(texts, tagger.tag(Characters(texts))) for _, start, end in spans}
+    wanted = {(text, data) for text, line in zip(texts, marked) for data in re.findall("«(.*?)»", line)}
+    assert found == wanted
+
+
+def test_a_long_text_is_tagged_in_windows_as_it_would_be_whole(spark, tagger):
+    lines = [row.text for row in starter_examples(spark, rows=600, seed=3).collect()]
+    texts = ["\n".join(lines), "", " ".join(lines)]
+    assert pii.all_spans(texts, tagger, window_size=5000) == pii.all_spans(texts, tagger)
+
+
 def test_an_endless_line_is_tagged_in_pieces_as_it_would_be_whole(spark, tagger, monkeypatch):
     line = Characters([" ".join(row.text for row in starter_examples(spark, rows=400, seed=2).collect()).encode()])
     in_pieces = tagger.tag(line)
