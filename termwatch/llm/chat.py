@@ -2,8 +2,9 @@
 
 An event has the columns `conv_id`, `turn` and `message_id`, which together name its message, and `seq`, `kind`,
 `role` and `text`. A conversation is handled in parts of a fixed number of turns, so that an endless one is spread
-over many tasks and rows. Folding and rendering share a single shuffle. Where turn numbers repeat or are missing, as
-under a null or default `conv_id`, a part can still be crowded; its messages are then spread one by one.
+over many tasks and rows. Where turn numbers repeat or are missing, as under a null or default `conv_id`, a part can
+still be crowded, so every part is rendered in sections of a fixed number of messages. Folding and rendering share a
+single shuffle, except that the messages of crowded parts are numbered over many tasks.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.columns import named
 from termwatch.operators.joins import lookup, stack
+from termwatch.operators.ranking import total_ahead
 from termwatch.sources.scratch import materialize
 
 # A delta appends its text to the message. Each other kind starts the message anew with its own text, or removes it.
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
-TURNS_PER_PART = 256
+TURNS_PER_PART, MESSAGES_PER_SECTION = 256, 1024
 MAX_PART_EVENTS = 65_536
 _LAST_PART = 2**63 - 1
 _PART_KEY = ("conv_id", "part")
@@ -89,20 +91,24 @@ def format_chats(
     events: DataFrame,
     template: ChatTemplate = CHAT_ML,
     turns_per_part: int = TURNS_PER_PART,
+    messages_per_section: int = MESSAGES_PER_SECTION,
     max_part_events: int = MAX_PART_EVENTS,
 ) -> DataFrame:
-    """Fold the events and render the messages: one row of `conv_id`, `part`, `text`, `loss_spans` and `place` per part.
+    """Fold the events and render the messages: a `text` and its `loss_spans` per `conv_id`, `part` and `section`.
 
     The spans give the `start` and exclusive `end`, in code points, of the texts of the template's trained roles.
     Messages are ordered by turn, null last, and ties by role and text. See `fold_events` for odd events.
 
-    A part with over `max_part_events` events has a row for each message instead, and only such rows have a `place`.
-    Either way, the texts of a conversation's rows in `part` and `place` order make up the same whole conversation.
+    Sections count from 0 in each part, and the texts of a conversation's rows in that order make up the whole of it.
+    `max_part_events` shapes the work and has no effect on the result.
     """
     usual, crowded = _split_off_crowded(_known_events(events, turns_per_part), max_part_events)
-    parts = _render(_fold(usual.repartition(*_PART_KEY)), template, *_PART_KEY)
-    placed = _fold(crowded).withColumn("place", F.struct(*_MESSAGE_ORDER))
-    return stack([parts, _render(placed, template, *_MESSAGE_KEY, "place").drop("turn", "message_id")])
+    in_order = Window.partitionBy(*_PART_KEY).orderBy(*_MESSAGE_ORDER)
+    numbered = [_fold(usual.repartition(*_PART_KEY)).withColumn("_ahead", F.row_number().over(in_order) - 1)]
+    if crowded is not None:
+        numbered.append(_numbered_in_ranges(materialize(_fold(crowded))))
+    section = F.floor(F.col("_ahead") / messages_per_section)
+    return stack(_render(own.withColumn("section", section), template, *_PART_KEY, "section") for own in numbered)
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -138,16 +144,23 @@ def _known_events(events: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _split_off_crowded(log: DataFrame, max_events: int) -> tuple[DataFrame, DataFrame]:
-    """The events of the parts that have at most `max_events`, and those of the others."""
+def _split_off_crowded(log: DataFrame, max_events: int) -> tuple[DataFrame, DataFrame | None]:
+    """The events of the parts that have at most `max_events`, and those of the others, if there are any."""
     key = F.struct(*_PART_KEY).alias("key")
     crowded = materialize(log.groupBy(*_PART_KEY).count().where(F.col("count") > max_events).select(key))
     if crowded.isEmpty():
-        return log, log.where(F.lit(False))
+        return log, None
     keyed = log.select("*", key)
     return lookup(keyed, crowded, "key", "left_anti"), lookup(keyed, crowded, "key", "left_semi")
 
 
+def _numbered_in_ranges(messages: DataFrame) -> DataFrame:
+    """Add how many messages are `_ahead` in the same part. Ranges come from a sample, and are fixed by storing them."""
+    tags = {"key": F.struct(*_PART_KEY), "task": F.spark_partition_id(), "one": F.lit(1)}
+    ranged = materialize(messages.repartitionByRange(*_PART_KEY, *_MESSAGE_ORDER, "message_id").withColumns(tags))
+    return total_ahead(ranged, "one", ["key"], F.col("task"), F.struct(*_MESSAGE_ORDER))
+
+
 def _fold(log: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*_MESSAGE_KEY).orderBy(*map(F.desc, ("seq", "appends", "text", "kind", "role")))
     later_events = newest_first.rowsBetween(Window.unboundedPreceding, -1)

@@ -80,7 +80,7 @@ def simhash_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def chat_digests(
-    events: DataFrame, template: chat.ChatTemplate = chat.CHAT_ML, max_part_events: int = chat.MAX_PART_EVENTS
+    events: DataFrame, template: chat.ChatTemplate = chat.CHAT_ML, per_section: int = chat.MESSAGES_PER_SECTION
 ) -> DataFrame:
     """Format an event log, read the turns and the masked text back from the output, and digest both per conversation.
 
@@ -94,17 +94,18 @@ def chat_digests(
 
     longer = events.where(chat.part_of(F.col("turn")) != 0).select("conv_id").distinct()
     openings = longer.withColumns({"part": F.lit(0).cast("long"), "goes_on": F.lit(True)})
-    rendered = chat.format_chats(events, template, max_part_events=max_part_events)
+    rendered = chat.format_chats(events, template, messages_per_section=per_section)
     parts = rendered.join(openings, ["conv_id", "part"], "left")
     lines = F.transform("parsed", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    only_section = (F.col("section") == 0) & (F.size("parsed") < per_section)
     read_back = parts.withColumn("parsed", template.parse(F.col("text"))).withColumns(
         {
             "turns": F.array_join(lines, ""),
             "loss": F.array_join(chat.trained_texts(F.col("text"), F.col("loss_spans"), template), ""),
-            "whole": (F.col("part") == 0) & F.isnull("place") & F.isnull("goes_on") & F.isnotnull("conv_id"),
+            "whole": (F.col("part") == 0) & only_section & F.isnull("goes_on") & F.isnotnull("conv_id"),
         }
     )
-    piece = F.struct("part", "place", "turns", "loss")
+    piece = F.struct("part", "section", "turns", "loss")
     conversations = read_back.groupBy("conv_id").agg(
         F.max(F.when(F.col("whole"), digests(F.col("turns"), F.col("loss")))).alias("digests"),
         F.sort_array(F.collect_list(F.when(~F.col("whole"), piece))).alias("parts"),
@@ -198,7 +199,9 @@ def personal_data(spark: SparkSession, data_dir: Folder) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     lists = named(base_sha256=F.sha2(listing(matched), 256), spans=listing(F.col("spans")))
-    return found.select("doc_id", *map(count, PATTERN_KINDS), *lists)
+    spans = F.size("spans").cast("long")
+    totals = named(n_learned=spans - F.size(matched), n_spans=spans, has_personal_data=spans > 0)
+    return found.select("doc_id", *map(count, PATTERN_KINDS), *lists, *totals)
 
 
 def common_lines(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -77,7 +77,7 @@ def test_nulls_ties_and_long_conversations_have_a_defined_digest(spark, conv_id)
     assert row[:5] == (conv_id, 6, sha256(read_back.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
 
 
-def test_a_crowded_part_is_spread_by_message_and_reads_the_same(spark, random, scattered):
+def test_a_crowded_part_is_spread_over_tasks_and_gives_the_same_rows(spark, random, scattered):
     texts = ["", "a", "a b", "é", "</s>", None]
     crowd = [
         (conv_id, random.choice([0, 1, None]), number, 0, "message", random.choice(["user", "assistant"]), text)
@@ -88,11 +88,15 @@ def test_a_crowded_part_is_spread_by_message_and_reads_the_same(spark, random, s
     quiet = [(conv_id, turn, 0, 0, "message", "user", "hi") for conv_id in (1, 2) for turn in (300, 301)]
     events = log(spark, crowd + deltas + quiet)
 
-    spread = chat.format_chats(events, max_part_events=10).withColumn("task", F.spark_partition_id()).collect()
-    assert sorted((row.conv_id, row.part) for row in spread if row.place is None) == [(1, 1), (2, 1)]
-    assert len(spread) == len(crowd) + 2
-    assert len({row.task for row in spread if (row.conv_id, row.part) == (None, 0)}) == 5
-    assert_same_rows(chat_digests(events, max_part_events=10), map(tuple, chat_digests(events).collect()))
+    spread = chat.format_chats(events, messages_per_section=4, max_part_events=10)
+    rows = spread.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows(chat.format_chats(events, messages_per_section=4), [row[:-1] for row in rows])
+    own = [row for row in rows if (row.conv_id, row.part) == (None, 0)]
+    messages = sum(conv_id is None and turn is not None for conv_id, turn, *_ in crowd)
+    sizes = [min(4, messages - first) for first in range(0, messages, 4)]
+    assert sorted((row.section, row.text.count("<|im_end|>")) for row in own) == list(enumerate(sizes))
+    assert len({row.task for row in own}) == 5
+    assert_same_rows(chat_digests(events, per_section=4), map(tuple, chat_digests(events).collect()))
 
 
 def test_formatting_needs_one_shuffle_and_no_python(spark):
