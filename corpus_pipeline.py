@@ -59,9 +59,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Add each row's `shard` and its `slot` there, in place of any columns of those names.
 
-    Every row gets a slot of its own, also if it repeats or has a null id. Equal texts share a shard as far as they fit.
+    Every row gets a slot of its own, also if it repeats or has a null id. Documents that share a passage share a shard
+    as far as they fit, and the copies that mixing made of one lie far apart in it.
     """
-    return sharding.assign_shards(docs, sharding.equal_text_links(docs), queries.SHARDS)
+    return sharding.assign_shards(docs, sharding.shared_passage_links(docs), queries.SHARDS)
 
 
 STAGES = [
