@@ -63,8 +63,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, with all its columns: that of the smallest id, nulls last.
 
-    Ties go to the lower hash of the text, and of rows that agree in id and text just one stays. Texts are
-    shuffled only if they are such repeated rows, or if the keys of the rows that go are too many to broadcast.
+    Ties go to the lower hash of the text, and of rows that agree in id and text just one stays. The keys of
+    the rows that go grow with the corpus, so they are never broadcast. Texts are shuffled once to meet them, unsorted.
     """
     with operator_scope(docs.sparkSession) as keep:
         members = materialize(_members(docs, shingle_words, max_distance))
@@ -72,8 +72,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         rivals = lookup(members, members.groupBy("root").agg(*figures).where("rows > 1"), "root", "inner")
         fates = rivals.groupBy("key").agg(*named(wins=F.bool_or(F.col("key") == F.col("winner")), rows=F.count("*")))
         affected = keep(fates.where("NOT wins OR rows > 1").drop("rows"))
-    staying, repeated = join_rows(docs, document_key(), affected, "left_anti"), affected.where("wins")
-    if not repeated.isEmpty():
+    staying = join_rows(docs, document_key(), affected.hint("shuffle_hash"), "left_anti")
+    if not (repeated := affected.where("wins")).isEmpty():
         staying = staying.unionByName(join_rows(docs, document_key(), repeated, "left_semi").dropDuplicates(["key"]))
     return unpack_rows(staying)
 
