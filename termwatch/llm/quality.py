@@ -83,13 +83,16 @@ def fit_quality(
         texts = materialize(marked.groupBy("text_hash").agg(F.bool_or("trusted").alias("trusted")))
         pools = texts.where("trusted"), texts.withColumn("trusted", F.lit(False))
         chosen = stack(pool.orderBy("text_hash").limit(max_texts) for pool in pools)
-        sample = stored.drop("doc_id").join(F.broadcast(chosen), "text_hash").distinct().toArrow().sort_by("text_hash")
-        hashes, positive, features = numpy_columns(sample, "text_hash", "trusted", "features")
+        sample = stored.drop("doc_id").join(F.broadcast(chosen), "text_hash").distinct()
+        hashes, positive, features = numpy_columns(sample.toArrow(), "text_hash", "trusted", "features")
         if not positive.any():
             return QualityModel(0.5 if prior is None else prior, np.zeros(FEATURE_COUNT + 1))
 
+        # In this order, positives, unlabelled rows and the halves of both are slices, so the matrix is never copied.
+        quarters = 2 * positive + hashes % 2
+        rows = _matrix(features[np.lexsort((hashes, quarters))])
+        cuts = np.cumsum(np.bincount(quarters, minlength=4))[:-1]
         # Fits are better conditioned around the mean. Their weights are moved back for plain features.
-        rows = _matrix(features)
         centre = np.append(rows[:, :-1].mean(axis=0), np.float32(0))
         rows -= centre
 
@@ -97,10 +100,10 @@ def fit_quality(
             return np.append(weights[:-1], weights[-1] - weights @ centre)
 
         if prior is None:
-            halves = (hashes % 2 == half for half in (1, 0))
-            ratios = [uncentred(density_ratio(rows[own & positive], rows[own & ~positive])) for own in halves]
-            prior = _prior(stored, texts, np.array(ratios))
-    return QualityModel(prior, uncentred(minimise_risk(rows[positive], rows[~positive], prior)))
+            even, odd, trusted_even, trusted_odd = np.split(rows, cuts)
+            ratios = density_ratio(trusted_odd, odd), density_ratio(trusted_even, even)
+            prior = _prior(stored, texts, np.array(list(map(uncentred, ratios))))
+    return QualityModel(prior, uncentred(minimise_risk(rows[cuts[1] :], rows[: cuts[1]], prior)))
 
 
 def _prior(stored: DataFrame, texts: DataFrame, ratios: np.ndarray) -> float:
@@ -118,8 +121,9 @@ def _feature_bytes(texts: list[bytes]) -> list[bytes]:
 
 
 def _matrix(features: list[bytes]) -> np.ndarray:
-    rows = np.ones((len(features), FEATURE_COUNT + 1), np.float32)
-    rows[:, :-1] = np.frombuffer(b"".join(features), np.uint8).reshape(-1, FEATURE_COUNT) / np.float32(FULL)
+    rows = np.full((len(features), FEATURE_COUNT + 1), FULL, np.float32)
+    rows[:, :-1] = np.frombuffer(b"".join(features), np.uint8).reshape(-1, FEATURE_COUNT)
+    rows /= FULL
     return rows
 
 
