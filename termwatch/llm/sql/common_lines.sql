@@ -13,7 +13,11 @@ keyed AS (
     FROM lines
 ),
 common AS (
-    SELECT key, max(doc_id) AS keeper_id FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+    SELECT key, max(doc_id) AS keeper_id
+    FROM keyed
+    WHERE length(key) >= 40
+    GROUP BY key
+    HAVING count(DISTINCT doc_id) >= 5
 ),
 judged AS (SELECT *, coalesce(doc_id <> keeper_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
 SELECT

@@ -5,7 +5,8 @@ WITH RECURSIVE points AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 pieces AS (
-    SELECT vec_id, label, part, point[part * width + 1 : (part + 1) * width] AS piece FROM points, range(16) AS parts(part)
+    SELECT vec_id, label, part, point[part * width + 1 : (part + 1) * width] AS piece
+    FROM points, range(16) AS parts(part)
 ),
 seeds AS (
     SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS number, piece AS entry

@@ -88,12 +88,12 @@ def test_a_crowded_part_is_spread_over_tasks_and_gives_the_same_rows(spark, rand
     quiet = [(conv_id, turn, 0, 0, "message", "user", "hi") for conv_id in (1, 2) for turn in (300, 301)]
     events = log(spark, crowd + deltas + quiet)
 
-    spread = chat.format_chats(events, messages_per_section=4, max_part_events=10)
+    spread = chat.format_chats(events, messages_per_section=2, max_part_events=10)
     rows = spread.withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows(chat.format_chats(events, messages_per_section=4), [row[:-1] for row in rows])
+    assert_same_rows(chat.format_chats(events, messages_per_section=2), [row[:-1] for row in rows])
     own = [row for row in rows if (row.conv_id, row.part) == (None, 0)]
     messages = sum(conv_id is None and turn is not None for conv_id, turn, *_ in crowd)
-    sizes = [min(4, messages - first) for first in range(0, messages, 4)]
+    sizes = [min(2, messages - first) for first in range(0, messages, 2)]
     assert sorted((row.section, row.text.count("<|im_end|>")) for row in own) == list(enumerate(sizes))
     assert len({row.task for row in own}) == 5
     assert_same_rows(chat_digests(events, per_section=4), map(tuple, chat_digests(events).collect()))

@@ -72,8 +72,8 @@ def test_a_stage_on_its_own_gives_odd_rows_a_defined_result(spark, random, tmp_p
 def test_sharding_gathers_shared_passages_and_keeps_copies_apart(spark, random, tmp_path):
     passages = [prose(random, 25) for _ in range(100)]
     rows = [(number, f"{number} {'word ' * 25}\n{passages[number % 100] * (number < 300)}") for number in range(9000)]
-    placed = corpus_pipeline.shard(spark, documents(spark, rows + rows[::3]), tmp_path).select("doc_id", "shard", "slot")
-    ids = {(shard, slot): doc_id for doc_id, shard, slot in placed.collect()}
+    placed = corpus_pipeline.shard(spark, documents(spark, rows + rows[::3]), tmp_path)
+    ids = {(shard, slot): doc_id for doc_id, shard, slot in placed.select("doc_id", "shard", "slot").collect()}
     assert len({(doc_id % 100, shard) for (shard, _), doc_id in ids.items() if doc_id < 300}) == 100
     assert len(ids) == 12_000
     assert not any(ids.get((shard, slot + gap)) == own for (shard, slot), own in ids.items() for gap in range(1, 100))

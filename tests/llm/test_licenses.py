@@ -52,8 +52,8 @@ def test_the_report_equals_comparing_every_line_with_every_wording(spark, medium
 
     known, expected = [(canonical(row.text), row.license_id) for row in known_licenses(spark).collect()], []
     for doc_id, text in stored_rows(medium, "documents", "doc_id", "text"):
-        notices = re.sub(r"(?im)^(copyright|©).*?(?=(licensed|released) under|all rights reserved\W*\Z|$)", "", text or "")
-        lines = set(map(canonical, notices.split("\n")))
+        statement = r"(?im)^(copyright|©).*?(?=(licensed|released) under|all rights reserved\W*\Z|$)"
+        lines = set(map(canonical, re.sub(statement, "", text or "").split("\n")))
         expected.append((doc_id, ",".join(sorted({name for wording, name in known if wording in lines}))))
     assert any(names for _, names in expected)
     assert_same_rows(queries.document_licenses(spark, medium).select("doc_id", "licenses"), expected)

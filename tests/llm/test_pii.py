@@ -132,7 +132,8 @@ def test_accuracy_on_lines_written_apart_from_the_training_table(tagger):
         *("Chapter 3 Getting Started", "Version 10.4.2 fixes 128 bugs.", "Dear reader, the road goes on."),
     ]
     texts = [re.sub("[«»]", "", line) for line in marked]
-    found = {(text, text[start:end]) for text, spans in zip(texts, tagger.tag(Characters(texts))) for _, start, end in spans}
+    tagged = zip(texts, tagger.tag(Characters(texts)))
+    found = {(text, text[start:end]) for text, spans in tagged for _, start, end in spans}
     wanted = {(text, data) for text, line in zip(texts, marked) for data in re.findall("«(.*?)»", line)}
     assert found == wanted
 

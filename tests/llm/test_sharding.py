@@ -44,7 +44,8 @@ def test_propagation_cuts_far_fewer_links_than_dealing(spark, random):
 
 def test_with_room_to_spare_the_result_equals_plain_label_propagation(spark, random):
     docs = documents(spark, [(number, "text") for number in range(150)])
-    links = [(node, node // 5 * 5 + random.randrange(5)) for node in range(150)] + [(n, n + 1) for n in range(0, 150, 2)]
+    links = [(node, node // 5 * 5 + random.randrange(5)) for node in range(150)]
+    links += [(node, node + 1) for node in range(0, 150, 2)]
     graph, neighbours = table(spark, "src long, dst long", links), defaultdict(set)
     for one, other in links:
         neighbours[one] |= {other} - {one}
