@@ -36,7 +36,8 @@ def deidentified(schools: DataFrame, segmented: DataFrame, secret: str, settings
     if not secret:
         raise SettingsError("Without a secret, anyone could recompute the pseudonyms from the ids")
     described = lookup(segmented.drop(*SCHOOL_ATTRIBUTES), schools.select("school_id", *SCHOOL_ATTRIBUTES), "school_id")
-    derived = {"pseudonym": F.sha2(F.concat(F.lit(f"{secret}:"), "student_id"), 256), "high_risk": is_high_risk(settings)}
+    pseudonym = F.sha2(F.concat(F.lit(f"{secret}:"), "student_id"), 256)
+    derived = {"pseudonym": pseudonym, "high_risk": is_high_risk(settings)}
     nameless = materialize(described.withColumns(derived).select("pseudonym", *IDENTIFYING, *OUTCOMES))
     released = anonymity.hide_until_common(nameless, IDENTIFYING, settings.release.min_group)
     shown = released.select("pseudonym", "hidden_attributes", *IDENTIFYING, "group_size", *OUTCOMES)
@@ -52,7 +53,8 @@ def require_large_groups(released: DataFrame, settings: Settings = DEFAULTS) ->
 
 def release_report(students: DataFrame, released: DataFrame) -> DataFrame:
     """One row: how many learners were released and withheld, and for how many each attribute was hidden."""
-    hidden = {f"{name}_hidden": F.count_if(F.col("hidden_attributes") > place) for place, name in enumerate(IDENTIFYING)}
+    level = F.col("hidden_attributes")
+    hidden = {f"{name}_hidden": F.count_if(level > place) for place, name in enumerate(IDENTIFYING)}
     shown = released.agg(*named(released=row_count(), smallest_group=F.min("group_size"), **hidden))
     figures = side_by_side(students.agg(row_count().alias("learners")), shown)
     withheld = (F.col("learners") - F.col("released")).alias("withheld")

@@ -37,7 +37,9 @@ def school_capacities(schools: DataFrame, students: DataFrame, settings: Setting
     return rosters.join(schools, "school_id").select("school_id", capacity)
 
 
-def allocation(schools: DataFrame, students: DataFrame, measures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def allocation(
+    schools: DataFrame, students: DataFrame, measures: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every high-risk learner still enrolled, with their priority and whether they get a place.
 
     The highest risk goes first, and ties go by id. A learner whose school is full is passed over, and their place goes

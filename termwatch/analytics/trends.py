@@ -63,8 +63,8 @@ def trend_breaks(students: DataFrame, events: DataFrame, settings: Settings = DE
     term, rules = settings.term, settings.breaks
     dates = F.explode(F.sequence(F.lit(term.start), F.lit(term.end)))
     calendar = students.select("school_id").dropna().distinct().withColumn("event_date", dates)
-    rates = stack([calendar, school_trend(students, events).where(in_term("event_date", term))]).repartition("school_id")
-    days = rates.groupBy(calendar.columns).agg(sum_or_zero("active_rate").alias("active_rate"))
+    rates = stack([calendar, school_trend(students, events).where(in_term("event_date", term))])
+    days = rates.repartition("school_id").groupBy(calendar.columns).agg(sum_or_zero("active_rate").alias("active_rate"))
     usual = F.avg("active_rate").over(Window.partitionBy("school_id", F.weekday("event_date")))
     residuals = days.withColumn("residual", F.col("active_rate") - usual)
 

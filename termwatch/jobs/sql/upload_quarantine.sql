@@ -6,8 +6,9 @@ SELECT
     reason,
     CASE reason
         WHEN 'missing_value' THEN first_missing
-        WHEN 'invalid_date'
-            THEN CASE dataset WHEN 'students' THEN 'enrollment' WHEN 'assessments' THEN 'assessment' ELSE 'event' END || '_date'
+        WHEN 'invalid_date' THEN CASE dataset
+            WHEN 'students' THEN 'enrollment_date' WHEN 'assessments' THEN 'assessment_date' ELSE 'event_date'
+        END
     END AS faulty_column,
     line_text
 FROM upload_cells

@@ -18,7 +18,8 @@ WITH known AS (
     )::INT AS distance
     FROM referential_integrity JOIN known USING (relation)
 ), closest AS (
-    SELECT * FROM measured WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY relation, missing_key)
+    SELECT * FROM measured WHERE distance <= 2
+    QUALIFY distance = min(distance) OVER (PARTITION BY relation, missing_key)
 )
 SELECT
     relation,

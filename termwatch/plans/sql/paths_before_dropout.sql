@@ -24,7 +24,8 @@ WITH RECURSIVE sizes AS (
         WHERE event_date > reached
         GROUP BY ALL
     )
-    QUALIFY count(*) FILTER (dropped_out) OVER (PARTITION BY longer) >= (SELECT greatest(5, 0.05 * all_dropouts) FROM sizes)
+    QUALIFY count(*) FILTER (dropped_out) OVER (PARTITION BY longer)
+        >= (SELECT greatest(5, 0.05 * all_dropouts) FROM sizes)
 )
 SELECT
     array_to_string(types, '>') AS path,

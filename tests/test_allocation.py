@@ -70,4 +70,5 @@ def test_the_job_writes_the_decisions_and_who_is_left_waiting(spark, tmp_path):
         ("𝒜", "over_budget", None),
     ]
     summary = TableStore(spark, tmp_path / "out").read(tables.ALLOCATION_SUMMARY)
-    assert_same_rows(summary, [("unknown", 9, 0, 1, 1, 0, 0.82), ("A", 9, 2, 2, 1, 1, 0.72), ("C", 9, 1, 1, 0, 1, 0.72)])
+    expected = [("unknown", 9, 0, 1, 1, 0, 0.82), ("A", 9, 2, 2, 1, 1, 0.72), ("C", 9, 1, 1, 0, 1, 0.72)]
+    assert_same_rows(summary, expected)

@@ -33,7 +33,8 @@ def confounded_roster(size: int) -> list[dict]:
 def written(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("effect")
     outsiders = [student("unsure", dropped_out=None), student("between", internet_quality="Moderate")]
-    connectivity_effect(spark, write_delivery(folder / "in", SCHOOLS, confounded_roster(30_000) + outsiders), folder / "out")
+    delivery = write_delivery(folder / "in", SCHOOLS, confounded_roster(30_000) + outsiders)
+    connectivity_effect(spark, delivery, folder / "out")
     return TableStore(spark, folder / "out")
 
 
@@ -58,12 +59,14 @@ def test_scores_follow_their_formula_in_even_folds(written):
     expected = p - g + t * (y - p) / e - (1 - t) * (y - g) / (1 - e)
     assert np.allclose(scores.effect_score, expected) and np.allclose(scores.effect, expected.mean())
     assert np.allclose(scores.std_error, expected.std(ddof=0) / np.sqrt(len(scores)))
-    assert scores.fold.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.01)
+    shares = scores.fold.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.01)
 
 
 def test_a_fold_learns_nothing_from_its_own_outcomes(spark, tmp_path):
     roster = confounded_roster(300)
-    before = by("student_id", connectivity_effect(spark, write_delivery(tmp_path / "a", SCHOOLS, roster), None, TWO_FOLDS))
+    delivery = write_delivery(tmp_path / "a", SCHOOLS, roster)
+    before = by("student_id", connectivity_effect(spark, delivery, None, TWO_FOLDS))
     flipped = [row | {"dropped_out": row["dropped_out"] != (before[row["student_id"]].fold == 1)} for row in roster]
     after = connectivity_effect(spark, write_delivery(tmp_path / "b", SCHOOLS, flipped[::-1]), None, TWO_FOLDS)
     for row in after.collect():
@@ -73,9 +76,10 @@ def test_a_fold_learns_nothing_from_its_own_outcomes(spark, tmp_path):
 
 @pytest.mark.parametrize("size", [0, 1, 9])
 def test_tiny_rosters_still_get_probabilities(spark, tmp_path, size):
-    scores = connectivity_effect(spark, write_delivery(tmp_path, [], confounded_roster(size)), None, TWO_FOLDS).collect()
-    assert len(scores) == size
-    assert all(0.02 <= row.propensity <= 0.98 and 0 < row.risk_if_poor < 1 and 0 < row.risk_if_good < 1 for row in scores)
+    delivery = write_delivery(tmp_path, [], confounded_roster(size))
+    scores = connectivity_effect(spark, delivery, None, TWO_FOLDS).collect()
+    assert len(scores) == size and all(0.02 <= row.propensity <= 0.98 for row in scores)
+    assert all(0 < row.risk_if_poor < 1 and 0 < row.risk_if_good < 1 for row in scores)
 
 
 def test_a_sample_is_balanced_and_its_risks_are_calibrated(spark, data_root, tmp_path):

@@ -65,7 +65,8 @@ def test_keys_that_differ_only_inside_one_cell_are_split_instead_of_all_compared
 def test_suggestions_and_their_evidence(spark, tmp_path):
     roster = [student("L100", "North"), student("L101", "South"), student("L102", None), student("L222", "North")]
     sessions = [event("L10", 1, school_id=school_id) for school_id in ("North", "North", "South", "Nort")]
-    sessions += [event("L100", 1, school_id="Nouth"), event("L102", 1, school_id="Nouth"), event("Nort", 1, school_id="North")]
+    sessions += [event("L100", 1, school_id="Nouth"), event("L102", 1, school_id="Nouth")]
+    sessions.append(event("Nort", 1, school_id="North"))
     results = [sitting("L10", 50.0, school_id=None), sitting("l222 ", 50.0, school_id="North")]
     delivery = write_delivery(tmp_path, map(school, ["North", "South"]), roster, sessions, results)
     expected = [

@@ -35,9 +35,9 @@ def test_supports_equal_enumeration(spark, tmp_path):
         if left is not None and number:
             followers[left].update(every_path(own, last_day))
     expected = [
-        (">".join(path), len(path), count, stayers, count / 140, stayers / 40, count / 3.5 / stayers if stayers else None)
-        for path, count, stayers in ((path, count, followers[False][path]) for path, count in followers[True].items())
-        if count >= 7
+        (">".join(path), len(path), gone, stayed, gone / 140, stayed / 40, gone / 3.5 / stayed if stayed else None)
+        for path, gone, stayed in ((path, gone, followers[False][path]) for path, gone in followers[True].items())
+        if gone >= 7
     ]
     assert max(row[1] for row in expected) >= 3 and any(row[2] == 7 for row in expected)
     assert_same_rows(paths_before_dropout(spark, write_delivery(tmp_path, [], roster, sessions)), expected)

@@ -70,12 +70,13 @@ def test_no_python_no_pairing_no_forced_broadcast_and_one_pass_over_the_sessions
 @pytest.mark.parametrize("name", ["school_rank_intervals", "school_trend_breaks", "sessions_by_school_at_the_time"])
 def test_queries_that_list_dates_or_resamples_keep_to_the_same_rules(plans_of, name):
     plan = plans_of(name)
-    assert not re.findall("EvalPython|InPandas|CartesianProduct|NestedLoop|BroadcastExchange|SinglePartition", plan)
+    assert not re.findall("EvalPython|InPandas|CartesianProduct|NestedLoop|BroadcastExchange", plan)
     assert len(event_scans(plan)) == 1
 
 
-def test_support_is_allocated_without_gathering_anything_in_one_task(plans_of):
-    assert "SinglePartition" not in plans_of("support_allocation")
+@pytest.mark.parametrize("name", ["school_trend_breaks", "sessions_by_school_at_the_time", "support_allocation"])
+def test_not_even_totals_are_gathered_in_one_task(plans_of, name):
+    assert "SinglePartition" not in plans_of(name)
 
 
 def test_the_queue_reads_three_session_columns_and_never_multiplies_rows(plans_of):

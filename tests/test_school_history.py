@@ -61,7 +61,7 @@ def test_mobility(spark, delivery):
 
 
 def test_null_is_a_value_in_spells(spark):
-    seen = rows_of(spark, "id int, on date, value string", [(1, day(no), value) for no, value in enumerate([None, None, "a"])])
+    seen = rows_of(spark, "id int, on date, value string", [(1, day(0), None), (1, day(1), None), (1, day(2), "a")])
     assert_same_rows(spells(seen, "id", "on", "value"), [(1, 1, None, None, day(1)), (1, 2, "a", day(2), None)])
 
 
@@ -74,7 +74,8 @@ def test_the_as_of_join_equals_a_nested_loop(spark):
         lasts = [*map(day, ends), random.choice([None, day(2999)])]
         versions += [(key, first, last, f"{key} {first}") for first, last in zip(firsts, lasts)]
     facts = [("hot", day(number)) for number in range(-2, 3002)] + [("hot", None), ("one", None)] * 2
-    facts += [(random.choice(["two", "five", "one", "none", None]), day(random.randrange(-9, 3100))) for _ in range(900)]
+    keys = ["two", "five", "one", "none", None]
+    facts += [(random.choice(keys), day(random.randrange(-9, 3100))) for _ in range(900)]
     expected = [
         (key, date, label)
         for key, date in facts

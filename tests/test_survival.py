@@ -56,8 +56,8 @@ def test_risk_sets_with_ties_late_entry_and_censoring(curves):
 
 
 def test_a_curve_skips_days_without_learners_and_stays_at_zero(curves):
-    unknown = {key[2]: (row.survival, row.std_error) for key, row in curves.items() if key[:2] == ("internet_quality", None)}
-    assert unknown == dict.fromkeys([6, 89, 90], (0.0, None))
+    unknown = [row for key, row in curves.items() if key[:2] == ("internet_quality", None)]
+    assert {row.term_day: (row.survival, row.std_error) for row in unknown} == dict.fromkeys([6, 89, 90], (0.0, None))
 
 
 def test_the_log_rank_statistic_by_hand(curves):
