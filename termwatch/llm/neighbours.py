@@ -6,19 +6,21 @@ substring, so probing every table at radius r retrieves all such codes (Norouzi,
 radius grows until enough codes lie inside, and these are reranked by their original vectors.
 
 Codes capture direction only. So the index is sharded by vector length, within which direction decides the inner
-product, and further by id into shards of bounded size. Each block of queries visits each shard.
+product, and further by id into shards of bounded size. Every query visits the shards of the longest vectors. An inner
+product is at most the product of the two lengths, so it then skips all bands of length that can't match what it found.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import flag, named
@@ -29,6 +31,10 @@ from termwatch.sources.scratch import materialize
 
 # The vectors of one shard differ in length by at most this factor.
 LENGTH_RATIO = 1.1
+# The bands that are searched first hold at least this share of the vectors. It has no effect on the result.
+_LEADING_SHARE = 0.1
+# In bands, far more than the rounding error of a length or a score.
+_BAND_MARGIN = 1e-6
 _ROTATION_STEPS = 15
 _BITMAP_WORD = np.dtype("<u8")
 _MATCHES = "query_no long, query_id long, vec_id long, score double, is_equal boolean"
@@ -133,7 +139,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and a substring must have from 1 to 16 bits")
     spark, dimension = vectors.sparkSession, F.size("embedding")
     with operator_scope(spark) as keep:
-        indexed, asked = materialize(_usable(vectors)), materialize(_usable(queries).drop("band"))
+        indexed, asked = materialize(_usable(vectors).drop("length")), materialize(_usable(queries).drop("band"))
         matches = [
             _matches(indexed.where(dimension == own), asked.where(dimension == own), k, settings)
             for (own,) in indexed.select(dimension).intersect(asked.select(dimension)).collect()
@@ -142,15 +148,15 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """The rows that take part, with the `band` of their vector's length and a `row_no` that tells repeats apart."""
+    """The rows that take part, with their vector's `length`, its `band`, and a `row_no` that tells repeats apart."""
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, component: F.hypot(so_far, component))
     measured = rows.select(F.col("vec_id").cast("long"), "embedding", length.alias("length"))
     numbers = named(band=F.round(F.log(LENGTH_RATIO, "length")).cast("int"), row_no=F.monotonically_increasing_id())
-    return measured.where((F.col("length") > 0) & (F.col("length") < math.inf)).select("vec_id", "embedding", *numbers)
+    return measured.where((F.col("length") > 0) & (F.col("length") < math.inf)).select("*", *numbers)
 
 
 def _matches(indexed: DataFrame, asked: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
-    """Each query's best `k` + 1 in every shard of vectors of one dimension, which leaves room for its own row."""
+    """For one dimension, a query's best `k` + 1 in each shard that it visits, which leaves room for its own row."""
     encoder = Encoder.fit(_matrix(bounded_sample(indexed.select("embedding"), settings.training_rows)), settings)
     # No list has room for more repeats of one row than this, and they would all fall into one shard.
     repeat = F.row_number().over(Window.partitionBy("vec_id", F.xxhash64("embedding")).orderBy("row_no"))
@@ -159,25 +165,63 @@ def _matches(indexed: DataFrame, asked: DataFrame, k: int, settings: IndexSettin
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, encoder, k + 1, k * settings.candidates_per_neighbour)
 
-    shards, blocks = (rows.groupBy("band", "shard", "block") for rows in _cells(indexed, asked, settings))
-    return shards.cogroup(blocks).applyInArrow(search, _MATCHES)
+    def visit(queries: DataFrame, rows_by_band: Mapping[int, int]) -> DataFrame:
+        cells = _cells(indexed, queries, rows_by_band, settings)
+        shards, blocks = (rows.groupBy("band", "shard", "block") for rows in cells)
+        return shards.cogroup(blocks).applyInArrow(search, _MATCHES)
 
+    leading, trailing = _split_bands(indexed, k + 1)
+    found = visit(asked.withColumn("lowest_band", F.lit(-math.inf)), leading)
+    if not trailing:
+        return found
+    found = materialize(found)
+    return found.unionByName(visit(materialize(_with_lowest_band(asked, found, k + 1)), trailing))
 
-def _cells(indexed: DataFrame, asked: DataFrame, settings: IndexSettings) -> tuple[DataFrame, DataFrame]:
-    """Deal both tables out to the cells (`band`, `shard`, `block`) in which a shard meets a block of queries."""
-    # Doubles span some 15,000 bands, which bounds what is collected here.
-    sizes = indexed.groupBy("band").agg(F.ceil(F.count("*") / settings.shard_rows)).collect()
-    shards_by_band = F.map_from_arrays(*(F.lit(column) for column in np.array(sizes, np.int32).T))
-    blocks = max(1, math.ceil(asked.count() / settings.query_block_rows))
-    shards = indexed.withColumn("shard", F.pmod(F.hash("vec_id"), shards_by_band[F.col("band")]))
-    by_band = asked.select("*", F.explode(shards_by_band).alias("band", "shards"))
-    visits = named(shard=F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), block=F.pmod(F.hash("row_no"), blocks))
+
+def _split_bands(indexed: DataFrame, wanted: int) -> tuple[dict[int, int], dict[int, int]]:
+    """The number of rows by band: for the longest vectors, at least `wanted` of them, and for the others."""
+    # Doubles span some 15,000 bands, which bounds what is collected here and in `_cells`.
+    sizes = sorted(indexed.groupBy("band").count().collect(), reverse=True)
+    so_far = np.cumsum([rows for _, rows in sizes])
+    leading = np.searchsorted(so_far, max(wanted, _LEADING_SHARE * so_far[-1])) + 1
+    return dict(sizes[:leading]), dict(sizes[leading:])
+
+
+def _with_lowest_band(asked: DataFrame, matches: DataFrame, wanted: int) -> DataFrame:
+    """Add the `lowest_band` whose vectors are long enough to tie with the last of a query's `wanted` best matches."""
+    place = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score")))
+    is_bound = F.col("score").between(sys.float_info.min, sys.float_info.max)
+    lasts = matches.withColumn("place", place).where((F.col("place") == wanted) & is_bound)
+    bounded = asked.join(lasts.select(*named(row_no="query_no", score="score")), "row_no", "left")
+    lowest = F.log(LENGTH_RATIO, "score") - F.log(LENGTH_RATIO, "length") - 0.5 - _BAND_MARGIN
+    return bounded.select(*asked.columns, F.coalesce(lowest, F.lit(-math.inf)).alias("lowest_band"))
+
+
+def _cells(
+    indexed: DataFrame, asked: DataFrame, rows_by_band: Mapping[int, int], settings: IndexSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Deal both tables out to the cells (`band`, `shard`, `block`) in which a shard meets a block of queries.
+
+    A band has only as many blocks as its visitors fill, so one without any isn't sent anywhere.
+    """
+    bands = F.explode(F.lit(np.array(list(rows_by_band), np.int32)))
+    visits = asked.withColumn("band", bands).where("band >= lowest_band").drop("length", "lowest_band")
+    shards = _parts_of_band(rows_by_band, settings.shard_rows)
+    blocks = _parts_of_band(dict(visits.groupBy("band").count().collect()), settings.query_block_rows)
+    each_shard, each_block = (F.explode(F.sequence(F.lit(0), parts - 1)) for parts in (shards, blocks))
     return (
-        shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        by_band.select("row_no", "vec_id", "embedding", "band", *visits),
+        indexed.select("*", *named(shard=F.pmod(F.hash("vec_id"), shards), block=each_block)),
+        visits.select("*", *named(shard=each_shard, block=F.pmod(F.hash("row_no"), blocks))),
     )
 
 
+def _parts_of_band(rows_by_band: Mapping[int, int], part_rows: int) -> Column:
+    """How many parts of that size the rows of the `band` fill; null for one that isn't listed."""
+    parts = [math.ceil(rows / part_rows) for rows in rows_by_band.values()]
+    by_band = F.map_from_arrays(*(F.lit(np.array(column, np.int32)) for column in (list(rows_by_band), parts)))
+    return F.try_element_at(by_band, F.col("band"))
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, encoder: Encoder, wanted: int, candidates: int) -> pa.Table:
     matches = [tuple(np.empty(0, kind) for kind in (np.intp, np.intp, float, bool))]
     shard = shard.sort_by("vec_id")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from termwatch.llm import neighbours
 from termwatch.llm.neighbours import Encoder, IndexSettings, MultiIndex, nearest_neighbours
 from termwatch.llm.queries import embedding_neighbours
 from tests.llm.corpora import stored_rows, table, with_clashing_columns
@@ -58,6 +59,33 @@ def test_recall_against_brute_force(spark, shift, spread):
     assert np.mean([row.vec_id in best[row.query_id // 200] for row in found]) >= 0.95
 
 
+def test_bands_too_short_for_a_query_are_skipped_without_loss(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    vectors = (random.normal(size=(3000, 8)) * random.lognormal(0, 1, (3000, 1))).astype(np.float32)
+    deal, pairs = neighbours._cells, []
+
+    def counted(*arguments):
+        cells = deal(*arguments)
+        pairs.append(cells[0].join(cells[1], ["band", "shard", "block"]).count())
+        return cells
+
+    monkeypatch.setattr(neighbours, "_cells", counted)
+    rows = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(rows, rows.where("vec_id < 60"), 10).select("query_id", "rank", "vec_id")
+    scores = vectors[:60].astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :10]
+    assert_same_rows(found, [(query, place + 1, int(other)) for (query, place), other in np.ndenumerate(best)])
+    assert sum(pairs) < 0.15 * 60 * 3000
+
+
+def test_a_shorter_vector_wins_a_tie_and_is_best_where_all_scores_are_negative(spark):
+    longest = [(number, [2, 100]) for number in range(10, 20)]
+    rows = embeddings(spark, [*longest, (1, [2, 0]), (2, [0.25, 0])])
+    found = nearest_neighbours(rows, embeddings(spark, [(50, [1, 0]), (51, [-1, -1])]), 2)
+    assert_same_rows(found, [(50, 1, 1, 2.0), (50, 2, 10, 2.0), (51, 1, 2, -0.25), (51, 2, 1, -2.0)])
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (4, [1, 1]), (4, [1, 1]), (3, [1, 1]), (2, [-2, 0]), (2, [1, 0])]
     odd = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [np.nan, 1]), (9, [np.inf, 1]), (10, [])]
