@@ -8,18 +8,29 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwatch.functions.columns import named, one_row_each
+from termwatch.errors import SettingsError
+from termwatch.functions.aggregates import row_count
+from termwatch.functions.columns import first_match, named, one_row_each
 from termwatch.functions.days import term_day
 from termwatch.functions.numeric import comparable
-from termwatch.operators.survival import risk_sets, survival_interval, with_kaplan_meier, with_log_rank
-from termwatch.settings import DEFAULTS, Settings, Term
+from termwatch.operators.hazards import MAX_TERMS, fit_hazards
+from termwatch.operators.survival import (
+    risk_sets,
+    stratified_log_rank,
+    survival_interval,
+    with_kaplan_meier,
+    with_log_rank,
+)
+from termwatch.settings import DEFAULTS, Settings, SurvivalRules, Term
 from termwatch.sources.scratch import materialize
 
 ATTRIBUTES = ("grade", "socioeconomic_band", "device_access", "internet_quality")
 _GROUP = ("attribute", "attribute_value")
+_SPAN = ("entry_day", "exit_day", "failed")
+_BASELINE = -1
 
 
 def enrolled_spans(students: DataFrame, term: Term) -> DataFrame:
@@ -37,9 +48,16 @@ def enrolled_spans(students: DataFrame, term: Term) -> DataFrame:
     return students.where(F.isnotnull("enrollment_date") & last_day.isNotNull()).withColumns(span)
 
 
+def _each_group() -> Column:
+    return one_row_each({"attribute": name, "attribute_value": F.col(name).cast("string")} for name in ATTRIBUTES)
+
+
+def _critical_value(rules: SurvivalRules) -> float:
+    return NormalDist().inv_cdf((1 + rules.coverage) / 2)
+
+
 def _tested_curves(students: DataFrame, term: Term) -> DataFrame:
-    groups = [{"attribute": name, "attribute_value": F.col(name).cast("string")} for name in ATTRIBUTES]
-    subjects = enrolled_spans(students, term).select("entry_day", "exit_day", "failed", one_row_each(groups))
+    subjects = enrolled_spans(students, term).select(*_SPAN, _each_group())
     return with_kaplan_meier(with_log_rank(materialize(risk_sets(subjects, _GROUP)), *_GROUP), _GROUP)
 
 
@@ -72,6 +90,73 @@ def survival_summary(students: DataFrame, settings: Settings = DEFAULTS) -> Data
         survival_high=high,
         alert_day="alert_day",
         logrank_chi2=comparable("chi2"),
-        differs=F.col("chi2") > NormalDist().inv_cdf((1 + rules.coverage) / 2) ** 2,
+        differs=F.col("chi2") > _critical_value(rules) ** 2,
     )
     return groups.select(*_GROUP, "learner_days", "dropouts", *figures)
+
+
+def within_schools(students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per group: its dropouts against those expected had its learners fared like their own schoolmates.
+
+    A group that `differs` in the `survival_summary` but not here may just attend weaker schools, which calls for
+    coaching those schools rather than for outreach to the group. Learners without a school count as one school.
+    """
+    subjects = enrolled_spans(students, settings.term).select("school_id", *_SPAN, _each_group())
+    figures = named(
+        dropouts="failures",
+        expected_dropouts="expected",
+        dropout_ratio=F.try_divide("failures", "expected"),
+        logrank_chi2="chi2",
+        differs=F.col("chi2") > _critical_value(settings.survival) ** 2,
+    )
+    return stratified_log_rank(subjects, "school_id", *_GROUP).select(*_GROUP, *figures)
+
+
+def hazard_ratios(students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per group: how many times as likely its learners are to leave on any day, other attributes being equal.
+
+    The `role` of an attribute's commonest value is `baseline`, and other common ones are `compared` with it. All rare
+    values are `pooled` in one row without a value, so no learner is left out. `raw_ratio` compares dropouts per day
+    enrolled with the baseline's and allows for nothing, so its gap to `hazard_ratio` shows what adjusting changed.
+    """
+    rules = settings.survival
+    if not 1 <= rules.max_values <= MAX_TERMS // len(ATTRIBUTES):
+        raise SettingsError(f"survival.max_values must be from 1 to {MAX_TERMS // len(ATTRIBUTES)}")
+    spans = enrolled_spans(students, settings.term).where("entry_day <= exit_day")
+    learners = materialize(spans.select(*_SPAN, *[F.col(name).cast("string") for name in ATTRIBUTES]))
+    groups = [_modelled_group(name, values, rules) for name, values in _common_values(learners, rules).items()]
+    terms = F.array_remove(F.array(*[group["term"] for group in groups]), _BASELINE)
+    fit = fit_hazards(learners.withColumn("terms", terms), len(ATTRIBUTES) * rules.max_values, rules.prior_sd)
+
+    days = F.sum(F.col("exit_day") - F.col("entry_day") + 1)
+    totals = named(learners=row_count(), learner_days=days, dropouts=F.count_if("failed"))
+    counted = learners.select(*_SPAN, one_row_each(groups)).groupBy(*_GROUP, "role", "term").agg(*totals)
+    rate = F.col("dropouts") / F.col("learner_days")
+    baseline_rate = F.max(F.when(F.col("term") == _BASELINE, rate)).over(Window.partitionBy("attribute"))
+    coefficient, std_error = (F.get(F.lit(by_term), "term") for by_term in (fit.coefficients, fit.std_errors))
+    ratios = {
+        "raw_ratio": F.try_divide(rate, baseline_rate),
+        "hazard_ratio": F.coalesce(F.exp(coefficient), F.lit(1.0)),
+        "hazard_ratio_low": F.exp(coefficient - _critical_value(rules) * std_error),
+        "hazard_ratio_high": F.exp(coefficient + _critical_value(rules) * std_error),
+    }
+    return counted.withColumns(ratios).drop("term")
+
+
+def _common_values(learners: DataFrame, rules: SurvivalRules) -> dict[str, list[str | None]]:
+    """Fetch each attribute's commonest value, and after it the others that are common enough to be compared."""
+    by_size = Window.partitionBy("attribute").orderBy(F.desc("count"), F.asc_nulls_last("attribute_value"))
+    placed = learners.select(_each_group()).groupBy(*_GROUP).count().withColumn("place", F.row_number().over(by_size))
+    leading = placed.where(F.col("place") <= rules.max_values)
+    common = leading.where((F.col("place") == 1) | (F.col("count") >= rules.min_learners)).collect()
+    common.sort(key=lambda group: group.place)
+    return {name: [row.attribute_value for row in common if row.attribute == name] or [None] for name in ATTRIBUTES}
+
+
+def _modelled_group(attribute: str, common: list[str | None], rules: SurvivalRules) -> dict[str, Column]:
+    """A learner's group under one attribute, with its `role` and the number of its `term` in the model."""
+    value, pooled = F.col(attribute), ATTRIBUTES.index(attribute) * rules.max_values
+    numbers = [_BASELINE, *range(pooled + 1, pooled + len(common))]
+    term = first_match(zip(map(value.eqNullSafe, common), numbers), pooled)
+    role = first_match([(term == _BASELINE, "baseline"), (term == pooled, "pooled")], "compared")
+    return {"attribute": F.lit(attribute), "attribute_value": F.when(term != pooled, value), "role": role, "term": term}

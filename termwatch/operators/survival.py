@@ -12,7 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwatch.functions.aggregates import row_count
+from termwatch.functions.aggregates import row_count, sum_or_zero
 from termwatch.functions.columns import named, one_row_each
 from termwatch.operators.joins import lookup
 
@@ -23,6 +23,12 @@ def risk_sets(subjects: DataFrame, groups: Sequence[str]) -> DataFrame:
     A subject is at risk from `entry_day` through `exit_day`, and has then either `failed` or is no longer observed.
     One who exits before entering, or lacks either day, is never at risk.
     """
+    days = F.explode(F.sequence("day", "last_day")).alias("day")
+    return _stretches(subjects, groups).select(*groups, days, "at_risk", "failures")
+
+
+def _stretches(subjects: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The `risk_sets`, with one row for each run from `day` through `last_day` in which nobody enters or exits."""
     entry, exit_day, none = F.col("entry_day"), F.col("exit_day"), F.lit(0).cast("long")
     spans = subjects.where(entry <= exit_day).groupBy(*groups, entry, exit_day)
     changes = [
@@ -39,8 +45,7 @@ def risk_sets(subjects: DataFrame, groups: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*groups).orderBy("day")
     stretches = steps.withColumns({"at_risk": F.sum("change").over(so_far), "last_day": F.lead("day").over(so_far) - 1})
     # The day after a failure is always a step, so a stretch with failures lasts just one day.
-    days = F.explode(F.sequence("day", "last_day")).alias("day")
-    return stretches.where(F.col("at_risk") > 0).select(*groups, days, "at_risk", "failures")
+    return stretches.where(F.col("at_risk") > 0)
 
 
 def with_kaplan_meier(days: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -72,12 +77,34 @@ def with_log_rank(days: DataFrame, population: str, group: str) -> DataFrame:
     """
     dated = days.withColumn("_day", F.struct(population, "day"))
     totals = dated.groupBy("_day").agg(*named(_at_risk=F.sum("at_risk"), _failures=F.sum("failures")))
-    everyone, failures = F.col("_at_risk"), F.col("_failures")
-    share = F.col("at_risk") / everyone
-    spread = F.try_divide(failures * share * (1 - share) * (everyone - failures), everyone - 1)
-
     whole = Window.partitionBy(population, group).orderBy("day")
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    observed, expected, variance = (F.sum(term).over(whole) for term in ("failures", failures * share, spread))
+    observed, expected, variance = (F.sum(term).over(whole) for term in ("failures", *_failure_moments()))
     test = named(expected=expected, chi2=F.try_divide((observed - expected) ** 2, variance))
     return lookup(dated, totals, "_day").select(*days.columns, *test)
+
+
+def stratified_log_rank(subjects: DataFrame, stratum: str, population: str, group: str) -> DataFrame:
+    """One row per group with its `failures`, those `expected` and `chi2`, as in `with_log_rank` but within strata.
+
+    A subject is compared only with those of its own stratum, of which null is one. So whatever sets the strata apart
+    has no effect, and a group that shares no stratum with another gets no `chi2`. There may be any number of strata:
+    groups are counted just on the days when theirs has a failure, and no rows per group and day are shuffled.
+    """
+    keyed = subjects.withColumn("_stratum", F.struct(stratum, population))
+    totals = F.collect_list(F.struct(*named(_day="day", _at_risk="at_risk", _failures="failures"))).alias("_totals")
+    failure_days = _stretches(keyed, ["_stratum"]).where("failures > 0").groupBy("_stratum").agg(totals)
+    stretches = lookup(_stretches(keyed, ["_stratum", population, group]), failure_days, "_stratum")
+    during = F.filter("_totals", lambda total: total["_day"].between(F.col("day"), F.col("last_day")))
+    days = stretches.select(population, group, "at_risk", "failures", F.inline_outer(during))
+
+    observed, expected, variance = map(sum_or_zero, ("failures", *_failure_moments()))
+    test = named(failures=observed, expected=expected, chi2=F.try_divide((observed - expected) ** 2, variance))
+    return days.groupBy(population, group).agg(*test)
+
+
+def _failure_moments() -> tuple[Column, Column]:
+    """The mean and variance of a group's failures on a day, if all `_failures` fell at random on all `_at_risk`."""
+    everyone, failures = F.col("_at_risk"), F.col("_failures")
+    share = F.col("at_risk") / everyone
+    return failures * share, F.try_divide(failures * share * (1 - share) * (everyone - failures), everyone - 1)

@@ -113,6 +113,16 @@ def dropout_survival_summary(spark: SparkSession, data_dir: Folder, settings: Se
     return survival.survival_summary(Program(spark, data_dir, settings).students, settings)
 
 
+def dropout_within_schools(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test which grades and access groups leave sooner or later than their own schoolmates."""
+    return survival.within_schools(Program(spark, data_dir, settings).students, settings)
+
+
+def dropout_hazard_ratios(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate how each grade and access condition multiplies the daily risk of leaving, the others being equal."""
+    return survival.hazard_ratios(Program(spark, data_dir, settings).students, settings)
+
+
 def paths_before_dropout(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the sequences of activities that are common in the weeks before dropping out, and compare with stayers."""
     program = Program(spark, data_dir, settings)

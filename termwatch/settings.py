@@ -241,6 +241,11 @@ class SurvivalRules:
 
     coverage: float = 0.95
     alert_loss: float = 0.10
+    # An attribute's commonest values get a hazard ratio of their own, up to this many, if they have this many learners.
+    max_values: int = 10
+    min_learners: int = 30
+    # How far from 0 the logarithm of a hazard ratio is believed to lie before any data is seen.
+    prior_sd: float = 3.0
 
 
 @dataclass(frozen=True)

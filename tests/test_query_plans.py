@@ -16,6 +16,7 @@ QUERIES = all_queries()
 SHAPES = [
     "at_risk_queue",
     "baseline_propensity",
+    "dropout_hazard_ratios",
     "dropout_survival",
     "funnel_time_to_stage",
     "key_findings",
@@ -79,6 +80,12 @@ def test_not_even_totals_are_gathered_in_one_task(plans_of, name):
     assert "SinglePartition" not in plans_of(name)
 
 
+def test_schoolmates_are_compared_by_a_plain_join_on_the_roster_alone(plans_of):
+    plan = plans_of("dropout_within_schools")
+    assert not re.findall("EvalPython|CartesianProduct|NestedLoop|BroadcastExchange|SinglePartition", plan)
+    assert not event_scans(plan)
+
+
 def test_the_queue_reads_three_session_columns_and_never_multiplies_rows(plans_of):
     plan = plans_of("at_risk_queue")
     assert event_scans(plan) == [{"student_id", "event_date", "day_number"}]
