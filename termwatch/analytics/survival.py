@@ -16,7 +16,8 @@ from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import first_match, named, one_row_each
 from termwatch.functions.days import term_day
 from termwatch.functions.numeric import comparable
-from termwatch.operators.hazards import MAX_TERMS, fit_hazards
+from termwatch.operators.hazard_checks import clustered_errors, drift_test
+from termwatch.operators.hazards import MAX_TERMS, HazardFit, fit_hazards
 from termwatch.operators.survival import (
     risk_sets,
     stratified_log_rank,
@@ -31,6 +32,7 @@ ATTRIBUTES = ("grade", "socioeconomic_band", "device_access", "internet_quality"
 _GROUP = ("attribute", "attribute_value")
 _SPAN = ("entry_day", "exit_day", "failed")
 _BASELINE = -1
+_WEEK_DAYS = 7
 
 
 def enrolled_spans(students: DataFrame, term: Term) -> DataFrame:
@@ -52,7 +54,8 @@ def _each_group() -> Column:
     return one_row_each({"attribute": name, "attribute_value": F.col(name).cast("string")} for name in ATTRIBUTES)
 
 
-def _critical_value(rules: SurvivalRules) -> float:
+def critical_value(rules: SurvivalRules) -> float:
+    """How many standard errors an interval reaches to either side."""
     return NormalDist().inv_cdf((1 + rules.coverage) / 2)
 
 
@@ -90,7 +93,7 @@ def survival_summary(students: DataFrame, settings: Settings = DEFAULTS) -> Data
         survival_high=high,
         alert_day="alert_day",
         logrank_chi2=comparable("chi2"),
-        differs=F.col("chi2") > _critical_value(rules) ** 2,
+        differs=F.col("chi2") > critical_value(rules) ** 2,
     )
     return groups.select(*_GROUP, "learner_days", "dropouts", *figures)
 
@@ -107,7 +110,7 @@ def within_schools(students: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         expected_dropouts="expected",
         dropout_ratio=F.try_divide("failures", "expected"),
         logrank_chi2="chi2",
-        differs=F.col("chi2") > _critical_value(settings.survival) ** 2,
+        differs=F.col("chi2") > critical_value(settings.survival) ** 2,
     )
     return stratified_log_rank(subjects, "school_id", *_GROUP).select(*_GROUP, *figures)
 
@@ -120,14 +123,7 @@ def hazard_ratios(students: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     enrolled with the baseline's and allows for nothing, so its gap to `hazard_ratio` shows what adjusting changed.
     """
     rules = settings.survival
-    if not 1 <= rules.max_values <= MAX_TERMS // len(ATTRIBUTES):
-        raise SettingsError(f"survival.max_values must be from 1 to {MAX_TERMS // len(ATTRIBUTES)}")
-    spans = enrolled_spans(students, settings.term).where("entry_day <= exit_day")
-    learners = materialize(spans.select(*_SPAN, *[F.col(name).cast("string") for name in ATTRIBUTES]))
-    groups = [_modelled_group(name, values, rules) for name, values in _common_values(learners, rules).items()]
-    terms = F.array_remove(F.array(*[group["term"] for group in groups]), _BASELINE)
-    fit = fit_hazards(learners.withColumn("terms", terms), len(ATTRIBUTES) * rules.max_values, rules.prior_sd)
-
+    learners, groups, fit = _hazard_model(students, settings)
     days = F.sum(F.col("exit_day") - F.col("entry_day") + 1)
     totals = named(learners=row_count(), learner_days=days, dropouts=F.count_if("failed"))
     counted = learners.select(*_SPAN, one_row_each(groups)).groupBy(*_GROUP, "role", "term").agg(*totals)
@@ -137,12 +133,50 @@ def hazard_ratios(students: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     ratios = {
         "raw_ratio": F.try_divide(rate, baseline_rate),
         "hazard_ratio": F.coalesce(F.exp(coefficient), F.lit(1.0)),
-        "hazard_ratio_low": F.exp(coefficient - _critical_value(rules) * std_error),
-        "hazard_ratio_high": F.exp(coefficient + _critical_value(rules) * std_error),
+        "hazard_ratio_low": F.exp(coefficient - critical_value(rules) * std_error),
+        "hazard_ratio_high": F.exp(coefficient + critical_value(rules) * std_error),
     }
     return counted.withColumns(ratios).drop("term")
 
 
+def hazard_checks(students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per group of the `hazard_ratios` but the baselines: how far its ratio can be relied on.
+
+    The interval from `clustered_low` to `clustered_high` allows for schoolmates leaving together, which multiplies the
+    variance by `design_effect`. It is null with a single school, and learners without a school count as one. A ratio
+    `drifts` if it rises or falls through the term by more than chance, by about the factor `weekly_drift` a week. It is
+    then just an average, and the group's curve tells more.
+    """
+    learners, groups, fit = _hazard_model(students, settings)
+    by_term = fit.coefficients, fit.std_errors, clustered_errors(learners, "school_id", fit), *drift_test(fit)
+    coefficient, plain, clustered, slope, chi2 = (F.nanvl(F.get(F.lit(own), "term"), F.lit(None)) for own in by_term)
+    reach = critical_value(settings.survival)
+    figures = named(
+        hazard_ratio=F.exp(coefficient),
+        clustered_low=F.exp(coefficient - reach * clustered),
+        clustered_high=F.exp(coefficient + reach * clustered),
+        design_effect=(clustered / plain) ** 2,
+        weekly_drift=F.exp(_WEEK_DAYS * slope),
+        drift_chi2=chi2,
+        drifts=chi2 > reach**2,
+    )
+    members = learners.select("failed", one_row_each(groups)).where(F.col("term") != _BASELINE)
+    counted = members.groupBy(*_GROUP, "role", "term").agg(*named(learners=row_count(), dropouts=F.count_if("failed")))
+    return counted.select("*", *figures).drop("term")
+
+
+def _hazard_model(students: DataFrame, settings: Settings) -> tuple[DataFrame, list[dict[str, Column]], HazardFit]:
+    """The learners with their `terms`, their group under each attribute, and the model fitted to them."""
+    rules = settings.survival
+    if not 1 <= rules.max_values <= MAX_TERMS // len(ATTRIBUTES):
+        raise SettingsError(f"survival.max_values must be from 1 to {MAX_TERMS // len(ATTRIBUTES)}")
+    spans = enrolled_spans(students, settings.term).where("entry_day <= exit_day")
+    learners = materialize(spans.select("school_id", *_SPAN, *[F.col(name).cast("string") for name in ATTRIBUTES]))
+    groups = [_modelled_group(name, values, rules) for name, values in _common_values(learners, rules).items()]
+    learners = learners.withColumn("terms", F.array_remove(F.array(*[group["term"] for group in groups]), _BASELINE))
+    return learners, groups, fit_hazards(learners, len(ATTRIBUTES) * rules.max_values, rules.prior_sd)
+
+
 def _common_values(learners: DataFrame, rules: SurvivalRules) -> dict[str, list[str | None]]:
     """Fetch each attribute's commonest value, and after it the others that are common enough to be compared."""
     by_size = Window.partitionBy("attribute").orderBy(F.desc("count"), F.asc_nulls_last("attribute_value"))

@@ -41,6 +41,17 @@ def school_history(schools: DataFrame, students: DataFrame, events: DataFrame) -
     return history.select("student_id", *spell, "roster_school_id", *INTERVAL)
 
 
+def confirmed_moves(schools: DataFrame, events: DataFrame) -> DataFrame:
+    """Each change of school in the `school_history`, with the date that it was `confirmed_on`.
+
+    That is the second day of evidence at the new school, before which nobody could have known of the move.
+    """
+    last_school = F.lag("school_id").over(Window.partitionBy("student_id").orderBy("event_date"))
+    confirmed = evidence_days(schools, events).withColumn("last_school", last_school).where("school_id = last_school")
+    moves = spells(confirmed, "student_id", "event_date", "school_id").where("spell_no > 1")
+    return moves.select("student_id", "school_id", F.col("valid_from").alias("confirmed_on"))
+
+
 def with_school_at_the_time(facts: DataFrame, history: DataFrame, day: str) -> DataFrame:
     """The dated facts of learners on the roster, each once, with its `spell_no` and `school_at_the_time`."""
     attended = history.select(*_SPELL, F.col("school_id").alias(SCHOOL_AT_THE_TIME), *INTERVAL)

@@ -26,6 +26,22 @@ _SETTLED_STEP, _LONGEST_STEP = 1e-7, 2.0
 _ROUNDING = 1e-12
 
 
+@dataclass(frozen=True)
+class DailySums:
+    """For each of the ascending `days` with someone at risk, its `failures` and the `baseline` hazard without any term.
+
+    By day and term, `means` is the share of the failures that the model expects of those with the term, and `residuals`
+    is how many more they had. Each day also has its part of the fit's `information`.
+    """
+
+    days: np.ndarray
+    failures: np.ndarray
+    baseline: np.ndarray
+    means: np.ndarray
+    residuals: np.ndarray
+    information: np.ndarray
+
+
 @dataclass(frozen=True)
 class HazardFit:
     """Log hazard ratios, with the penalised partial log likelihood there, its gradient and its negative Hessian."""
@@ -34,6 +50,7 @@ class HazardFit:
     log_likelihood: float
     gradient: np.ndarray
     information: np.ndarray
+    daily: DailySums
 
     @property
     def std_errors(self) -> np.ndarray:
@@ -68,22 +85,31 @@ def fit_hazards(subjects: DataFrame, terms: int, prior_sd: float) -> HazardFit:
 
 
 def _evaluate(days: DataFrame, coefficients: np.ndarray, prior_sd: float) -> HazardFit:
-    hazards, failures = _sums_by_pair(days, coefficients)
+    distinct_days, (hazards, failures) = _sums_by_pair(days, coefficients)
     daily_hazards, daily_failures, observed = hazards[:, -1, -1], failures[:, -1, -1], failures[:, :-1, -1].sum(axis=0)
     shares = hazards / daily_hazards[:, None, None]
     means = shares[:, :-1, -1]
     covariances = shares[:, :-1, :-1] - means[:, :, None] * means[:, None, :]
+    daily = DailySums(
+        distinct_days,
+        daily_failures,
+        baseline=daily_failures / daily_hazards,
+        means=means,
+        residuals=failures[:, :-1, -1] - daily_failures[:, None] * means,
+        information=daily_failures[:, None, None] * covariances,
+    )
     pull = coefficients / prior_sd**2
     return HazardFit(
         coefficients,
         log_likelihood=(observed - pull / 2) @ coefficients - daily_failures @ np.log(daily_hazards),
-        gradient=observed - daily_failures @ means - pull,
-        information=np.tensordot(daily_failures, covariances, 1) + np.eye(len(coefficients)) / prior_sd**2,
+        gradient=daily.residuals.sum(axis=0) - pull,
+        information=daily.information.sum(axis=0) + np.eye(len(coefficients)) / prior_sd**2,
+        daily=daily,
     )
 
 
-def _sums_by_pair(days: DataFrame, coefficients: np.ndarray) -> np.ndarray:
-    """By day and two terms, the summed relative hazards and the failures of the subjects who have both.
+def _sums_by_pair(days: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days, and by day and two terms the summed relative hazards and the failures of the subjects who have both.
 
     Everyone is given one more term, so its pairs hold the sums for single terms and for whole days.
     """
@@ -96,4 +122,4 @@ def _sums_by_pair(days: DataFrame, coefficients: np.ndarray) -> np.ndarray:
     one, other = cells[:, 1:3].T.astype(int)
     sums = np.zeros((2, len(distinct_days), len(coefficients) + 1, len(coefficients) + 1))
     sums[:, day, one, other] = sums[:, day, other, one] = cells[:, 3:].T
-    return sums
+    return distinct_days, sums

@@ -97,10 +97,22 @@ def stratified_log_rank(subjects: DataFrame, stratum: str, population: str, grou
     stretches = lookup(_stretches(keyed, ["_stratum", population, group]), failure_days, "_stratum")
     during = F.filter("_totals", lambda total: total["_day"].between(F.col("day"), F.col("last_day")))
     days = stretches.select(population, group, "at_risk", "failures", F.inline_outer(during))
+    return days.groupBy(population, group).agg(*_log_rank_totals())
 
+
+def pooled_log_rank(days: DataFrame, strata: Sequence[str], group: str) -> DataFrame:
+    """The `stratified_log_rank` of a few groups, with each one's `exposure` in subject days, in one pass.
+
+    It takes the `risk_sets` by `strata` and group. A subject may be in different ones on different days.
+    """
+    alike = Window.partitionBy(*strata, "day")
+    totals = {"_at_risk": F.sum("at_risk").over(alike), "_failures": F.sum("failures").over(alike)}
+    return days.withColumns(totals).groupBy(group).agg(F.sum("at_risk").alias("exposure"), *_log_rank_totals())
+
+
+def _log_rank_totals() -> list[Column]:
     observed, expected, variance = map(sum_or_zero, ("failures", *_failure_moments()))
-    test = named(failures=observed, expected=expected, chi2=F.try_divide((observed - expected) ** 2, variance))
-    return days.groupBy(population, group).agg(*test)
+    return named(failures=observed, expected=expected, chi2=F.try_divide((observed - expected) ** 2, variance))
 
 
 def _failure_moments() -> tuple[Column, Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.analytics import findings, funnel, paths, retention, survival
+from termwatch.analytics import findings, funnel, paths, retention, survival, warning_signs
 from termwatch.plans.program import Program
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources.files import Folder
@@ -123,6 +123,23 @@ def dropout_hazard_ratios(spark: SparkSession, data_dir: Folder, settings: Setti
     return survival.hazard_ratios(Program(spark, data_dir, settings).students, settings)
 
 
+def dropout_hazard_checks(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether each hazard ratio holds all term, and give it an interval that allows for schoolmates' likeness."""
+    return survival.hazard_checks(Program(spark, data_dir, settings).students, settings)
+
+
+def dropout_by_inactivity(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the daily risk of leaving by length of silence, with the workload and reach of each inactivity rule."""
+    program = Program(spark, data_dir, settings)
+    return warning_signs.dropout_by_inactivity(program.students, program.events, settings)
+
+
+def dropout_after_transfer(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether learners leave more often after a change of school than others who were as recently active."""
+    program = Program(spark, data_dir, settings)
+    return warning_signs.dropout_after_transfer(program.schools, program.students, program.events, settings)
+
+
 def paths_before_dropout(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the sequences of activities that are common in the weeks before dropping out, and compare with stayers."""
     program = Program(spark, data_dir, settings)

@@ -246,6 +246,9 @@ class SurvivalRules:
     min_learners: int = 30
     # How far from 0 the logarithm of a hazard ratio is believed to lie before any data is seen.
     prior_sd: float = 3.0
+    # The whole days without a session, and since a change of school, from which risk is reported apart.
+    quiet_days: tuple[int, ...] = (3, 7, 14, 28)
+    days_since_move: tuple[int, ...] = (7, 28)
 
 
 @dataclass(frozen=True)

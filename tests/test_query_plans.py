@@ -16,6 +16,9 @@ QUERIES = all_queries()
 SHAPES = [
     "at_risk_queue",
     "baseline_propensity",
+    "dropout_after_transfer",
+    "dropout_by_inactivity",
+    "dropout_hazard_checks",
     "dropout_hazard_ratios",
     "dropout_survival",
     "funnel_time_to_stage",
