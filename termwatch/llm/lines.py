@@ -50,6 +50,25 @@ def drop_common_lines(
     return unpack_rows(rows, text=text, n_lines=F.size("lines"), dropped_lines=dropped)
 
 
+def list_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int = 40) -> DataFrame:
+    """Every `line` that `drop_common_lines` finds common, in its normalised form, to review before removing any.
+
+    Each has the number of `documents` that hold it, its `occurrences` in all rows, repeated ones too, and the
+    `keeper_id`. Odd rows count as they do there, other columns are ignored, and an empty table lists nothing. Counting
+    is on hashes, and each line's text is then read from just one of its documents.
+    """
+    figures = named(documents=F.count_distinct("key"), occurrences=F.count("*"), keeper_id=F.max("doc_id"))
+    with operator_scope(docs.sparkSession) as keep:
+        by_line = _occurrences(docs, min_chars).groupBy("line_hash")
+        counted = by_line.agg(F.min(F.struct("key", "position")).alias("example"), F.struct(*figures).alias("figures"))
+        common = counted.where(F.col("figures.documents") >= min_documents).select("example.*", "figures")
+        wanted = keep(common.groupBy("key").agg(F.collect_list(F.struct("position", "figures")).alias("wanted")))
+
+    rows = join_rows(docs.select("doc_id", "text"), document_key(), wanted, "inner")
+    read = F.transform("wanted", lambda entry: entry.withField("line", normalised_line(F.col("lines")[entry.position])))
+    return rows.withColumn("lines", _lines("row.text")).select(F.inline(read)).select("line", "figures.*").distinct()
+
+
 def normalised_line(line: Column) -> Column:
     """The form in which lines are compared."""
     stripped = F.btrim(line, F.lit(whitespace))

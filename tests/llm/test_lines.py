@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from termwatch.llm import queries
-from termwatch.llm.lines import drop_common_lines
+from termwatch.llm.lines import drop_common_lines, list_common_lines
 from tests.llm.corpora import assert_other_columns_survive, assert_report_matches, documents, prose
 from tests.support import by, physical_plan
 
@@ -89,3 +89,13 @@ def test_the_report_matches_its_sql_and_runs_no_python(spark, medium):
     assert_report_matches(report, queries.COMMON_LINES_SQL, medium, "documents")
     assert not report.where("n_dropped > 0").isEmpty()
     assert "Python" not in physical_plan(report)
+
+
+def test_common_lines_are_listed_once_each_with_their_counts(spark):
+    other = "É" + NOTICE
+    rows = [(1, f" {NOTICE.upper()}\r\n{other}\n{NOTICE}")] * 2 + [(7, f"short\n{NOTICE}\nonly here: {NOTICE}")]
+    docs = documents(spark, [*rows, (None, f"short\n{other}\n{NOTICE}"), (8, None), (9, "")])
+    listed = list_common_lines(docs.selectExpr("*", "1 AS key", "2 AS wanted", "3 AS line"), min_documents=2)
+    assert listed.columns == ["line", "documents", "occurrences", "keeper_id"]
+    assert sorted(map(tuple, listed.collect())) == [(NOTICE.lower(), 3, 6, 7), ("É" + NOTICE.lower(), 2, 3, 1)]
+    assert list_common_lines(docs.limit(0)).collect() == []
