@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from termwatch.jobs import dashboard_model, exports, history, loads, merges, refresh
+from termwatch.jobs import dashboard_model, exports, history, loads, merges, refresh, repairs
 from termwatch.models import clusters, dropout, effects, final_score
 from termwatch.plans import deliveries, journeys, learners, outreach, overview, schools
 from termwatch.streaming import learners as live_learners
@@ -17,7 +17,7 @@ Query = Callable[..., DataFrame]
 
 _TOPICS = {
     "Term refresh": (refresh, dashboard_model),
-    "Checks and clean tables": (deliveries,),
+    "Checks and clean tables": (deliveries, repairs),
     "Uploads": (loads, merges),
     "Exports": (exports,),
     "Learners": (learners,),

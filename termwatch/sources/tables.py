@@ -2,6 +2,9 @@
 
 QUALITY_REPORT = "quality_report"
 ORPHAN_KEYS = "orphan_keys"
+KEY_REPAIRS = "key_repairs"
+EVENTS_REPAIRED = "events_repaired"
+ASSESSMENTS_REPAIRED = "assessments_repaired"
 
 SCHOOLS_CLEAN = "schools_clean"
 STUDENTS_CLEAN = "students_clean"
