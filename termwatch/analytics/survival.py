@@ -145,7 +145,8 @@ def hazard_checks(students: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     The interval from `clustered_low` to `clustered_high` allows for schoolmates leaving together, which multiplies the
     variance by `design_effect`. It is null with a single school, and learners without a school count as one. A ratio
     `drifts` if it rises or falls through the term by more than chance, by about the factor `weekly_drift` a week. It is
-    then just an average, and the group's curve tells more.
+    then just an average, and the group's curve tells more. There is no allowance for many tests, so at the default
+    confidence about one steady ratio in twenty is marked too.
     """
     learners, groups, fit = _hazard_model(students, settings)
     by_term = fit.coefficients, fit.std_errors, clustered_errors(learners, "school_id", fit), *drift_test(fit)
