@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice, zip_longest
+from itertools import chain, islice, repeat, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,8 @@ _VARIANTS = "name_high long, name_low long, owned int, copies long, lead int, an
 # The first row of a collection also holds its `directory`, with these fields for every string.
 _DIRECTORY = np.dtype([(field, "<i8") for field in (*NAME, "copies", "owned", "indent", "size")])
 _COLUMNS, _SEGMENTS = "directory binary, symbols binary", "directory binary, transform binary, common binary"
+# A row of no collection, which fills up a file of segments.
+_FILLER = (None, None, None)
 _SPANS = "name_high long, name_low long, length int, start int, end int"
 
 
@@ -135,7 +137,7 @@ def _fetch(batches: Batches) -> Iterator[tuple]:
 
 def _segments(variants: DataFrame, frame: Frame) -> DataFrame:
     """For each collection of pieces, write a file of its columns, and from that the file of its segments."""
-    # A file holds one collection in a single row group, so no reader starts in the middle of one.
+    # A file holds whole collections in a single row group, so no reader starts in the middle of one.
     layout = {"maxRecordsPerFile": frame.width, "parquet.block.size": 1 << 29}
     layout |= {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
     with scratch_scope() as keep:
@@ -175,6 +177,8 @@ def _collections(frame: Frame, batches: Batches) -> Iterator[tuple[np.ndarray, i
     """Read files in the order that they were written: each collection's directory, columns per row, and rows."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for first in rows:
+        if first == _FILLER:
+            continue
         if first[0] is None:
             raise RuntimeError("A collection was split among tasks; lower max_variants")
         directory = np.frombuffer(first[0], _DIRECTORY)
@@ -187,13 +191,23 @@ def _columns(cell: bytes, kind: np.dtype, strings: int) -> np.ndarray:
 
 
 def _construct(frame: Frame, batches: Batches) -> Iterator[tuple]:
-    """Give a row of segments for each row of symbols. Common prefixes are kept where a piece can own a position."""
+    """Give a row of segments for each row of symbols. Common prefixes are kept where a piece can own a position.
+
+    The writer starts a new file every `frame.width` rows, and different tasks may scan those files. So a file is filled
+    up if the next collection doesn't fit in what short ones have left of it.
+    """
 
     def segment_rows() -> Iterator[tuple]:
+        room = 0
         for directory, per_row, rows in _collections(frame, batches):
+            steps = range(0, frame.width, per_row)
+            if len(steps) > room:
+                yield from repeat(_FILLER, room)
+                room = frame.width
+            room -= len(steps)
             columns = (column for _, symbols in rows for column in _columns(symbols, bwt.SYMBOL, len(directory)))
             segments = bwt.build_segments(columns, len(directory))
-            for done in range(0, frame.width, per_row):
+            for done in steps:
                 transform, common = map(b"".join, zip(*islice(segments, per_row)))
                 is_owned = frame.width - done - per_row <= frame.margin
                 yield None if done else directory.tobytes(), transform, common if is_owned else b""

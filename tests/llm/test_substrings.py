@@ -72,6 +72,29 @@ def test_a_passage_in_many_documents_is_split_further(spark, random, scattered):
     assert_matches_counting_every_window(remove_repeats(documents(spark, rows), 64, 17, max_variants=3), rows, 64, 17)
 
 
+def test_short_collections_that_one_task_builds_stay_whole(spark, random, monkeypatch):
+    # Each of five collections takes about a third of a file's rows. One task builds them all, and several scan them.
+    texts = ["".join(random.choices("abcdefgh", k=400)) for _ in range(9000)]
+    rows = list(enumerate(texts * 2))
+    layout = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionBytes": "128m",
+    }
+    build = substrings._segments
+
+    def with_a_task_per_file(variants, frame):
+        segments = build(variants, frame)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+        return segments
+
+    monkeypatch.setattr(substrings, "_segments", with_a_task_per_file)
+    with spark_conf(spark, layout):
+        result = remove_repeats(documents(spark, rows), 400).selectExpr("doc_id", "inline(removed)")
+        assert_same_rows(result, [(doc_id, 0, 400) for doc_id, _ in rows])
+
+
 @pytest.mark.parametrize("length", [1, 14])
 def test_random_texts_of_two_letters(spark, random, length):
     rows = [(number, "".join(random.choices("ab", k=random.randrange(90)))) for number in range(60)] + [(60, "c")]
