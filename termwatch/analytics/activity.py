@@ -9,12 +9,15 @@ from termwatch.functions.aggregates import exact_mean, exact_sum, row_count
 from termwatch.functions.columns import named
 from termwatch.functions.numeric import nan_to_null, value_bin
 from termwatch.functions.precise import Precise
-from termwatch.operators.joins import enrich, lookup, stack
+from termwatch.operators.joins import enrich, stack
 from termwatch.operators.ranking import nulls_last, number_rows
 from termwatch.settings import DEFAULTS, Settings
+from termwatch.sources.scratch import materialize
 
 # A learner's sittings of one assessment on one day are numbered in this many independent score ranges.
 SITTING_SCORE_RANGES = 1000
+# The timeline of a learner with more results than this, such as a shared login, is numbered by several tasks.
+SITTINGS_PER_TASK = 10_000
 
 ACTIVITY_ENTRY, ASSESSMENT_ENTRY = "activity", "assessment"
 
@@ -100,12 +103,16 @@ def timelines(
 
     Entries go by date, type, name, score and pass flag, nulls last. A day also shows how many of the seven days up
     to it were active.
+
+    The calendar bounds a learner's days, so only their results can make a list too long for one task. Unless there
+    is such a list, the numbers, the active days and the bands all come from one shuffle of the entries.
     """
-    last_week = Window.partitionBy("student_id").orderBy(F.unix_date("entry_date")).rangeBetween(-6, 0)
     days = events.groupBy("student_id", *named(entry_type=F.lit(ACTIVITY_ENTRY), entry_date="event_date"))
-    days = days.agg(*_day_totals()).withColumn("active_days_7", row_count().over(last_week).cast("int"))
+    days = days.agg(*_day_totals())
     entry = named(entry_type=F.lit(ASSESSMENT_ENTRY), entry_date="assessment_date")
-    entries = stack([days, assessments.select("student_id", *entry, "assessment_name", "score", "passed")])
+    result = ("assessment_name", "score", "passed")
+    entries = stack([days, assessments.select("student_id", *entry, *result)])
+    busy = assessments.groupBy("student_id").count().where(F.col("count") > SITTINGS_PER_TASK)
     occasion = ("entry_date", "entry_type", "assessment_name")
     numbered = number_rows(
         entries,
@@ -113,6 +120,12 @@ def timelines(
         order=nulls_last(*occasion, "score", "passed"),
         coarse_order=nulls_last(*occasion, value_bin("score", *settings.ranges.score, SITTING_SCORE_RANGES)),
         name="entry_no",
+        large=materialize(busy.select("student_id")),
     )
-    banded = lookup(numbered, learners.select("student_id", "risk_band"), "student_id", "inner")
-    return banded.select("student_id", "entry_no", "risk_band", *entries.columns[1:])
+    # A learner's days share a window, and each result is alone in its own.
+    is_day = F.col("entry_type") == ACTIVITY_ENTRY
+    by_date = Window.partitionBy("student_id", F.when(~is_day, F.col("entry_no"))).orderBy(F.unix_date("entry_date"))
+    counted = numbered.withColumn("active_days_7", F.sum(F.when(is_day, 1)).over(by_date.rangeBetween(-6, 0)))
+    banded = counted.join(materialize(learners.select("student_id", "risk_band")).hint("merge"), "student_id")
+    active_days = F.col("active_days_7").cast("int")
+    return banded.select("student_id", "entry_no", "risk_band", *days.columns[1:], active_days, *result)

@@ -123,14 +123,15 @@ def learner_drillthrough(
     """Write every learner's active days and results as one timeline, so that staff can open any learner by id.
 
     With `learners`, returns just their entries, in order; an unknown id has none. Without a `data_dir`, nothing is
-    written and the stored timelines are read. They are stored in id order, so a lookup reads only a few pages.
+    written and the stored timelines are read. Each file is in id order, so a lookup skips nearly all of its pages.
     """
     store = TableStore(spark, output_dir)
     if data_dir is not None:
         program = Program(spark, data_dir, settings)
         banded = enrich(program.students.select("student_id"), program.queue.select("student_id", "risk_band"))
-        entries = materialize(activity.timelines(banded, program.events, program.assessments, settings))
-        store.write(tables.TIMELINES, entries.orderBy("student_id", "entry_no"))
+        entries = activity.timelines(banded, program.events, program.assessments, settings)
+        with program.raw.bounded_tasks():
+            store.write(tables.TIMELINES, entries.sortWithinPartitions("student_id", "entry_no"))
     elif not store.has(tables.TIMELINES):
         raise MissingStageError(f"{store.folder.path} has no timelines yet; run this job with an input folder first")
     stored = store.read(tables.TIMELINES)
