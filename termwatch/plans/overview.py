@@ -29,7 +29,8 @@ def program_summary(spark: SparkSession, data_dir: Folder, settings: Settings =
 def engagement_trend(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Follow the program's daily active learners through the term."""
     delivery = Delivery(spark, data_dir)
-    return trends.engagement_trend(delivery.students, delivery.events)
+    with delivery.bounded_tasks():
+        return materialize(trends.engagement_trend(delivery.students, delivery.events))
 
 
 def dashboard_measures(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +53,8 @@ def sliced_measures(spark: SparkSession, data_dir: Folder, settings: Settings =
 def sliced_engagement_trend(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow the daily active learners for every setting of the dashboard's slicers."""
     program = Program(spark, data_dir, settings)
-    return trends.sliced_trend(program.schools, program.students, program.raw.events)
+    with program.raw.bounded_tasks():
+        return materialize(trends.sliced_trend(program.schools, program.students, program.raw.events))
 
 
 def weekly_leadership_review(spark: SparkSession, data_dir: Folder, settings: Settings = DEFAULTS) -> DataFrame:

@@ -74,3 +74,8 @@ def test_timelines_are_the_same_when_some_are_numbered_by_several_tasks(spark, a
     monkeypatch.setattr(activity, "SITTINGS_PER_TASK", 4)
     with spark_conf(spark, SCATTERED):
         assert_matches_sql(QUERIES["learner_drillthrough"](spark, awkward), "learner_drillthrough", awkward)
+
+
+@pytest.mark.parametrize("name", ["school_trend", "engagement_trend", "sliced_engagement_trend"])
+def test_trends_count_learner_days_in_bounded_tasks(steps_of, name):
+    assert_bounded(steps_of(name), r"engagement_events\.parquet")
