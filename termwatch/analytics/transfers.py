@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.aggregates import row_count
 from termwatch.functions.columns import flag, named, one_row_each
+from termwatch.functions.days import block_dates, calendar_bit, calendar_block
 from termwatch.operators.joins import lookup
 from termwatch.operators.temporal import INTERVAL, as_of_join, spells
 
@@ -20,9 +21,14 @@ _SPELL = ["student_id", "spell_no"]
 
 
 def evidence_days(schools: DataFrame, events: DataFrame) -> DataFrame:
-    """The dates on which a learner's sessions name exactly one known school, with that school."""
-    visits = events.select("student_id", "event_date", "school_id")
-    known = lookup(visits, schools.select("school_id"), "school_id", "left_semi").distinct()
+    """The dates on which a learner's sessions name exactly one known school, with that school.
+
+    Dates stay packed in bits until a learner's schools have come together, so only the first shuffle is large.
+    """
+    blocks = events.groupBy("student_id", "school_id", calendar_block("event_date").alias("block"))
+    visits = blocks.agg(F.bit_or(calendar_bit("event_date")).alias("dates"))
+    by_learner = lookup(visits, schools.select("school_id"), "school_id", "left_semi").repartition("student_id")
+    known = by_learner.withColumn("event_date", F.explode(block_dates("dates", "block")))
     named_schools = named(school_id=F.min("school_id"), schools=row_count())
     return known.groupBy("student_id", "event_date").agg(*named_schools).where("schools = 1").drop("schools")
 

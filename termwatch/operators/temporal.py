@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.columns import holds, named
-from termwatch.operators.joins import lookup
 from termwatch.sources.scratch import materialize
 
 INTERVAL = ("valid_from", "valid_to")
@@ -36,7 +35,7 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, day: str) -> Data
     A key's intervals must not overlap. A fact that lies in none, or has no key or no date, is left out.
 
     The history is folded to one row per key, and each fact finds its version there by bisection. So facts are never
-    multiplied, are shuffled once at most, and those of a hot key are split among tasks.
+    multiplied, are shuffled once, and those of a hot key are split among tasks.
     """
     details = [name for name in history.columns if name not in (key, *INTERVAL)]
     versions = F.sort_array(F.collect_list(F.struct(*INTERVAL, *details)))
@@ -44,7 +43,9 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, day: str) -> Data
     most_versions = timelines.agg(F.max(F.size("_versions"))).first()[0] or 1
 
     place, date = F.col("_place"), F.col(day)
-    searching = lookup(facts, timelines, key, "inner").withColumn("_place", F.lit(0))
+    # The timelines are stored, so a plain join can split a hot key, and no fact has to carry its key's hash.
+    # Their files are far smaller than their rows, so Spark would broadcast millions of them if it were left to choose.
+    searching = facts.join(timelines.hint("shuffle_hash"), key).withColumn("_place", F.lit(0))
     for power in reversed(range((most_versions - 1).bit_length())):
         later = place + 2**power
         has_begun = F.get("_versions", later).valid_from <= date

@@ -79,3 +79,9 @@ def test_timelines_are_the_same_when_some_are_numbered_by_several_tasks(spark, a
 @pytest.mark.parametrize("name", ["school_trend", "engagement_trend", "sliced_engagement_trend"])
 def test_trends_count_learner_days_in_bounded_tasks(steps_of, name):
     assert_bounded(steps_of(name), r"engagement_events\.parquet")
+
+
+def test_the_school_history_shuffles_dates_only_as_bits(steps_of):
+    steps = steps_of("sessions_by_school_at_the_time")
+    assert not any(re.search(r"Exchange \w+\([^)]*event_date", step.plan) for step in steps)
+    assert_bounded(steps, "event_id#")
