@@ -113,28 +113,23 @@ def orphan_keys(schools: DataFrame, students: DataFrame, events: DataFrame, asse
     Three relations are checked: a session's learner, a session's school and an assessment's learner. The facts
     are read once, and reduced to their distinct keys before they meet the dimensions, which may repeat keys.
     """
+    columns = {EVENT_STUDENT: "student_id", EVENT_SCHOOL: "school_id", ASSESSMENT_STUDENT: "student_id"}
+    relations, place = list(columns), F.col("place")
 
-    def uses(facts: DataFrame, relations: dict[str, str]) -> DataFrame:
-        return facts.select(
-            one_row_each(
-                {"relation": relation, "key_column": column, "missing_key": F.col(column)}
-                for relation, column in relations.items()
-            )
-        )
+    # While facts are counted, a relation goes by its place in the list. Its names would take more room than the key.
+    def uses(facts: DataFrame, *checked: str) -> DataFrame:
+        entries = ({"place": relations.index(name), "missing_key": F.col(columns[name])} for name in checked)
+        return facts.select(one_row_each(entries))
 
     def keys(dimension: DataFrame, column: str) -> DataFrame:
         return dimension.select(*named(key_column=F.lit(column), missing_key=column))
 
-    used = stack(
-        [
-            uses(events, {EVENT_STUDENT: "student_id", EVENT_SCHOOL: "school_id"}),
-            uses(assessments, {ASSESSMENT_STUDENT: "student_id"}),
-        ]
-    )
+    used = stack([uses(events, EVENT_STUDENT, EVENT_SCHOOL), uses(assessments, ASSESSMENT_STUDENT)])
     known = stack([keys(students, "student_id"), keys(schools, "school_id")]).distinct()
     return (
-        used.groupBy("relation", "key_column", "missing_key")
+        used.groupBy(place, "missing_key")
         .agg(row_count().alias("orphan_rows"))
+        .withColumns({"relation": F.lit(relations)[place], "key_column": F.lit(list(columns.values()))[place]})
         .join(known, ["missing_key", "key_column"], "left_anti")
         .select("relation", "missing_key", "orphan_rows")
     )

@@ -69,7 +69,8 @@ def publish_clean_tables(run: Run) -> Tables:
         orphans = materialize(orphans)
         quality.require_no_orphans(orphans)
     listed = {tables.ORPHAN_KEYS: run.store.write(tables.ORPHAN_KEYS, orphans)}
-    return listed | run.store.write_all(dict(zip(tables.CLEAN_TABLES, program.clean_tables)))
+    with raw.bounded_tasks():
+        return listed | run.store.write_all(dict(zip(tables.CLEAN_TABLES, program.clean_tables)))
 
 
 def publish_features(run: Run) -> Tables:

@@ -16,6 +16,7 @@ from tests.support import SCATTERED, assert_matches_sql, physical_plan, spark_co
 QUERIES = all_queries()
 SPLIT, SHARE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+WHOLE_SESSIONS = r"FileScan parquet \[event_id.*correct_answers.*engagement_events\.parquet"
 
 
 class Step(NamedTuple):
@@ -85,3 +86,9 @@ def test_the_school_history_shuffles_dates_only_as_bits(steps_of):
     steps = steps_of("sessions_by_school_at_the_time")
     assert not any(re.search(r"Exchange \w+\([^)]*event_date", step.plan) for step in steps)
     assert_bounded(steps, "event_id#")
+
+
+def test_the_refresh_sorts_whole_sessions_in_bounded_tasks_and_counts_keys_without_labels(steps_of):
+    steps = steps_of("term_refresh")
+    assert_bounded(steps, WHOLE_SESSIONS)
+    assert not any("Exchange hashpartitioning(relation" in step.plan for step in steps)
