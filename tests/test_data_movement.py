@@ -92,3 +92,7 @@ def test_the_refresh_sorts_whole_sessions_in_bounded_tasks_and_counts_keys_witho
     steps = steps_of("term_refresh")
     assert_bounded(steps, WHOLE_SESSIONS)
     assert not any("Exchange hashpartitioning(relation" in step.plan for step in steps)
+
+
+def test_trend_breaks_are_found_in_bounded_tasks(steps_of):
+    assert_bounded(steps_of("school_trend_breaks"), r"engagement_events\.parquet|collect_list")
