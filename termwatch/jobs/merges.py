@@ -24,6 +24,7 @@ from termwatch.plans.program import Program
 from termwatch.session import run_together
 from termwatch.settings import DEFAULTS, Settings
 from termwatch.sources import schemas, tables
+from termwatch.sources.delivery import Delivery
 from termwatch.sources.files import Folder
 from termwatch.sources.schemas import ASSESSMENTS, EVENTS, SCHOOLS, STUDENTS, Dataset
 from termwatch.sources.scratch import materialize, scratch_scope
@@ -152,7 +153,8 @@ def late_event_merge(
     store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
     events = stored_events(store)
     load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, settings)
-    uploaded = _start_and_load(events, lambda: program.events, load)
+    with program.raw.bounded_tasks():
+        uploaded = _start_and_load(events, lambda: program.events, load)
     sources = {"uploaded": uploaded, "inserted": _add_sessions(events, uploaded)}
     tagged = [rows.select("event_date", F.lit(True).alias(name)) for name, rows in sources.items()]
     after = events.read().select("event_date", "minutes_spent", F.lit(True).alias("after"))
@@ -206,7 +208,8 @@ def incremental_feature_refresh(
     store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
     events, table = stored_events(store), stored_features(store)
     load = partial(load_uploads, store, EVENTS, data_dir, csv_dir, settings)
-    uploaded = _start_and_load(events, lambda: program.events, load)
+    with program.raw.bounded_tasks():
+        uploaded = _start_and_load(events, lambda: program.events, load)
     with scratch_scope() as keep:
         if table.version is None:
             measures = features.learner_measures(program.students, events.read(), program.assessments, settings)
@@ -262,10 +265,7 @@ def term_restatement(
     def outcomes(learners: DataFrame, rankings: DataFrame) -> DataFrame:
         return lookup(learners, rankings.select("school_id", *named(school_index="engagement_index")), "school_id")
 
-    with scratch_scope() as keep:
-        run_together(spark, [partial(merge, spark, data_dir, store.folder.path) for merge in (school_upsert, *merges)])
-        merged = [table.read() for table in stored]
-        store.write(tables.ORPHAN_KEYS, quality.orphan_keys(*merged))
+    def restate(merged: list[DataFrame]) -> DataFrame:
         learners = store.write(tables.SEGMENTS, segments.segmented_features(*merged, settings))
         restated = store.write_all(
             {
@@ -274,14 +274,24 @@ def term_restatement(
                 tables.RANKINGS: engagement_index.school_rankings(learners, merged[0], settings),
             }
         )
+        return outcomes(learners, restated[tables.RANKINGS])
 
+    def without_uploads() -> DataFrame:
         schools, *starting = (table.read(as_of=0) for table in stored)
         inputs = dict.fromkeys(["student_id", *engagement_index.LEARNER_INPUTS, *segments.SEGMENT_INPUTS])
         earlier = segments.impute_and_segment(features.learner_measures(*starting, settings).select(*inputs), settings)
+        return outcomes(earlier, engagement_index.school_rankings(earlier, schools, settings))
+
+    with scratch_scope() as keep:
+        # The merges share the session's settings, so these have to last until the slowest is done.
+        with Delivery(spark, data_dir).bounded_tasks():
+            run_together(spark, [partial(job, spark, data_dir, store.folder.path) for job in (school_upsert, *merges)])
+        merged = [table.read() for table in stored]
+        list_orphans = partial(store.write, tables.ORPHAN_KEYS, quality.orphan_keys(*merged))
+        after, earlier, _ = run_together(spark, [partial(restate, merged), without_uploads, list_orphans])
+
         compared = ("school_id", "risk_score", "engagement_segment", "school_index")
-        before = outcomes(earlier, engagement_index.school_rankings(earlier, schools, settings)).select(
-            "student_id", *[F.col(name).alias(f"{name}_before") for name in compared]
-        )
+        before = earlier.select("student_id", *[F.col(name).alias(f"{name}_before") for name in compared])
         pairs = [column for name in compared for column in (f"{name}_before", name)]
-        both = outcomes(learners, restated[tables.RANKINGS]).join(before, "student_id", "left")
+        both = after.join(before, "student_id", "left")
         return keep(both.select("student_id", *pairs[:2], "total_sessions", "assessments_taken", *pairs[2:]))

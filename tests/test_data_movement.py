@@ -96,3 +96,9 @@ def test_the_refresh_sorts_whole_sessions_in_bounded_tasks_and_counts_keys_witho
 
 def test_trend_breaks_are_found_in_bounded_tasks(steps_of):
     assert_bounded(steps_of("school_trend_breaks"), r"engagement_events\.parquet|collect_list")
+
+
+@pytest.mark.parametrize("name", ["term_restatement", "late_event_merge"])
+def test_merges_store_their_starting_sessions_in_bounded_tasks(spark, steps_of, name):
+    assert_bounded(steps_of(name), WHOLE_SESSIONS)
+    assert spark.conf.get(SPLIT, None) is None
