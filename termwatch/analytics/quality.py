@@ -169,7 +169,8 @@ def require_no_orphans(orphans: DataFrame) -> None:
 
 def orphan_row_counts(events: DataFrame, orphans: DataFrame) -> dict[str, DataFrame]:
     """For each fact table, one row with its number of `orphan_rows`. A session with two orphan keys counts once."""
-    pairs = events.groupBy("student_id", "school_id").agg(row_count().alias("orphan_rows"))
+    # Orphan keys are usually few enough to broadcast, and then no session is shuffled.
+    pairs = events.select("student_id", "school_id", F.lit(1).alias("orphan_rows"))
     affected = {
         EVENTS.name: _with_orphan_key(pairs, orphans),
         ASSESSMENTS.name: orphans.where(F.col("relation") == ASSESSMENT_STUDENT),

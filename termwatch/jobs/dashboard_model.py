@@ -54,9 +54,9 @@ def dashboard_model_publish(
     tables, for every tool that shares the catalog. A model that fails validation leaves the published one as it is.
     Returns one row per relationship.
     """
-    store = TableStore(spark, output_dir)
-    clean_tables = Program(spark, data_dir, settings).clean_tables
-    clean = run_together(spark, [partial(materialize, rows) for rows in clean_tables])
+    store, program = TableStore(spark, output_dir), Program(spark, data_dir, settings)
+    with program.raw.bounded_tasks():
+        clean = run_together(spark, [partial(materialize, rows) for rows in program.clean_tables])
     learners = materialize(segments.segmented_features(*clean, settings))
     staged = {dataset.name: rows for dataset, rows in zip(DATASETS, clean)}
     staged |= {

@@ -73,11 +73,13 @@ def clean_csv_export(
         partial(store.write_csv, name, rows.select(*dataset.columns))
         for name, dataset, rows in zip(tables.CLEAN_TABLES, schemas.DATASETS, program.clean_tables)
     ]
+    with program.raw.bounded_tasks():
+        written = run_together(spark, exports)
     return stack(
         rows.agg(
             *named(table_name=F.lit(name), row_count=row_count(), filled_cells=add_up(map(F.count, rows.columns)))
         )
-        for name, rows in zip(tables.CLEAN_TABLES, run_together(spark, exports))
+        for name, rows in zip(tables.CLEAN_TABLES, written)
     )
 
 

@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 import pytest
 
-from termwatch.analytics import activity
+from termwatch.analytics import activity, quality
 from termwatch.catalog import all_queries
 from termwatch.session import bounded_tasks
 from termwatch.sources.files import Location
-from tests.support import SCATTERED, assert_matches_sql, physical_plan, spark_conf
+from tests.support import SCATTERED, assert_matches_sql, assert_same_rows, physical_plan, rows_of, spark_conf
 
 QUERIES = all_queries()
 SPLIT, SHARE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -102,3 +102,18 @@ def test_trend_breaks_are_found_in_bounded_tasks(steps_of):
 def test_merges_store_their_starting_sessions_in_bounded_tasks(spark, steps_of, name):
     assert_bounded(steps_of(name), WHOLE_SESSIONS)
     assert spark.conf.get(SPLIT, None) is None
+
+
+@pytest.mark.parametrize("name", ["clean_and_publish", "dashboard_model_publish"])
+def test_publishing_sorts_whole_sessions_in_bounded_tasks(steps_of, name):
+    assert_bounded(steps_of(name), WHOLE_SESSIONS)
+
+
+def test_orphan_rows_are_counted_without_shuffling_the_sessions(spark):
+    keys = [("A", "S1"), ("A", "gone"), ("nobody", "S1"), ("nobody", "gone"), ("nobody", "gone")]
+    events = rows_of(spark, "student_id string, school_id string", keys)
+    listed = [(quality.EVENT_STUDENT, "nobody", 3), (quality.EVENT_SCHOOL, "gone", 3)]
+    orphans = rows_of(spark, "relation string, missing_key string, orphan_rows long", listed)
+    counted = quality.orphan_row_counts(events, orphans)["engagement_events"]
+    assert_same_rows(counted, [(4,)])
+    assert "hashpartitioning" not in physical_plan(counted)
